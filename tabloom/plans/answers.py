@@ -1,0 +1,69 @@
+"""Neighbours, folds, terms and rebalancing of the well-being answers."""
+
+from pyspark.ml import Pipeline
+from pyspark.sql import DataFrame, SparkSession
+
+from tabloom.features.expand import PolynomialFeatures
+from tabloom.features.scale import FeatureScaler
+from tabloom.functions.arrays import FEATURES, feature_array
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.operators.neighbours import knn_join
+from tabloom.operators.oversampling import adasyn, balanced_table, class_balance
+from tabloom.operators.splits import consecutive_folds, shuffled_folds
+from tabloom.runtime import concurrently, map_concurrently, materialize, output_folder
+from tabloom.sources.csv_files import write_report
+from tabloom.sources.saved import save_table
+from tabloom.sources.tables import ANSWER_FEATURES, read_table
+
+LABEL = "depression"
+
+
+def read_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The answers with their unscaled ``features``."""
+    return read_table(spark, folder, "survey_answers").withColumn(FEATURES, feature_array(ANSWER_FEATURES))
+
+
+def answer_nearest_neighbours(spark: SparkSession, input_dir: str, neighbours: int = 5) -> DataFrame:
+    """Find the exact nearest neighbours of every answer."""
+    return knn_join(read_answers(spark, input_dir), neighbours)
+
+
+def answer_approx_neighbours(
+    spark: SparkSession, input_dir: str, neighbours: int = 10, reach: float = 0.5
+) -> DataFrame:
+    """Find near neighbours of every answer, skipping the distant cells that seldom hold one."""
+    return knn_join(read_answers(spark, input_dir), neighbours, reach=reach)
+
+
+def answer_fold_assignment(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Assign every answer to one of 100 consecutive folds and to one of 50 shuffled, stratified ones."""
+    answers = read_answers(spark, input_dir)
+    consecutive, stratified = concurrently(
+        spark, lambda: consecutive_folds(answers, "id", 100), lambda: shuffled_folds(answers, ["id"], 50, LABEL, seed)
+    )
+    return answers.select("id", LABEL, consecutive.alias("consecutive_fold"), stratified.alias("stratified_fold"))
+
+
+def answer_polynomial_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Expand the features in two ways: to degree two and then scaled, and scaled and then to triple products."""
+    answers = read_answers(spark, input_dir)
+    recipes = {
+        "expanded_scaled": PolynomialFeatures(2, standardise=True),
+        "scaled_interactions": Pipeline(stages=[FeatureScaler(), PolynomialFeatures(3, interaction_only=True)]),
+    }
+    expanded = answers
+    for name, model in zip(recipes, map_concurrently(spark, lambda recipe: recipe.fit(answers), recipes.values())):
+        raw = expanded.withColumn(FEATURES, feature_array(ANSWER_FEATURES))
+        expanded = model.transform(raw).withColumnRenamed(FEATURES, name)
+    return expanded.select("id", *recipes)
+
+
+def answer_adasyn(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add minority samples where that class is hardest to learn; write ``balanced`` and its ``class_shares``."""
+    folder, answers = output_folder(spark, output_dir, "answer_adasyn"), read_answers(spark, input_dir)
+    samples = materialize(adasyn(answers, LABEL, seed=seed))
+    balanced = save_table(balanced_table(answers, samples, LABEL), f"{folder}/balanced")
+    write_report(class_balance(balanced, LABEL), f"{folder}/class_shares")
+    return samples

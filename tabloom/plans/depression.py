@@ -1,0 +1,194 @@
+"""Classifiers for the depression label of the well-being answers."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabloom.features.expand import PolynomialFeatures
+from tabloom.features.scale import FeatureScaler
+from tabloom.functions.arrays import FEATURES, SCORE, features_with
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.functions.metrics import accuracy, log_loss
+from tabloom.functions.scalars import threshold_score
+from tabloom.models.linear import RidgeClassifier
+from tabloom.models.monitor import Schedule, TrainingRun, best_epoch
+from tabloom.models.network import DenseClassifier, halving_widths
+from tabloom.models.search import Integers, Study
+from tabloom.models.sweeps import cross_validate_ridge_classifier
+from tabloom.models.trees import DropoutBoosting, ForestClassifier
+from tabloom.models.validation import cross_predict, fold_splits, training_table
+from tabloom.operators.correlation import select_by_threshold
+from tabloom.operators.evaluation import classification_metrics
+from tabloom.operators.moments import moments
+from tabloom.operators.oversampling import adasyn, balanced_table
+from tabloom.operators.ranking import with_position
+from tabloom.operators.splits import random_holdout, random_subsets, shuffled_folds, trailing_rows
+from tabloom.plans.answers import LABEL, read_answers
+from tabloom.plans.budgets import full_run
+from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder
+from tabloom.sources.csv_files import write_report
+from tabloom.sources.trial_store import TrialStore
+from tabloom.stages import save_stage
+
+_MEASURES = ["accuracy", "precision", "recall", "f1"]
+
+
+def depression_ridge_cross_validation(spark: SparkSession, input_dir: str, folds: int = 50) -> DataFrame:
+    """Cross-validate a ridge classifier on pairwise products. Each class is dealt out to the folds in id order."""
+    answers = read_answers(spark, input_dir).select("id", LABEL, FEATURES)
+    numbered = with_position(answers, ["id"], [LABEL])
+    expanded = PolynomialFeatures(2, interaction_only=True).fit(answers).transform(numbered)
+    report = cross_validate_ridge_classifier(expanded, LABEL, F.col("position") % folds)
+    return report.groupBy("fold").agg(
+        F.expr("max(tp + fp + fn + tn) FILTER (WHERE validating) AS n_rows"),
+        F.expr("max(accuracy) FILTER (WHERE NOT validating) AS train_accuracy"),
+        *(F.expr(f"max({name}) FILTER (WHERE validating) AS val_{name}") for name in _MEASURES),
+    )
+
+
+@full_run(forest_trees=250, boosted_trees=50, folds=50)
+def depression_model_comparison(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    forest_trees: int = 20,
+    boosted_trees: int = 8,
+    folds: int = 3,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Score the answers with a ridge classifier, a forest and dropout boosting, all on pairwise products.
+
+    ``holdout_report`` judges all three on a fifth of the rows, and ``fold_report`` the first two by cross-validation.
+    """
+    folder, answers = output_folder(spark, output_dir, "depression_model_comparison"), read_answers(spark, input_dir)
+    answers = answers.withColumn("held_out", random_holdout(answers, ["id"], 0.2, LABEL, seed))
+    expansion, fold = concurrently(
+        spark,
+        lambda: PolynomialFeatures(2, interaction_only=True, standardise=True).fit(answers.where("NOT held_out")),
+        lambda: shuffled_folds(answers.where("NOT held_out"), ["id"], folds, LABEL, seed),
+    )
+    expanded = expansion.transform(answers.withColumn("fold", fold))
+    rows = training_table(expanded, ["id"], LABEL, "held_out", "fold", width=len(expansion.terms()))
+    fitting = rows.where("NOT held_out")
+    forest = ForestClassifier(LABEL, forest_trees, impurity="entropy", seed=seed)
+    learners = {
+        "ridge": RidgeClassifier(LABEL),
+        "forest": forest,
+        "dropout": DropoutBoosting(LABEL, boosted_trees, seed=seed),
+    }
+    classes = "stack(3, 'ridge', ridge_score > 0, 'forest', forest_score > 0.5, 'dropout', dropout_score >= 0.5)"
+
+    def score_and_report():
+        scored = rows
+        for name, model in zip(learners, map_concurrently(spark, lambda l: l.fit(fitting), learners.values())):
+            scored = model.transform(scored).withColumnRenamed(SCORE, f"{name}_score")
+        scored = materialize(scored.drop(FEATURES, "fold"))
+        predictions = scored.where("held_out").selectExpr(LABEL, f"{classes} AS (model, positive)")
+        report = classification_metrics(predictions, LABEL, F.expr("int(positive)"), ["model"])
+        write_report(report.select("model", *_MEASURES), f"{folder}/holdout_report")
+        return scored.drop(LABEL)
+
+    def cross_validate():
+        scores = cross_predict({"forest": forest}, fitting, LABEL, fold_splits(F.col("fold"), folds))
+        reports = [
+            classification_metrics(scores, LABEL, threshold_score(SCORE, 0.5, inclusive=False), ["model", "split"]),
+            cross_validate_ridge_classifier(fitting, LABEL, F.col("fold"))
+            .where("validating")
+            .withColumn("model", F.lit("ridge")),
+        ]
+        per_fold = reduce(DataFrame.union, (report.select("model", *_MEASURES) for report in reports))
+        means = per_fold.groupBy("model").agg(*(F.avg(name).alias(name) for name in _MEASURES))
+        write_report(means, f"{folder}/fold_report")
+
+    return concurrently(spark, score_and_report, cross_validate)[0]
+
+
+@full_run(trials=500, first_width=(100, 1000), layers=(2, 10), steps=(10, 1000))
+def depression_network_tuning(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study_name: str = "depression_network",
+    trials: int = 3,
+    first_width: tuple[int, int] = (32, 64),
+    layers: tuple[int, int] = (2, 3),
+    steps: tuple[int, int] = (10, 20),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Rebalance the training answers, screen and expand their features, and tune a dense network.
+
+    Every answer is scored with the trial of the lowest validation loss, which ``test_report`` judges.
+    """
+    folder, answers = output_folder(spark, output_dir, "depression_network_tuning"), read_answers(spark, input_dir)
+    subset = random_subsets(answers, ["id"], {"test": 0.3, "validation": 0.3}, LABEL, seed)
+    answers = answers.select("id", subset.alias("subset"), LABEL, FEATURES)
+    train = answers.where("subset = 'train'")
+    balanced = materialize(balanced_table(train, adasyn(train, LABEL, seed=seed), LABEL))
+    correlations = moments(balanced, features_with(LABEL)).correlation[-1, :-1]
+    kept = select_by_threshold({f"{FEATURES}[{index}]": r for index, r in enumerate(correlations)}, 0.08)
+    screened = F.expr(f"array({', '.join(kept)})")
+    balanced, answers = (table.withColumn(FEATURES, screened) for table in (balanced, answers))
+    expansion = PolynomialFeatures(2, standardise=True).fit(balanced)
+    rows, answers = concurrently(
+        spark,
+        lambda: training_table(expansion.transform(balanced), ["id", "sample_no"], LABEL, width=first_width[1] * 4),
+        lambda: materialize(expansion.transform(answers)),
+    )
+    space = {"first_width": Integers(*first_width), "layers": Integers(*layers), "steps": Integers(*steps)}
+    judged = {"validation_loss": answers.where("subset = 'validation'"), "train_loss": rows}
+
+    def fit(first_width, layers, steps):
+        return DenseClassifier(LABEL, halving_widths(first_width, layers, minimum=25), steps, seed=seed).fit(rows)
+
+    def evaluate(params):
+        model = fit(**params)
+        return {name: model.transform(table).agg(log_loss(LABEL, SCORE)).first() for name, table in judged.items()}
+
+    study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, dict.fromkeys(judged, "minimize"), seed)
+    scored = fit(**study.best(study.run(evaluate, trials)).params).transform(answers)
+    measures = [log_loss(LABEL, SCORE).alias("log_loss"), accuracy(LABEL, SCORE).alias("accuracy")]
+    write_report(scored.where("subset = 'test'").agg(*measures), f"{folder}/test_report")
+    return scored.select("id", "subset", F.col(SCORE).alias("probability"))
+
+
+def depression_train_network(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    widths: Sequence[int] = (16,),
+    epochs: int = 10,
+    steps_per_epoch: int = 4,
+    learning_rate: float = 1.0,
+    stop_after: int | None = None,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Train a network epoch by epoch, validating on the latest fifth, and return its history.
+
+    The run ends after epoch ``stop_after`` if given, and a rerun on the same output folder goes on from the last saved
+    epoch. ``model`` holds the best epoch's weights.
+    """
+    folder, answers = output_folder(spark, output_dir, "depression_train_network"), read_answers(spark, input_dir)
+    validating = trailing_rows(answers, "id", 0.2)
+    scales = FeatureScaler().fit(answers.where(~validating))
+    rows, run = training_table(scales.transform(answers), ["id"], LABEL), TrainingRun(spark, f"{folder}/training")
+    network = DenseClassifier(LABEL, widths, steps_per_epoch, seed=seed)
+    best = network.fit_monitored(rows, validating, run, Schedule(epochs, learning_rate), stop_after=stop_after)
+    save_stage(spark, PipelineModel([scales, best]), f"{folder}/model")
+    history = run.history()
+    return local_frame(
+        spark,
+        [(*entry.values(), entry["epoch"] == best_epoch(history)) for entry in history],
+        "epoch int, resumed boolean, learning_rate double, train_loss double, validation_loss double, is_best boolean",
+    )
+
+
+def depression_monitored_training(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_sitting: int = 2
+) -> DataFrame:
+    """Train the network in two sittings, of which the second knows only what the first one saved."""
+    folder = output_folder(spark, output_dir, "depression_monitored_training")
+    depression_train_network(spark, input_dir, folder, stop_after=first_sitting)
+    return depression_train_network(spark, input_dir, folder)

@@ -1,0 +1,216 @@
+"""Features, models and scores for detecting fraudulent payments. A redelivered payment counts once."""
+
+import re
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabloom.features.encode import OneHotEncoder
+from tabloom.features.impute import IterativeImputer, MeanImputer
+from tabloom.features.routing import ColumnRouter, Passthrough
+from tabloom.functions.arrays import SCORE
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.functions.metrics import f_beta
+from tabloom.functions.scalars import threshold_score, zero_to_null
+from tabloom.functions.sql import quote
+from tabloom.models.linear import RidgeClassifier
+from tabloom.models.search import Integers, Study, Uniform
+from tabloom.models.trees import BoostedClassifier
+from tabloom.models.validation import cross_predict, holdout_splits, per_split, training_table
+from tabloom.operators.evaluation import classification_metrics, classifier_report, roc_auc
+from tabloom.operators.profile import numeric_cells, zero_profile
+from tabloom.operators.splits import random_holdout, repeated_holdouts
+from tabloom.operators.trials import pareto_front
+from tabloom.plans.budgets import full_run
+from tabloom.plans.trials import read_trials
+from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder
+from tabloom.sources.csv_files import write_report
+from tabloom.sources.tables import PAYMENT_MONEY, read_payments
+from tabloom.sources.trial_store import TrialStore
+from tabloom.stages import save_stage
+
+LABEL = "isfraud"
+KEY = ["txn_id"]
+# Fraud sits in the far tails of the money columns, which coarse bins would merge with ordinary payments.
+TREE_BINS = 128
+# The parameters of a saved trial that does not state them.
+DEFAULT_TRIAL = {"learning_rate": 0.3, "n_estimators": 100, "subsample": 1.0}
+
+_BALANCE_CHANGES = {
+    "old_balance_diff": "newbalanceorig - oldbalanceorg",
+    "new_balance_diff": "newbalancedest - oldbalancedest",
+}
+
+
+def _payments(spark: SparkSession, input_dir: str) -> DataFrame:
+    return materialize(read_payments(spark, input_dir, "step", "type", *PAYMENT_MONEY, "isflaggedfraud", LABEL))
+
+
+def _zeros_as_gaps(payments: DataFrame) -> DataFrame:
+    """The feed reports an unknown amount or balance as 0."""
+    return payments.withColumns({name: zero_to_null(name) for name in PAYMENT_MONEY})
+
+
+def _with_balance_changes(payments: DataFrame) -> DataFrame:
+    return payments.withColumns({name: F.expr(change) for name, change in _BALANCE_CHANGES.items()})
+
+
+def _encoder(*plain: str) -> ColumnRouter:
+    return ColumnRouter([MeanImputer(PAYMENT_MONEY, fallback=0.0), OneHotEncoder(["type"]), Passthrough(list(plain))])
+
+
+def fraud_prepare_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill unreported amounts and balances from one another, and build the numeric table for fraud models.
+
+    ``zero_report`` counts each money column's zeros before and after filling.
+    """
+    payments = _payments(spark, input_dir)
+    imputer = IterativeImputer(PAYMENT_MONEY, floor=0.0, only_incomplete=True)
+    routes = ColumnRouter([imputer, OneHotEncoder(["type"])]).fit(_zeros_as_gaps(payments)).routes
+    type_flags = f"CAST(array({', '.join(map(quote, routes.stages[1].outputs))}) AS ARRAY<INT>) AS type_flags"
+    features = _with_balance_changes(routes.transform(_zeros_as_gaps(payments))).selectExpr(
+        *KEY, "step", *PAYMENT_MONEY, *_BALANCE_CHANGES, type_flags, "isflaggedfraud", LABEL
+    )
+    before, after = (
+        zero_profile(table, PAYMENT_MONEY).select("column_name", F.col("n_zero").alias(name))
+        for name, table in {"zeros_before": payments, "zeros_after": features}.items()
+    )
+    folder = output_folder(spark, output_dir, "fraud_prepare_features")
+    write_report(before.join(after, "column_name"), f"{folder}/zero_report")
+    return features
+
+
+def fraud_roc_auc(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure exactly how well each money column, and the bank's own flag, ranks fraud by itself."""
+    candidates = [*PAYMENT_MONEY, "isflaggedfraud"]
+    cells = numeric_cells(read_payments(spark, input_dir, *candidates, LABEL), candidates, LABEL)
+    return roc_auc(cells.withColumnRenamed("column_name", "score_column"), LABEL, "value", ["score_column"])
+
+
+def fraud_train_ridge(spark: SparkSession, input_dir: str, model_dir: str) -> DataFrame:
+    """Fit the ridge classifier that scores the live feed, save it with its encoding, and list its weights."""
+    model = Pipeline(stages=[_encoder(), RidgeClassifier(LABEL)]).fit(_payments(spark, input_dir))
+    save_stage(spark, model, model_dir)
+    encoding, linear = model.stages
+    lines = [("intercept", linear.intercept), *zip(encoding.names, linear.weights)]
+    return local_frame(spark, lines, "term string, weight double")
+
+
+def fraud_saved_study_refit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study_name: str = "fraud_main",
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Refit boosted trees with the first undominated trial of a saved study, and write a ``holdout_report``.
+
+    A study without such a trial gives no rows.
+    """
+
+    def first_undominated():
+        study = read_trials(spark, input_dir).where(F.col("study_name") == study_name)
+        first = pareto_front(study).where("is_first").select("trial_number")
+        return study.join(first, "trial_number").where("trial_state = 'COMPLETE'").orderBy("trial_id").first()
+
+    def encoded_payments():
+        payments = _payments(spark, input_dir)
+        payments = _zeros_as_gaps(payments.withColumn("held_out", random_holdout(payments, KEY, 0.4, LABEL, seed)))
+        encoding = _encoder("step", "isflaggedfraud", *_BALANCE_CHANGES).fit(payments.where("NOT held_out"))
+        return encoding.transform(_with_balance_changes(encoding.routes.stages[0].transform(payments)))
+
+    trial, payments = concurrently(spark, first_undominated, encoded_payments)
+    if trial is None:
+        return local_frame(
+            spark, [], "txn_id bigint, trial_number bigint, held_out boolean, probability double, predicted int"
+        )
+    params = DEFAULT_TRIAL | trial.numeric_params
+    model = BoostedClassifier(
+        LABEL,
+        trees=round(params["n_estimators"]),
+        max_depth=6,
+        max_bins=TREE_BINS,
+        learning_rate=params["learning_rate"],
+        row_share=params["subsample"],
+        seed=seed,
+    ).fit(training_table(payments.where("NOT held_out"), KEY, LABEL))
+    scored = materialize(model.transform(payments).select(*KEY, "held_out", SCORE, LABEL))
+    folder = output_folder(spark, output_dir, "fraud_saved_study_refit")
+    write_report(classifier_report(scored.where("held_out"), LABEL, SCORE), f"{folder}/holdout_report")
+    return scored.select(
+        *KEY,
+        F.lit(trial.trial_number).cast("bigint").alias("trial_number"),
+        "held_out",
+        F.col(SCORE).alias("probability"),
+        threshold_score(SCORE, 0.5, inclusive=False).alias("predicted"),
+    )
+
+
+def _measure(name: str) -> Column:
+    """A measure of the fraud class: ``precision``, ``recall``, or any F-score such as ``f2`` or ``f0_5``."""
+    if beta := re.fullmatch(r"f(\d+(_\d+)?)", name):
+        return f_beta("tp", "fp", "fn", float(beta[1].replace("_", ".")))
+    if name not in ("precision", "recall"):
+        raise ValueError(f"Unknown measure {name!r}; use precision, recall or an F-score such as f2 or f0_5")
+    return F.col(name)
+
+
+@full_run(trials=50, trees=(60, 600))
+def fraud_tuned_detection(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    study_name: str = "fraud_boosted_trees",
+    measures: Sequence[str] = ("f2", "recall"),
+    trials: int = 3,
+    trees: tuple[int, int] = (2, 4),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Tune boosted trees on five stratified splits, refit the winner of each measure, and report each on a holdout.
+
+    All ``measures`` judge the same trials. Each gives a column ``<measure>_probability`` and a ``<measure>_report``.
+    """
+    folder = output_folder(spark, output_dir, "fraud_tuned_detection")
+    measured = {name: _measure(name) for name in measures}
+    payments = _payments(spark, input_dir)
+    payments = payments.withColumn("held_out", random_holdout(payments, KEY, 0.2, LABEL, seed))
+    fitting = payments.where("NOT held_out")
+    encoding, flags = concurrently(
+        spark,
+        lambda: _encoder("step", "isflaggedfraud").fit(fitting),
+        lambda: repeated_holdouts(fitting, KEY, 0.2, 5, LABEL, seed),
+    )
+    rows = training_table(encoding.transform(fitting), KEY, LABEL)
+    space = {
+        "trees": Integers(*trees),
+        "max_depth": Integers(3, 10),
+        "learning_rate": Uniform(0.0001, 0.3, log=True),
+        "row_share": Uniform(0.5, 1.0),
+    }
+
+    def booster(params):
+        return BoostedClassifier(LABEL, **params, max_bins=TREE_BINS, seed=seed)
+
+    def evaluate(params):
+        scores = cross_predict({"boosted": booster(params)}, rows, LABEL, holdout_splits(flags))
+        report = classification_metrics(scores, LABEL, threshold_score(SCORE, 0.5, inclusive=False), ["split"])
+        return per_split(report.withColumns(measured), *measures)
+
+    study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, dict.fromkeys(measures, "maximize"), seed)
+    history = study.run(evaluate, trials)
+    winners = {name: study.best(history, name).number for name in measures}
+    numbers = sorted(set(winners.values()))
+    scored = encoding.transform(payments)
+    for number, model in zip(numbers, map_concurrently(spark, lambda n: booster(history[n].params).fit(rows), numbers)):
+        scored = model.transform(scored).withColumnRenamed(SCORE, f"trial_{number}")
+    probabilities = (f"trial_{number} AS {name}_probability" for name, number in winners.items())
+    scored = materialize(scored.selectExpr(*KEY, "held_out", *probabilities, LABEL))
+
+    def report_on(name):
+        report = classifier_report(scored.where("held_out"), LABEL, f"{name}_probability")
+        write_report(report, f"{folder}/{name}_report")
+
+    map_concurrently(spark, report_on, measures)
+    return scored.drop(LABEL)

@@ -1,0 +1,177 @@
+"""Turning raw loan applications into numeric tables for training and scoring."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabloom.features.encode import Indicators, ObservedCrosses, OneHotEncoder, OrdinalEncoder, PositiveCrosses
+from tabloom.features.impute import IterativeImputer, MeanImputer
+from tabloom.features.routing import ColumnRouter, Passthrough, RoutedFeatures
+from tabloom.functions.arrays import FEATURES, feature_array
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.functions.scalars import map_values, ratio
+from tabloom.functions.sql import literal, quote
+from tabloom.models.linear import Penalty, lasso, ridge
+from tabloom.operators.joins import union_sources
+from tabloom.operators.outliers import QuartileFilter
+from tabloom.operators.oversampling import adasyn
+from tabloom.operators.profile import zero_profile
+from tabloom.operators.ranking import with_position
+from tabloom.operators.schema import align_columns, fields_by_label, narrow_types, require_same_columns, schema_diff
+from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder
+from tabloom.sources.csv_files import write_csv_tables
+from tabloom.sources.saved import save_table
+from tabloom.sources.tables import LOAN_CATEGORICAL, LOAN_NUMERIC, read_table
+
+LABEL = "loan_status"
+KEY = ["source", "id"]
+# Incomes and loan amounts are skewed, so their outlier fences reach further than the usual 1.5 ranges.
+WIDER_FENCES = {"person_income": 6.0, "loan_amnt": 3.0}
+
+_DERIVED = ["income_to_loan_ratio", "age_emp_length"]
+
+
+def read_labelled_loans(spark: SparkSession, folder: str) -> DataFrame:
+    """The current and the archived labelled loans in one table, matched by column name and keyed by source and id."""
+    archive = read_table(spark, folder, "loan_archive").withColumnRenamed("row_no", "id")
+    return union_sources({"loan_train": read_table(spark, folder, "loan_train"), "loan_archive": archive})
+
+
+def read_train_and_test(spark: SparkSession, folder: str) -> DataFrame:
+    """The current labelled loans and the applications to score in one table, keyed by source and id."""
+    return union_sources({name: read_table(spark, folder, name) for name in ("loan_train", "loan_test")})
+
+
+def _regression_imputer(penalty: Penalty) -> IterativeImputer:
+    return IterativeImputer(LOAN_NUMERIC, penalty, max_sweeps=1500, tolerance=0.1)
+
+
+def _category_encoder(crosses: PositiveCrosses | ObservedCrosses) -> ColumnRouter:
+    indicators = OneHotEncoder(["person_home_ownership", "loan_intent"])
+    return ColumnRouter([OrdinalEncoder(["loan_grade"]), indicators, crosses])
+
+
+def _encode(filled: DataFrame, encoding: RoutedFeatures) -> tuple[DataFrame, list[str]]:
+    """The rows with their derived and encoded columns added, and the names of all feature columns."""
+    indicators = [route for route in encoding.routes.stages if isinstance(route, Indicators)]
+    encoded = encoding.routes.transform(filled).withColumns(
+        {
+            "income_to_loan_ratio": ratio("person_income", "loan_amnt"),
+            "age_emp_length": F.expr("person_age * person_emp_length"),
+            "grade_code": F.col("loan_grade_code"),
+            "default_flag": map_values("cb_person_default_on_file", {"Y": 1, "N": 0}),
+            "indicators": F.sort_array(F.concat(*(route.active_labels() for route in indicators))),
+        }
+    )
+    flags = [name for route in indicators for name in route.outputs]
+    return encoded, [*LOAN_NUMERIC, *_DERIVED, "grade_code", "default_flag", *flags]
+
+
+def _synthetic_loans(survivors: DataFrame, encoding: RoutedFeatures, k: int, share: float, seed: int) -> DataFrame:
+    """ADASYN samples in the layout of the encoded table; whole-number columns are rounded."""
+    encoded, features = _encode(with_position(survivors, KEY), encoding)
+    complete = MeanImputer([*_DERIVED, "grade_code", "default_flag"], fallback=0.0).fit(encoded).transform(encoded)
+    points = materialize(complete.fillna(0.0).select("position", feature_array(features).alias(FEATURES), LABEL))
+    kinds = dict(encoded.dtypes)
+    values = (
+        (f"int(rint({FEATURES}[{index}]))" if kinds[name] == "int" else f"{FEATURES}[{index}]") + f" AS {quote(name)}"
+        for index, name in enumerate(features)
+    )
+    samples = materialize(adasyn(points, LABEL, "position", k, share, seed).where(f"{LABEL} = 1"))
+    return samples.selectExpr("'synthetic' AS source", "xxhash64(parent_id, sample_no) AS id", *values, LABEL)
+
+
+def loan_prepare_training(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    neighbours: int = 250,
+    positive_ratio: float = 0.3,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Impute, filter, encode and balance both labelled loan sources into one training table.
+
+    The written table has one 0/1 column per indicator, plus flagged synthetic positives up to ``positive_ratio`` of the
+    negatives. It is saved as CSV twice, as ``training`` and, with 32-bit features, as ``training_32bit``. The result
+    holds the real rows, with their indicators listed by name.
+    """
+    folder = output_folder(spark, output_dir, "loan_prepare_training")
+    labelled = read_labelled_loans(spark, input_dir)
+    filled = materialize(_regression_imputer(ridge(1.0)).fit(labelled).transform(labelled))
+    survivors = QuartileFilter(LOAN_NUMERIC, wider=WIDER_FENCES).fit(filled).transform(filled)
+    encoding = _category_encoder(PositiveCrosses(LOAN_CATEGORICAL, LABEL)).fit(survivors)
+    encoded, features = _encode(survivors, encoding)
+    real = encoded.selectExpr(*KEY, *map(quote, features), LABEL, "false AS is_synthetic")
+    balanced = real.union(
+        _synthetic_loans(survivors, encoding, neighbours, positive_ratio, seed).selectExpr("*", "true")
+    )
+    write_csv_tables(folder, training=balanced, training_32bit=narrow_types(balanced, keep=["id"]))
+    return encoded.select(*KEY, *LOAN_NUMERIC, *_DERIVED, "grade_code", "default_flag", "indicators", LABEL)
+
+
+def loan_prepare_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare new applications with fills and encodings learned from the labelled loans alone.
+
+    Both tables are checked to have the same columns and written as CSV with 32-bit features, as ``training`` and
+    ``scoring``. The result holds the applications, with their indicators listed by name.
+    """
+    folder = output_folder(spark, output_dir, "loan_prepare_scoring")
+    labelled, applications = read_labelled_loans(spark, input_dir), read_table(spark, input_dir, "loan_test")
+    learners = [_regression_imputer(ridge(1.0)), _category_encoder(ObservedCrosses(LOAN_CATEGORICAL))]
+    fills, encoding = map_concurrently(spark, lambda learner: learner.fit(labelled), learners)
+    training, features = _encode(fills.transform(labelled), encoding)
+    scoring, _ = _encode(fills.transform(union_sources({"loan_test": applications})), encoding)
+    tables = {
+        "training": narrow_types(training.selectExpr(*KEY, *map(quote, features), LABEL), keep=["id"]),
+        "scoring": narrow_types(scoring.selectExpr(*KEY, *map(quote, features)), keep=["id"]),
+    }
+    require_same_columns(*tables.values(), ignore=[LABEL])
+    write_csv_tables(folder, **tables)
+    listed = scoring.select("id", *LOAN_NUMERIC, *_DERIVED, "grade_code", "default_flag", "indicators")
+    return narrow_types(listed, keep=["id"])
+
+
+def loan_impute_ridge_lasso(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Compare what repeated ridge and lasso regressions fill into every numeric gap of the archived loans."""
+    archive = read_table(spark, input_dir, "loan_archive").select("row_no", *LOAN_NUMERIC)
+    penalties = {"ridge_value": ridge(1.0), "lasso_value": lasso(1.0)}
+    models = map_concurrently(spark, lambda penalty: _regression_imputer(penalty).fit(archive), penalties.values())
+    rows = archive.withColumn("observed", feature_array(LOAN_NUMERIC)).where("exists(observed, x -> x IS NULL)")
+    as_observed = {name: F.expr(f"observed[{index}]") for index, name in enumerate(LOAN_NUMERIC)}
+    for name, fills in zip(penalties, models):
+        rows = fills.transform(rows.withColumns(as_observed)).withColumn(name, feature_array(LOAN_NUMERIC))
+    cells = rows.selectExpr("*", f"array({', '.join(map(literal, LOAN_NUMERIC))}) AS feature").selectExpr(
+        "row_no", "inline(arrays_zip(feature, observed, ridge_value, lasso_value))"
+    )
+    return cells.where("observed IS NULL AND ridge_value IS NOT NULL").drop("observed")
+
+
+def loan_encoder() -> ColumnRouter:
+    """The grade as a code, the other categories as indicators, and the numbers as they are.
+
+    The fitted model offers the feature ``names`` in order, and its first route offers the grade ``codes``.
+    """
+    others = [name for name in LOAN_CATEGORICAL if name != "loan_grade"]
+    return ColumnRouter([OrdinalEncoder(["loan_grade"]), OneHotEncoder(others), Passthrough(LOAN_NUMERIC)])
+
+
+def loan_encode_categories(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give labelled loans and new applications the same feature layout, learned from the labelled ones."""
+    encoding = loan_encoder().fit(read_table(spark, input_dir, "loan_train"))
+    return encoding.transform(read_train_and_test(spark, input_dir)).select(*KEY, FEATURES)
+
+
+def loan_schema_alignment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show how separately encoded training and scoring tables drift apart, and write the latter ``aligned``."""
+
+    def encode_alone(name):
+        loans = read_table(spark, input_dir, name).drop(LABEL)
+        return OneHotEncoder(LOAN_CATEGORICAL).fit(loans).transform(loans).drop(*LOAN_CATEGORICAL)
+
+    training, scoring = concurrently(spark, lambda: encode_alone("loan_train"), lambda: encode_alone("loan_test"))
+    folder = output_folder(spark, output_dir, "loan_schema_alignment")
+    aligned = save_table(align_columns(scoring, training.schema), f"{folder}/aligned")
+    counts = zip(fields_by_label(aligned.schema), zero_profile(aligned, aligned.columns).collect())
+    filled = [(label, row.n_nonzero) for label, row in counts]
+    return schema_diff(training, scoring).join(
+        local_frame(spark, filled, "column_name string, aligned_nonzero bigint"), "column_name", "left"
+    )

@@ -1,0 +1,65 @@
+"""What cleaning does to the labelled loans, and which of their features carry signal."""
+
+from pyspark.ml import Pipeline
+from pyspark.sql import DataFrame, SparkSession
+
+from tabloom.features.encode import OneHotEncoder, pair_counts
+from tabloom.features.impute import MeanImputer, ModeImputer
+from tabloom.features.routing import ColumnRouter, Passthrough
+from tabloom.operators.correlation import (
+    collinear_partners,
+    rank_by_magnitude,
+    select_by_threshold,
+    select_top,
+    target_correlations,
+)
+from tabloom.operators.outliers import QuartileFilter
+from tabloom.operators.profile import describe_change
+from tabloom.plans.loan_preparation import LABEL, WIDER_FENCES
+from tabloom.runtime import local_frame, map_concurrently
+from tabloom.sources.tables import LOAN_CATEGORICAL, LOAN_NUMERIC, read_table
+
+
+def loan_positive_pairs(spark: SparkSession, input_dir: str, min_positives: int = 5) -> DataFrame:
+    """Find the pairs of category values with the most positive labels, once gaps are filled and outliers removed."""
+    loans = read_table(spark, input_dir, "loan_train")
+    cleaning = Pipeline(stages=[MeanImputer(LOAN_NUMERIC), ModeImputer(LOAN_CATEGORICAL), QuartileFilter(LOAN_NUMERIC)])
+    cleaned = cleaning.fit(loans).transform(loans)
+    return pair_counts(cleaned, LOAN_CATEGORICAL, LABEL).where(f"n_positive >= {min_positives}")
+
+
+def loan_cleaning_impact(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show how removing outliers changes each numeric feature's count, mean, spread and range."""
+    loans = read_table(spark, input_dir, "loan_train")
+    filled = MeanImputer(LOAN_NUMERIC).fit(loans).transform(loans)
+    return describe_change(filled, LOAN_NUMERIC, QuartileFilter(LOAN_NUMERIC, wider=WIDER_FENCES).fit(filled).inside())
+
+
+def loan_iqr_filter(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Name the feature that drops each loan, under the usual fences and under a tighter upper fence."""
+    loans = read_table(spark, input_dir, "loan_train")
+    usual, tight = map_concurrently(
+        spark, lambda anchor: QuartileFilter(LOAN_NUMERIC, upper_anchor=anchor).fit(loans), ["q3", "q1"]
+    )
+    return loans.select("id", usual.dropped_by().alias("dropped_by"), tight.dropped_by().alias("dropped_by_tight"))
+
+
+def loan_correlation_screen(spark: SparkSession, input_dir: str, threshold: float = 0.1) -> DataFrame:
+    """Rank the features by correlation with the label, and mark those above a threshold and the top ten."""
+    loans = read_table(spark, input_dir, "loan_train")
+    encoding = ColumnRouter([Passthrough(LOAN_NUMERIC), OneHotEncoder(LOAN_CATEGORICAL)]).fit(loans)
+    r = target_correlations(encoding.transform(loans), encoding.columns, LABEL)
+    passing, top_ten = select_by_threshold(r, threshold), select_top(r, 10)
+    lines = [
+        (name, r[name], rank, name in passing, name in top_ten) for rank, name in enumerate(rank_by_magnitude(r), 1)
+    ]
+    return local_frame(spark, lines, "feature string, r double, feature_rank int, passes boolean, in_top_ten boolean")
+
+
+def loan_drop_collinear(spark: SparkSession, input_dir: str, threshold: float = 0.8) -> DataFrame:
+    """List each encoded feature's strongly correlated later features; a feature that has any is dropped."""
+    loans = read_table(spark, input_dir, "loan_train")
+    encoding = ColumnRouter([MeanImputer(LOAN_NUMERIC, fallback=0.0), OneHotEncoder(LOAN_CATEGORICAL)]).fit(loans)
+    partners = collinear_partners(encoding.transform(loans), encoding.columns, threshold)
+    lines = [(name, later, bool(later)) for name, later in partners.items()]
+    return local_frame(spark, lines, "feature string, collinear_with array<string>, dropped boolean")

@@ -1,0 +1,59 @@
+"""Splitting and rebalancing the labelled loans."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabloom.features.impute import MeanImputer
+from tabloom.features.routing import ColumnRouter
+from tabloom.functions.arrays import FEATURES
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.operators.oversampling import balanced_table, borderline_smote, smote
+from tabloom.operators.ranking import with_position
+from tabloom.operators.splits import repeated_holdouts
+from tabloom.plans.loan_preparation import LABEL
+from tabloom.runtime import materialize, output_folder
+from tabloom.sources.saved import save_table
+from tabloom.sources.tables import LOAN_NUMERIC, read_table
+
+
+def loan_repeated_splits(spark: SparkSession, input_dir: str, repeats: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw independent stratified 70/30 splits for repeated validation."""
+    loans = read_table(spark, input_dir, "loan_train")
+    flags = repeated_holdouts(loans, ["id"], 0.3, repeats, LABEL, seed)
+    splits = loans.select("id", LABEL, F.posexplode(F.array(*flags)).alias("split_no", "is_test"))
+    return splits.select("split_no", "id", LABEL, "is_test")
+
+
+def loan_ordered_holdout(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Number the loans in id order and mark the first and the last fifth, either of which can validate."""
+    ids = read_table(spark, input_dir, "loan_train").select("id")
+    n_rows = ids.count()
+    return with_position(ids, ["id"], output="row_position").selectExpr(
+        "*", f"row_position < {n_rows // 5} AS in_head", f"row_position >= {4 * n_rows // 5} AS in_tail"
+    )
+
+
+def _oversample(spark: SparkSession, input_dir: str, folder: str, method: Callable, seed: int) -> DataFrame:
+    loans = read_table(spark, input_dir, "loan_train")
+    filled = ColumnRouter([MeanImputer(LOAN_NUMERIC, fallback=0.0)]).fit(loans).transform(loans)
+    points = filled.select("id", FEATURES, LABEL)
+    samples = materialize(method(points, LABEL, seed=seed))
+    save_table(balanced_table(points, samples, LABEL), f"{folder}/balanced")
+    return samples
+
+
+def loan_smote(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Even out the classes with samples between near minority loans, and write the ``balanced`` table."""
+    return _oversample(spark, input_dir, output_folder(spark, output_dir, "loan_smote"), smote, seed)
+
+
+def loan_borderline_svm_smote(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Even out the classes with samples grown from loans at the class border, and write the ``balanced`` table."""
+    folder = output_folder(spark, output_dir, "loan_borderline_svm_smote")
+    return _oversample(spark, input_dir, folder, borderline_smote, seed)

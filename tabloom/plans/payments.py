@@ -1,0 +1,53 @@
+"""Profiles, encodings and splits of the payment feed. A redelivered payment counts once."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabloom.features.encode import CountEncoder, OneHotEncoder
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.operators.correlation import variance_inflation
+from tabloom.operators.profile import approx_quartiles, cardinality_report, describe, histograms
+from tabloom.operators.splits import random_subsets
+from tabloom.runtime import materialize
+from tabloom.sources.tables import PAYMENT_MONEY, read_payments, read_table
+
+
+def payment_describe(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise every numeric column with counts, zeros, moments and exact quartiles."""
+    columns = ["step", *PAYMENT_MONEY, "isfraud", "isflaggedfraud"]
+    return describe(materialize(read_payments(spark, input_dir, *columns).drop("txn_id")), columns)
+
+
+def payment_histograms(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
+    """Count the payments in equal-width bins of each money column."""
+    return histograms(materialize(read_payments(spark, input_dir, *PAYMENT_MONEY).drop("txn_id")), PAYMENT_MONEY, bins)
+
+
+def payment_approx_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate the quartiles and outlier fences of each money column in a single pass."""
+    return approx_quartiles(read_payments(spark, input_dir, *PAYMENT_MONEY), PAYMENT_MONEY)
+
+
+def payment_approx_cardinality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate every column's distinct values, to decide how to encode it. Copies cannot change such counts."""
+    return cardinality_report(read_table(spark, input_dir, "payments"))
+
+
+def payment_variance_inflation(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how far each feature of the complete payments is explained by the others."""
+    numbers = ["step", *PAYMENT_MONEY, "isflaggedfraud"]
+    complete = read_table(spark, input_dir, "payments").select("txn_id", "type", *numbers).dropna()
+    types = OneHotEncoder(["type"]).fit(complete)
+    return variance_inflation(types.transform(complete.distinct()), [*numbers, *types.outputs])
+
+
+def payment_account_count_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Replace the payer's and the payee's account by its frequency and its log count."""
+    accounts = materialize(read_payments(spark, input_dir, "nameorig", "namedest").toDF("txn_id", "orig", "dest"))
+    encoded = CountEncoder(["orig", "dest"], ["txn_id"]).fit(accounts).transform(accounts)
+    return encoded.drop("orig", "dest")
+
+
+def payment_stratified_split(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Split the payments 80/20 so that fraud keeps its share on both sides."""
+    payments = materialize(read_payments(spark, input_dir, "isfraud"))
+    return payments.withColumn("subset", random_subsets(payments, ["txn_id"], {"test": 0.2}, "isfraud", seed))

@@ -1,0 +1,163 @@
+"""Insurance policies: ingesting, profiling and preparing them. Priced policies train; the others are to be scored."""
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabloom.features.components import Components, PrincipalComponents
+from tabloom.features.encode import OneHotEncoder
+from tabloom.features.impute import MeanImputer, ModeImputer
+from tabloom.features.routing import ColumnRouter, Passthrough, RoutedFeatures
+from tabloom.features.scale import MinMaxScaler, StandardScaler
+from tabloom.functions.arrays import FEATURES, feature_array
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.functions.scalars import gap_to_null, has_value
+from tabloom.functions.sql import quote
+from tabloom.operators.correlation import correlation_matrix, rank_by_magnitude
+from tabloom.operators.outliers import with_outlier_factor
+from tabloom.operators.profile import boxplot_stats, column_profile, low_cardinality_columns
+from tabloom.operators.schema import require_same_columns
+from tabloom.operators.splits import random_subsets
+from tabloom.runtime import concurrently, local_frame, materialize, output_folder, spread
+from tabloom.sources.csv_files import write_csv_tables
+from tabloom.sources.csv_uploads import infer_upload_schema, parse_uploads, read_uploads
+from tabloom.sources.files import exists
+from tabloom.sources.saved import save_table
+from tabloom.sources.tables import POLICY_CATEGORICAL, POLICY_NUMERIC, read_table
+
+TARGET = "premium_amount"
+UPLOAD_SCHEMA = """id bigint, age double, annual_income double, policy_type string, insurance_duration double,
+    policy_start_date string, customer_feedback string, premium_amount double"""
+
+
+def policy_encoder(unseen: str = "none") -> ColumnRouter:
+    """Numbers with gaps at their means, then one indicator per category, where a null counts as the commonest."""
+    categories = OneHotEncoder(POLICY_CATEGORICAL, missing="commonest", unseen=unseen)
+    return ColumnRouter([MeanImputer(POLICY_NUMERIC, fallback=0.0), categories])
+
+
+def _uploads(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw files in the folder ``policy_files`` if there is one, else the table of that name."""
+    folder = f"{input_dir}/policy_files"
+    files = read_uploads(spark, folder) if exists(spark, folder) else read_table(spark, input_dir, "policy_files")
+    return spread(files)
+
+
+def _fills(priced: DataFrame, fallback: float | None = None) -> PipelineModel:
+    return ColumnRouter([MeanImputer(POLICY_NUMERIC, fallback), ModeImputer(POLICY_CATEGORICAL)]).fit(priced).routes
+
+
+def _components(priced: DataFrame) -> tuple[RoutedFeatures, Components]:
+    encoding = policy_encoder().fit(priced)
+    return encoding, PrincipalComponents().fit(encoding.transform(priced))
+
+
+def policy_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read raw CSV uploads into one typed ``policies`` table, setting malformed records aside in ``quarantine``."""
+    folder = output_folder(spark, output_dir, "policy_csv_ingest")
+    records = materialize(parse_uploads(_uploads(spark, input_dir), UPLOAD_SCHEMA))
+    malformed = records.where("status != 'ok'").selectExpr("file_id", "record_no", "status AS reason", "record")
+    concurrently(
+        spark,
+        lambda: save_table(records.where("status = 'ok'").drop("status", "record"), f"{folder}/policies"),
+        lambda: save_table(malformed, f"{folder}/quarantine"),
+    )
+    return records.drop("record")
+
+
+def policy_csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Infer one schema and the column roles from all raw CSV uploads, with the evidence for each type."""
+    return infer_upload_schema(_uploads(spark, input_dir), "id", TARGET)
+
+
+def policy_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every column's type, role, gaps and distinct values."""
+    return column_profile(read_table(spark, input_dir, "policies"), "id", TARGET)
+
+
+def policy_boxplot_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give the numbers behind a box plot of each numeric column."""
+    return boxplot_stats(read_table(spark, input_dir, "policies"), [*POLICY_NUMERIC, TARGET])
+
+
+def policy_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Correlate all numbers and category indicators with each other, without filling gaps."""
+    policies = read_table(spark, input_dir, "policies")
+    indicators = OneHotEncoder(POLICY_CATEGORICAL).fit(policies)
+    return correlation_matrix(indicators.transform(policies), [*POLICY_NUMERIC, TARGET, *indicators.outputs])
+
+
+def policy_impute_mean_mode(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Fill the gaps of all policies with the means and commonest values of the priced ones."""
+    policies = read_table(spark, input_dir, "policies")
+    filled = _fills(policies.where(has_value(TARGET))).transform(policies)
+    return filled.select("id", *POLICY_NUMERIC, *POLICY_CATEGORICAL)
+
+
+def policy_scale_features(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Standardise and min-max scale the numeric features of all policies by the priced ones."""
+    policies = read_table(spark, input_dir, "policies")
+    scalers = ColumnRouter([StandardScaler(POLICY_NUMERIC, "_standard"), MinMaxScaler(POLICY_NUMERIC, "_minmax")])
+    scales = scalers.fit(policies.where(has_value(TARGET)))
+    return scales.transform(policies).select("id", *scales.columns)
+
+
+def policy_local_outlier_factor(spark: SparkSession, input_dir: str, neighbours: int = 35) -> DataFrame:
+    """Score each priced policy by how isolated it is among its nearest neighbours."""
+    priced = read_table(spark, input_dir, "policies").where(has_value(TARGET))
+    points = ColumnRouter([MeanImputer(POLICY_NUMERIC, fallback=0.0)]).fit(priced).transform(priced)
+    return with_outlier_factor(points, neighbours).select("id", "outlier_factor", "is_outlier")
+
+
+def policy_principal_components(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Project all policies on the principal components that explain 95% of the priced ones' variance."""
+    policies = read_table(spark, input_dir, "policies")
+    encoding, components = _components(policies.where(has_value(TARGET)))
+    return components.transform(encoding.transform(policies)).selectExpr("id", "components AS scores")
+
+
+def policy_select_by_loading(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rank the features by their weight in the first principal component, keeping as many as there are components."""
+    encoding, components = _components(read_table(spark, input_dir, "policies").where(has_value(TARGET)))
+    loadings, selected = components.first_loadings(encoding.names), components.leading_features(encoding.names)
+    lines = [(name, loadings[name], rank, name in selected) for rank, name in enumerate(rank_by_magnitude(loadings), 1)]
+    return local_frame(spark, lines, "feature string, abs_loading double, feature_rank int, selected boolean")
+
+
+def policy_random_split(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Give a fifth of the priced policies to testing and a fifth of the rest to validation."""
+    priced = read_table(spark, input_dir, "policies").where(has_value(TARGET))
+    subset = random_subsets(priced, ["id"], {"test": 0.2, "validation": 0.2}, seed=seed)
+    return priced.select("id", subset.alias("subset"))
+
+
+def premium_prepare_datasets(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, neighbours: int = 35
+) -> DataFrame:
+    """Impute the policies, drop priced local outliers, and select features by their principal-component loading.
+
+    Writes ``training`` and ``scoring`` CSV tables of the selected features, and the same two as component scores. A
+    numeric feature with few values is a count, so its filled means are cut to whole numbers.
+    """
+    folder = output_folder(spark, output_dir, "premium_prepare_datasets")
+    policies, priced = read_table(spark, input_dir, "policies").drop("policy_start_date"), has_value(TARGET)
+    filled = _fills(policies.where(priced), fallback=0.0).transform(policies)
+    counts = low_cardinality_columns(filled.where(priced), POLICY_NUMERIC)
+    filled = filled.withColumns({name: F.expr(f"{name} - {name} % 1") for name in counts})
+    scored = with_outlier_factor(filled.where(priced).withColumn(FEATURES, feature_array(POLICY_NUMERIC)), neighbours)
+    inliers = scored.where("NOT is_outlier").select(*filled.columns)
+    rows = materialize(inliers.union(filled.where(~priced)).withColumn(TARGET, gap_to_null(TARGET)))
+
+    encoding = ColumnRouter([Passthrough(POLICY_NUMERIC), OneHotEncoder(POLICY_CATEGORICAL)]).fit(rows.where(priced))
+    components = PrincipalComponents().fit(encoding.transform(rows.where(priced)))
+    selection = encoding.keeping(components.leading_features(encoding.names))
+    wide = components.transform(encoding.transform(rows))
+    scores = [f"components[{index}] AS pc_{index + 1}" for index in range(len(components.axes))]
+    tables = {}
+    for suffix, columns in {"": list(map(quote, selection.columns)), "_components": scores}.items():
+        training = wide.where(priced).selectExpr("id", *columns, TARGET)
+        scoring = wide.where(~priced).selectExpr("id", *columns)
+        require_same_columns(training, scoring, ignore=[TARGET])
+        tables |= {f"training{suffix}": training, f"scoring{suffix}": scoring}
+    write_csv_tables(folder, **tables)
+    return selection.transform(rows).select("id", FEATURES, TARGET)

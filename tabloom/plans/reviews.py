@@ -1,0 +1,114 @@
+"""Film reviews: cleaning, vocabularies, encodings and hand-offs. Null text counts as empty unless stated."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabloom.functions.draws import DEFAULT_SEED, keyed_hash
+from tabloom.functions.scalars import pad_or_truncate, padding_mask
+from tabloom.operators.joins import Lookup
+from tabloom.operators.splits import with_batches
+from tabloom.runtime import local_frame, output_folder, spread
+from tabloom.sources.csv_files import read_written_csv, write_csv
+from tabloom.sources.saved import load_or_compute, save_table, write_corpus, write_shards
+from tabloom.sources.tables import read_table
+from tabloom.text.entities import count_mentions
+from tabloom.text.wordpiece import PAD, PieceLearner, PieceVocabulary
+from tabloom.text.words import FIRST_WORD_ID, encode_words, scaled_encoding, with_word_counts, word_vocabulary
+
+KEY = "review_id"
+LABELLED = "label IS NOT NULL"
+WORDS_PER_REVIEW = 512
+
+
+def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews, in enough partitions for text processing."""
+    return spread(read_table(spark, folder, "movie_reviews"))
+
+
+def _saved_pieces(spark: SparkSession, input_dir: str) -> PieceVocabulary:
+    return PieceVocabulary.from_table(read_table(spark, input_dir, "word_pieces"))
+
+
+def review_clean_words(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Clean each review, split it into words and measure it against the longest review."""
+    return with_word_counts(read_reviews(spark, input_dir), "text").drop("text", "label")
+
+
+def review_word_vocabulary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Number every word of the labelled reviews in order of first appearance, and save the ``vocabulary``."""
+    vocabulary = word_vocabulary(read_reviews(spark, input_dir).where(LABELLED), KEY, "text")
+    return save_table(vocabulary, f"{output_folder(spark, output_dir, 'review_word_vocabulary')}/vocabulary")
+
+
+def review_word_encodings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Encode every review as a fixed number of word ids scaled to [0, 1), and save the ``encodings`` with labels."""
+    reviews = read_reviews(spark, input_dir)
+    words = Lookup.of(word_vocabulary(reviews.where(LABELLED), KEY, "text").select("word", "word_id"), "word")
+    encoding = scaled_encoding("token_ids", words.n_rows + FIRST_WORD_ID, WORDS_PER_REVIEW).alias("encoding")
+    encoded = encode_words(reviews, KEY, "text", words, WORDS_PER_REVIEW).select(KEY, encoding, "n_unknown", "label")
+    return save_table(encoded, f"{output_folder(spark, output_dir, 'review_word_encodings')}/encodings").drop("label")
+
+
+def review_wordpiece_training(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, size: int = 10_000, force: bool = False
+) -> DataFrame:
+    """Learn word pieces from the labelled reviews. A saved ``vocabulary`` is reused unless retraining is forced."""
+    folder = f"{output_folder(spark, output_dir, 'review_wordpiece_training')}/vocabulary"
+    vocabulary = PieceLearner(size=size).load_or_fit(read_reviews(spark, input_dir).where(LABELLED), folder, force)
+    return local_frame(spark, enumerate(vocabulary.pieces()), "piece_id int, piece string")
+
+
+def review_wordpiece_encodings(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, force: bool = False
+) -> DataFrame:
+    """Encode every review as padded piece ids and a mask. Complete saved ``encodings`` are reused unless forced."""
+
+    def encode():
+        vocabulary = _saved_pieces(spark, input_dir)
+        return vocabulary.transform(read_reviews(spark, input_dir)).select(
+            KEY,
+            pad_or_truncate("token_ids", vocabulary.length, vocabulary.ids[PAD]).alias("piece_ids"),
+            padding_mask("token_ids", vocabulary.length).alias("attention_mask"),
+        )
+
+    folder = output_folder(spark, output_dir, "review_wordpiece_encodings")
+    return load_or_compute(spark, f"{folder}/encodings", encode, force)
+
+
+def review_vocabulary_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how much of the labelled and of the unlabelled reviews the saved word pieces cover."""
+    vocabulary = _saved_pieces(spark, input_dir)
+    reviews = read_reviews(spark, input_dir).withColumn("labelled", F.expr(LABELLED))
+    return vocabulary.coverage(vocabulary.transform(reviews), ["labelled"])
+
+
+def review_entity_mentions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the mentions of listed people, places, works and other entities in all reviews."""
+    terms = read_table(spark, input_dir, "entity_terms")
+    return count_mentions(read_reviews(spark, input_dir), KEY, "text", terms).withColumnRenamed("n_texts", "n_reviews")
+
+
+def review_csv_round_trip(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Hand the ``reviews`` over as headed CSV files, and return what a reader of those files gets."""
+    reviews = read_table(spark, input_dir, "movie_reviews")
+    folder = f"{output_folder(spark, output_dir, 'review_csv_round_trip')}/reviews"
+    write_csv(reviews, folder)
+    return read_written_csv(spark, folder, reviews.schema)
+
+
+def review_corpus_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the labelled texts as a plain-text ``corpus``, and count the copies of each line in it."""
+    folder = f"{output_folder(spark, output_dir, 'review_corpus_export')}/corpus"
+    write_corpus(read_table(spark, input_dir, "movie_reviews").where(LABELLED), "text", folder)
+    return spark.read.text(folder).groupBy(F.col("value").alias("line")).agg(F.count("*").alias("n_copies"))
+
+
+def review_training_batches(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch_size: int = 32, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Batch the labelled reviews in shuffled order and the others in id order, as ``shards`` of whole batches."""
+    reviews = read_table(spark, input_dir, "movie_reviews").selectExpr("*", f"if({LABELLED}, 'train', 'score') subset")
+    order = F.expr(f"if({LABELLED}, {keyed_hash([KEY], seed, 'batches')}, {KEY})")
+    batched = with_batches(reviews, [order], batch_size, ["subset"])
+    write_shards(batched, f"{output_folder(spark, output_dir, 'review_training_batches')}/shards", ["subset"])
+    return batched.select(KEY, "subset", "batch_no", "slot")

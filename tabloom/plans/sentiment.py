@@ -1,0 +1,124 @@
+"""Sentiment classifiers for the film reviews. A rerun on the same output folder resumes their training."""
+
+import hashlib
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabloom.functions.arrays import SCORE
+from tabloom.functions.draws import DEFAULT_SEED
+from tabloom.functions.metrics import accuracy, log_loss
+from tabloom.functions.scalars import label_with_confidence, pad_or_truncate, threshold_score
+from tabloom.models.external import NetworkLoader, network_score, onnx_network, pooled_embedding_network
+from tabloom.models.monitor import Schedule, TrainingRun
+from tabloom.models.tokens import TOKEN_IDS, fit_token_classifier
+from tabloom.operators.joins import Lookup
+from tabloom.operators.splits import random_subsets
+from tabloom.plans.budgets import full_run
+from tabloom.plans.reviews import KEY, LABELLED, WORDS_PER_REVIEW, read_reviews
+from tabloom.runtime import materialize, output_folder
+from tabloom.sources.csv_files import write_csv_tables, write_report
+from tabloom.sources.saved import load_or_compute, save_table
+from tabloom.sources.tables import read_table
+from tabloom.stages import save_stage
+from tabloom.text.wordpiece import PAD, PieceLearner, PieceVocabulary
+from tabloom.text.words import FIRST_WORD_ID, encode_words, word_vocabulary
+
+# The probability from which a review is exported as category 1.
+CATEGORY_THRESHOLD = 0.08
+# The output layer that goes with the embeddings in the word_pieces table.
+SAVED_HEAD = (5, -5, 5, -5, 5, -5, 5, -5)
+
+
+def _verdict() -> list[Column]:
+    verdict = label_with_confidence(SCORE, "Positive", "Negative")
+    return [
+        F.col(SCORE).alias("probability"),
+        threshold_score(SCORE, CATEGORY_THRESHOLD).alias("category"),
+        verdict["label"].alias("sentiment"),
+        verdict["confidence"].alias("confidence"),
+    ]
+
+
+def review_saved_network_scoring(
+    spark: SparkSession, input_dir: str, model: str | NetworkLoader | None = None
+) -> DataFrame:
+    """Score every review with a network trained elsewhere on the saved word pieces.
+
+    ``model`` is the path of an ONNX file, or a loader; by default it is the embedding layer saved with the pieces.
+    """
+    pieces = read_table(spark, input_dir, "word_pieces")
+    loader = onnx_network(spark, model) if isinstance(model, str) else model
+    vocabulary = PieceVocabulary.from_table(pieces)
+    padded = pad_or_truncate(TOKEN_IDS, vocabulary.length, vocabulary.ids[PAD])
+    score = network_score(padded, vocabulary.length, loader or pooled_embedding_network(pieces, SAVED_HEAD))
+    return vocabulary.transform(read_reviews(spark, input_dir)).withColumn(SCORE, score).select(KEY, *_verdict())
+
+
+@full_run(epochs=50)
+def review_word_sentiment(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Learn a word ``vocabulary`` and a classifier from part of the labelled reviews, and write a ``test_report``."""
+    folder = output_folder(spark, output_dir, "review_word_sentiment")
+    labelled = read_table(spark, input_dir, "movie_reviews").where(LABELLED)
+    subset = random_subsets(labelled, [KEY], {"test": 0.2, "validation": 0.3}, seed=seed)
+    reviews = read_reviews(spark, input_dir).where(LABELLED).withColumn("subset", subset)
+    vocabulary = load_or_compute(
+        spark, f"{folder}/vocabulary", lambda: word_vocabulary(reviews.where("subset = 'train'"), KEY, "text")
+    )
+    words = Lookup.of(vocabulary.select("word", "word_id"), "word")
+    encoded = save_table(encode_words(reviews, KEY, "text", words, WORDS_PER_REVIEW), f"{folder}/encodings")
+    model = fit_token_classifier(
+        encoded.where("subset != 'test'"),
+        "label",
+        words.n_rows + FIRST_WORD_ID,
+        F.expr("subset = 'validation'"),
+        TrainingRun(spark, f"{folder}/training"),
+        Schedule(epochs),
+    )
+    save_stage(spark, model, f"{folder}/model")
+    scored = model.transform(encoded)
+    measures = [log_loss("label", SCORE).alias("log_loss"), accuracy("label", SCORE).alias("accuracy")]
+    write_report(scored.where("subset = 'test'").agg(*measures), f"{folder}/test_report")
+    return scored.select(KEY, "subset", F.col(SCORE).alias("probability"))
+
+
+@full_run(epochs=50)
+def review_wordpiece_sentiment(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    epochs: int = 5,
+    retrain_vocabulary: bool = False,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Learn word pieces and a classifier, then export ``scored`` texts and ``categories`` of the unlabelled reviews."""
+    folder = output_folder(spark, output_dir, "review_wordpiece_sentiment")
+    labelled = read_table(spark, input_dir, "movie_reviews").where(LABELLED)
+    subset = F.when(F.expr(LABELLED), random_subsets(labelled, [KEY], {"eval": 0.2}, "label", seed)).otherwise("score")
+    reviews = read_reviews(spark, input_dir).withColumn("subset", subset)
+    train = reviews.where("subset = 'train'")
+    vocabulary = PieceLearner().load_or_fit(train, f"{folder}/vocabulary", retrain_vocabulary)
+    text_to_export = F.expr("if(subset = 'score', text, NULL)")
+    encoded = materialize(vocabulary.transform(reviews).withColumn("text", text_to_export))
+    # Saved weights fit only the vocabulary that they were trained with.
+    fingerprint = hashlib.sha256("\n".join(vocabulary.pieces()).encode()).hexdigest()[:12]
+    model = fit_token_classifier(
+        encoded.where(LABELLED),
+        "label",
+        len(vocabulary.ids),
+        F.expr("subset = 'eval'"),
+        TrainingRun(spark, f"{folder}/training/{fingerprint}"),
+        Schedule(epochs),
+    )
+    save_stage(spark, PipelineModel([vocabulary, model]), f"{folder}/model")
+    scored = model.transform(encoded).select(KEY, "subset", "text", *_verdict())
+    unlabelled = scored.where("subset = 'score'")
+    write_csv_tables(
+        folder,
+        scored=unlabelled.select(KEY, "text", "probability"),
+        categories=unlabelled.selectExpr(KEY, "category AS Category"),
+    )
+    return scored.drop("text")

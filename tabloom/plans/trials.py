@@ -1,0 +1,42 @@
+"""Reports on saved parameter searches."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tabloom.operators.trials import parameter_importance, pareto_front, patience_stops, running_best, top_trial_summary
+from tabloom.sources.files import exists
+from tabloom.sources.tables import read_table
+from tabloom.sources.trial_store import TrialStore, from_parameter_columns
+
+
+def read_trials(spark: SparkSession, folder: str) -> DataFrame:
+    """The store ``trials`` that a tuning job left in the folder if there is one, else the table ``tuning_trials``."""
+    if exists(spark, f"{folder}/trials"):
+        return TrialStore(spark, f"{folder}/trials").trials()
+    return from_parameter_columns(read_table(spark, folder, "tuning_trials"))
+
+
+def trial_running_best(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trace each study's best score so far, trial by trial."""
+    return running_best(read_trials(spark, input_dir))
+
+
+def trial_patience_stop(spark: SparkSession, input_dir: str, patiences: Sequence[int] = (25, 100, 200)) -> DataFrame:
+    """Find where early stopping would have ended each study, with and without resetting on improvement."""
+    return patience_stops(read_trials(spark, input_dir), patiences)
+
+
+def trial_pareto_front(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the trials of each study that no other beats across all its objectives."""
+    return pareto_front(read_trials(spark, input_dir))
+
+
+def trial_top_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise each parameter over the best tenth of a study's trials, to narrow the next search."""
+    return top_trial_summary(read_trials(spark, input_dir))
+
+
+def trial_parameter_importance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Measure how much of a study's variation in score each parameter explains."""
+    return parameter_importance(read_trials(spark, input_dir))
