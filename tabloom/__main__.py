@@ -20,7 +20,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     modules = (
         importlib.import_module(module.name)
         for package in (plans, streaming)
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
     return {
         name: function

@@ -213,18 +213,20 @@ class CategoryCounts(Fitted):
 
     def _transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, [*self.summaries, *self.key])
+        encoded = df
         for name, summary in self.summaries.items():
             own = self.counts.where(f"column_name = {literal(name)} AND value IS NOT NULL")
             table = own.selectExpr("value AS _value", "n_rows AS _count")
             lookup = Lookup(table, "_value", summary["n_values"], summary["n_bytes"])
             count_of_null = summary["n_nulls"] if self.count_nulls else None
             count = f"if(_value IS NULL, {literal(count_of_null)}, zeroifnull(_count))"
-            df = lookup.attach(df.selectExpr("*", f"{_text(name)} AS _value"), self.key).selectExpr(
+            value = f"{_text(name)} AS _value"
+            encoded = lookup.attach(encoded.selectExpr("*", value), self.key, keys=df.selectExpr(value)).selectExpr(
                 "* EXCEPT (_value, _count)",
                 f"{count} / {max(1, summary['n_present'] + (count_of_null or 0))} AS {quote(f'{name}_frequency')}",
                 f"log1p({count}) AS {quote(f'{name}_log_count')}",
             )
-        return df
+        return encoded
 
 
 @dataclass

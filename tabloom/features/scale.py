@@ -74,8 +74,8 @@ class FeatureScales(Fitted):
             f"({FEATURES}[{position}] - {literal(mean)}) * {literal(factor)}"
             for position, (mean, factor) in enumerate(zip(self.means, self.factors))
         )
-        checked = df.withColumn(FEATURES, checked_features(len(self.means)))
-        return checked.withColumn(FEATURES, F.expr(f"CAST(array({', '.join(items)}) AS ARRAY<DOUBLE>)"))
+        scaled = f"CAST(array({', '.join(items)}) AS ARRAY<DOUBLE>)"
+        return df.withColumn(FEATURES, checked_features(len(self.means), scaled))
 
 
 @dataclass

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import column, literal, number, quote, total
+from tabloom.functions.sql import column, literal, number, total
 
 FEATURES = "features"
 SCORE = "score"
@@ -32,16 +32,16 @@ def feature_width(df: DataFrame) -> int:
     return row[0]
 
 
-def checked_features(width: int) -> Column:
-    """The feature array; a row of any other width fails the job instead of being scored wrongly."""
+def checked_features(width: int, expression: str = FEATURES) -> Column:
+    """The feature array, or SQL that reads it. A row of any other width fails the job instead of being misread."""
     message = f"concat('Expected {width} features but found ', size({FEATURES}))"
-    return F.expr(f"if(size({FEATURES}) = {width}, {FEATURES}, raise_error({message}))")
+    return F.expr(f"if(size({FEATURES}) = {width}, {expression}, raise_error({message}))")
 
 
-def dot(array: str, weights: Sequence[float], intercept: float = 0.0) -> Column:
-    """A weighted sum of array items, as an expression that code generation compiles."""
-    terms = [f"{quote(array)}[{index}] * {literal(float(weight))}" for index, weight in enumerate(weights)]
-    return F.expr(total([literal(float(intercept)), *terms]))
+def weighted_sum(weights: Sequence[float], intercept: float) -> Column:
+    """A linear function of the features, as an expression that code generation compiles."""
+    terms = [f"{FEATURES}[{index}] * {literal(float(weight))}" for index, weight in enumerate(weights)]
+    return checked_features(len(weights), total([literal(float(intercept)), *terms]))
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.arrays import FEATURES, SCORE, checked_features, dot, features_with, row_chunks, to_matrix
+from tabloom.functions.arrays import FEATURES, SCORE, features_with, row_chunks, to_matrix, weighted_sum
 from tabloom.functions.sql import column
 from tabloom.operators.moments import Moments, moments, reciprocal
 from tabloom.runtime import reduce_batches
@@ -168,9 +168,8 @@ class LinearModel(Fitted):
     logistic: bool = False
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        value = dot("_checked", self.weights, self.intercept)
-        checked = df.withColumn("_checked", checked_features(len(self.weights)))
-        return checked.withColumn(SCORE, 1 / (1 + F.exp(-value)) if self.logistic else value).drop("_checked")
+        value = weighted_sum(self.weights, self.intercept)
+        return df.withColumn(SCORE, 1 / (1 + F.exp(-value)) if self.logistic else value)
 
 
 @dataclass

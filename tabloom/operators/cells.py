@@ -116,10 +116,13 @@ def _keep_nearest(matches: list[tuple], k: int) -> tuple[tuple, np.ndarray]:
     return (query[kept], point[kept], distance[kept]), rank[rank < k]
 
 
-def nearest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> tuple[tuple, np.ndarray]:
+def nearest(
+    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int, reach: float = 1.0
+) -> tuple[tuple, np.ndarray]:
     """Each query's ``k`` nearest points within its radius, with ties to the earlier point.
 
     Returns (query, point, distance) arrays ordered by query and rank, and the radii shrunk to the ``k``-th distance.
+    A ``reach`` below 1 skips the leaves beyond that share of a query's distance bound.
     """
     tree, radius = build_tree(points, max(LEAF_POINTS, 4 * k)), radius.copy()
     members = _by_cell(np.arange(len(points)), locate(tree, points))
@@ -148,7 +151,7 @@ def nearest(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int)
     for chunk in row_chunks(len(queries), max(k, 32)):
         asking = np.arange(len(queries))[chunk]
         at_home = settle(list(scan(asking, home[asking])))
-        visitor, leaf = cells_within(tree, queries[asking], radius[asking])
+        visitor, leaf = cells_within(tree, queries[asking], radius[asking] * reach**2)
         away = leaf != home[asking[visitor]]
         results.append(settle([at_home, *scan(asking[visitor[away]], leaf[away])]))
     return tuple(map(np.concatenate, zip(*results))), radius

@@ -54,17 +54,20 @@ class Lookup:
         table = materialize(df)
         return cls(table, key, *table.selectExpr("count(1)", f"zeroifnull(sum({row_bytes(table.schema)}))").first())
 
-    def attach(self, rows: DataFrame, spread_by: Sequence[str], required: bool = False) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, spread_by: Sequence[str], required: bool = False, keys: DataFrame | None = None
+    ) -> DataFrame:
         """Add the lookup's columns to ``rows``. An unknown key gives nulls, or fails the job if ``required``.
 
         The lookup is broadcast only when its measured size allows. Otherwise the join shuffles, and the rows of hot
-        keys are spread over many tasks by the ``spread_by`` columns, which should tell those rows apart.
+        keys are spread over many tasks by the ``spread_by`` columns, which should tell those rows apart. Hot keys are
+        found by a scan of ``rows``, or of ``keys`` if that is a cheaper way to the same key column.
         """
         table = self.table.withColumn("_found", F.lit(True)) if required else self.table
         if self.n_bytes <= broadcast_limit(rows.sparkSession):
             joined = rows.join(F.broadcast(table), self.key, "left")
         else:
-            joined = _salted_left_join(rows, table, self.key, spread_by)
+            joined = _salted_left_join(rows, table, self.key, spread_by, rows if keys is None else keys)
         if required:
             message = f"concat('No lookup entry for ', ifnull(CAST({quote(self.key)} AS STRING), 'null'))"
             joined = joined.where(f"ifnull(_found, raise_error({message}))")
@@ -72,13 +75,15 @@ class Lookup:
         return joined.selectExpr(*map(quote, rows.columns + added))
 
 
-def _salted_left_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+def _salted_left_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], keys: DataFrame
+) -> DataFrame:
     """A shuffle join in which each hot key, null included, is dealt out over one lane per task slot.
 
     The hot keys come from a fixed-size frequent-items summary, so there are at most ``1 / HOT_KEY_SHARE`` of them.
     """
     fingerprint = f"xxhash64(TRY_CAST({quote(key)} AS {dict(rows.dtypes)[key]}))"
-    hot = rows.selectExpr(f"{fingerprint} AS fingerprint").freqItems(["fingerprint"], HOT_KEY_SHARE).first()[0]
+    hot = keys.selectExpr(f"{fingerprint} AS fingerprint").freqItems(["fingerprint"], HOT_KEY_SHARE).first()[0]
     lanes = f"if({fingerprint} IN ({', '.join(map(literal, hot or [None]))}), {task_slots(rows.sparkSession)}, 1)"
     left = rows.selectExpr("*", f"pmod(hash({', '.join(map(quote, spread_by))}), {lanes}) AS _lane")
     right = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")

@@ -6,24 +6,24 @@
 3. Every query meets the candidates of its own cell, which bounds the distance to its ``k``-th neighbour.
 4. It then visits only the other cells that reach within that bound, and the best ``k`` matches are kept.
 
-Both sides of a task are bounded: a cell with too many candidates is split into shards, and a cell with too many
-queries is served by several lanes.
+Both sides of a task are bounded: a cell with too many candidates is hashed into several blocks, and a block with too
+many queries is served by several lanes.
 """
 
 from dataclasses import dataclass
-from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.functions.arrays import FEATURES, map_matrix, to_matrix
-from tabloom.functions.draws import DEFAULT_SEED, keyed_index, keyed_uniform
+from tabloom.functions.arrays import FEATURES, to_matrix
+from tabloom.functions.draws import DEFAULT_SEED, keyed_hash, keyed_index, keyed_uniform
 from tabloom.functions.sql import column
 from tabloom.operators.cells import CellTree, build_tree, cells_within, locate, nearest
-from tabloom.runtime import local_frame, materialize, task_slots
+from tabloom.runtime import materialize, task_slots
 
 MIN_CELL_ROWS = 2_048
 USUAL_CELL_ROWS = 65_536
@@ -34,20 +34,36 @@ SAMPLE_VALUES = 1 << 24
 TASK_VALUES = 1 << 24
 TASK_MATCHES = 1 << 22
 
-_GROUP = ["cell", "shard", "lane"]
+_TASK = ["block", "lane"]
 _MATCHES = "id bigint, matches array<struct<neighbour_id: bigint, squared: double, neighbour_mark: boolean>>"
-_ONWARD = "features array<double>, radius double, home_cell bigint, home_shard bigint, reached array<bigint>"
+_ONWARD = "features array<double>, radius double, onward array<bigint>"
+
+
+class _Blocks(NamedTuple):
+    """The cells, and for each the run of consecutive block numbers that holds its candidates."""
+
+    tree: CellTree
+    first: np.ndarray
+    count: np.ndarray
+
+    def home(self, points: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        cell = locate(self.tree, points)
+        return self.first[cell] + hashes % self.count[cell]
+
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        point, cell = cells_within(self.tree, points, radius)
+        count = self.count[cell]
+        return point.repeat(count), (self.first[cell] - count.cumsum() + count).repeat(count) + np.arange(count.sum())
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Rows arranged in cells so that any table of queries can find its ``k`` nearest among them."""
+    """Rows arranged in blocks so that any table of queries can find its ``k`` nearest among them."""
 
     k: int
     candidates: DataFrame
     n_candidates: int
-    tree: CellTree
-    shards: dict[int, int]
+    blocks: _Blocks
     lane_rows: int
 
     @classmethod
@@ -65,17 +81,15 @@ class NeighbourIndex:
         candidates = materialize(points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no"))
         n_rows, width = candidates.selectExpr("count(1)", f"greatest(max(size({FEATURES})), 1)").first()
 
-        shard_rows = task_rows or TASK_VALUES // width
+        block_rows = task_rows or TASK_VALUES // width
         even_rows = min(max(n_rows // task_slots(df.sparkSession), MIN_CELL_ROWS), USUAL_CELL_ROWS)
-        cell_rows = min(max(even_rows, 8 * k), shard_rows)
+        cell_rows = min(max(even_rows, 8 * k), block_rows)
         rate = min(1.0, SAMPLE_ROWS_PER_CELL / cell_rows, SAMPLE_VALUES / width / max(n_rows, 1))
         sample = candidates.where(keyed_uniform(["id"], DEFAULT_SEED, "cells") < rate).select(FEATURES).toArrow()
         tree = build_tree(to_matrix(sample.column(0)), max(MIN_SAMPLE_ROWS_PER_CELL, ceil(cell_rows * rate)))
-        shards = {
-            cell: max(1, ceil(tree.n_points[cell] / rate / shard_rows))
-            for cell in np.flatnonzero(tree.axis < 0).tolist()
-        }
-        return cls(k, candidates, n_rows, tree, shards, min(shard_rows, TASK_MATCHES // (k + 1)))
+        count = np.where(tree.axis < 0, np.ceil(tree.n_points / rate / block_rows).clip(min=1), 0).astype(np.int64)
+        blocks = _Blocks(tree, count.cumsum() - count, count)
+        return cls(k, candidates, n_rows, blocks, min(block_rows, TASK_MATCHES // (k + 1)))
 
     def search(self, queries: DataFrame, key: str = "id", reach: float = 1.0) -> DataFrame:
         """One row per query ``id`` and ``neighbour_rank`` from 1, with ``neighbour_id`` and ``distance``.
@@ -84,18 +98,11 @@ class NeighbourIndex:
         beyond that share of its bound, so a neighbour found is at most ``1 / reach`` times as far as the true one.
         """
         located = self._locate(queries.select(column(key).cast("bigint").alias("id"), FEATURES))
-        arrivals = located.withColumn("radius", F.lit(float("inf")))
-        if sum(self.shards.values()) == 1:
-            found = self._meet(arrivals)
-        else:
-            at_home = materialize(self._meet(arrivals, reach))
-            visits = (
-                at_home.select("id", FEATURES, "radius", "home_cell", "home_shard", F.explode("reached").alias("cell"))
-                .join(self._cells(), "cell")
-                .selectExpr("*", "explode(sequence(0L, n_shards - 1)) AS shard")
-                .where("cell != home_cell OR shard != home_shard")
-            )
-            found = at_home.select("id", "matches").unionByName(self._meet(visits))
+        found = self._meet(located.withColumn("radius", F.lit(float("inf"))), reach, at_home=True)
+        if self.blocks.count.sum() > 1:
+            found = materialize(found)
+            visits = found.select("id", FEATURES, "radius", F.explode("onward").alias("block"))
+            found = found.select("id", "matches").union(self._meet(visits, reach, at_home=False))
         rank = F.row_number().over(Window.partitionBy("id").orderBy("squared", "neighbour_id"))
         return (
             found.selectExpr("id", "inline(matches)")
@@ -105,45 +112,47 @@ class NeighbourIndex:
             .selectExpr("id", "neighbour_rank", "neighbour_id", "sqrt(squared) AS distance", "neighbour_mark")
         )
 
-    def _cells(self) -> DataFrame:
-        """One row per cell. The sample size bounds their number, so they can be broadcast."""
-        cells = local_frame(self.candidates.sparkSession, self.shards.items(), "cell bigint, n_shards bigint")
-        return F.broadcast(cells)
-
     def _locate(self, points: DataFrame) -> DataFrame:
-        located = points.withColumn("cell", F.zeroifnull(map_matrix(FEATURES, partial(locate, self.tree), "bigint")))
-        shard = keyed_index(["id"], DEFAULT_SEED, "shard", F.col("n_shards"))
-        return located.join(self._cells(), "cell").withColumn("shard", shard)
-
-    def _meet(self, visits: DataFrame, reach: float | None = None) -> DataFrame:
-        """Match each visit with the candidates of its shard. With ``reach``, also list the cells to visit next."""
-        n_lanes = F.expr(f"ceil(count(1) / max(n_shards) / {self.lane_rows}) AS n_lanes")
-        lanes = F.broadcast(visits.groupBy("cell").agg(n_lanes))
+        blocks, hashed_id = self.blocks, F.expr(keyed_hash(["id"], DEFAULT_SEED, "block"))
+        if len(blocks.count) == 1:
+            return points.withColumn("block", F.pmod(hashed_id, int(blocks.count[0])))
+
+        @F.arrow_udf("bigint")
+        def home(features: pa.Array, hashes: pa.Array) -> pa.Array:
+            return pa.array(blocks.home(to_matrix(features), hashes.to_numpy()))
+
+        # A key that cannot be null keeps the joins from adding a null test, which would call the function again.
+        return points.withColumn("block", F.zeroifnull(home(FEATURES, hashed_id)))
+
+    def _meet(self, visits: DataFrame, reach: float, at_home: bool) -> DataFrame:
+        """Match each visit with the candidates of its block. A visit at home also lists the blocks to go on to."""
+        # One row per block, and a block stands for thousands of rows, so this is safe to broadcast.
+        lanes = F.broadcast(visits.groupBy("block").agg(F.expr(f"ceil(count(1) / {self.lane_rows}) AS n_lanes")))
         lane = keyed_index(["id"], DEFAULT_SEED, "lane", F.col("n_lanes"))
-        asking = visits.join(lanes, "cell").withColumn("lane", lane).select(*_GROUP, "id", FEATURES, "radius")
+        asking = visits.join(lanes, "block").withColumn("lane", lane).select(*_TASK, "id", FEATURES, "radius")
         offered = (
             self._locate(self.candidates)
-            .join(lanes, "cell")
-            .selectExpr("cell", "shard", "explode(sequence(0L, n_lanes - 1)) AS lane", "id", FEATURES, "mark")
+            .join(lanes, "block")
+            .selectExpr("block", "explode(sequence(0L, n_lanes - 1)) AS lane", "id", FEATURES, "mark")
         )
         # The search is bound by CPU, not by bytes, so the number of tasks is not left to adaptive coalescing.
-        n_tasks = max(task_slots(visits.sparkSession), sum(self.shards.values()) // 4)
+        n_tasks = max(task_slots(visits.sparkSession), int(self.blocks.count.sum()) // 4)
         left, right = (
-            side.toDF(*side.columns).repartition(n_tasks, *_GROUP).groupBy(*_GROUP) for side in (asking, offered)
+            side.toDF(*side.columns).repartition(n_tasks, *_TASK).groupBy(*_TASK) for side in (asking, offered)
         )
-        tree, k = self.tree, self.k
+        blocks, k = self.blocks if at_home else None, self.k
 
         def match(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-            return _match_shard(queries, candidates, k, tree, reach)
+            return _match_block(queries, candidates, k, reach, blocks)
 
-        return left.cogroup(right).applyInArrow(match, _MATCHES if reach is None else f"{_MATCHES}, {_ONWARD}")
+        return left.cogroup(right).applyInArrow(match, f"{_MATCHES}, {_ONWARD}" if at_home else _MATCHES)
 
 
 def _per_query(query: np.ndarray, items: pa.Array, n_queries: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(query, np.arange(n_queries + 1)).astype(np.int32), items)
 
 
-def _match_shard(queries: pa.Table, candidates: pa.Table, k: int, tree: CellTree, reach: float | None) -> pa.Table:
+def _match_block(queries: pa.Table, candidates: pa.Table, k: int, reach: float, blocks: _Blocks | None) -> pa.Table:
     """The nearest ``k + 1`` candidates of each query, one of which may be the query itself."""
     if not queries.num_rows:
         return pa.table({})
@@ -151,19 +160,15 @@ def _match_shard(queries: pa.Table, candidates: pa.Table, k: int, tree: CellTree
     offered = to_matrix(candidates[FEATURES]).reshape(candidates.num_rows, points.shape[1])
     if np.isnan(points).any() or np.isnan(offered).any():
         raise ValueError("Fill the gaps before searching for neighbours")
-    (query, point, squared), radius = nearest(points, queries["radius"].to_numpy(), offered, k + 1)
+    (query, point, squared), radius = nearest(points, queries["radius"].to_numpy(), offered, k + 1, reach)
     fields = [candidates["id"].to_numpy()[point], squared, candidates["mark"].to_numpy()[point]]
     matches = pa.StructArray.from_arrays(fields, ["neighbour_id", "squared", "neighbour_mark"])
     result = {"id": queries["id"], "matches": _per_query(query, matches, len(points))}
-    if reach is not None:
-        query, cell = cells_within(tree, points, radius * reach**2)
-        result |= {
-            FEATURES: queries[FEATURES],
-            "radius": radius,
-            "home_cell": queries["cell"],
-            "home_shard": queries["shard"],
-            "reached": _per_query(query, pa.array(cell), len(points)),
-        }
+    if blocks is not None:
+        query, block = blocks.within(points, radius * reach**2)
+        away = block != queries["block"][0].as_py()
+        onward = _per_query(query[away], pa.array(block[away]), len(points))
+        result |= {FEATURES: queries[FEATURES], "radius": radius, "onward": onward}
     return pa.table(result)
 
 

@@ -32,7 +32,7 @@ class _Minority(NamedTuple):
 
 
 def _points(df: DataFrame, key: str, label: str) -> DataFrame:
-    return df.select(column(key).cast("bigint").alias("id"), FEATURES, column(label))
+    return materialize(df.select(column(key).cast("bigint").alias("id"), FEATURES, column(label)))
 
 
 def _minority(points: DataFrame, label: str, ratio: float) -> _Minority:
@@ -43,17 +43,18 @@ def _minority(points: DataFrame, label: str, ratio: float) -> _Minority:
     return _Minority(label, value, points.where(column(label) == value).drop(label), shortfall)
 
 
-def _with_majority_count(points: DataFrame, minority: _Minority, queries: DataFrame, k: int) -> DataFrame:
-    """Add ``n_majority``: how many of a row's ``k`` nearest rows of either class are majority rows."""
-    index = NeighbourIndex.build(points, k, mark=column(minority.label) != minority.value)
-    counts = index.search(queries).groupBy("id").agg(F.expr("int(count_if(neighbour_mark)) AS n_majority"))
-    return materialize(queries.join(counts, "id"))
+def _majority_counts(points: DataFrame, minority: _Minority, queries: DataFrame, k: int) -> DataFrame:
+    """Each query's ``n_majority``: how many of its ``k`` nearest rows of either class are majority rows."""
+    found = NeighbourIndex.build(points, k, mark=column(minority.label) != minority.value).search(queries)
+    n_majority = F.expr("int(count_if(neighbour_mark)) AS n_majority")
+    return materialize(found.groupBy(F.col("id").alias("parent_id")).agg(n_majority))
 
 
-def _with_neighbours(parents: DataFrame, index: NeighbourIndex) -> DataFrame:
-    """Add the ids of each parent's nearest other minority rows."""
-    neighbours = index.search(parents).groupBy("id").agg(F.sort_array(F.collect_list("neighbour_id")).alias("nearest"))
-    return parents.join(neighbours, "id").withColumnsRenamed({"id": "parent_id", FEATURES: "origin"})
+def _possible_parents(minority: _Minority, k: int) -> DataFrame:
+    """Every minority row with the ids of its ``nearest`` other minority rows."""
+    found = NeighbourIndex.build(minority.rows, k).search(minority.rows)
+    nearest = found.groupBy("id").agg(F.sort_array(F.collect_list("neighbour_id")))
+    return materialize(minority.rows.join(nearest, "id").toDF("parent_id", "origin", "nearest"))
 
 
 def _draw_parents(parents: DataFrame, n_samples: int, seed: int) -> DataFrame:
@@ -87,7 +88,7 @@ def smote(
 ) -> DataFrame:
     """Samples between random minority rows and their ``k`` nearest minority rows (Chawla et al., 2002)."""
     minority = _minority(_points(df, key, label), label, ratio)
-    parents = _with_neighbours(minority.rows, NeighbourIndex.build(minority.rows, k))
+    parents = _possible_parents(minority, k)
     samples = _interpolate(_draw_parents(parents, minority.shortfall, seed), minority, seed)
     return samples.select("sample_no", "parent_id", "neighbour_id", "fraction", FEATURES, column(label))
 
@@ -106,11 +107,11 @@ def borderline_smote(
     def border_rows():
         margins = SupportVectorClassifier(label).fit(points).transform(minority.rows)
         supports = margins.where(F.col(SCORE) * (2 * minority.value - 1) <= 1).drop(SCORE)
-        return _with_majority_count(points, minority, supports, m).where(f"n_majority < {m}")
+        return _majority_counts(points, minority, supports, m).where(f"n_majority < {m}")
 
-    border, index = concurrently(df.sparkSession, border_rows, lambda: NeighbourIndex.build(minority.rows, k))
+    border, parents = concurrently(df.sparkSession, border_rows, lambda: _possible_parents(minority, k))
     stretch = F.when(F.col("n_majority") * 2 >= m, 1.0).otherwise(-OUTWARD_STEP)
-    drawn = _draw_parents(_with_neighbours(border, index), minority.shortfall, seed)
+    drawn = _draw_parents(parents.join(border, "parent_id"), minority.shortfall, seed)
     samples = _interpolate(drawn, minority, seed, stretch)
     return samples.select("sample_no", "parent_id", "n_majority", "neighbour_id", "fraction", FEATURES, column(label))
 
@@ -124,16 +125,16 @@ def adasyn(
     """
     points = _points(df, key, label)
     minority = _minority(points, label, ratio)
-    counted, index = concurrently(
+    counted, parents = concurrently(
         df.sparkSession,
-        lambda: _with_majority_count(points, minority, minority.rows, k),
-        lambda: NeighbourIndex.build(minority.rows, k),
+        lambda: _majority_counts(points, minority, minority.rows, k),
+        lambda: _possible_parents(minority, k),
     )
     total = counted.agg(F.sum("n_majority")).first()[0]
     quotas = [round(Fraction(minority.shortfall * count, total)) if total else 0 for count in range(k + 1)]
     owed = counted.selectExpr("*", f"bigint(array({', '.join(map(str, quotas))})[n_majority]) AS quota")
     # One parent may be owed a large part of all samples, so quotas are dealt out to tasks in bounded runs.
-    runs = _with_neighbours(owed.where("quota > 0"), index).selectExpr(
+    runs = parents.join(owed.where("quota > 0"), "parent_id").selectExpr(
         "*", f"explode(sequence(1L, quota, {SAMPLES_PER_RUN})) AS run_start"
     )
     numbered = runs.repartition("parent_id", "run_start").selectExpr(

@@ -22,6 +22,10 @@ FRONT_BLOCK_POINTS = 250_000
 _IN_ORDER = ["trial_number", "trial_id"]
 _PARAMETER = ["study_name", "parameter"]
 _BEST = ["best.score AS best_score", "best.trial_number AS best_trial_number"]
+_SETTINGS = """inline(concat(
+    transform(map_entries(numeric_params), p -> struct(p.key AS parameter, p.value AS number, string(NULL) AS text)),
+    transform(map_entries(text_params), p -> struct(p.key AS parameter, double(NULL) AS number, p.value AS text))
+))"""
 
 
 def with_score(trials: DataFrame) -> DataFrame:
@@ -60,6 +64,13 @@ def best_trials(trials: DataFrame) -> DataFrame:
     )
 
 
+def best_parameters(trials: DataFrame) -> DataFrame:
+    """One row per ``parameter`` of each study's best scored trial, the earliest on ties."""
+    chosen = "min_by(struct(trial_number, score, numeric_params, text_params), struct(loss, trial_number, trial_id))"
+    best = with_score(trials).where("score IS NOT NULL").groupBy(*STUDY).agg(F.expr(chosen).alias("best"))
+    return best.select(*STUDY, "best.*").selectExpr(*STUDY, "trial_number", "score", _SETTINGS)
+
+
 def patience_stops(trials: DataFrame, patiences: Sequence[int]) -> DataFrame:
     """The trial at which each ``patience`` runs out: counting failures to improve in a row, and counting all."""
     counted = with_running(
@@ -100,14 +111,10 @@ def parameter_importance(trials: DataFrame, bins: int = 5) -> DataFrame:
     A text parameter groups by value, and a numeric one into ``bins`` of equal count in which equal values stay
     together. The share is null when all scores are equal.
     """
-    settings = """inline(concat(
-        transform(map_entries(numeric_params), p -> struct(p.key AS parameter, p.value AS number, '' AS text)),
-        transform(map_entries(text_params), p -> struct(p.key AS parameter, double(NULL) AS number, p.value AS text))
-    ))"""
     levels = (
         with_score(trials)
         .where("score IS NOT NULL")
-        .selectExpr(*STUDY, "score", settings)
+        .selectExpr(*STUDY, "score", _SETTINGS)
         .groupBy(*_PARAMETER, "number", "text")
         .agg(
             F.expr("count(1) AS n"),

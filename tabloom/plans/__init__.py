@@ -1,5 +1,6 @@
 """Runnable jobs, grouped by the data they work on.
 
 A job is a function of ``(spark, input_dir, ...)`` that returns its result as a DataFrame. Jobs that also write files
-take ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``.
+take ``output_dir``; without one they write to a new folder under ``spark.checkpoint.dir``. Where plain SQL can
+state what a job returns, a ``.sql`` file of its name lies beside it, in DuckDB's dialect; the tests compare the two.
 """

@@ -1,5 +1,6 @@
 """Used-car listings: their categories, their features and models of their price."""
 
+import unicodedata
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Pipeline
@@ -12,18 +13,20 @@ from tabloom.features.routing import ColumnRouter, RoutedFeatures
 from tabloom.features.scale import StandardScaler
 from tabloom.functions.arrays import FEATURES, SCORE, feature_array, features_with
 from tabloom.functions.draws import DEFAULT_SEED
-from tabloom.functions.scalars import has_value, normalize_category
+from tabloom.functions.metrics import rmsle
+from tabloom.functions.scalars import has_value, map_column, normalize_category
 from tabloom.functions.sql import number, quote, stack
 from tabloom.models.kernel import KernelRegressor
 from tabloom.models.linear import NO_PENALTY, LinearRegressor, Penalty, elastic_net, lasso, ridge, solve_linear
-from tabloom.models.validation import cross_predict, fold_splits
+from tabloom.models.trees import ForestRegressor
+from tabloom.models.validation import cross_predict, fold_splits, training_table
 from tabloom.operators.correlation import select_by_threshold, target_correlations
-from tabloom.operators.evaluation import regression_metrics
+from tabloom.operators.evaluation import AggregateEvaluator, regression_metrics
 from tabloom.operators.moments import moments
-from tabloom.operators.profile import category_drift, low_cardinality_columns, value_counts
+from tabloom.operators.profile import category_counts, category_drift, low_cardinality_columns, value_counts
 from tabloom.operators.schema import fields_by_label
 from tabloom.operators.splits import random_holdout, shuffled_folds
-from tabloom.runtime import concurrently, local_frame, materialize, output_folder, spread
+from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder, spread
 from tabloom.sources.saved import save_table
 from tabloom.sources.tables import CAR_CATEGORICAL, CAR_NUMERIC, read_table
 
@@ -92,6 +95,23 @@ def car_category_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     return category_drift(sides, CAR_CATEGORICAL, "side")
 
 
+def _plain_spelling(value: str) -> str:
+    letters = (c for c in unicodedata.normalize("NFKD", value) if not unicodedata.combining(c))
+    return " ".join("".join(letters).casefold().split())
+
+
+def car_spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Find the values that differ only in case, accents or spacing, which cleaning should merge."""
+    counts = category_counts(_listings(spark, input_dir), CAR_CATEGORICAL).where("value IS NOT NULL")
+    spellings = counts.withColumn("plain", map_column("value", _plain_spelling, "string"))
+    variants = spellings.groupBy("column_name", "plain").agg(
+        F.expr("min_by(value, struct(-n_rows, value)) AS usual_spelling"),
+        F.expr("count(1) AS n_spellings"),
+        F.expr("sum(n_rows) - max(n_rows) AS n_unusual_rows"),
+    )
+    return variants.where("n_spellings > 1")
+
+
 def car_prepare_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and encode the listings into one numeric ``features`` table, partitioned into priced and unpriced rows.
 
@@ -136,6 +156,23 @@ def car_kernel_regression(spark: SparkSession, input_dir: str, seed: int = DEFAU
     return scored.select("id", "priced", "held_out", F.col(SCORE).alias("prediction"))
 
 
+def car_forest_regression(
+    spark: SparkSession, input_dir: str, trees: int = 20, depths: Sequence[int] = (3, 5, 8), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit random forests of several depths to the price, and score each by its RMSLE on a holdout."""
+    priced = _listings(spark, input_dir).where("priced")
+    priced = priced.withColumn("held_out", random_holdout(priced, ["id"], 0.2, seed=seed))
+    encoded = _share_encoding(priced.where("NOT held_out"), CAR_CATEGORICAL).transform(priced)
+    rows = training_table(encoded, ["id"], "price", "held_out", width=len(CAR_NUMERIC + CAR_CATEGORICAL))
+    scorer = AggregateEvaluator(rmsle, "price", SCORE, larger_is_better=False)
+
+    def holdout_error(depth):
+        forest = ForestRegressor("price", trees, depth, seed=seed).fit(rows.where("NOT held_out"))
+        return depth, scorer.evaluate(forest.transform(rows.where("held_out")))
+
+    return local_frame(spark, map_concurrently(spark, holdout_error, depths), "max_depth int, holdout_rmsle double")
+
+
 def car_model_comparison(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Compare five regressors of the standardised price over two folds, on the features that correlate with it."""
     priced = _listings(spark, input_dir).where("priced")

@@ -14,8 +14,10 @@ from tabloom.functions.draws import DEFAULT_SEED
 from tabloom.functions.scalars import gap_to_null, has_value
 from tabloom.functions.sql import quote
 from tabloom.operators.correlation import correlation_matrix, rank_by_magnitude
+from tabloom.operators.joins import union_sources
 from tabloom.operators.outliers import with_outlier_factor
 from tabloom.operators.profile import boxplot_stats, column_profile, low_cardinality_columns
+from tabloom.operators.ranking import top_rows
 from tabloom.operators.schema import require_same_columns
 from tabloom.operators.splits import random_subsets
 from tabloom.runtime import concurrently, local_frame, materialize, output_folder, spread
@@ -70,6 +72,14 @@ def policy_csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFram
     return infer_upload_schema(_uploads(spark, input_dir), "id", TARGET)
 
 
+def policy_head_tail(spark: SparkSession, input_dir: str, n_rows: int = 5) -> DataFrame:
+    """Show the first and the last few policies by id, as a quick check of a new delivery."""
+    policies = read_table(spark, input_dir, "policies")
+    policies = policies.withColumns({name: gap_to_null(name) for name in [*POLICY_NUMERIC, TARGET]})
+    ends = {"head": top_rows(policies, ["id"], n_rows), "tail": top_rows(policies, [F.desc("id")], n_rows)}
+    return union_sources(ends, "part")
+
+
 def policy_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every column's type, role, gaps and distinct values."""
     return column_profile(read_table(spark, input_dir, "policies"), "id", TARGET)

@@ -36,8 +36,8 @@ from tabloom.operators.outliers import QuartileFilter
 from tabloom.operators.oversampling import balanced_table, borderline_smote
 from tabloom.operators.splits import leading_rows, random_holdout, repeated_holdouts, shuffled_folds
 from tabloom.plans.budgets import full_run
-from tabloom.plans.loan_preparation import KEY, LABEL, read_labelled_loans, read_train_and_test
-from tabloom.runtime import cached, concurrently, local_frame, materialize, output_folder
+from tabloom.plans.loans.preparation import KEY, LABEL, read_labelled_loans, read_train_and_test
+from tabloom.runtime import concurrently, local_frame, materialize, output_folder, spread
 from tabloom.sources.csv_files import export_predictions, write_report
 from tabloom.sources.tables import LOAN_CATEGORICAL, LOAN_NUMERIC, read_table
 from tabloom.sources.trial_store import TrialStore
@@ -242,6 +242,7 @@ def loan_tuned_network_submission(
     loans = Pipeline(stages=[_compact_encoder(), FeatureScaler()]).fit(loans.where(_FITTING)).transform(loans)
     fitting = loans.where(_FITTING)
     expansion = PolynomialFeatures(3, interaction_only=True).fit(fitting)
+    rows = expansion.transform(training_table(fitting, ["id"], LABEL, width=len(expansion.terms())))
     validating = leading_rows(fitting, "id", 0.2)
     space = {"first_width": Integers(*first_width), "layers": Integers(*layers), "steps": Integers(*steps)}
     objectives = {"loss": "minimize", "accuracy": "maximize"}
@@ -249,16 +250,14 @@ def loan_tuned_network_submission(
     def network(first_width, layers, steps):
         return DenseClassifier(LABEL, halving_widths(first_width, layers, minimum=2), steps, seed=seed)
 
-    with cached(expansion.transform(training_table(fitting, ["id"], LABEL, width=len(expansion.terms())))) as rows:
-
-        def evaluate(params):
-            scores = network(**params).fit(rows.where(~validating)).transform(rows.where(validating))
-            loss, share_right = scores.agg(log_loss(LABEL, SCORE), accuracy(LABEL, SCORE)).first()
-            return {"loss": [loss], "accuracy": [share_right]}
+    def evaluate(params):
+        scores = network(**params).fit(rows.where(~validating)).transform(rows.where(validating))
+        loss, share_right = scores.agg(log_loss(LABEL, SCORE), accuracy(LABEL, SCORE)).first()
+        return {"loss": [loss], "accuracy": [share_right]}
 
-        study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, objectives, seed)
-        model = network(**study.best(study.run(evaluate, trials, patience, reset=False)).params).fit(rows)
-    scored = model.transform(expansion.transform(loans))
+    study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, objectives, seed)
+    model = network(**study.best(study.run(evaluate, trials, patience, reset=False)).params).fit(rows)
+    scored = model.transform(expansion.transform(spread(loans)))
     result = materialize(scored.select(*KEY, "outlier", "held_out", F.col(SCORE).alias("probability")))
     export_predictions(result.where(_TO_SCORE), f"{folder}/probabilities", "id", "probability", LABEL)
     return result
@@ -288,13 +287,13 @@ def loan_screened_network_submission(
     fitting = loans.where(_FITTING)
     expansion, validating = concurrently(
         spark,
-        lambda: PolynomialFeatures(4, standardise=True).fit(fitting),
+        lambda: PolynomialFeatures(4, include_bias=not selected, standardise=True).fit(fitting),
         lambda: repeated_holdouts(fitting, ["id"], 0.2, 1, LABEL, seed)[0],
     )
     network, run = DenseClassifier(LABEL, widths, steps_per_epoch, seed=seed), TrainingRun(spark, f"{folder}/training")
-    with cached(expansion.transform(training_table(fitting, ["id"], LABEL, width=len(expansion.terms())))) as rows:
-        model = network.fit_monitored(rows, validating, run, Schedule(epochs, patience=patience), solver="l-bfgs")
-    scored = model.transform(expansion.transform(loans)).withColumnRenamed(SCORE, "probability")
+    rows = expansion.transform(training_table(fitting, ["id"], LABEL, width=len(expansion.terms())))
+    model = network.fit_monitored(rows, validating, run, Schedule(epochs, patience=patience), solver="l-bfgs")
+    scored = model.transform(expansion.transform(spread(loans))).withColumnRenamed(SCORE, "probability")
     scored = materialize(scored.select(*KEY, "n_selected", "outlier", "held_out", "probability", LABEL))
     holdout_loss = scored.where("held_out").agg(log_loss(LABEL, "probability").alias("log_loss"))
     concurrently(

@@ -2,6 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom.features.encode import OneHotEncoder, pair_counts
 from tabloom.features.impute import MeanImputer, ModeImputer
@@ -13,9 +14,10 @@ from tabloom.operators.correlation import (
     select_top,
     target_correlations,
 )
+from tabloom.operators.joins import union_sources
 from tabloom.operators.outliers import QuartileFilter
-from tabloom.operators.profile import describe_change
-from tabloom.plans.loan_preparation import LABEL, WIDER_FENCES
+from tabloom.operators.profile import describe_change, null_profile
+from tabloom.plans.loans.preparation import LABEL, WIDER_FENCES, read_labelled_loans
 from tabloom.runtime import local_frame, map_concurrently
 from tabloom.sources.tables import LOAN_CATEGORICAL, LOAN_NUMERIC, read_table
 
@@ -28,6 +30,25 @@ def loan_positive_pairs(spark: SparkSession, input_dir: str, min_positives: int
     return pair_counts(cleaned, LOAN_CATEGORICAL, LABEL).where(f"n_positive >= {min_positives}")
 
 
+def loan_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the gaps in every column of each loan table, to see what needs imputing where."""
+    tables = ("loan_train", "loan_archive", "loan_test")
+    return union_sources({name: null_profile(read_table(spark, input_dir, name)) for name in tables})
+
+
+def loan_class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give each labelled source's share of positive loans, before and after outliers are removed."""
+    loans = read_labelled_loans(spark, input_dir)
+    filled = MeanImputer(LOAN_NUMERIC).fit(loans).transform(loans)
+    marked = filled.withColumn("kept", QuartileFilter(LOAN_NUMERIC, wider=WIDER_FENCES).fit(filled).inside())
+    return marked.groupBy("source").agg(
+        F.expr("count(1) AS n_rows"),
+        F.expr(f"avg({LABEL}) AS positive_share"),
+        F.expr("count_if(kept) AS n_kept"),
+        F.expr(f"avg({LABEL}) FILTER (WHERE kept) AS kept_positive_share"),
+    )
+
+
 def loan_cleaning_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how removing outliers changes each numeric feature's count, mean, spread and range."""
     loans = read_table(spark, input_dir, "loan_train")

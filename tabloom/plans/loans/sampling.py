@@ -12,7 +12,7 @@ from tabloom.functions.draws import DEFAULT_SEED
 from tabloom.operators.oversampling import balanced_table, borderline_smote, smote
 from tabloom.operators.ranking import with_position
 from tabloom.operators.splits import repeated_holdouts
-from tabloom.plans.loan_preparation import LABEL
+from tabloom.plans.loans.preparation import LABEL
 from tabloom.runtime import materialize, output_folder
 from tabloom.sources.saved import save_table
 from tabloom.sources.tables import LOAN_NUMERIC, read_table

@@ -24,7 +24,7 @@ from tabloom.operators.profile import numeric_cells, zero_profile
 from tabloom.operators.splits import random_holdout, repeated_holdouts
 from tabloom.operators.trials import pareto_front
 from tabloom.plans.budgets import full_run
-from tabloom.plans.trials import read_trials
+from tabloom.plans.studies.trials import read_trials
 from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder
 from tabloom.sources.csv_files import write_report
 from tabloom.sources.tables import PAYMENT_MONEY, read_payments

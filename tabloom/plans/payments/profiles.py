@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabloom.features.encode import CountEncoder, OneHotEncoder
 from tabloom.functions.draws import DEFAULT_SEED
 from tabloom.operators.correlation import variance_inflation
-from tabloom.operators.profile import approx_quartiles, cardinality_report, describe, histograms
+from tabloom.operators.profile import approx_quartiles, cardinality_report, describe, histograms, zero_profile
 from tabloom.operators.splits import random_subsets
 from tabloom.runtime import materialize
 from tabloom.sources.tables import PAYMENT_MONEY, read_payments, read_table
@@ -17,6 +17,11 @@ def payment_describe(spark: SparkSession, input_dir: str) -> DataFrame:
     return describe(materialize(read_payments(spark, input_dir, *columns).drop("txn_id")), columns)
 
 
+def payment_zero_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the zeros of each money column, which stand for values that were not reported."""
+    return zero_profile(read_payments(spark, input_dir, *PAYMENT_MONEY), PAYMENT_MONEY)
+
+
 def payment_histograms(spark: SparkSession, input_dir: str, bins: int = 50) -> DataFrame:
     """Count the payments in equal-width bins of each money column."""
     return histograms(materialize(read_payments(spark, input_dir, *PAYMENT_MONEY).drop("txn_id")), PAYMENT_MONEY, bins)

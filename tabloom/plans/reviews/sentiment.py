@@ -16,7 +16,7 @@ from tabloom.models.tokens import TOKEN_IDS, fit_token_classifier
 from tabloom.operators.joins import Lookup
 from tabloom.operators.splits import random_subsets
 from tabloom.plans.budgets import full_run
-from tabloom.plans.reviews import KEY, LABELLED, WORDS_PER_REVIEW, read_reviews
+from tabloom.plans.reviews.corpus import KEY, LABELLED, WORDS_PER_REVIEW, read_reviews
 from tabloom.runtime import materialize, output_folder
 from tabloom.sources.csv_files import write_csv_tables, write_report
 from tabloom.sources.saved import load_or_compute, save_table

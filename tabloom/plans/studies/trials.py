@@ -4,7 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.operators.trials import parameter_importance, pareto_front, patience_stops, running_best, top_trial_summary
+from tabloom.operators.trials import (
+    best_parameters,
+    parameter_importance,
+    pareto_front,
+    patience_stops,
+    running_best,
+    top_trial_summary,
+)
 from tabloom.sources.files import exists
 from tabloom.sources.tables import read_table
 from tabloom.sources.trial_store import TrialStore, from_parameter_columns
@@ -22,6 +29,11 @@ def trial_running_best(spark: SparkSession, input_dir: str) -> DataFrame:
     return running_best(read_trials(spark, input_dir))
 
 
+def trial_best_parameters(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the parameters of each study's best trial, ready for a refit."""
+    return best_parameters(read_trials(spark, input_dir))
+
+
 def trial_patience_stop(spark: SparkSession, input_dir: str, patiences: Sequence[int] = (25, 100, 200)) -> DataFrame:
     """Find where early stopping would have ended each study, with and without resetting on improvement."""
     return patience_stops(read_trials(spark, input_dir), patiences)

@@ -26,7 +26,7 @@ from tabloom.operators.moments import moments
 from tabloom.operators.oversampling import adasyn, balanced_table
 from tabloom.operators.ranking import with_position
 from tabloom.operators.splits import random_holdout, random_subsets, shuffled_folds, trailing_rows
-from tabloom.plans.answers import LABEL, read_answers
+from tabloom.plans.wellbeing.answers import LABEL, read_answers
 from tabloom.plans.budgets import full_run
 from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder
 from tabloom.sources.csv_files import write_report
@@ -82,8 +82,8 @@ def depression_model_comparison(
     classes = "stack(3, 'ridge', ridge_score > 0, 'forest', forest_score > 0.5, 'dropout', dropout_score >= 0.5)"
 
     def score_and_report():
-        scored = rows
-        for name, model in zip(learners, map_concurrently(spark, lambda l: l.fit(fitting), learners.values())):
+        scored, models = rows, map_concurrently(spark, lambda learner: learner.fit(fitting), learners.values())
+        for name, model in zip(learners, models):
             scored = model.transform(scored).withColumnRenamed(SCORE, f"{name}_score")
         scored = materialize(scored.drop(FEATURES, "fold"))
         predictions = scored.where("held_out").selectExpr(LABEL, f"{classes} AS (model, positive)")
@@ -129,9 +129,9 @@ def depression_network_tuning(
     balanced = materialize(balanced_table(train, adasyn(train, LABEL, seed=seed), LABEL))
     correlations = moments(balanced, features_with(LABEL)).correlation[-1, :-1]
     kept = select_by_threshold({f"{FEATURES}[{index}]": r for index, r in enumerate(correlations)}, 0.08)
-    screened = F.expr(f"array({', '.join(kept)})")
+    screened = F.expr(f"CAST(array({', '.join(kept)}) AS ARRAY<DOUBLE>)")
     balanced, answers = (table.withColumn(FEATURES, screened) for table in (balanced, answers))
-    expansion = PolynomialFeatures(2, standardise=True).fit(balanced)
+    expansion = PolynomialFeatures(2, include_bias=not kept, standardise=True).fit(balanced)
     rows, answers = concurrently(
         spark,
         lambda: training_table(expansion.transform(balanced), ["id", "sample_no"], LABEL, width=first_width[1] * 4),

@@ -3,9 +3,8 @@
 import pickle
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any
 
@@ -44,17 +43,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached during a multi-pass fit. Lost blocks are recomputed from lineage."""
-    # A marker column gives this cache entry a plan of its own, so concurrent fits never release each other's.
-    held = df.selectExpr("*", f"{uuid.uuid4().int >> 66}L AS _owner").persist()
-    try:
-        yield held.drop("_owner")
-    finally:
-        held.unpersist()
-
-
 def task_slots(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
