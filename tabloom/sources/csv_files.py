@@ -11,7 +11,14 @@ from tabloom.runtime import map_concurrently
 # Field values that stand for a gap.
 NULL_TOKENS = ("", "NA", "N/A", "None", "NaN", "null")
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left at its default, this makes the reader swallow a NUL character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def without_null_tokens(text: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:

@@ -125,12 +125,12 @@ def rmsle(actual, predicted):
 def normalised_words(text):
     """Words for WordPiece: no control characters or accents, lower case, and symbols and ideographs on their own."""
     visible = (
-        c for c in text or "" if c in "\t\r\n" or (c != "�" and unicodedata.category(c) not in ("Cc", "Cf"))
+        c for c in text or "" if c in "\t\r\n" or (c != "\ufffd" and unicodedata.category(c) not in ("Cc", "Cf"))
     )
     plain = (c.lower() for c in unicodedata.normalize("NFD", "".join(visible)) if unicodedata.category(c) != "Mn")
 
     def stands_alone(c):
-        return unicodedata.category(c)[0] == "P" or (c.isascii() and not c.isalnum()) or "一" <= c <= "鿿"
+        return unicodedata.category(c)[0] == "P" or (c.isascii() and not c.isalnum()) or "\u4e00" <= c <= "\u9fff"
 
     return "".join(f" {c} " if stands_alone(c) else c for c in plain).split()
 

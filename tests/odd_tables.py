@@ -26,7 +26,7 @@ TEXTS = [
     "lone\rreturn\r",
     "crlf\r\ninside\n",
     "[UNK] [SEP] ##ing # \x0bvertical\x0cfeed\x85next line",
-    "Kelvin İstanbul ÉCOLE école 月光 \U0001d400Lake Vale",
+    "\u212aelvin \u0130stanbul ÉCOLE e\u0301cole 月光 \U0001d400Lake Vale",
     "Lake Vale Lake, Lake Vale2 (C++) C++x C+++ a" + "b" * 150,
 ]
 FILES = [
