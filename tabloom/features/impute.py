@@ -9,16 +9,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.batches import PackedBatches, reduce_batches
 from tabloom.functions.arrays import feature_array, map_matrix, to_matrix
 from tabloom.functions.sql import literal, number, quote
 from tabloom.models.linear import NO_PENALTY, Penalty, solve_linear
-from tabloom.operators.moments import Moments, matrix_moments, merge_moments
+from tabloom.operators.moments import NO_ROWS, Moments, matrix_moments, merge_moments
 from tabloom.operators.profile import category_counts, numeric_cells
-from tabloom.runtime import concurrently, materialize, reduce_batches
+from tabloom.runtime import concurrently
 from tabloom.stages import Fitted, Learner, require_columns
 
 # Stored fills are brought up to date after this many regressions, so that no pass replays many more.
-MAX_REPLAYED_STEPS = 64
+MAX_REPLAYED_STEPS = 20
 
 
 class ColumnStatistics(NamedTuple):
@@ -92,25 +93,36 @@ class ModeImputer(Learner):
         return FillValues({name: modes.get(name) for name in self.columns})
 
 
-def _replay(current: np.ndarray, gaps: np.ndarray, steps: Sequence, floor: float | None) -> np.ndarray:
+def _start(values: np.ndarray, means: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """The values with gaps at the means, and where the gaps are. Both have one row per column."""
+    gaps = np.isnan(values)
+    return np.where(gaps, means, values).T.copy(), gaps.T.copy()
+
+
+def _replay(state: tuple, steps: Sequence, floor: float | None) -> tuple[np.ndarray, np.ndarray]:
     """Apply regressions in order. A step is (column, intercept, weights), with a weight of 0 on the column itself."""
-    current = current.copy()
-    rows_with_gap = [np.flatnonzero(column) for column in gaps.T]
+    current, gaps = state[0].copy(), state[1]
     for target, intercept, weights in steps:
-        predicted = np.einsum("ij,j->i", current[rows_with_gap[target]], weights) + intercept
-        current[rows_with_gap[target], target] = predicted if floor is None else np.maximum(predicted, floor)
-    return current
+        predicted = sum((weight * values for weight, values in zip(weights, current) if weight), intercept)
+        np.putmask(current[target], gaps[target], predicted if floor is None else np.maximum(predicted, floor))
+    return current, gaps
 
 
 def _fill(values: np.ndarray, means: Sequence[float], steps: Sequence, floor: float | None) -> np.ndarray:
-    filled = _replay(np.where(np.isnan(values), means, values), np.isnan(values), steps, floor)
+    filled = _replay(_start(values, means), steps, floor)[0].T
     return filled if floor is None else np.maximum(filled, floor)
 
 
-def _advance(state: np.ndarray, steps: Sequence, floor: float | None) -> np.ndarray:
-    """Apply regressions to rows that hold their original values followed by their current ones."""
-    original, current = np.hsplit(state, 2)
-    return np.hstack([original, _replay(current, np.isnan(original), steps, floor)])
+def _observe(state: tuple, steps: Sequence, floor: float | None, target: int) -> tuple[tuple, float]:
+    """After ``steps``: the moments of the rows that have ``target``, and a row's largest change in the last sweep."""
+    sweep_start = max(0, len(steps) - len(state[0]))
+    before = _replay(state, steps[:sweep_start], floor)
+    after, gaps = _replay(before, steps[sweep_start:], floor)
+    return matrix_moments(after.compress(~gaps[target], axis=1).T), np.abs(after - before[0]).sum(axis=0).max()
+
+
+def _merge_observations(left: tuple, right: tuple) -> tuple[tuple, float]:
+    return merge_moments(left[0], right[0]), max(left[1], right[1])
 
 
 @dataclass
@@ -166,42 +178,31 @@ class IterativeImputer(Learner):
         statistics = list(used.values())
         order = sorted(range(len(used)), key=lambda position: statistics[position].n_gaps)
         settled = self.tolerance * max(max(-column.low, column.high) for column in statistics)
-        at_means = [f"coalesce({number(name)}, {literal(column.mean)})" for name, column in used.items()]
-        state = f"array({', '.join([*map(number, used), *at_means])}) AS state"
-        has_gap = " OR ".join(f"{number(name)} IS NULL" for name in used)
-        incomplete, (complete, _) = concurrently(
-            df.sparkSession,
-            lambda: materialize(df.where(has_gap).selectExpr(state)),
-            lambda: self._observe(df.where(f"NOT ({has_gap})").selectExpr(state), [], 0),
-        )
+        complete, incomplete = _separate_complete_rows(df, list(used), [column.mean for column in statistics])
         steps, n_stored = [], 0
         for sweep in range(self.max_sweeps):
             for target in order:
-                observed, change = self._observe(incomplete, steps[n_stored:], target)
+                pending = {"steps": steps[n_stored:], "floor": self.floor}
+                observation = incomplete.reduce(partial(_observe, **pending, target=target), _merge_observations)
+                observed, change = observation or (NO_ROWS, 0.0)
                 if target == order[0] and sweep and (change < settled or not change):
                     return steps
                 if target == order[0] and len(steps) - n_stored >= MAX_REPLAYED_STEPS:
-                    advance = partial(_advance, steps=steps[n_stored:], floor=self.floor)
-                    advanced = incomplete.select(map_matrix("state", advance, "array<double>").alias("state"))
-                    incomplete, n_stored = materialize(advanced), len(steps)
+                    incomplete, n_stored = incomplete.updated(partial(_replay, **pending)), len(steps)
                 others = [position for position in range(len(used)) if position != target]
                 summary = Moments(*merge_moments(complete, observed)).select([*others, target])
                 weights, intercept = solve_linear(summary, self.penalty)
                 steps.append([target, intercept, np.insert(weights, target, 0.0).tolist()])
         return steps
 
-    def _observe(self, states: DataFrame, steps: Sequence, target: int) -> tuple[tuple, float]:
-        """After ``steps``: the moments of the rows that have ``target``, and the last sweep's largest row change."""
-        floor = self.floor
-
-        def summarise(batch):
-            original, current = np.hsplit(to_matrix(batch.column(0)), 2)
-            gaps, sweep_start = np.isnan(original), max(0, len(steps) - original.shape[1])
-            before = _replay(current, gaps, steps[:sweep_start], floor)
-            after = _replay(before, gaps, steps[sweep_start:], floor)
-            return matrix_moments(after[~gaps[:, target]]), np.abs(after - before).sum(axis=1).max()
 
-        def merge(left, right):
-            return merge_moments(left[0], right[0]), max(left[1], right[1])
-
-        return reduce_batches(states, summarise, merge) or ((0, None, None), 0.0)
+def _separate_complete_rows(df: DataFrame, columns: list[str], means: list[float]) -> tuple[tuple, PackedBatches]:
+    """The moments of the complete rows, and the other rows stored with their gaps at the means."""
+    has_gap, values = F.expr(" OR ".join(f"{number(name)} IS NULL" for name in columns)), feature_array(columns)
+    complete, incomplete = (df.where(condition).select(values.alias("values")) for condition in (~has_gap, has_gap))
+    summary, stored = concurrently(
+        df.sparkSession,
+        lambda: reduce_batches(complete, lambda batch: matrix_moments(to_matrix(batch.column(0))), merge_moments),
+        lambda: PackedBatches.of(incomplete, lambda batch: _start(to_matrix(batch.column(0)), means)),
+    )
+    return summary or NO_ROWS, stored

@@ -11,7 +11,7 @@ from tabloom.functions.sql import column, literal, number, total
 
 FEATURES = "features"
 SCORE = "score"
-CHUNK_CELLS = 1 << 20
+CHUNK_CELLS = 1 << 18
 
 
 def feature_array(columns: Sequence[str]) -> Column:

@@ -10,10 +10,9 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabloom.functions.arrays import SCORE, checked_features, features_with, map_matrix, row_chunks
+from tabloom.functions.arrays import SCORE, checked_features, map_matrix, row_chunks
 from tabloom.functions.draws import DEFAULT_SEED
-from tabloom.models.linear import minimise_loss
-from tabloom.operators.moments import moments
+from tabloom.models.linear import minimise_loss, pack_examples
 from tabloom.stages import Fitted, Learner
 
 # Errors beyond this many target deviations count linearly.
@@ -78,7 +77,7 @@ class KernelRegressor(Learner):
     seed: int = DEFAULT_SEED
 
     def _fit(self, df: DataFrame) -> WaveModel:
-        summary = moments(df, features_with(self.label), products=False)
+        examples, summary = pack_examples(df, self.label)
         width, centre, unit = len(summary.mean) - 1, summary.mean[-1], summary.std[-1] or 1.0
         spread = np.sqrt(2 * (self.gamma or 1 / max(width, 1)))
         frequencies = np.random.default_rng(self.seed).normal(0, spread, (self.waves, width)) * summary.inverse_std[:-1]
@@ -86,7 +85,8 @@ class KernelRegressor(Learner):
         base_loss = _huber_loss if self.robust else _squared_loss
 
         def derive(rows):
-            angles = rows @ frequencies.T - origin
+            # Single precision is ample for a basis, and its sines are several times faster.
+            angles = (rows @ frequencies.T - origin).astype(np.float32)
             return np.hstack([np.cos(angles), np.sin(angles)]) / norm
 
         def loss(value, target):
@@ -94,7 +94,7 @@ class KernelRegressor(Learner):
 
         # One Newton step solves a squared loss exactly.
         tolerance = 1e-2 if self.robust else np.inf
-        weights, intercept = minimise_loss(df, self.label, loss, derive, 1 / self.c, tolerance)
+        weights, intercept = minimise_loss(examples, loss, derive, 1 / self.c, tolerance)
         on_cosines, on_sines = np.split(weights * unit / norm, 2)
         phases = -origin - np.arctan2(on_sines, on_cosines)
         amplitudes = np.hypot(on_cosines, on_sines)

@@ -11,10 +11,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.arrays import FEATURES, SCORE, features_with, row_chunks, to_matrix, weighted_sum
+from tabloom.batches import PackedBatches
+from tabloom.functions.arrays import SCORE, features_with, row_chunks, to_matrix, weighted_sum
 from tabloom.functions.sql import column
-from tabloom.operators.moments import Moments, moments, reciprocal
-from tabloom.runtime import reduce_batches
+from tabloom.operators.moments import Moments, matrix_moments, merge_moments, moments, reciprocal
 from tabloom.stages import Fitted, Learner
 
 # Directions with less than this share of the largest eigenvalue count as exactly collinear.
@@ -110,9 +110,17 @@ def squared_hinge_loss(value: np.ndarray, label: np.ndarray) -> tuple:
     return shortfall**2, -2 * sign * shortfall, 2.0 * (shortfall > 0)
 
 
+def pack_examples(df: DataFrame, label: str) -> tuple[PackedBatches, Moments]:
+    """The features followed by the label, stored for ``minimise_loss``, and their means and deviations."""
+    examples = PackedBatches.of(df.select(features_with(label).alias("values")), lambda batch: to_matrix(batch[0]))
+    summary = examples.reduce(lambda matrix: matrix_moments(matrix, products=False), merge_moments)
+    if summary is None:
+        raise ValueError("There are no rows to fit on")
+    return examples, Moments(*summary)
+
+
 def minimise_loss(
-    df: DataFrame,
-    label: str,
+    examples: PackedBatches,
     loss: Loss,
     derive: Callable[[np.ndarray], np.ndarray],
     l2: float,
@@ -123,14 +131,13 @@ def minimise_loss(
 
     It stops once a Newton step promises to lower the objective by less than ``tolerance`` of it.
     """
-    rows = df.select(features_with(label).alias("values"))
 
     def add(left, right):
         return tuple(a + b for a, b in zip(left, right))
 
     def derivatives(coefficients):
-        def summarise(batch):
-            matrix, sums = to_matrix(batch.column(0)), (0.0, 0.0, 0.0)
+        def summarise(matrix):
+            sums = (0.0, 0.0, 0.0)
             for chunk in row_chunks(len(matrix), derive(matrix[:1, :-1]).shape[1]):
                 targets = matrix[chunk, -1]
                 design = np.column_stack([derive(matrix[chunk, :-1]), np.ones(len(targets))])
@@ -139,9 +146,7 @@ def minimise_loss(
                 sums = add(sums, (losses.sum(), slopes @ design, weighted.T @ weighted))
             return sums
 
-        sums = reduce_batches(rows, summarise, add)
-        if sums is None or np.isnan(sums[0]):
-            raise ValueError("Fitting needs rows, and they must be free of gaps")
+        sums = examples.reduce(summarise, add)
         strength = np.append(np.full(len(sums[1]) - 1, l2), 0.0)
         return add(sums, ((strength * coefficients**2).sum() / 2, strength * coefficients, np.diag(strength)))
 
@@ -197,9 +202,9 @@ class RidgeClassifier(Learner):
 
 
 def _fit_standardised(df: DataFrame, label: str, loss: Loss, c: float, tolerance: float) -> tuple[list[float], float]:
-    summary = moments(df, FEATURES, products=False)
-    mean, factors = summary.mean, summary.inverse_std
-    scaled, intercept = minimise_loss(df, label, loss, lambda rows: (rows - mean) * factors, 1 / c, tolerance)
+    examples, summary = pack_examples(df, label)
+    mean, factors = summary.mean[:-1], summary.inverse_std[:-1]
+    scaled, intercept = minimise_loss(examples, loss, lambda rows: (rows - mean) * factors, 1 / c, tolerance)
     return (scaled * factors).tolist(), intercept - float(mean @ (scaled * factors))
 
 

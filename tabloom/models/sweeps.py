@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.batches import reduce_batches
 from tabloom.features.components import principal_axes
 from tabloom.functions.arrays import FEATURES, features_with, row_chunks, to_matrix
 from tabloom.functions.sql import column
@@ -18,7 +19,7 @@ from tabloom.models.linear import COLLINEAR, ridge, solve_linear
 from tabloom.operators.correlation import select_top
 from tabloom.operators.evaluation import with_class_scores
 from tabloom.operators.moments import Moments, moments_by, pooled, reciprocal
-from tabloom.runtime import concurrently, local_frame, reduce_batches
+from tabloom.runtime import concurrently, local_frame
 
 
 class _FoldModel(NamedTuple):
@@ -47,8 +48,9 @@ def _sum_measures(
         matrix, row_folds, sums = to_matrix(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False), 0.0
         for chunk in row_chunks(len(matrix), len(folds)):
             values = np.stack(measures(matrix[chunk, :-1] @ weights.T + intercepts, matrix[chunk, -1:]))
-            inside = row_folds[chunk, None] == folds
-            sums = sums + np.stack([values.sum(axis=1, where=~inside), values.sum(axis=1, where=inside)])
+            rows, own_models = np.nonzero(row_folds[chunk, None] == folds)
+            inside = np.stack([np.bincount(own_models, own, len(folds)) for own in values[:, rows, own_models]])
+            sums = sums + np.stack([values.sum(axis=1) - inside, inside])
         return sums
 
     return tuple(reduce_batches(df.select(features_with(label).alias("values"), fold.alias("fold")), summarise, np.add))
@@ -108,7 +110,7 @@ def feature_count_sweep(
     if counts:
         models = [fit(count, number) for count in counts for number in folds]
         errors = [
-            np.sqrt(sums.reshape(len(counts), -1) / [summary.n_rows for summary in side.values()]).mean(axis=1)
+            np.sqrt(np.abs(sums).reshape(len(counts), -1) / [summary.n_rows for summary in side.values()]).mean(axis=1)
             for sums, side in zip(_sum_measures(df, label, fold, models, squared_log_errors), (fitting, folds))
         ]
         lines = zip(counts, *errors)

@@ -12,13 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.batches import PackedBatches
 from tabloom.functions.arrays import SCORE
-from tabloom.functions.metrics import accuracy, log_loss
 from tabloom.functions.sql import column
 from tabloom.models.linear import logistic_loss
 from tabloom.models.monitor import Schedule, TrainingRun
-from tabloom.operators.evaluation import binned_auc
-from tabloom.runtime import concurrently, reduce_batches
+from tabloom.operators.evaluation import progress_report
 from tabloom.stages import Fitted
 
 TOKEN_IDS = "token_ids"
@@ -38,6 +37,11 @@ def _bags(token_ids: pa.ListArray, n_weights: int) -> tuple[np.ndarray, np.ndarr
     return np.r_[rows, np.arange(n_rows)], np.r_[tokens, np.full(n_rows, n_tokens)], np.r_[values, np.ones(n_rows)]
 
 
+def _log_odds(bags: tuple, weights: np.ndarray) -> np.ndarray:
+    rows, tokens, values = bags
+    return np.bincount(rows, values * weights[tokens])
+
+
 @dataclass
 class TokenWeights(Fitted):
     """Score ``token_ids`` with one weight per token; the last weight is the intercept."""
@@ -49,34 +53,33 @@ class TokenWeights(Fitted):
 
         @F.arrow_udf("double")
         def log_odds(token_ids: pa.Array) -> pa.Array:
-            rows, tokens, values = _bags(token_ids, len(weights))
-            return pa.array(np.bincount(rows, values * weights[tokens]))
+            return pa.array(_log_odds(_bags(token_ids, len(weights)), weights))
 
         return df.withColumn(SCORE, 1 / (1 + F.exp(-log_odds(TOKEN_IDS))))
 
 
-def _descend(examples: DataFrame, weights: np.ndarray, rate: float) -> np.ndarray:
+def _descend(examples: PackedBatches, weights: np.ndarray, rate: float) -> np.ndarray:
     """One pass finds the direction, and a second the curvature along it, which sets the step length."""
 
-    def derivatives(batch):
-        rows, tokens, values = _bags(batch.column(0), len(weights))
-        _, slopes, curvatures = logistic_loss(np.bincount(rows, values * weights[tokens]), batch.column(1).to_numpy())
-        return rows, tokens, values, slopes, curvatures
+    def derivatives(block):
+        (rows, tokens, values), labels, fitting = block
+        _, slopes, curvatures = logistic_loss(_log_odds(block[0], weights), labels)
+        return rows, tokens, values, slopes * fitting, curvatures * fitting
 
-    def per_weight(batch):
-        rows, tokens, values, slopes, curvatures = derivatives(batch)
-        parts = (values * slopes[rows], values**2 * curvatures[rows], None)
+    def per_weight(block):
+        rows, tokens, values, slopes, curvatures = derivatives(block)
+        parts = (values * slopes[rows], values**2 * curvatures[rows], curvatures[rows] > 0)
         return np.stack([np.bincount(tokens, part, len(weights)) for part in parts])
 
-    gradient, diagonal, documents = reduce_batches(examples, per_weight, np.add)
+    gradient, diagonal, documents = examples.reduce(per_weight, np.add)
     damping = DAMPING_DOCUMENTS * diagonal[:-1].sum() / max(documents[:-1].sum(), 1)
     direction = gradient / np.maximum(diagonal + damping, 1e-12)
 
-    def along_direction(batch):
-        rows, tokens, values, _, curvatures = derivatives(batch)
+    def along_direction(block):
+        rows, tokens, values, _, curvatures = derivatives(block)
         return curvatures @ np.bincount(rows, values * direction[tokens]) ** 2
 
-    curvature = reduce_batches(examples, along_direction, np.add)
+    curvature = examples.reduce(along_direction, np.add)
     return weights - rate * direction * (gradient @ direction) / max(curvature, 1e-12)
 
 
@@ -90,21 +93,24 @@ def fit_token_classifier(
     stop_after: int | None = None,
 ) -> TokenWeights:
     """Train on the rows that do not validate, log loss, accuracy and AUC per epoch, and keep the best epoch."""
-    examples = df.where(~validating).select(TOKEN_IDS, column(label))
-    parts = df.withColumn("_part", F.when(validating, "validation").otherwise("train"))
-    measures = [log_loss(label, SCORE).alias("loss"), accuracy(label, SCORE).alias("accuracy")]
+    n_weights = min(vocabulary_size, MAX_WEIGHTS) + 1
+
+    def prepare(batch):
+        return _bags(batch.column(0), n_weights), np.asarray(batch.column(1)), np.asarray(batch.column(2))
+
+    examples = PackedBatches.of(df.select(TOKEN_IDS, column(label), (~validating).alias("fitting")), prepare)
 
     def train_epoch(weights, rate):
-        start = np.zeros(min(vocabulary_size, MAX_WEIGHTS) + 1) if weights is None else weights
-        weights = _descend(examples, start, rate)
-        scored = TokenWeights(weights.tolist()).transform(parts)
-        fit = scored.groupBy("_part").agg(*measures)
-        ranking = binned_auc(scored, label, SCORE, ["_part"]).select("_part", "auc")
-        return weights, {
-            f"{row[0]}_{name}": row[name]
-            for report in concurrently(df.sparkSession, fit.collect, ranking.collect)
-            for row in sorted(report)
-            for name in row.__fields__[1:]
-        }
+        weights = _descend(examples, np.zeros(n_weights) if weights is None else weights, rate)
+
+        def score(block):
+            bags, labels, fitting = block
+            return {"fitting": fitting, "label": labels.astype(np.int32), "log_odds": _log_odds(bags, weights)}
+
+        scored = examples.to_frame(score, "fitting boolean, label int, log_odds double").selectExpr(
+            "if(fitting, 'train', 'validation') AS part", "label", f"1 / (1 + exp(-log_odds)) AS {SCORE}"
+        )
+        report = sorted(progress_report(scored, "label", SCORE, ["part"]).collect())
+        return weights, {f"{row.part}_{name}": row[name] for row in report for name in ("loss", "accuracy", "auc")}
 
     return TokenWeights(run.train(train_epoch, schedule, stop_after).tolist())

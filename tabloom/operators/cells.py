@@ -5,6 +5,7 @@ All distances here are squared.
 
 from collections import deque
 from collections.abc import Iterator
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ import numpy as np
 from tabloom.functions.arrays import row_chunks
 
 LEAF_POINTS = 384
+MATCHES_AT_ONCE = 1 << 19
 # Bounds are widened by this much so that rounding can only add candidates, which exact distances then settle.
 _SLACK = 1e-11
 
@@ -148,10 +150,11 @@ def nearest(
         return query, point, distance
 
     results = []
-    for chunk in row_chunks(len(queries), max(k, 32)):
-        asking = np.arange(len(queries))[chunk]
+    for asking in np.array_split(np.argsort(home), ceil(len(queries) * max(k, 32) / MATCHES_AT_ONCE)):
         at_home = settle(list(scan(asking, home[asking])))
         visitor, leaf = cells_within(tree, queries[asking], radius[asking] * reach**2)
         away = leaf != home[asking[visitor]]
         results.append(settle([at_home, *scan(asking[visitor[away]], leaf[away])]))
-    return tuple(map(np.concatenate, zip(*results))), radius
+    query, point, distance = map(np.concatenate, zip(*results))
+    order = np.argsort(query, kind="stable")
+    return (query[order], point[order], distance[order]), radius

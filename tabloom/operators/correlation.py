@@ -6,11 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabloom.batches import reduce_batches
 from tabloom.functions.arrays import feature_array, to_matrix
 from tabloom.functions.sql import number, stack
 from tabloom.operators.moments import moments, reciprocal
 from tabloom.operators.schema import fields_by_label
-from tabloom.runtime import local_frame, reduce_batches
+from tabloom.runtime import local_frame
 
 # Scores are ranked at this many decimals, so that the order of floating-point sums cannot reorder ties.
 RANK_DECIMALS = 9

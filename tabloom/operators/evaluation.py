@@ -13,6 +13,7 @@ from tabloom.functions.sql import column, quote
 from tabloom.operators.profile import histograms
 from tabloom.operators.ranking import sum_of, with_running
 
+AUC_THRESHOLDS = 200
 BLEND_WEIGHTS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
 
 
@@ -95,7 +96,7 @@ def threshold_metrics(df: DataFrame, label: str, probability: str, thresholds: S
     )
 
 
-def _score_levels(df: DataFrame, label: str, level: Column, by: Sequence[str]) -> DataFrame:
+def _score_levels(df: DataFrame, label: str, level: Column, by: Sequence[str], *extra: Column) -> DataFrame:
     """Class counts per level of the score. Rows without a score count for nothing but keep their group listed."""
     return (
         df.withColumn("_level", level)
@@ -103,6 +104,7 @@ def _score_levels(df: DataFrame, label: str, level: Column, by: Sequence[str]) -
         .agg(
             F.expr(f"count_if({quote(label)} = 1 AND _level IS NOT NULL) AS _positives"),
             F.expr(f"count_if({quote(label)} = 0 AND _level IS NOT NULL) AS _negatives"),
+            *extra,
         )
     )
 
@@ -126,11 +128,28 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     return _ranked_levels(df, label, score, by).groupBy(*by).agg(*_area())
 
 
-def binned_auc(df: DataFrame, label: str, probability: str, by: Sequence[str], thresholds: int = 200) -> DataFrame:
-    """The area under the ROC curve at evenly spaced thresholds. A group shrinks to that many rows before shuffling."""
-    levels = _score_levels(df, label, F.ceil(gap_to_null(probability) * (thresholds - 1)), by)
+def _binned_levels(
+    df: DataFrame, label: str, probability: str, by: Sequence[str], thresholds: int, *extra: Column
+) -> DataFrame:
+    levels = _score_levels(df, label, F.ceil(gap_to_null(probability) * (thresholds - 1)), by, *extra)
     lower = Window.partitionBy(*by).orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)
-    return levels.withColumn("_negatives_below", F.sum("_negatives").over(lower)).groupBy(*by).agg(*_area())
+    return levels.withColumn("_negatives_below", F.sum("_negatives").over(lower))
+
+
+def binned_auc(
+    df: DataFrame, label: str, probability: str, by: Sequence[str], thresholds: int = AUC_THRESHOLDS
+) -> DataFrame:
+    """The area under the ROC curve at evenly spaced thresholds. A group shrinks to that many rows before shuffling."""
+    return _binned_levels(df, label, probability, by, thresholds).groupBy(*by).agg(*_area())
+
+
+def progress_report(df: DataFrame, label: str, probability: str, by: Sequence[str]) -> DataFrame:
+    """Log ``loss``, ``accuracy`` and the binned ``auc`` from one pass, which is cheap enough for every epoch."""
+    means = {"loss": metrics.log_loss(label, probability), "accuracy": metrics.accuracy(label, probability)}
+    levels = _binned_levels(df, label, probability, by, AUC_THRESHOLDS, *(means[name].alias(name) for name in means))
+    n_rows = "(_positives + _negatives)"
+    overall = (F.expr(f"sum({name} * {n_rows}) / sum({n_rows}) AS {name}") for name in means)
+    return levels.groupBy(*by).agg(*overall, *_area())
 
 
 def classifier_report(df: DataFrame, label: str, probability: str, by: Sequence[str] = ()) -> DataFrame:

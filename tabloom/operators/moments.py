@@ -11,9 +11,11 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
+from tabloom.batches import reduce_batches
 from tabloom.functions.arrays import row_chunks, to_matrix
 from tabloom.functions.sql import column
-from tabloom.runtime import reduce_batches
+
+NO_ROWS = (0, None, None)
 
 
 class Moments(NamedTuple):

@@ -35,7 +35,7 @@ TASK_VALUES = 1 << 24
 TASK_MATCHES = 1 << 22
 
 _TASK = ["block", "lane"]
-_MATCHES = "id bigint, matches array<struct<neighbour_id: bigint, squared: double, neighbour_mark: boolean>>"
+_MATCHES = "id bigint, neighbours array<struct<squared: double, id: bigint, mark: boolean>>"
 _ONWARD = "features array<double>, radius double, onward array<bigint>"
 
 
@@ -77,7 +77,8 @@ class NeighbourIndex:
         """
         marked = F.lit(False) if mark is None else mark.eqNullSafe(True)
         points = df.select(column(key).cast("bigint").alias("id"), FEATURES, marked.alias("mark"))
-        copy_no = F.row_number().over(Window.partitionBy(F.xxhash64(FEATURES), FEATURES).orderBy("id"))
+        fingerprint = (F.expr(keyed_hash([FEATURES], half, "copies")) for half in (0, 1))
+        copy_no = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("id"))
         candidates = materialize(points.withColumn("copy_no", copy_no).where(f"copy_no <= {k + 1}").drop("copy_no"))
         n_rows, width = candidates.selectExpr("count(1)", f"greatest(max(size({FEATURES})), 1)").first()
 
@@ -92,25 +93,27 @@ class NeighbourIndex:
         return cls(k, candidates, n_rows, blocks, min(block_rows, TASK_MATCHES // (k + 1)))
 
     def search(self, queries: DataFrame, key: str = "id", reach: float = 1.0) -> DataFrame:
-        """One row per query ``id`` and ``neighbour_rank`` from 1, with ``neighbour_id`` and ``distance``.
+        """Each query's ``id`` and ``neighbours``, nearest first, with ``squared`` distance, ``id`` and ``mark``.
 
         A row is never its own neighbour, and ties go to the lower id. With ``reach`` below 1 a query skips the cells
         beyond that share of its bound, so a neighbour found is at most ``1 / reach`` times as far as the true one.
         """
         located = self._locate(queries.select(column(key).cast("bigint").alias("id"), FEATURES))
-        found = self._meet(located.withColumn("radius", F.lit(float("inf"))), reach, at_home=True)
-        if self.blocks.count.sum() > 1:
-            found = materialize(found)
-            visits = found.select("id", FEATURES, "radius", F.explode("onward").alias("block"))
-            found = found.select("id", "matches").union(self._meet(visits, reach, at_home=False))
-        rank = F.row_number().over(Window.partitionBy("id").orderBy("squared", "neighbour_id"))
-        return (
-            found.selectExpr("id", "inline(matches)")
-            .where("neighbour_id != id")
-            .withColumn("neighbour_rank", rank)
-            .where(f"neighbour_rank <= {self.k}")
-            .selectExpr("id", "neighbour_rank", "neighbour_id", "sqrt(squared) AS distance", "neighbour_mark")
+        at_home = self._meet(located.withColumn("radius", F.lit(float("inf"))), reach, at_home=True)
+        if self.blocks.count.sum() == 1:
+            return at_home.selectExpr("id", f"slice(neighbours, 1, {self.k}) AS neighbours")
+        at_home = materialize(at_home)
+        visits = at_home.select("id", FEATURES, "radius", F.explode("onward").alias("block"))
+        elsewhere = (
+            self._meet(visits, reach, at_home=False)
+            .selectExpr("id", "explode(neighbours) AS found")
+            .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("found.squared", "found.id")))
+            .where(f"place <= {self.k}")
+            .groupBy("id")
+            .agg(F.collect_list("found").alias("others"))
         )
+        merged = "if(others IS NULL, neighbours, sort_array(concat(neighbours, others)))"
+        return at_home.join(elsewhere, "id", "left").selectExpr("id", f"slice({merged}, 1, {self.k}) AS neighbours")
 
     def _locate(self, points: DataFrame) -> DataFrame:
         blocks, hashed_id = self.blocks, F.expr(keyed_hash(["id"], DEFAULT_SEED, "block"))
@@ -153,7 +156,7 @@ def _per_query(query: np.ndarray, items: pa.Array, n_queries: int) -> pa.ListArr
 
 
 def _match_block(queries: pa.Table, candidates: pa.Table, k: int, reach: float, blocks: _Blocks | None) -> pa.Table:
-    """The nearest ``k + 1`` candidates of each query, one of which may be the query itself."""
+    """The nearest ``k + 1`` candidates of each query, less the query itself if it is among them."""
     if not queries.num_rows:
         return pa.table({})
     candidates, points = candidates.sort_by("id"), to_matrix(queries[FEATURES])
@@ -161,9 +164,10 @@ def _match_block(queries: pa.Table, candidates: pa.Table, k: int, reach: float,
     if np.isnan(points).any() or np.isnan(offered).any():
         raise ValueError("Fill the gaps before searching for neighbours")
     (query, point, squared), radius = nearest(points, queries["radius"].to_numpy(), offered, k + 1, reach)
-    fields = [candidates["id"].to_numpy()[point], squared, candidates["mark"].to_numpy()[point]]
-    matches = pa.StructArray.from_arrays(fields, ["neighbour_id", "squared", "neighbour_mark"])
-    result = {"id": queries["id"], "matches": _per_query(query, matches, len(points))}
+    fields = {"squared": squared} | {name: candidates[name].to_numpy()[point] for name in ("id", "mark")}
+    others = fields["id"] != queries["id"].to_numpy()[query]
+    matches = pa.StructArray.from_arrays([field[others] for field in fields.values()], list(fields))
+    result = {"id": queries["id"], "neighbours": _per_query(query[others], matches, len(points))}
     if blocks is not None:
         query, block = blocks.within(points, radius * reach**2)
         away = block != queries["block"][0].as_py()
@@ -172,6 +176,13 @@ def _match_block(queries: pa.Table, candidates: pa.Table, k: int, reach: float,
     return pa.table(result)
 
 
+def neighbour_pairs(found: DataFrame) -> DataFrame:
+    """A search result as one row per ``id`` and ``neighbour_rank`` from 1, with ``neighbour_id`` and ``distance``."""
+    return found.selectExpr("id", "posexplode(neighbours) AS (place, found)").selectExpr(
+        "id", "place + 1 AS neighbour_rank", "found.id AS neighbour_id", "sqrt(found.squared) AS distance"
+    )
+
+
 def knn_join(df: DataFrame, k: int, key: str = "id", reach: float = 1.0) -> DataFrame:
-    """The ``k`` nearest other rows of every row, by its ``features``."""
-    return NeighbourIndex.build(df, k, key).search(df, key, reach).drop("neighbour_mark")
+    """Every row paired with its ``k`` nearest other rows by ``features``."""
+    return neighbour_pairs(NeighbourIndex.build(df, k, key).search(df, key, reach))

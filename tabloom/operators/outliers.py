@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import literal, number
-from tabloom.operators.neighbours import NeighbourIndex
+from tabloom.operators.neighbours import NeighbourIndex, neighbour_pairs
 from tabloom.operators.order_statistics import exact_quantiles
 from tabloom.operators.profile import FENCE_REACH
 from tabloom.runtime import materialize
@@ -79,8 +79,9 @@ def with_outlier_factor(df: DataFrame, k: int, key: str = "id", limit: float = O
     copies out of the neighbour graph keeps its joins free of hot keys.
     """
     index = NeighbourIndex.build(df, k, key)
-    edges = materialize(index.search(index.candidates).select("id", "neighbour_id", "distance"))
-    radii = edges.groupBy(F.col("id").alias("neighbour_id")).agg(F.max("distance").alias("k_distance"))
+    found = materialize(index.search(index.candidates))
+    edges = neighbour_pairs(found)
+    radii = found.selectExpr("id AS neighbour_id", "sqrt(array_max(neighbours.squared)) AS k_distance")
     density = F.expr(f"1 / (avg(greatest(distance, k_distance)) + {literal(MIN_MEAN_REACH)}) AS density")
     densities = materialize(edges.join(radii, "neighbour_id").groupBy("id").agg(density))
     around = (

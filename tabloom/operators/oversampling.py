@@ -46,15 +46,14 @@ def _minority(points: DataFrame, label: str, ratio: float) -> _Minority:
 def _majority_counts(points: DataFrame, minority: _Minority, queries: DataFrame, k: int) -> DataFrame:
     """Each query's ``n_majority``: how many of its ``k`` nearest rows of either class are majority rows."""
     found = NeighbourIndex.build(points, k, mark=column(minority.label) != minority.value).search(queries)
-    n_majority = F.expr("int(count_if(neighbour_mark)) AS n_majority")
-    return materialize(found.groupBy(F.col("id").alias("parent_id")).agg(n_majority))
+    return materialize(found.selectExpr("id AS parent_id", "size(array_remove(neighbours.mark, false)) AS n_majority"))
 
 
 def _possible_parents(minority: _Minority, k: int) -> DataFrame:
     """Every minority row with the ids of its ``nearest`` other minority rows."""
     found = NeighbourIndex.build(minority.rows, k).search(minority.rows)
-    nearest = found.groupBy("id").agg(F.sort_array(F.collect_list("neighbour_id")))
-    return materialize(minority.rows.join(nearest, "id").toDF("parent_id", "origin", "nearest"))
+    parents = minority.rows.join(found, "id").select("id", FEATURES, "neighbours.id")
+    return materialize(parents.toDF("parent_id", "origin", "nearest"))
 
 
 def _draw_parents(parents: DataFrame, n_samples: int, seed: int) -> DataFrame:

@@ -78,10 +78,11 @@ def with_running(
         | {name: spec.aggregate(column(name)).over(all_blocks) for name, spec in overall.items()}
     )
     earlier_rows = Window.partitionBy("_group", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    totals = {
-        name: spec.combine(column(name), spec.aggregate(spec.value).over(earlier_rows)) for name, spec in before.items()
-    }
-    return blocks.join(carried, ["_group", "_block"]).withColumns(totals).drop("_group", "_block")
+    in_block = {f"_{name}_in_block": spec.aggregate(spec.value).over(earlier_rows) for name, spec in before.items()}
+    totals = {name: spec.combine(column(name), column(f"_{name}_in_block")) for name, spec in before.items()}
+    # With the window first, its shuffle and sort also serve the join.
+    joined = blocks.withColumns(in_block).join(carried, ["_group", "_block"])
+    return joined.withColumns(totals).drop("_group", "_block", *in_block)
 
 
 def with_position(

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tabloom.operators import cells, oversampling
-from tabloom.operators.neighbours import NeighbourIndex, knn_join
+from tabloom.operators.neighbours import NeighbourIndex, knn_join, neighbour_pairs
 from tabloom.operators.outliers import QuartileFilter, with_outlier_factor
 from tabloom.runtime import local_frame
 from tests import brute_force
@@ -35,7 +35,7 @@ def test_the_join_is_exact_with_ties_outliers_and_a_third_of_copies(spark, like_
     points[draws.random(900) < 1 / 3] = points[0]
     points[5:8] *= 1e9
     df = points_frame(spark, points)
-    edges = NeighbourIndex.build(df, 7, task_rows=40).search(df)
+    edges = neighbour_pairs(NeighbourIndex.build(df, 7, task_rows=40).search(df))
     result, (found, distances) = to_pandas(edges, "id", "neighbour_rank"), brute_force.neighbours(points, 7)
     assert result.neighbour_id.tolist() == found.ravel().tolist()
     assert_close(result.distance, distances.ravel())
@@ -47,14 +47,15 @@ def test_a_cell_that_cannot_be_cut_is_hashed_into_blocks(spark):
     df = points_frame(spark, points)
     index = NeighbourIndex.build(df, 25, task_rows=16)
     assert index.blocks.count.tolist() == [4]
-    found = to_pandas(index.search(df), "id", "neighbour_rank").neighbour_id
+    found = to_pandas(neighbour_pairs(index.search(df)), "id", "neighbour_rank").neighbour_id
     assert found.tolist() == brute_force.neighbours(points, 25)[0].ravel().tolist()
 
 
 def test_a_short_reach_bounds_the_error(spark):
     points = np.random.default_rng(2).normal(size=(1_500, 6))
     df = points_frame(spark, points)
-    result = to_pandas(NeighbourIndex.build(df, 5, task_rows=100).search(df, reach=0.5), "id", "neighbour_rank")
+    found = NeighbourIndex.build(df, 5, task_rows=100).search(df, reach=0.5)
+    result = to_pandas(neighbour_pairs(found), "id", "neighbour_rank")
     true = brute_force.neighbours(points, 5)[1]
     assert (result.distance <= 2 * true.ravel()).all()
     assert (result.distance <= np.repeat(true[:, -1], 5) + 1e-12).mean() >= 0.9

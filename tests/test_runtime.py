@@ -3,7 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tabloom.runtime import collect_bounded, concurrently, reduce_batches, shared_folder, spread, task_slots
+from tabloom.batches import PackedBatches, reduce_batches
+from tabloom.runtime import collect_bounded, concurrently, shared_folder, spread, task_slots
 
 
 @pytest.mark.parametrize("partitions", [3, 70])
@@ -18,6 +19,13 @@ def test_no_rows_give_no_summary(spark):
     assert reduce_batches(spark.range(5).where("id < 0"), len, operator.add) is None
 
 
+def test_packed_batches_can_be_read_and_updated_many_times(spark, like_a_cluster):
+    packed = PackedBatches.of(spark.range(0, 300, 1, 2), lambda batch: batch.column(0).to_numpy())
+    doubled = packed.updated(lambda ids: 2 * ids)
+    assert doubled.reduce(sum, operator.add) == 2 * packed.reduce(sum, operator.add) == 2 * sum(range(300))
+    assert doubled.to_frame(lambda ids: {"id": ids}, "id bigint").collect() == spark.range(0, 600, 2).collect()
+
+
 def test_too_much_state_is_an_error(spark):
     assert len(collect_bounded(spark.range(3), 3, "ids")) == 3
     with pytest.raises(ValueError, match="more than 2 ids"):
