@@ -1,10 +1,10 @@
 """Cross-validation of any estimator. Fits run side by side and are judged together in one job."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import product
 from math import ceil
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import FEATURES, SCORE
 from tabloom.functions.sql import column
-from tabloom.runtime import map_concurrently, materialize, task_slots
+from tabloom.runtime import MAX_CONCURRENT_JOBS, map_concurrently, materialize, task_slots
 
 # Feature values per partition: fewer are not worth a task, and more strain its memory.
 MIN_PARTITION_VALUES = 400_000
@@ -49,6 +49,12 @@ def training_table(df: DataFrame, key: Sequence[str], *columns: str, width: int
     return materialize(rows.repartition(n_partitions, *key).sortWithinPartitions(*key))
 
 
+def fit_each(df: DataFrame, fit: Callable[[Any], Any], items: Iterable) -> list:
+    """Run one fit on ``df`` per item, only as many at once as keep the cluster busy: each caches a copy of the rows."""
+    to_fill_slots = ceil(2 * task_slots(df.sparkSession) / max(df.rdd.getNumPartitions(), 1))
+    return map_concurrently(df.sparkSession, fit, items, min(to_fill_slots, MAX_CONCURRENT_JOBS))
+
+
 def cross_predict(
     estimators: Mapping[str, Estimator], df: DataFrame, label: str, splits: Sequence[Split], with_fitting: bool = False
 ) -> DataFrame:
@@ -69,8 +75,7 @@ def cross_predict(
             SCORE,
         )
 
-    scored = map_concurrently(df.sparkSession, fit_and_score, product(estimators, enumerate(splits)))
-    return reduce(DataFrame.union, scored)
+    return reduce(DataFrame.union, fit_each(df, fit_and_score, product(estimators, enumerate(splits))))
 
 
 def per_split(report: DataFrame, *measures: str) -> dict[str, list[float]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabloom.batches import reduce_batches
 from tabloom.functions.arrays import feature_array, to_matrix
 from tabloom.functions.sql import number, stack
-from tabloom.operators.moments import moments, reciprocal
+from tabloom.operators.moments import Moments, moments, moments_by, reciprocal
 from tabloom.operators.schema import fields_by_label
 from tabloom.runtime import local_frame
 
@@ -114,7 +114,8 @@ def variance_inflation(df: DataFrame, columns: Sequence[str], intercept: bool =
     Without an ``intercept``, R² is taken about the mean only where the other columns span a constant. The factor is
     null for a column that has no variation or that the others explain exactly.
     """
-    summary = moments(df, feature_array(columns))
+    no_variation = Moments(1, np.zeros(len(columns)), np.zeros((len(columns), len(columns))))
+    summary = moments_by(df, feature_array(columns), F.lit(0)).get(0, no_variation)
     eigenvalues, vectors = np.linalg.eigh(summary.correlation)
     # A few rows with the same inner products as the table: the centred columns, then their means.
     centred = np.sqrt(np.where(eigenvalues > 1e-13, eigenvalues, 0.0))[:, None] * vectors.T * summary.std

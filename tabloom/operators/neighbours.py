@@ -139,7 +139,8 @@ class NeighbourIndex:
             .selectExpr("block", "explode(sequence(0L, n_lanes - 1)) AS lane", "id", FEATURES, "mark")
         )
         # The search is bound by CPU, not by bytes, so the number of tasks is not left to adaptive coalescing.
-        n_tasks = max(task_slots(visits.sparkSession), int(self.blocks.count.sum()) // 4)
+        slots, n_blocks = task_slots(visits.sparkSession), int(self.blocks.count.sum())
+        n_tasks = max(slots, 4 * min(slots, n_blocks), n_blocks // 4)
         left, right = (
             side.toDF(*side.columns).repartition(n_tasks, *_TASK).groupBy(*_TASK) for side in (asking, offered)
         )

@@ -52,7 +52,8 @@ def _majority_counts(points: DataFrame, minority: _Minority, queries: DataFrame,
 def _possible_parents(minority: _Minority, k: int) -> DataFrame:
     """Every minority row with the ids of its ``nearest`` other minority rows."""
     found = NeighbourIndex.build(minority.rows, k).search(minority.rows)
-    parents = minority.rows.join(found, "id").select("id", FEATURES, "neighbours.id")
+    # Spark's size estimates ignore how long arrays are, so it must not choose to broadcast either side.
+    parents = minority.rows.join(found.hint("merge"), "id").select("id", FEATURES, "neighbours.id")
     return materialize(parents.toDF("parent_id", "origin", "nearest"))
 
 

@@ -58,13 +58,14 @@ def policy_csv_ingest(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Read raw CSV uploads into one typed ``policies`` table, setting malformed records aside in ``quarantine``."""
     folder = output_folder(spark, output_dir, "policy_csv_ingest")
     records = materialize(parse_uploads(_uploads(spark, input_dir), UPLOAD_SCHEMA))
-    malformed = records.where("status != 'ok'").selectExpr("file_id", "record_no", "status AS reason", "record")
+    place = ["file_id", "file_name", "record_no"]
+    malformed = records.where("status != 'ok'").selectExpr(*place, "status AS reason", "record")
     concurrently(
         spark,
         lambda: save_table(records.where("status = 'ok'").drop("status", "record"), f"{folder}/policies"),
         lambda: save_table(malformed, f"{folder}/quarantine"),
     )
-    return records.drop("record")
+    return records.drop("file_name", "record")
 
 
 def policy_csv_schema_inference(spark: SparkSession, input_dir: str) -> DataFrame:

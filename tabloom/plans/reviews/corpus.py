@@ -43,7 +43,7 @@ def review_word_vocabulary(spark: SparkSession, input_dir: str, output_dir: str
 def review_word_encodings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode every review as a fixed number of word ids scaled to [0, 1), and save the ``encodings`` with labels."""
     reviews = read_reviews(spark, input_dir)
-    words = Lookup.of(word_vocabulary(reviews.where(LABELLED), KEY, "text").select("word", "word_id"), "word")
+    words = Lookup.of(word_vocabulary(reviews.where(LABELLED), KEY, "text"), "word")
     encoding = scaled_encoding("token_ids", words.n_rows + FIRST_WORD_ID, WORDS_PER_REVIEW).alias("encoding")
     encoded = encode_words(reviews, KEY, "text", words, WORDS_PER_REVIEW).select(KEY, encoding, "n_unknown", "label")
     return save_table(encoded, f"{output_folder(spark, output_dir, 'review_word_encodings')}/encodings").drop("label")

@@ -68,7 +68,7 @@ def review_word_sentiment(
     vocabulary = load_or_compute(
         spark, f"{folder}/vocabulary", lambda: word_vocabulary(reviews.where("subset = 'train'"), KEY, "text")
     )
-    words = Lookup.of(vocabulary.select("word", "word_id"), "word")
+    words = Lookup.of(vocabulary, "word")
     encoded = save_table(encode_words(reviews, KEY, "text", words, WORDS_PER_REVIEW), f"{folder}/encodings")
     model = fit_token_classifier(
         encoded.where("subset != 'test'"),

@@ -186,9 +186,9 @@ def depression_train_network(
 
 
 def depression_monitored_training(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_sitting: int = 2
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, first_sitting: int = 2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train the network in two sittings, of which the second knows only what the first one saved."""
     folder = output_folder(spark, output_dir, "depression_monitored_training")
-    depression_train_network(spark, input_dir, folder, stop_after=first_sitting)
-    return depression_train_network(spark, input_dir, folder)
+    depression_train_network(spark, input_dir, folder, stop_after=first_sitting, seed=seed)
+    return depression_train_network(spark, input_dir, folder, seed=seed)

@@ -67,13 +67,15 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list:
+def concurrently(spark: SparkSession, *tasks: Callable[[], Any], limit: int = MAX_CONCURRENT_JOBS) -> list:
     """Run independent Spark jobs side by side and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
         return [future.result() for future in futures]
 
 
-def map_concurrently(spark: SparkSession, task: Callable[[Any], Any], items: Iterable) -> list:
+def map_concurrently(
+    spark: SparkSession, task: Callable[[Any], Any], items: Iterable, limit: int = MAX_CONCURRENT_JOBS
+) -> list:
     """Run ``task`` on every item, side by side."""
-    return concurrently(spark, *(partial(task, item) for item in items))
+    return concurrently(spark, *(partial(task, item) for item in items), limit=limit)

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from tabloom.functions.sql import column, literal, quote
 from tabloom.runtime import map_concurrently
+from tabloom.sources.files import table_writer
 
 # Field values that stand for a gap.
 NULL_TOKENS = ("", "NA", "N/A", "None", "NaN", "null")
@@ -28,7 +29,7 @@ def without_null_tokens(text: str, null_tokens: Sequence[str] = NULL_TOKENS) ->
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Write one headed file per partition. Text is kept as it is, and a rerun replaces the earlier output."""
-    df.write.options(**_DIALECT, lineSep="\n", emptyValue="").mode("overwrite").csv(folder)
+    table_writer(df, folder).options(**_DIALECT, lineSep="\n", emptyValue="").csv(folder)
 
 
 def write_csv_tables(folder: str, **tables: DataFrame) -> None:

@@ -38,11 +38,11 @@ def _split_records(files: DataFrame) -> DataFrame:
     content = f"regexp_replace(content, {literal(_BYTE_ORDER_MARK)}, '')"
     header = f"transform({_fields('get(records, 0)')}, name -> replace(lower(name), ' ', '_'))"
     return (
-        files.selectExpr("file_id", f"array_remove(regexp_extract_all({content}, {literal(_RECORD)}), '') AS records")
-        .selectExpr("file_id", "records", f"{header} AS header")
-        .selectExpr("file_id", "header", "posexplode_outer(records) AS (record_no, record)")
+        files.selectExpr("*", f"array_remove(regexp_extract_all({content}, {literal(_RECORD)}), '') AS records")
+        .selectExpr("*", f"{header} AS header")
+        .selectExpr("* EXCEPT (content, records)", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no IS NOT NULL")
-        .selectExpr("file_id", "record_no", "header", "record", f"{_fields('record')} AS fields")
+        .selectExpr("*", f"{_fields('record')} AS fields")
     )
 
 
@@ -51,6 +51,7 @@ def parse_uploads(files: DataFrame, schema: str | StructType) -> DataFrame:
 
     ``status`` is ``bad_width`` if a record has another number of fields than its header, ``bad_number`` if a numeric
     column holds anything else, and otherwise ``ok``. Only ``ok`` records have values; ``record`` keeps the raw text.
+    The other columns of ``files``, which identify the file, are kept.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -66,17 +67,17 @@ def parse_uploads(files: DataFrame, schema: str | StructType) -> DataFrame:
         name = quote(field.name)
         return f"({name} IS NOT NULL AND ({name} NOT RLIKE {literal(pattern)} OR {typed(field)} IS NULL))"
 
+    place = [*(quote(name) for name in files.columns if name != "content"), "record_no"]
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
     bad_number = " OR ".join(map(malformed, numbers)) or "false"
     status = f"CASE WHEN bad_width THEN 'bad_width' WHEN {bad_number} THEN 'bad_number' ELSE 'ok' END"
     return (
         _split_records(files)
         .where("record_no > 0")
-        .selectExpr("file_id", "record_no", "record", "size(fields) != size(header) AS bad_width", *map(raw, schema))
+        .selectExpr(*place, "record", "size(fields) != size(header) AS bad_width", *map(raw, schema))
         .selectExpr("*", f"{status} AS status")
         .selectExpr(
-            "file_id",
-            "record_no",
+            *place,
             "status",
             *(f"if(status = 'ok', {typed(field)}, NULL) AS {quote(field.name)}" for field in schema),
             "record",

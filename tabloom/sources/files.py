@@ -1,10 +1,12 @@
-"""Small files (fitted state, reports, markers) on any file system that Spark can reach."""
+"""Folders and small files (fitted state, reports, markers) on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +32,30 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def _numbered(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    matches = (re.fullmatch(r"(\d+)(-.*)?", name) for name in list_names(spark, folder))
+    return sorted((int(match[1]), match[0]) for match in matches if match)
+
+
+def next_number(spark: SparkSession, folder: str) -> int:
+    """One more than the highest number that starts the name of a subfolder."""
+    return 1 + max((number for number, _ in _numbered(spark, folder)), default=0)
+
+
+def complete_subfolders(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The paths of the numbered subfolders that were written to the end, latest first."""
+    paths = (f"{folder}/{name}" for _, name in reversed(_numbered(spark, folder)))
+    return (path for path in paths if is_complete(spark, path))
+
+
+def table_writer(df: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces the table of an earlier run. A folder that holds anything else is refused."""
+    foreign = [name for name in list_names(df.sparkSession, folder) if not re.match(r"part-|\w+=", name)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds files that are not an earlier result, such as {foreign[0]}")
+    return df.write.mode("overwrite")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write one file."""
     system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tabloom.runtime import local_frame
-from tabloom.sources.files import is_complete, list_names
+from tabloom.sources.files import complete_subfolders, next_number
 
 LOADS_PER_SNAPSHOT = 64
 
@@ -46,14 +46,13 @@ class KeyedTable:
 
     def _live_folders(self) -> list[str]:
         folders = []
-        for name in reversed(list_names(self.spark, self.path)):
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                folders.append(f"{self.path}/{name}")
-                if name.endswith("snapshot"):
-                    break
+        for folder in complete_subfolders(self.spark, self.path):
+            folders.append(folder)
+            if folder.endswith("snapshot"):
+                break
         return folders
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        number = 1 + max((int(name.partition("-")[0]) for name in list_names(self.spark, self.path)), default=0)
+        number = next_number(self.spark, self.path)
         numbered = rows.select(*self.schema.names, F.lit(number).cast("bigint").alias("_load"))
         numbered.write.parquet(f"{self.path}/{number:012d}-{uuid.uuid4().hex[:8]}-{kind}")

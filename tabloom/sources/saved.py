@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import column
-from tabloom.sources.files import is_complete
+from tabloom.sources.files import is_complete, table_writer
 
 
 def save_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet in place of an earlier run's output, and return the saved rows."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
+    table_writer(df, folder).partitionBy(*partition_by).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -24,7 +24,7 @@ def load_or_compute(
 
 def write_corpus(df: DataFrame, text: str, folder: str) -> None:
     """Write every non-null text followed by a line feed, as plain UTF-8 files."""
-    df.select(column(text)).where(column(text).isNotNull()).write.mode("overwrite").text(folder, lineSep="\n")
+    table_writer(df.select(column(text)).where(column(text).isNotNull()), folder).text(folder, lineSep="\n")
 
 
 def write_shards(batched: DataFrame, folder: str, by: Sequence[str] = (), batches_per_run: int = 256) -> None:

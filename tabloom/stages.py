@@ -11,7 +11,7 @@ from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame, SparkSession
 
-from tabloom.sources.files import is_complete, read_json, write_bytes, write_json
+from tabloom.sources.files import complete_subfolders, next_number, read_json, write_bytes, write_json
 
 _METADATA = "metadata/stage.json"
 
@@ -71,24 +71,32 @@ class _FieldReader(MLReader):
         spark = self.sparkSession
         saved = read_json(spark, f"{path}/{_METADATA}")
         tables = {name: spark.read.parquet(f"{path}/{name}") for name in saved["tables"]}
-        stages = {name: load_stage(spark, f"{path}/{name}") for name in saved["stages"]}
+        stages = {name: _read_stage(spark, f"{path}/{name}") for name in saved["stages"]}
         return self.kind(**saved["values"], **tables, **stages)
 
 
-def save_stage(spark: SparkSession, stage: Transformer, path: str) -> None:
-    """Save a stage or a ``PipelineModel`` in place of an earlier version, and mark it as complete."""
-    stage.write().overwrite().save(path)
-    write_bytes(spark, f"{path}/_SUCCESS", b"")
+def _read_stage(spark: SparkSession, path: str) -> Transformer:
+    return DefaultParamsReader.loadParamsInstance(path, spark)
 
 
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether ``save_stage`` ran to its end there."""
-    return is_complete(spark, path)
+def save_stage(spark: SparkSession, stage: Transformer, folder: str) -> None:
+    """Save a stage or a ``PipelineModel`` as the folder's next version. Earlier versions stay, and stay readable."""
+    version = f"{folder}/{next_number(spark, folder):06d}"
+    stage.save(version)
+    write_bytes(spark, f"{version}/_SUCCESS", b"")
 
 
-def load_stage(spark: SparkSession, path: str) -> Transformer:
-    """Load a saved stage of whatever class."""
-    return DefaultParamsReader.loadParamsInstance(path, spark)
+def is_saved(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder holds a complete version."""
+    return any(complete_subfolders(spark, folder))
+
+
+def load_stage(spark: SparkSession, folder: str) -> Transformer:
+    """Load the latest complete version, of whatever class it is."""
+    version = next(complete_subfolders(spark, folder), None)
+    if version is None:
+        raise FileNotFoundError(f"No saved model in {folder}")
+    return _read_stage(spark, version)
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> None:

@@ -1,5 +1,7 @@
-"""Whole-word vocabularies. They grow with the corpus, so they stay tables and are applied by a join."""
+"""Whole-word vocabularies. They grow with the corpus, so they stay tables."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,14 @@ from tabloom.functions.sql import quote
 from tabloom.functions.text import clean_text, clean_words, split_words
 from tabloom.operators.joins import Lookup
 from tabloom.operators.ranking import with_position
+from tabloom.runtime import materialize
 
 PADDING_ID = 0
 UNKNOWN_ID = 1
 FIRST_WORD_ID = 2
+# Bounds on the words that travel with the tasks.
+COMMON_WORDS = 100_000
+MAX_COMMON_WORD_BYTES = 128
 
 
 def with_word_counts(df: DataFrame, text: str) -> DataFrame:
@@ -43,27 +49,50 @@ def word_vocabulary(df: DataFrame, key: str, text: str, max_words: int | None =
     )
 
 
+def _ids_among(words: str, known: pa.Table) -> Column:
+    """The id of each word of an array, or null where it is not in the small table."""
+
+    @F.arrow_udf("array<bigint>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        ids = known["word_id"].combine_chunks().take(pc.index_in(lists.values, known["word"]))
+        return pa.ListArray.from_arrays(lists.offsets, ids)
+
+    return look_up(words)
+
+
+def _with_rare_ids(partly: DataFrame, key: str, vocabulary: Lookup) -> DataFrame:
+    """Look up, by a join, the ``words`` whose ``token_ids`` are still null."""
+    rare_words = "transform(words, (word, i) -> if(token_ids[i] IS NULL, struct(i AS position, word AS word), NULL))"
+    partly = materialize(partly.withColumn("words", F.expr(f"array_compact({rare_words})")))
+    rare_ids = (
+        vocabulary.attach(partly.select(key, F.inline("words")), [key])
+        .groupBy(key)
+        .agg(F.expr("map_from_entries(collect_list(struct(position, word_id))) AS rare_ids"))
+    )
+    completed = F.expr("transform(token_ids, (known, i) -> ifnull(known, rare_ids[i]))")
+    return partly.join(rare_ids, key, "left").withColumn("token_ids", completed)
+
+
 def encode_words(
     df: DataFrame, key: str, text: str, vocabulary: Lookup, length: int, blank_if_unknown: bool = False
 ) -> DataFrame:
     """Replace ``text`` by the ``token_ids`` of its first ``length`` words and the count ``n_unknown`` among them.
 
-    ``vocabulary`` maps ``word`` to ``word_id``. A word outside it gets ``UNKNOWN_ID``, or empties the whole row if
-    ``blank_if_unknown``.
+    ``vocabulary`` is a ``word_vocabulary``. A word outside it gets ``UNKNOWN_ID``, or empties the whole row if
+    ``blank_if_unknown``. The commonest words make up nearly all of a corpus and are looked up in place, so only the
+    occurrences of the other words are shuffled.
     """
+    short_words = vocabulary.table.where(f"octet_length(word) <= {MAX_COMMON_WORD_BYTES}")
+    common = short_words.orderBy(F.desc("n_occurrences"), "word_id").limit(COMMON_WORDS).toArrow()
     carried = [name for name in df.columns if name != text]
-    words = df.select(*carried, F.posexplode_outer(F.slice(clean_words(text), 1, length)).alias("position", "word"))
-    entry = f"if(word IS NULL, NULL, struct(position, ifnull(word_id, {UNKNOWN_ID}) AS id))"
-    encoded = (
-        vocabulary.attach(words, [key])
-        .groupBy(*carried)
-        .agg(
-            F.expr(f"sort_array(collect_list({entry})).id AS token_ids"),
-            F.expr("int(count_if(word IS NOT NULL AND word_id IS NULL)) AS n_unknown"),
-        )
-    )
-    blanked = F.expr("slice(token_ids, 1, if(n_unknown > 0, 0, size(token_ids)))")
-    return encoded.withColumn("token_ids", blanked) if blank_if_unknown else encoded
+    words = df.select(*carried, F.slice(clean_words(text), 1, length).alias("words"))
+    encoded = words.withColumn("token_ids", _ids_among("words", common))
+    if common.num_rows < vocabulary.n_rows:
+        encoded = _with_rare_ids(encoded, key, vocabulary)
+    n_unknown = "size(filter(token_ids, known -> known IS NULL))"
+    ids = f"transform(token_ids, known -> ifnull(known, {UNKNOWN_ID}))"
+    kept = f"if({n_unknown} > 0, array(), {ids})" if blank_if_unknown else ids
+    return encoded.selectExpr(*map(quote, carried), f"{kept} AS token_ids", f"{n_unknown} AS n_unknown")
 
 
 def scaled_encoding(token_ids: str, vocabulary_size: int, length: int) -> Column:

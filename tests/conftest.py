@@ -6,10 +6,17 @@ import pytest
 from tabloom.session import build_session
 from tests.odd_tables import write_odd_tables
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # The jobs here are too short for the optimising JIT compiler to pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     if session.sparkContext.getCheckpointDir() is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

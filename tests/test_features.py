@@ -96,3 +96,12 @@ def test_a_saved_chain_of_stages_gives_the_same_rows(spark, training, scoring, t
     assert is_saved(spark, path) and reloaded.transform(scoring).collect() == model.transform(scoring).collect()
     with pytest.raises(ValueError, match="kind"):
         reloaded.transform(scoring.drop("kind"))
+
+
+def test_the_latest_complete_version_of_a_model_is_loaded(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        load_stage(spark, tmp_path)
+    for value in (1.0, 2.0):
+        save_stage(spark, impute.FillValues({"x": value}), tmp_path)
+    (tmp_path / "000003").mkdir()
+    assert load_stage(spark, tmp_path) == impute.FillValues({"x": 2.0})

@@ -55,6 +55,13 @@ def test_a_saved_table_is_reused_only_when_complete(spark, tmp_path):
     assert [size(1), size(2), size(3, force=True)] == [1, 1, 3]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_upserts_keep_the_winning_row_of_each_key(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "LOADS_PER_SNAPSHOT", 2)
     schema = StructType.fromDDL("id int, version int, note string")

@@ -21,7 +21,9 @@ def token_ids(encoded):
     return [row.token_ids for row in sorted(encoded.collect())]
 
 
-def test_words_are_numbered_by_first_appearance_and_encoded_without_a_broadcast(spark, like_a_cluster):
+@pytest.mark.parametrize("n_common", [0, 1, 3])
+def test_words_are_numbered_by_first_appearance_and_encoded(spark, like_a_cluster, monkeypatch, n_common):
+    monkeypatch.setattr("tabloom.text.words.COMMON_WORDS", n_common)
     corpus = texts_frame(spark, ["c a a b", "b"])
     assert sorted(word_vocabulary(corpus, "id", "text", max_words=2).collect()) == [("a", 2, 2), ("b", 3, 2)]
     words = Lookup.of(word_vocabulary(corpus, "id", "text"), "word")
