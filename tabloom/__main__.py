@@ -53,11 +53,12 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument(
             "--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting, as JSON or text"
         )
+        command.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then save its result or show the first rows."""
+    """Run one job, then save its result or show the first rows. A stream's result is already a saved table."""
     jobs = find_jobs()
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
@@ -69,8 +70,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, arguments.input_dir, **settings)
     except TypeError as error:
         parser.error(f"{arguments.job}: {error}")
-    result = job(build_session(), arguments.input_dir, **settings)
-    if arguments.output:
+    spark = build_session(settings=dict(text.partition("=")[::2] for text in arguments.conf))
+    result = job(spark, arguments.input_dir, **settings)
+    if arguments.output and not job.__module__.startswith(streaming.__name__):
         save_table(result, f"{arguments.output}/result")
     else:
         result.show()

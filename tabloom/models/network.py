@@ -16,6 +16,10 @@ from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.runtime import local_frame
 from tabloom.stages import Learner
 
+# MLlib caches rows in dense blocks. Blocks of megabytes take more heap than Spark accounts for, so they are kept small.
+BLOCK_VALUES = 16_384
+MIN_BLOCK_ROWS = 16
+
 
 def halving_widths(first: int, n_layers: int, minimum: int = 1) -> list[int]:
     """Hidden widths that halve from layer to layer without going below ``minimum``."""
@@ -72,7 +76,7 @@ class DenseClassifier(Learner):
         n_outputs = self.n_classes or 2
         network = MultilayerPerceptronClassifier(
             **CLASSIFIER_COLUMNS, **settings, layers=[width, *self.hidden, n_outputs], seed=self.seed
-        )
+        ).setBlockSize(max(MIN_BLOCK_ROWS, BLOCK_VALUES // max(width, *self.hidden, n_outputs)))
         if weights is not None:
             network.setInitialWeights(weights)
         model = network.fit(labelled_vectors(df, self.label, n_outputs))

@@ -39,7 +39,7 @@ def fold_splits(fold: Column, n_folds: int) -> list[Split]:
 def training_table(df: DataFrame, key: Sequence[str], *columns: str, width: int | None = None) -> DataFrame:
     """Store the key, the features and ``columns`` for the many passes of a fit.
 
-    Partitions are sized by the amount of data, which is ``width`` values per row if the features are to be expanded.
+    Partitions are sized by the work: ``width`` is how many values a fit handles per row, by default the features.
     Rows are placed by key alone, so a model that samples rows sees the same ones whatever the input's order.
     """
     rows = df.select(*key, FEATURES, *columns)

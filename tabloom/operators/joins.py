@@ -5,14 +5,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from tabloom.functions.sql import column, literal, quote
-from tabloom.runtime import materialize, task_slots
+from tabloom.runtime import materialize
 
-HOT_KEY_SHARE = 0.001
+KEY_BUCKETS = 1 << 16
+LANES_PER_PARTITION = 4
+MAX_LANES = KEY_BUCKETS // 4
 ROW_OVERHEAD_BYTES = 16
 
 
@@ -75,19 +78,31 @@ class Lookup:
         return joined.selectExpr(*map(quote, rows.columns + added))
 
 
+def _lanes_per_bucket(keys: DataFrame, bucket: str) -> str:
+    """SQL for the number of lanes, a power of two, that keeps each lane of a bucket well below a partition's rows."""
+    buckets, counts = map(np.asarray, keys.groupBy(F.expr(bucket)).count().toArrow().columns)
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = 2 ** np.ceil(np.log2(counts / counts.sum() * min(LANES_PER_PARTITION * partitions, MAX_LANES)))
+    tiers = [
+        f"WHEN {bucket} IN ({', '.join(map(str, buckets[lanes == size]))}) THEN {int(size)}"
+        for size in np.unique(lanes[lanes > 1])
+    ]
+    return f"CASE {' '.join(tiers)} ELSE 1 END" if tiers else "1"
+
+
 def _salted_left_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], keys: DataFrame
 ) -> DataFrame:
-    """A shuffle join in which each hot key, null included, is dealt out over one lane per task slot.
+    """A shuffle join in which the rows of hot keys, null included, are dealt out over lanes of about equal size.
 
-    The hot keys come from a fixed-size frequent-items summary, so there are at most ``1 / HOT_KEY_SHARE`` of them.
+    Rows are counted by hash bucket of their key, so the counts have a fixed size however many keys there are. Only the
+    lookup rows of the crowded buckets are copied, once per lane.
     """
-    fingerprint = f"xxhash64(TRY_CAST({quote(key)} AS {dict(rows.dtypes)[key]}))"
-    hot = keys.selectExpr(f"{fingerprint} AS fingerprint").freqItems(["fingerprint"], HOT_KEY_SHARE).first()[0]
-    lanes = f"if({fingerprint} IN ({', '.join(map(literal, hot or [None]))}), {task_slots(rows.sparkSession)}, 1)"
+    bucket = f"pmod(hash(TRY_CAST({quote(key)} AS {dict(rows.dtypes)[key]})), {KEY_BUCKETS})"
+    lanes = _lanes_per_bucket(keys, bucket)
     left = rows.selectExpr("*", f"pmod(hash({', '.join(map(quote, spread_by))}), {lanes}) AS _lane")
     right = table.selectExpr("*", f"explode(sequence(0, {lanes} - 1)) AS _lane")
-    return left.join(right, [key, "_lane"], "left").drop("_lane")
+    return left.join(right.hint("merge"), [key, "_lane"], "left").drop("_lane")
 
 
 def attach_columns(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,48 +1,32 @@
-"""Used-car listings: their categories, their features and models of their price."""
+"""Used-car listings: their categories and their features."""
 
 import unicodedata
-from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabloom.features.encode import CountEncoder, OneHotEncoder
-from tabloom.features.impute import MeanImputer
-from tabloom.features.routing import ColumnRouter, RoutedFeatures
-from tabloom.features.scale import StandardScaler
-from tabloom.functions.arrays import FEATURES, SCORE, feature_array, features_with
-from tabloom.functions.draws import DEFAULT_SEED
-from tabloom.functions.metrics import rmsle
+from tabloom.features.routing import ColumnRouter
 from tabloom.functions.scalars import has_value, map_column, normalize_category
 from tabloom.functions.sql import number, quote, stack
-from tabloom.models.kernel import KernelRegressor
-from tabloom.models.linear import NO_PENALTY, LinearRegressor, Penalty, elastic_net, lasso, ridge, solve_linear
-from tabloom.models.trees import ForestRegressor
-from tabloom.models.validation import cross_predict, fold_splits, training_table
-from tabloom.operators.correlation import select_by_threshold, target_correlations
-from tabloom.operators.evaluation import AggregateEvaluator, regression_metrics
-from tabloom.operators.moments import moments
 from tabloom.operators.profile import category_counts, category_drift, low_cardinality_columns, value_counts
 from tabloom.operators.schema import fields_by_label
-from tabloom.operators.splits import random_holdout, shuffled_folds
-from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder, spread
+from tabloom.runtime import output_folder
 from tabloom.sources.saved import save_table
 from tabloom.sources.tables import CAR_CATEGORICAL, CAR_NUMERIC, read_table
 
-PENALTIES = {"linear": NO_PENALTY, "ridge": ridge(200), "lasso": lasso(200), "elastic_net": elastic_net(10, 0.15)}
-
 # What sellers enter when they do not know, and what a missing entry is called.
 DASH = "\N{EN DASH}"
 UNKNOWN_FUEL = (DASH, "not supported")
 UNREPORTED = "none reported"
 
 _COUNTED = ["brand", "model"]
-_NOT_FEATURES = ["id", "priced", "price"]
+NOT_FEATURES = ["id", "priced", "price"]
 
 
-def _listings(spark: SparkSession, input_dir: str) -> DataFrame:
-    return read_table(spark, input_dir, "car_listings").withColumn("priced", has_value("price"))
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """All listings. The ``priced`` ones train; the others are to be scored."""
+    return read_table(spark, folder, "car_listings").withColumn("priced", has_value("price"))
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
@@ -67,7 +51,7 @@ def encode_listings(cleaned: DataFrame) -> DataFrame:
     counted = CountEncoder(list(dict.fromkeys(many + _COUNTED)), ["id"])
     routes = ColumnRouter([OneHotEncoder(few), counted]).fit(training).routes
     return routes.transform(cleaned).selectExpr(
-        *_NOT_FEATURES,
+        *NOT_FEATURES,
         *CAR_NUMERIC,
         *(f"{name}_frequency AS {name}" for name in many),
         *(f"{name}_log_count AS {name}_value_counts" for name in _COUNTED),
@@ -75,23 +59,19 @@ def encode_listings(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _feature_columns(encoded: DataFrame) -> dict[str, str]:
-    return {label: field.name for label, field in fields_by_label(encoded.schema).items() if label not in _NOT_FEATURES}
-
-
-def _share_encoding(fitting: DataFrame, columns: Sequence[str]) -> RoutedFeatures:
-    shares = CountEncoder(columns, ["id"], count_nulls=True)
-    return ColumnRouter([MeanImputer(CAR_NUMERIC, fallback=0.0), shares]).fit(fitting)
+def feature_columns(encoded: DataFrame) -> dict[str, str]:
+    """The column name of each feature of encoded listings, by its label."""
+    return {label: field.name for label, field in fields_by_label(encoded.schema).items() if label not in NOT_FEATURES}
 
 
 def car_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """List every value of every string column with its count and share, commonest first."""
-    return value_counts(_listings(spark, input_dir), CAR_CATEGORICAL)
+    return value_counts(read_listings(spark, input_dir), CAR_CATEGORICAL)
 
 
 def car_category_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the category values that occur only in the priced listings or only in those to score."""
-    sides = _listings(spark, input_dir).withColumn("side", F.expr("if(priced, 'train', 'score')"))
+    sides = read_listings(spark, input_dir).withColumn("side", F.expr("if(priced, 'train', 'score')"))
     return category_drift(sides, CAR_CATEGORICAL, "side")
 
 
@@ -102,7 +82,7 @@ def _plain_spelling(value: str) -> str:
 
 def car_spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the values that differ only in case, accents or spacing, which cleaning should merge."""
-    counts = category_counts(_listings(spark, input_dir), CAR_CATEGORICAL).where("value IS NOT NULL")
+    counts = category_counts(read_listings(spark, input_dir), CAR_CATEGORICAL).where("value IS NOT NULL")
     spellings = counts.withColumn("plain", map_column("value", _plain_spelling, "string"))
     variants = spellings.groupBy("column_name", "plain").agg(
         F.expr("min_by(value, struct(-n_rows, value)) AS usual_spelling"),
@@ -117,80 +97,8 @@ def car_prepare_features(spark: SparkSession, input_dir: str, output_dir: str |
 
     The result has one row per listing and feature, without the indicators that are 0.
     """
-    encoded = encode_listings(clean_listings(_listings(spark, input_dir)))
+    encoded = encode_listings(clean_listings(read_listings(spark, input_dir)))
     saved = save_table(encoded, f"{output_folder(spark, output_dir, 'car_prepare_features')}/features", ["priced"])
-    values = {label: number(name) for label, name in _feature_columns(encoded).items()}
+    values = {label: number(name) for label, name in feature_columns(encoded).items()}
     cells = saved.selectExpr("id", "priced", stack(values, "feature"))
     return cells.where("value <=> 1 OR NOT contains(feature, '=')")
-
-
-def _coefficients(spark: SparkSession, input_dir: str, penalties: Mapping[str, Penalty]) -> DataFrame:
-    priced = _listings(spark, input_dir).where("priced")
-    summary = moments(_share_encoding(priced, CAR_CATEGORICAL).transform(priced), features_with("price"))
-    lines = []
-    for model, penalty in penalties.items():
-        weights, _ = solve_linear(summary, penalty, summary.inverse_std[:-1])
-        coefficients = [summary.mean[-1], *(weights * summary.std[:-1])]
-        lines += [(model, *term) for term in zip(["intercept", *CAR_NUMERIC, *CAR_CATEGORICAL], coefficients)]
-    return local_frame(spark, lines, "model string, term string, coefficient double")
-
-
-def car_linear_ridge_fit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the standardised coefficients of least-squares and ridge models of the price."""
-    return _coefficients(spark, input_dir, {name: PENALTIES[name] for name in ("linear", "ridge")})
-
-
-def car_lasso_elastic_net_fit(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give the standardised coefficients of lasso and elastic-net models of the price; dropped features have 0."""
-    return _coefficients(spark, input_dir, {name: PENALTIES[name] for name in ("lasso", "elastic_net")})
-
-
-def car_kernel_regression(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Predict every listing's price from year, mileage and brand share with an outlier-resistant kernel regression."""
-    listings = _listings(spark, input_dir)
-    held_out = F.col("priced") & random_holdout(listings.where("priced"), ["id"], 0.2, seed=seed)
-    listings, fitting = listings.withColumn("held_out", held_out), "priced AND NOT held_out"
-    encoded = _share_encoding(listings.where(fitting), ["brand"]).transform(spread(listings))
-    encoded = materialize(encoded.select(*_NOT_FEATURES, "held_out", FEATURES))
-    scored = KernelRegressor("price", seed=seed).fit(encoded.where(fitting)).transform(encoded)
-    return scored.select("id", "priced", "held_out", F.col(SCORE).alias("prediction"))
-
-
-def car_forest_regression(
-    spark: SparkSession, input_dir: str, trees: int = 20, depths: Sequence[int] = (3, 5, 8), seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Fit random forests of several depths to the price, and score each by its RMSLE on a holdout."""
-    priced = _listings(spark, input_dir).where("priced")
-    priced = priced.withColumn("held_out", random_holdout(priced, ["id"], 0.2, seed=seed))
-    encoded = _share_encoding(priced.where("NOT held_out"), CAR_CATEGORICAL).transform(priced)
-    rows = training_table(encoded, ["id"], "price", "held_out", width=len(CAR_NUMERIC + CAR_CATEGORICAL))
-    scorer = AggregateEvaluator(rmsle, "price", SCORE, larger_is_better=False)
-
-    def holdout_error(depth):
-        forest = ForestRegressor("price", trees, depth, seed=seed).fit(rows.where("NOT held_out"))
-        return depth, scorer.evaluate(forest.transform(rows.where("held_out")))
-
-    return local_frame(spark, map_concurrently(spark, holdout_error, depths), "max_depth int, holdout_rmsle double")
-
-
-def car_model_comparison(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Compare five regressors of the standardised price over two folds, on the features that correlate with it."""
-    priced = _listings(spark, input_dir).where("priced")
-
-    def screened_features():
-        numbers = Pipeline(stages=[MeanImputer(CAR_NUMERIC, fallback=0.0), StandardScaler(["price"])])
-        encoded = materialize(encode_listings(clean_listings(numbers.fit(priced).transform(priced))))
-        columns = _feature_columns(encoded)
-        kept = select_by_threshold(target_correlations(encoded, list(columns.values()), "price"), 0.1, inclusive=False)
-        return encoded.select("id", "price", feature_array([columns[label] for label in kept]).alias(FEATURES))
-
-    def folds():
-        set_aside = random_holdout(priced, ["id"], 0.2, seed=seed)
-        return F.when(~set_aside, shuffled_folds(priced.where(~set_aside), ["id"], 2, seed=seed))
-
-    rows, fold = concurrently(spark, screened_features, folds)
-    models = {"kernel": KernelRegressor("price", seed=seed)}
-    models |= {name: LinearRegressor("price", penalty) for name, penalty in PENALTIES.items()}
-    scores = cross_predict(models, rows.withColumn("fold", fold), "price", fold_splits(F.col("fold"), 2))
-    errors = regression_metrics(scores, "price", SCORE, ["model", "split"], log_scale=False)
-    return errors.selectExpr("model", "split AS fold", "n_rows", "mse")

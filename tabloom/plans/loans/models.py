@@ -1,23 +1,13 @@
-"""Comparing, tuning and applying classifiers for the loan label."""
-
-from collections.abc import Sequence
+"""Comparing, tuning and applying linear and tree classifiers for the loan label."""
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.features.encode import OneHotEncoder, OrdinalEncoder
-from tabloom.features.expand import PolynomialFeatures
-from tabloom.features.impute import MeanImputer
-from tabloom.features.routing import ColumnRouter, Passthrough
-from tabloom.features.scale import FeatureScaler
 from tabloom.functions.arrays import SCORE
 from tabloom.functions.draws import DEFAULT_SEED
-from tabloom.functions.metrics import accuracy, log_loss
 from tabloom.functions.scalars import threshold_score
 from tabloom.models.linear import LogisticClassifier
-from tabloom.models.monitor import Schedule, TrainingRun
-from tabloom.models.network import DenseClassifier, halving_widths
 from tabloom.models.search import Integers, Study, Uniform
 from tabloom.models.trees import BoostedClassifier, ForestClassifier
 from tabloom.models.validation import (
@@ -29,61 +19,33 @@ from tabloom.models.validation import (
     score_pivot,
     training_table,
 )
-from tabloom.operators.correlation import select_by_threshold, target_correlations
 from tabloom.operators.evaluation import classification_metrics, classifier_report, roc_auc
 from tabloom.operators.joins import union_sources
-from tabloom.operators.outliers import QuartileFilter
 from tabloom.operators.oversampling import balanced_table, borderline_smote
-from tabloom.operators.splits import leading_rows, random_holdout, repeated_holdouts, shuffled_folds
+from tabloom.operators.splits import repeated_holdouts, shuffled_folds
 from tabloom.plans.budgets import full_run
-from tabloom.plans.loans.preparation import KEY, LABEL, read_labelled_loans, read_train_and_test
-from tabloom.runtime import concurrently, local_frame, materialize, output_folder, spread
+from tabloom.plans.loans.datasets import (
+    FITTING,
+    LABELLED,
+    TO_SCORE,
+    compact_encoder,
+    filtered_loans,
+    indicator_encoder,
+    with_holdout_and_features,
+)
+from tabloom.plans.loans.preparation import KEY, LABEL, read_labelled_loans
+from tabloom.runtime import concurrently, local_frame, materialize, output_folder
 from tabloom.sources.csv_files import export_predictions, write_report
-from tabloom.sources.tables import LOAN_CATEGORICAL, LOAN_NUMERIC, read_table
+from tabloom.sources.tables import LOAN_NUMERIC, read_table
 from tabloom.sources.trial_store import TrialStore
 
 # Deep trees would otherwise grow a leaf for every few loans.
 MIN_LEAF_ROWS = 20
 
-_TO_SCORE = "source = 'loan_test'"
-_LABELLED = "source != 'loan_test'"
-_FITTING = f"{_LABELLED} AND NOT outlier AND NOT held_out"
-
-
-def _indicator_encoder() -> ColumnRouter:
-    return ColumnRouter([MeanImputer(LOAN_NUMERIC, fallback=0.0), OneHotEncoder(LOAN_CATEGORICAL)])
-
-
-def _compact_encoder() -> ColumnRouter:
-    """The grade as one code and the other categories as indicators. Renting is the baseline and has none."""
-    others = [name for name in LOAN_CATEGORICAL if name != "loan_grade"]
-    indicators = OneHotEncoder(others, exclude=["person_home_ownership=RENT"])
-    return ColumnRouter([OrdinalEncoder(["loan_grade"], unknown=-1), indicators, Passthrough(LOAN_NUMERIC)])
-
-
-def _with_holdout_and_features(loans: DataFrame, seed: int) -> DataFrame:
-    """Hold out 30% of each labelled class, and encode all rows by the other labelled ones."""
-    held_out = F.expr(_LABELLED) & random_holdout(loans.where(_LABELLED), KEY, 0.3, LABEL, seed)
-    loans = loans.withColumn("held_out", held_out)
-    return _indicator_encoder().fit(loans.where(f"{_LABELLED} AND NOT held_out")).transform(loans)
-
-
-def _filtered_loans(
-    spark: SparkSession, input_dir: str, filtered: Sequence[str], holdout_share: float, seed: int
-) -> DataFrame:
-    """Training and scoring rows with numeric gaps filled, and training rows marked ``outlier`` or ``held_out``."""
-    loans = read_train_and_test(spark, input_dir)
-    loans = MeanImputer(LOAN_NUMERIC, fallback=0.0).fit(loans.where(_LABELLED)).transform(loans)
-    inside = QuartileFilter(filtered).fit(loans.where(_LABELLED)).inside()
-    loans = loans.withColumn("outlier", F.expr(_LABELLED) & ~inside)
-    survives = F.expr(f"{_LABELLED} AND NOT outlier")
-    held_out = survives & random_holdout(loans.where(survives), ["id"], holdout_share, LABEL, seed)
-    return materialize(loans.withColumn("held_out", held_out))
-
 
 def loan_logistic_fit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit a penalised logistic regression to convergence and score the new applications."""
-    model = Pipeline(stages=[_indicator_encoder(), LogisticClassifier(LABEL)])
+    model = Pipeline(stages=[indicator_encoder(), LogisticClassifier(LABEL)])
     scored = model.fit(read_table(spark, input_dir, "loan_train")).transform(read_table(spark, input_dir, "loan_test"))
     return scored.select("id", F.col(SCORE).alias("probability"))
 
@@ -91,7 +53,7 @@ def loan_logistic_fit(spark: SparkSession, input_dir: str) -> DataFrame:
 @full_run(trees=100)
 def loan_model_comparison(spark: SparkSession, input_dir: str, trees: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
     """Compare logistic regression, a forest and two boosted models on five shared splits and on a holdout."""
-    loans = _with_holdout_and_features(read_labelled_loans(spark, input_dir), seed)
+    loans = with_holdout_and_features(read_labelled_loans(spark, input_dir), seed)
     rows, held_out = training_table(loans, KEY, LABEL, "held_out"), F.col("held_out")
     flags = repeated_holdouts(rows.where(~held_out), KEY, 0.3, 5, LABEL, seed)
     splits = [Split(~held_out & ~flag, ~held_out & flag) for flag in flags] + holdout_splits([held_out])
@@ -122,15 +84,15 @@ def loan_boosted_submission(
     folder = output_folder(spark, output_dir, "loan_boosted_submission")
     applications = union_sources({"loan_test": read_table(spark, input_dir, "loan_test")})
     everything = read_labelled_loans(spark, input_dir).unionByName(applications, allowMissingColumns=True)
-    loans = _with_holdout_and_features(everything, seed)
-    fitting = training_table(loans.where(f"{_LABELLED} AND NOT held_out"), KEY, LABEL)
+    loans = with_holdout_and_features(everything, seed)
+    fitting = training_table(loans.where(f"{LABELLED} AND NOT held_out"), KEY, LABEL)
     scored = BoostedClassifier(LABEL, trees, seed=seed).fit(fitting).transform(loans)
     predicted = threshold_score(SCORE, 0.5, inclusive=False).alias("predicted")
     result = materialize(scored.select(*KEY, "held_out", F.col(SCORE).alias("probability"), predicted))
     concurrently(
         spark,
-        lambda: export_predictions(result.where(_TO_SCORE), f"{folder}/probabilities", "id", "probability", "y_pred"),
-        lambda: export_predictions(result.where(_TO_SCORE), f"{folder}/classes", "id", "predicted", "y_pred"),
+        lambda: export_predictions(result.where(TO_SCORE), f"{folder}/probabilities", "id", "probability", "y_pred"),
+        lambda: export_predictions(result.where(TO_SCORE), f"{folder}/classes", "id", "predicted", "y_pred"),
     )
     return result
 
@@ -148,7 +110,7 @@ def loan_boosted_tuning(
 ) -> DataFrame:
     """Search boosted-tree parameters for the best five-fold AUC. A rerun on the same output folder resumes."""
     store = TrialStore(spark, f"{output_folder(spark, output_dir, 'loan_boosted_tuning')}/trials")
-    loans = _with_holdout_and_features(read_labelled_loans(spark, input_dir), seed).where("NOT held_out")
+    loans = with_holdout_and_features(read_labelled_loans(spark, input_dir), seed).where("NOT held_out")
     rows = training_table(loans.withColumn("fold", shuffled_folds(loans, KEY, 5, LABEL, seed)), KEY, LABEL, "fold")
     space = {
         "trees": Integers(*trees),
@@ -190,9 +152,9 @@ def loan_oversampled_submission(
     Synthetic rows never validate, and they sit out of every split in which their parent validates.
     """
     folder = output_folder(spark, output_dir, "loan_oversampled_submission")
-    loans = _filtered_loans(spark, input_dir, LOAN_NUMERIC, 0.3, seed)
-    loans = _compact_encoder().fit(loans.where(_FITTING)).transform(loans)
-    real = loans.where(_FITTING)
+    loans = filtered_loans(spark, input_dir, LOAN_NUMERIC, 0.3, seed)
+    loans = compact_encoder().fit(loans.where(FITTING)).transform(loans)
+    real = loans.where(FITTING)
     samples, flags = concurrently(
         spark,
         lambda: materialize(borderline_smote(real, LABEL, seed=seed)),
@@ -215,116 +177,6 @@ def loan_oversampled_submission(
     concurrently(
         spark,
         lambda: write_report(classifier_report(scored.where("held_out"), LABEL, SCORE), f"{folder}/holdout_report"),
-        lambda: export_predictions(scored.where(_TO_SCORE), f"{folder}/classes", "id", "predicted", LABEL),
+        lambda: export_predictions(scored.where(TO_SCORE), f"{folder}/classes", "id", "predicted", LABEL),
     )
     return scored.drop(SCORE, LABEL)
-
-
-@full_run(trials=500, first_width=(100, 250), layers=(2, 15), steps=(26, 45))
-def loan_tuned_network_submission(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    study_name: str = "loan_network",
-    trials: int = 3,
-    first_width: tuple[int, int] = (8, 16),
-    layers: tuple[int, int] = (2, 2),
-    steps: tuple[int, int] = (10, 20),
-    patience: int = 100,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Tune a dense network on all products of up to three features, refit the best, and export ``probabilities``.
-
-    The search ends once ``patience`` trials in total have failed to lower the validation loss.
-    """
-    folder = output_folder(spark, output_dir, "loan_tuned_network_submission")
-    loans = _filtered_loans(spark, input_dir, LOAN_NUMERIC, 0.1, seed)
-    loans = Pipeline(stages=[_compact_encoder(), FeatureScaler()]).fit(loans.where(_FITTING)).transform(loans)
-    fitting = loans.where(_FITTING)
-    expansion = PolynomialFeatures(3, interaction_only=True).fit(fitting)
-    rows = expansion.transform(training_table(fitting, ["id"], LABEL, width=len(expansion.terms())))
-    validating = leading_rows(fitting, "id", 0.2)
-    space = {"first_width": Integers(*first_width), "layers": Integers(*layers), "steps": Integers(*steps)}
-    objectives = {"loss": "minimize", "accuracy": "maximize"}
-
-    def network(first_width, layers, steps):
-        return DenseClassifier(LABEL, halving_widths(first_width, layers, minimum=2), steps, seed=seed)
-
-    def evaluate(params):
-        scores = network(**params).fit(rows.where(~validating)).transform(rows.where(validating))
-        loss, share_right = scores.agg(log_loss(LABEL, SCORE), accuracy(LABEL, SCORE)).first()
-        return {"loss": [loss], "accuracy": [share_right]}
-
-    study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, objectives, seed)
-    model = network(**study.best(study.run(evaluate, trials, patience, reset=False)).params).fit(rows)
-    scored = model.transform(expansion.transform(spread(loans)))
-    result = materialize(scored.select(*KEY, "outlier", "held_out", F.col(SCORE).alias("probability")))
-    export_predictions(result.where(_TO_SCORE), f"{folder}/probabilities", "id", "probability", LABEL)
-    return result
-
-
-@full_run(widths=(2000, 1000, 500, 250, 125, 75), epochs=200, patience=75)
-def loan_screened_network_submission(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    widths: Sequence[int] = (16, 8),
-    epochs: int = 4,
-    steps_per_epoch: int = 6,
-    patience: int = 2,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Fit a dense network on degree-four terms of the features that correlate with the label; export ``probabilities``.
-
-    A fifth of the fitting rows decides when training stops and which epoch's weights are kept.
-    """
-    folder = output_folder(spark, output_dir, "loan_screened_network_submission")
-    loans = _filtered_loans(spark, input_dir, ["loan_int_rate", "loan_percent_income"], 0.3, seed)
-    labelled = loans.where(_LABELLED)
-    candidates = ColumnRouter([Passthrough(LOAN_NUMERIC), OneHotEncoder(LOAN_CATEGORICAL)]).fit(labelled)
-    selected = select_by_threshold(target_correlations(candidates.transform(labelled), candidates.columns, LABEL), 0.1)
-    loans = candidates.keeping(selected).transform(loans).withColumn("n_selected", F.lit(len(selected)))
-    fitting = loans.where(_FITTING)
-    expansion, validating = concurrently(
-        spark,
-        lambda: PolynomialFeatures(4, include_bias=not selected, standardise=True).fit(fitting),
-        lambda: repeated_holdouts(fitting, ["id"], 0.2, 1, LABEL, seed)[0],
-    )
-    network, run = DenseClassifier(LABEL, widths, steps_per_epoch, seed=seed), TrainingRun(spark, f"{folder}/training")
-    rows = expansion.transform(training_table(fitting, ["id"], LABEL, width=len(expansion.terms())))
-    model = network.fit_monitored(rows, validating, run, Schedule(epochs, patience=patience), solver="l-bfgs")
-    scored = model.transform(expansion.transform(spread(loans))).withColumnRenamed(SCORE, "probability")
-    scored = materialize(scored.select(*KEY, "n_selected", "outlier", "held_out", "probability", LABEL))
-    holdout_loss = scored.where("held_out").agg(log_loss(LABEL, "probability").alias("log_loss"))
-    concurrently(
-        spark,
-        lambda: write_report(holdout_loss, f"{folder}/holdout_report"),
-        lambda: export_predictions(scored.where(_TO_SCORE), f"{folder}/probabilities", "id", "probability", LABEL),
-    )
-    return scored.drop(LABEL)
-
-
-@full_run(first_width=200, layers=3, steps=300)
-def loan_grade_multiclass_network(
-    spark: SparkSession,
-    input_dir: str,
-    first_width: int = 50,
-    layers: int = 2,
-    steps: int = 40,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Predict each graded loan's grade from its numeric features with a dense network."""
-    graded = read_table(spark, input_dir, "loan_train").where("loan_grade IS NOT NULL")
-    codes, held_out = concurrently(
-        spark,
-        lambda: OrdinalEncoder(["loan_grade"]).fit(graded),
-        lambda: random_holdout(graded, ["id"], 0.3, "loan_grade", seed),
-    )
-    grades, loans = codes.categories["loan_grade"], codes.transform(graded).withColumn("held_out", held_out)
-    preparation = Pipeline(stages=[ColumnRouter([MeanImputer(LOAN_NUMERIC, fallback=0.0)]), FeatureScaler()])
-    loans = preparation.fit(loans.where("NOT held_out")).transform(loans)
-    hidden = halving_widths(first_width, layers, minimum=25)
-    rows = training_table(loans.where("NOT held_out"), ["id"], "loan_grade_code", width=2 * sum(hidden))
-    scored = DenseClassifier("loan_grade_code", hidden, steps, len(grades), seed).fit(rows).transform(loans)
-    likeliest = F.lit(grades)[F.expr(f"array_position({SCORE}, array_max({SCORE})) - 1")]
-    return scored.select("id", "held_out", F.col(SCORE).alias("probabilities"), likeliest.alias("predicted_grade"))

@@ -26,8 +26,8 @@ from tabloom.operators.moments import moments
 from tabloom.operators.oversampling import adasyn, balanced_table
 from tabloom.operators.ranking import with_position
 from tabloom.operators.splits import random_holdout, random_subsets, shuffled_folds, trailing_rows
-from tabloom.plans.wellbeing.answers import LABEL, read_answers
 from tabloom.plans.budgets import full_run
+from tabloom.plans.wellbeing.answers import LABEL, read_answers
 from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder
 from tabloom.sources.csv_files import write_report
 from tabloom.sources.trial_store import TrialStore
@@ -132,9 +132,10 @@ def depression_network_tuning(
     screened = F.expr(f"CAST(array({', '.join(kept)}) AS ARRAY<DOUBLE>)")
     balanced, answers = (table.withColumn(FEATURES, screened) for table in (balanced, answers))
     expansion = PolynomialFeatures(2, include_bias=not kept, standardise=True).fit(balanced)
+    values_per_row = len(expansion.terms()) + 2 * max(first_width)
     rows, answers = concurrently(
         spark,
-        lambda: training_table(expansion.transform(balanced), ["id", "sample_no"], LABEL, width=first_width[1] * 4),
+        lambda: training_table(expansion.transform(balanced), ["id", "sample_no"], LABEL, width=values_per_row),
         lambda: materialize(expansion.transform(answers)),
     )
     space = {"first_width": Integers(*first_width), "layers": Integers(*layers), "steps": Integers(*steps)}

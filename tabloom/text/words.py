@@ -9,6 +9,7 @@ from tabloom.functions.scalars import pad_or_truncate
 from tabloom.functions.sql import quote
 from tabloom.functions.text import clean_text, clean_words, split_words
 from tabloom.operators.joins import Lookup
+from tabloom.operators.order_statistics import order_statistics
 from tabloom.operators.ranking import with_position
 from tabloom.runtime import materialize
 
@@ -49,6 +50,15 @@ def word_vocabulary(df: DataFrame, key: str, text: str, max_words: int | None =
     )
 
 
+def _common_words(vocabulary: Lookup) -> pa.Table:
+    """At most ``COMMON_WORDS`` short words: those that occur more often than the word at that rank."""
+    words = vocabulary.table.where(f"octet_length(word) <= {MAX_COMMON_WORD_BYTES}")
+    if (rank := vocabulary.n_rows - COMMON_WORDS - 1) >= 0:
+        _, found = order_statistics(vocabulary.table.selectExpr("n_occurrences AS value"), lambda _: {(): [rank]})
+        words = words.where(F.col("n_occurrences") > found[(), rank])
+    return words.select("word", "word_id").toArrow()
+
+
 def _ids_among(words: str, known: pa.Table) -> Column:
     """The id of each word of an array, or null where it is not in the small table."""
 
@@ -82,8 +92,7 @@ def encode_words(
     ``blank_if_unknown``. The commonest words make up nearly all of a corpus and are looked up in place, so only the
     occurrences of the other words are shuffled.
     """
-    short_words = vocabulary.table.where(f"octet_length(word) <= {MAX_COMMON_WORD_BYTES}")
-    common = short_words.orderBy(F.desc("n_occurrences"), "word_id").limit(COMMON_WORDS).toArrow()
+    common = _common_words(vocabulary)
     carried = [name for name in df.columns if name != text]
     words = df.select(*carried, F.slice(clean_words(text), 1, length).alias("words"))
     encoded = words.withColumn("token_ids", _ids_among("words", common))

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabloom.plans.cars import listings as jobs
+from tabloom.plans.cars import listings, prices
 from tabloom.sources.tables import CAR_CATEGORICAL, CAR_NUMERIC
 from tests import brute_force
 from tests.helpers import assert_close, load, to_pandas
@@ -13,8 +13,8 @@ from tests.helpers import assert_close, load, to_pandas
 @pytest.mark.parametrize(
     "job, penalties",
     [
-        (jobs.car_linear_ridge_fit, {"linear": {}, "ridge": {"ridge": 200}}),
-        (jobs.car_lasso_elastic_net_fit, {"lasso": {"l1": 200}, "elastic_net": {"l1": 1.5, "l2": 8.5}}),
+        (prices.car_linear_ridge_fit, {"linear": {}, "ridge": {"ridge": 200}}),
+        (prices.car_lasso_elastic_net_fit, {"lasso": {"l1": 200}, "elastic_net": {"l1": 1.5, "l2": 8.5}}),
     ],
 )
 def test_coefficients_minimise_their_objective(spark, odd_tables, job, penalties):
@@ -30,7 +30,7 @@ def test_coefficients_minimise_their_objective(spark, odd_tables, job, penalties
 
 
 def test_kernel_regression_beats_the_median_price(spark, odd_tables):
-    result, cars = to_pandas(jobs.car_kernel_regression(spark, odd_tables), "id"), load(odd_tables, "car_listings")
+    result, cars = to_pandas(prices.car_kernel_regression(spark, odd_tables), "id"), load(odd_tables, "car_listings")
     assert result.priced.tolist() == cars.price.notna().tolist() and result.prediction.notna().all()
     assert (result.held_out & result.priced).sum() == result.held_out.sum() == ceil(result.priced.sum() / 5)
     actual = cars.price[result.held_out]
@@ -40,7 +40,7 @@ def test_kernel_regression_beats_the_median_price(spark, odd_tables):
 
 
 def test_weakly_penalised_models_beat_the_constant_ones(spark, odd_tables):
-    result = to_pandas(jobs.car_model_comparison(spark, odd_tables)).set_index(["model", "fold"]).sort_index()
+    result = to_pandas(prices.car_model_comparison(spark, odd_tables)).set_index(["model", "fold"]).sort_index()
     n_priced = load(odd_tables, "car_listings").price.count()
     n_used = n_priced - ceil(n_priced / 5)
     assert result.n_rows.tolist() == [ceil(n_used / 2), n_used // 2] * 5
@@ -50,12 +50,12 @@ def test_weakly_penalised_models_beat_the_constant_ones(spark, odd_tables):
 
 
 def test_deeper_forests_fit_prices_better(spark, odd_tables):
-    errors = to_pandas(jobs.car_forest_regression(spark, odd_tables), "max_depth").holdout_rmsle
+    errors = to_pandas(prices.car_forest_regression(spark, odd_tables), "max_depth").holdout_rmsle
     assert errors.is_monotonic_decreasing and errors.max() < np.log1p(load(odd_tables, "car_listings").price).std()
 
 
 def test_spelling_variants_are_grouped(spark, tmp_path):
     brands = ["Citro\u00ebn", "Citro\u00ebn", "citroen ", "CITROE\u0308N", "Other", None, "", " "]
     pd.DataFrame({"id": range(len(brands)), "brand": brands}).to_parquet(tmp_path / "car_listings.parquet")
-    result = sorted(map(tuple, jobs.car_spelling_variants(spark, tmp_path).collect()))
+    result = sorted(map(tuple, listings.car_spelling_variants(spark, tmp_path).collect()))
     assert result == [("brand", "", "", 2, 1), ("brand", "citroen", "Citro\u00ebn", 3, 2)]

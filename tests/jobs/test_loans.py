@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabloom.plans.loans import models, preparation, sampling
+from tabloom.plans.loans import models, networks, preparation, sampling
 from tabloom.sources.tables import LOAN_CATEGORICAL, LOAN_NUMERIC
 from tabloom.sources.trial_store import TrialStore
 from tests import brute_force
@@ -192,7 +192,7 @@ def test_oversampled_trees_find_positive_loans(spark, tables, tmp_path):
 
 
 def test_tuned_network_ranks_loans(spark, tables, tmp_path):
-    result = to_pandas(models.loan_tuned_network_submission(spark, tables, tmp_path), "source", "id")
+    result = to_pandas(networks.loan_tuned_network_submission(spark, tables, tmp_path), "source", "id")
     holdout = filtered_and_split(result, tables, LOAN_NUMERIC, 0.1)
     assert result.probability.between(0, 1).all()
     assert brute_force.auc(holdout[LABEL], holdout.probability) >= (0.8 if result[LABEL].count() >= 15_000 else 0.6)
@@ -201,7 +201,7 @@ def test_tuned_network_ranks_loans(spark, tables, tmp_path):
 
 
 def test_screened_network_keeps_correlated_features(spark, tables, tmp_path):
-    result = to_pandas(models.loan_screened_network_submission(spark, tables, tmp_path), "source", "id")
+    result = to_pandas(networks.loan_screened_network_submission(spark, tables, tmp_path), "source", "id")
     holdout, train = filtered_and_split(result, tables, LOAN_NUMERIC[4:6], 0.3), load(tables, "loan_train")
     r = brute_force.encoded(train, train, LOAN_NUMERIC, LOAN_CATEGORICAL).corrwith(train[LABEL])
     assert set(result.n_selected) == {(r.abs() >= 0.1).sum()} and result.probability.between(0, 1).all()
@@ -211,7 +211,7 @@ def test_screened_network_keeps_correlated_features(spark, tables, tmp_path):
 
 
 def test_network_predicts_grades(spark, tables):
-    result = to_pandas(models.loan_grade_multiclass_network(spark, tables), "id")
+    result = to_pandas(networks.loan_grade_multiclass_network(spark, tables), "id")
     grades = load(tables, "loan_train").loan_grade.dropna().to_numpy()
     chances = np.stack(result.probabilities)
     assert_close(chances.sum(axis=1), 1)
