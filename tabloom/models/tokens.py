@@ -17,7 +17,7 @@ from tabloom.functions.arrays import SCORE
 from tabloom.functions.sql import column
 from tabloom.models.linear import logistic_loss
 from tabloom.models.monitor import Schedule, TrainingRun
-from tabloom.operators.evaluation import progress_report
+from tabloom.operators.roc import progress_report
 from tabloom.stages import Fitted
 
 TOKEN_IDS = "token_ids"

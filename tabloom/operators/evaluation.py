@@ -4,16 +4,15 @@ from collections.abc import Callable, Sequence
 from statistics import NormalDist
 
 from pyspark.ml.evaluation import Evaluator
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions import metrics
 from tabloom.functions.scalars import gap_to_null, ratio
 from tabloom.functions.sql import column, quote
 from tabloom.operators.profile import histograms
-from tabloom.operators.ranking import sum_of, with_running
+from tabloom.operators.roc import area_measures, ranked_stretches
 
-AUC_THRESHOLDS = 200
 BLEND_WEIGHTS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
 
 
@@ -96,66 +95,11 @@ def threshold_metrics(df: DataFrame, label: str, probability: str, thresholds: S
     )
 
 
-def _score_levels(df: DataFrame, label: str, level: Column, by: Sequence[str], *extra: Column) -> DataFrame:
-    """Class counts per level of the score. Rows without a score count for nothing but keep their group listed."""
-    return (
-        df.withColumn("_level", level)
-        .groupBy(*by, "_level")
-        .agg(
-            F.expr(f"count_if({quote(label)} = 1 AND _level IS NOT NULL) AS _positives"),
-            F.expr(f"count_if({quote(label)} = 0 AND _level IS NOT NULL) AS _negatives"),
-            *extra,
-        )
-    )
-
-
-def _ranked_levels(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    levels = _score_levels(df, label, gap_to_null(score), by)
-    return with_running(levels, by, ["_level"], {"_negatives_below": sum_of("_negatives")})
-
-
-def _area() -> list[Column]:
-    wins = "sum(_positives * (zeroifnull(_negatives_below) + _negatives / 2))"
-    return [
-        F.expr("sum(_positives) AS n_positive"),
-        F.expr("sum(_negatives) AS n_negative"),
-        F.expr(f"try_divide({wins}, double(sum(_positives)) * sum(_negatives)) AS auc"),
-    ]
-
-
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area under the ROC curve: the share of positive-negative pairs ranked rightly, ties counting half."""
-    return _ranked_levels(df, label, score, by).groupBy(*by).agg(*_area())
-
-
-def _binned_levels(
-    df: DataFrame, label: str, probability: str, by: Sequence[str], thresholds: int, *extra: Column
-) -> DataFrame:
-    levels = _score_levels(df, label, F.ceil(gap_to_null(probability) * (thresholds - 1)), by, *extra)
-    lower = Window.partitionBy(*by).orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)
-    return levels.withColumn("_negatives_below", F.sum("_negatives").over(lower))
-
-
-def binned_auc(
-    df: DataFrame, label: str, probability: str, by: Sequence[str], thresholds: int = AUC_THRESHOLDS
-) -> DataFrame:
-    """The area under the ROC curve at evenly spaced thresholds. A group shrinks to that many rows before shuffling."""
-    return _binned_levels(df, label, probability, by, thresholds).groupBy(*by).agg(*_area())
-
-
-def progress_report(df: DataFrame, label: str, probability: str, by: Sequence[str]) -> DataFrame:
-    """Log ``loss``, ``accuracy`` and the binned ``auc`` from one pass, which is cheap enough for every epoch."""
-    means = {"loss": metrics.log_loss(label, probability), "accuracy": metrics.accuracy(label, probability)}
-    levels = _binned_levels(df, label, probability, by, AUC_THRESHOLDS, *(means[name].alias(name) for name in means))
-    n_rows = "(_positives + _negatives)"
-    overall = (F.expr(f"sum({name} * {n_rows}) / sum({n_rows}) AS {name}") for name in means)
-    return levels.groupBy(*by).agg(*overall, *_area())
-
-
 def classifier_report(df: DataFrame, label: str, probability: str, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``auc`` together with ``classification_metrics`` for probabilities above 0.5, from one scoring pass."""
     counts = _confusion("_positives", "_negatives", "int(_level > 0.5)")
-    return with_class_scores(_ranked_levels(df, label, probability, by).groupBy(*by).agg(*_area(), *counts))
+    stretches = ranked_stretches(df, label, probability, by, cut=0.5)
+    return with_class_scores(stretches.groupBy(*by).agg(*area_measures(), *counts))
 
 
 def residual_diagnostics(df: DataFrame, actual: str, predicted: str, bins: int = 50) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructField, StructType
 
 from tabloom.functions.sql import column, literal, quote
-from tabloom.runtime import materialize
+from tabloom.runtime import materialize, shuffle_partitions
 
 KEY_BUCKETS = 1 << 16
 LANES_PER_PARTITION = 4
@@ -81,7 +81,7 @@ class Lookup:
 def _lanes_per_bucket(keys: DataFrame, bucket: str) -> str:
     """SQL for the number of lanes, a power of two, that keeps each lane of a bucket well below a partition's rows."""
     buckets, counts = map(np.asarray, keys.groupBy(F.expr(bucket)).count().toArrow().columns)
-    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(keys.sparkSession)
     lanes = 2 ** np.ceil(np.log2(counts / counts.sum() * min(LANES_PER_PARTITION * partitions, MAX_LANES)))
     tiers = [
         f"WHEN {bucket} IN ({', '.join(map(str, buckets[lanes == size]))}) THEN {int(size)}"

@@ -2,7 +2,8 @@
 
 Spark's ``percentile`` holds every distinct value in one task. Here each pass only aggregates a histogram: the first
 over logarithmic buckets, and each later one over the buckets that hold a wanted rank, cut thousands of times finer.
-Hundreds of thousands of rows take two passes and a trillion about four, for all series and ranks together.
+The table is scanned at most twice, for all series and ranks together: any further pass reads only the saved values of
+those buckets.
 """
 
 from bisect import bisect_right
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import quote, stack
-from tabloom.runtime import collect_bounded, local_frame
+from tabloom.runtime import collect_bounded, local_frame, materialize
 
 MAX_HISTOGRAM_ROWS = 1_000_000
 FINE_BUCKETS_PER_PASS = 65_536
@@ -54,7 +55,7 @@ def order_statistics(
     counts = {series: sum(bucket.n_rows for bucket in buckets) for series, buckets in histograms.items()}
     searches = [(series, 0, histograms[series], ranks) for series, ranks in choose_ranks(counts).items()]
     found = {}
-    while searches:
+    while True:
         unresolved = defaultdict(list)
         for series, first_rank, buckets, ranks in searches:
             starts = list(accumulate((bucket.n_rows for bucket in buckets), initial=first_rank))
@@ -68,12 +69,14 @@ def order_statistics(
                 else:
                     bracket = _Bracket(series, bucket["_coarse"], bucket.low, bucket.high, bucket.n_rows, starts[index])
                     unresolved[bracket].append(rank)
-        finer = _refine(values, by, list(unresolved)) if unresolved else {}
+        if not unresolved:
+            return counts, found
+        values = _members(values, by, list(unresolved))
+        finer = _histograms(values, ["_bracket"], ["_fine", "_exact"])
         searches = [
             (bracket.series, bracket.first_rank, finer[(index,)], ranks)
             for index, (bracket, ranks) in enumerate(unresolved.items())
         ]
-    return counts, found
 
 
 def _histograms(values: DataFrame, by: Sequence[str], buckets: Sequence[str]) -> dict[Series, list[Row]]:
@@ -86,8 +89,9 @@ def _histograms(values: DataFrame, by: Sequence[str], buckets: Sequence[str]) ->
     return histograms
 
 
-def _refine(values: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> dict[Series, list[Row]]:
-    """Histograms inside the brackets. A bracket with few rows gets one bucket per value, which ends its search."""
+def _members(values: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket]) -> DataFrame:
+    """The values inside the brackets, in finer buckets. With few rows, each value gets its own, which ends a search."""
+    values = values.select(*map(quote, by), "value", "_coarse")
     resolution = min(MAX_FINE_BUCKETS, max(MIN_FINE_BUCKETS, FINE_BUCKETS_PER_PASS // len(brackets)))
     types = dict(values.dtypes)
     bounds = local_frame(
@@ -99,13 +103,12 @@ def _refine(values: DataFrame, by: Sequence[str], brackets: Sequence[_Bracket])
     inside = ["_coarse = _within", "value BETWEEN _low AND _high"]
     inside += [f"{quote(name)} <=> _series_{index}" for index, name in enumerate(by)]
     members = values.join(F.broadcast(bounds), F.expr(" AND ".join(inside))).selectExpr(
+        *map(quote, values.columns),
         "_bracket",
-        "_coarse",
-        "value",
         f"floor((value - _low) / (_high - _low) * {resolution}) AS _fine",
         "if(_few, value, NULL) AS _exact",
     )
-    return _histograms(members, ["_bracket"], ["_fine", "_exact"])
+    return members if all(bracket.n_rows <= resolution for bracket in brackets) else materialize(members)
 
 
 def exact_quantiles(

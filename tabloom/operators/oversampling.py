@@ -17,7 +17,7 @@ from tabloom.models.linear import SupportVectorClassifier
 from tabloom.operators.joins import Lookup
 from tabloom.operators.neighbours import NeighbourIndex
 from tabloom.operators.ranking import with_position
-from tabloom.runtime import concurrently, materialize
+from tabloom.runtime import concurrently, materialize, shuffle_partitions
 
 SAMPLES_PER_RUN = 4_096
 # How far beyond a parent, away from its neighbour, a sample in a safe region may be placed.
@@ -137,7 +137,7 @@ def adasyn(
     runs = parents.join(owed.where("quota > 0"), "parent_id").selectExpr(
         "*", f"explode(sequence(1L, quota, {SAMPLES_PER_RUN})) AS run_start"
     )
-    numbered = runs.repartition("parent_id", "run_start").selectExpr(
+    numbered = runs.repartition(shuffle_partitions(df.sparkSession), "parent_id", "run_start").selectExpr(
         "*", f"explode(sequence(run_start, least(quota, run_start + {SAMPLES_PER_RUN - 1}))) AS sample_no"
     )
     samples = _interpolate(numbered, minority, seed)

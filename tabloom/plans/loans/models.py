@@ -19,9 +19,10 @@ from tabloom.models.validation import (
     score_pivot,
     training_table,
 )
-from tabloom.operators.evaluation import classification_metrics, classifier_report, roc_auc
+from tabloom.operators.evaluation import classification_metrics, classifier_report
 from tabloom.operators.joins import union_sources
 from tabloom.operators.oversampling import balanced_table, borderline_smote
+from tabloom.operators.roc import roc_auc
 from tabloom.operators.splits import repeated_holdouts, shuffled_folds
 from tabloom.plans.budgets import full_run
 from tabloom.plans.loans.datasets import (
@@ -174,9 +175,10 @@ def loan_oversampled_submission(
     best = study.best(study.run(evaluate, trials), *objectives)
     scored = BoostedClassifier(LABEL, **best.params, seed=seed).fit(rows).transform(loans)
     scored = materialize(scored.select(*KEY, "outlier", "held_out", predicted.alias("predicted"), SCORE, LABEL))
+    report = classifier_report(scored.where("held_out"), LABEL, SCORE, ["held_out"])
     concurrently(
         spark,
-        lambda: write_report(classifier_report(scored.where("held_out"), LABEL, SCORE), f"{folder}/holdout_report"),
+        lambda: write_report(report, f"{folder}/holdout_report"),
         lambda: export_predictions(scored.where(TO_SCORE), f"{folder}/classes", "id", "predicted", LABEL),
     )
     return scored.drop(SCORE, LABEL)

@@ -19,8 +19,9 @@ from tabloom.models.linear import RidgeClassifier
 from tabloom.models.search import Integers, Study, Uniform
 from tabloom.models.trees import BoostedClassifier
 from tabloom.models.validation import cross_predict, holdout_splits, per_split, training_table
-from tabloom.operators.evaluation import classification_metrics, classifier_report, roc_auc
+from tabloom.operators.evaluation import classification_metrics, classifier_report
 from tabloom.operators.profile import numeric_cells, zero_profile
+from tabloom.operators.roc import roc_auc
 from tabloom.operators.splits import random_holdout, repeated_holdouts
 from tabloom.operators.trials import pareto_front
 from tabloom.plans.budgets import full_run
@@ -138,7 +139,7 @@ def fraud_saved_study_refit(
     ).fit(training_table(payments.where("NOT held_out"), KEY, LABEL))
     scored = materialize(model.transform(payments).select(*KEY, "held_out", SCORE, LABEL))
     folder = output_folder(spark, output_dir, "fraud_saved_study_refit")
-    write_report(classifier_report(scored.where("held_out"), LABEL, SCORE), f"{folder}/holdout_report")
+    write_report(classifier_report(scored.where("held_out"), LABEL, SCORE, ["held_out"]), f"{folder}/holdout_report")
     return scored.select(
         *KEY,
         F.lit(trial.trial_number).cast("bigint").alias("trial_number"),
@@ -209,7 +210,7 @@ def fraud_tuned_detection(
     scored = materialize(scored.selectExpr(*KEY, "held_out", *probabilities, LABEL))
 
     def report_on(name):
-        report = classifier_report(scored.where("held_out"), LABEL, f"{name}_probability")
+        report = classifier_report(scored.where("held_out"), LABEL, f"{name}_probability", ["held_out"])
         write_report(report, f"{folder}/{name}_report")
 
     map_concurrently(spark, report_on, measures)

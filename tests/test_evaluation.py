@@ -7,7 +7,7 @@ from pyspark.ml.tuning import TrainValidationSplit
 from pyspark.sql import functions as F
 
 from tabloom.functions import metrics
-from tabloom.operators import evaluation
+from tabloom.operators import evaluation, roc
 from tabloom.runtime import local_frame
 from tests import brute_force
 from tests.helpers import assert_close
@@ -37,7 +37,7 @@ def test_classification_metrics_of_a_worked_example(spark):
 def test_auc_counts_ties_half_and_needs_both_classes(spark):
     rows = [("a", 0, 0.1), ("a", 0, 0.5), ("a", 1, 0.5), ("a", 1, 0.9), ("b", 1, 0.3), ("b", 0, float("nan"))]
     df = local_frame(spark, rows, "g string, y int, p double")
-    for area in (evaluation.roc_auc, evaluation.binned_auc):
+    for area in (roc.roc_auc, roc.binned_auc):
         assert sorted(area(df, "y", "p", ["g"]).collect()) == [("a", 2, 2, 0.875), ("b", 1, 0, None)]
 
 
@@ -50,6 +50,12 @@ def test_auc_is_exact_across_blocks(spark, like_a_cluster):
     assert_close(report.f3, brute_force.f_score(labels, scores > 0.5, beta=3))
 
 
+def test_progress_report_weighs_every_row_alike(spark):
+    df = local_frame(spark, [("a", 1, 0.9)] * 3 + [("a", 0, 0.6)], "g string, y int, p double")
+    report = roc.progress_report(df, "y", "p", ["g"]).first()
+    assert_close([report.loss, report.accuracy, report.auc], [-(3 * np.log(0.9) + np.log(0.4)) / 4, 0.75, 1])
+
+
 def test_equal_blends_go_to_the_smallest_weight(spark):
     df = local_frame(spark, [(2.0, 2.0, 0.0)], "y double, base double, correction double")
     result = evaluation.blend_search(df, "y", "base", "correction", [0.5, 0.1]).collect()
