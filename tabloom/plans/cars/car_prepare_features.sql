@@ -17,7 +17,8 @@ WITH cleaned AS (
            count(DISTINCT category) FILTER (priced) OVER (PARTITION BY name) AS n_values
     FROM cells
 )
-SELECT id, priced, name || '=' || category AS feature, 1::DOUBLE AS value FROM counted WHERE n_values <= 10 AND n_alike > 0
+SELECT id, priced, name || '=' || category AS feature, 1::DOUBLE AS value
+FROM counted WHERE n_values <= 10 AND n_alike > 0
 UNION ALL SELECT id, priced, name, n_alike / n_priced FROM counted WHERE n_values > 10
 UNION ALL SELECT id, priced, name || '_value_counts', ln(1 + n_alike) FROM counted WHERE name IN ('brand', 'model')
 UNION ALL SELECT id, priced, 'model_year', model_year FROM cleaned

@@ -16,19 +16,27 @@ SELECT id,
        coalesce(credit_score, (SELECT avg(credit_score) FROM priced)) AS credit_score,
        coalesce(insurance_duration, (SELECT avg(insurance_duration) FROM priced)) AS insurance_duration,
        coalesce(gender, (
-           SELECT gender FROM priced GROUP BY 1 ORDER BY count(gender) DESC, 1 LIMIT 1)) AS gender,
+           SELECT gender FROM priced GROUP BY 1 ORDER BY count(gender) DESC, 1 LIMIT 1
+       )) AS gender,
        coalesce(marital_status, (
-           SELECT marital_status FROM priced GROUP BY 1 ORDER BY count(marital_status) DESC, 1 LIMIT 1)) AS marital_status,
+           SELECT marital_status FROM priced GROUP BY 1 ORDER BY count(marital_status) DESC, 1 LIMIT 1
+       )) AS marital_status,
        coalesce(education, (
-           SELECT education FROM priced GROUP BY 1 ORDER BY count(education) DESC, 1 LIMIT 1)) AS education,
+           SELECT education FROM priced GROUP BY 1 ORDER BY count(education) DESC, 1 LIMIT 1
+       )) AS education,
        coalesce(occupation, (
-           SELECT occupation FROM priced GROUP BY 1 ORDER BY count(occupation) DESC, 1 LIMIT 1)) AS occupation,
+           SELECT occupation FROM priced GROUP BY 1 ORDER BY count(occupation) DESC, 1 LIMIT 1
+       )) AS occupation,
        coalesce(area, (
-           SELECT area FROM priced GROUP BY 1 ORDER BY count(area) DESC, 1 LIMIT 1)) AS area,
+           SELECT area FROM priced GROUP BY 1 ORDER BY count(area) DESC, 1 LIMIT 1
+       )) AS area,
        coalesce(policy_type, (
-           SELECT policy_type FROM priced GROUP BY 1 ORDER BY count(policy_type) DESC, 1 LIMIT 1)) AS policy_type,
+           SELECT policy_type FROM priced GROUP BY 1 ORDER BY count(policy_type) DESC, 1 LIMIT 1
+       )) AS policy_type,
        coalesce(smoker, (
-           SELECT smoker FROM priced GROUP BY 1 ORDER BY count(smoker) DESC, 1 LIMIT 1)) AS smoker,
+           SELECT smoker FROM priced GROUP BY 1 ORDER BY count(smoker) DESC, 1 LIMIT 1
+       )) AS smoker,
        coalesce(property_type, (
-           SELECT property_type FROM priced GROUP BY 1 ORDER BY count(property_type) DESC, 1 LIMIT 1)) AS property_type
+           SELECT property_type FROM priced GROUP BY 1 ORDER BY count(property_type) DESC, 1 LIMIT 1
+       )) AS property_type
 FROM present

@@ -5,7 +5,8 @@ WITH RECURSIVE loans AS (
     SELECT {source: 'loan_archive', number: row_no} AS id, * EXCLUDE (row_no) FROM loan_archive
 ), numbers AS (
     SELECT id, [x FOR x IN [COLUMNS(* EXCLUDE (
-        id, loan_status, person_home_ownership, loan_intent, loan_grade, cb_person_default_on_file))::DOUBLE] IF NOT isnan(x)][1]
+        id, loan_status, person_home_ownership, loan_intent, loan_grade, cb_person_default_on_file
+    ))::DOUBLE] IF NOT isnan(x)][1]
     FROM loans
 ), cells AS (
     FROM numbers UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (id))))

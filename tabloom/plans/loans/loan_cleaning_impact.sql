@@ -1,7 +1,8 @@
 -- Statistics of each numeric feature before and after removing outliers.
 WITH RECURSIVE numbers AS (
     SELECT id, [x FOR x IN [COLUMNS(* EXCLUDE (
-        id, loan_status, person_home_ownership, loan_intent, loan_grade, cb_person_default_on_file))::DOUBLE] IF NOT isnan(x)][1]
+        id, loan_status, person_home_ownership, loan_intent, loan_grade, cb_person_default_on_file
+    ))::DOUBLE] IF NOT isnan(x)][1]
     FROM loan_train
 ), cells AS (
     FROM numbers UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (id))))

@@ -5,7 +5,8 @@ WITH loans AS (
            (SELECT list_sort(list_distinct(list(person_home_ownership))) FROM loan_train) AS ownerships,
            (SELECT list_sort(list_distinct(list(loan_intent))) FROM loan_train) AS intents,
            (SELECT list_sort(list_distinct(list(cb_person_default_on_file))) FROM loan_train) AS defaults
-    FROM (SELECT 'loan_train' AS source, * FROM loan_train UNION ALL BY NAME SELECT 'loan_test' AS source, * FROM loan_test)
+    FROM (SELECT 'loan_train' AS source, * FROM loan_train
+          UNION ALL BY NAME SELECT 'loan_test' AS source, * FROM loan_test)
 )
 SELECT source, id,
        [list_position(grades, loan_grade) - 1]::DOUBLE[]

@@ -1,7 +1,8 @@
 -- Pairs of category values with at least five positive labels, after filling gaps and removing outliers.
 WITH RECURSIVE numbers AS (
     SELECT id, [x FOR x IN [COLUMNS(* EXCLUDE (
-        id, loan_status, person_home_ownership, loan_intent, loan_grade, cb_person_default_on_file))::DOUBLE] IF NOT isnan(x)][1]
+        id, loan_status, person_home_ownership, loan_intent, loan_grade, cb_person_default_on_file
+    ))::DOUBLE] IF NOT isnan(x)][1]
     FROM loan_train
 ), cells AS (
     FROM numbers UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (id))))
@@ -32,7 +33,9 @@ WITH RECURSIVE numbers AS (
     GROUP BY name
 ), cleaned AS (
     SELECT id, name, coalesce(category, fill) AS category,
-           list_position(['person_home_ownership', 'loan_intent', 'loan_grade', 'cb_person_default_on_file'], name) AS place
+           list_position([
+               'person_home_ownership', 'loan_intent', 'loan_grade', 'cb_person_default_on_file'
+           ], name) AS place
     FROM categories JOIN commonest USING (name) JOIN survivors USING (id)
     WHERE step = 7
 )

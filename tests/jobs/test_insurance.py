@@ -203,28 +203,31 @@ def test_saved_linear_model_scores_unpriced_policies(spark, odd_tables, linear_p
         premiums.premium_score_saved(spark, tmp_path, f"{tmp_path}/model")
 
 
-def test_important_features_rank_first(spark, tables):
-    result = to_pandas(premiums.premium_feature_importance(spark, tables), "feature_rank").set_index("feature")
+@pytest.mark.trains(job=premiums.premium_feature_importance)
+def test_important_features_rank_first(trained):
+    result = trained[0].sort_values("feature_rank").set_index("feature")
     assert set(result.index) == {*POLICY_NUMERIC, *POLICY_CATEGORICAL} and result.in_top_ten.sum() == 10
     assert result.gain_share.is_monotonic_decreasing and result.gain_share.sum() == pytest.approx(1)
     leaders = result.loc[["previous_claims", "policy_type", "health_score"]]
     assert leaders.in_top_ten.all() and (leaders.gain_share > result.gain_share["gender"]).all()
 
 
-def test_tuned_trees_beat_a_constant_and_can_be_reloaded(spark, tables, tmp_path):
-    result = to_pandas(premiums.premium_boosted_submission(spark, tables, tmp_path), "id")
+@pytest.mark.trains(job=premiums.premium_boosted_submission)
+def test_tuned_trees_beat_a_constant_and_can_be_reloaded(spark, tables, trained):
+    result, output = trained
     actual = load(tables, "policies")[TARGET]
     assert result.priced.tolist() == (actual >= 0).tolist() and (result.prediction >= 0).all()
     assert (result.held_out & result.priced).sum() == result.held_out.sum() == ceil(result.priced.sum() / 5)
     error = brute_force.rmsle(actual[result.held_out], result.prediction[result.held_out])
     assert error < best_constant_error(actual[result.held_out]) * (0.95 if result.priced.sum() >= 15_000 else 1)
-    assert read_csv_folder(tmp_path / "report").set_index("held_out").rmsle[True] == pytest.approx(error)
-    reloaded = to_pandas(premiums.premium_score_saved(spark, tables, f"{tmp_path}/model"), "id")
+    assert read_csv_folder(output / "report").set_index("held_out").rmsle[True] == pytest.approx(error)
+    reloaded = to_pandas(premiums.premium_score_saved(spark, tables, f"{output}/model"), "id")
     assert reloaded.prediction.tolist() == result.prediction[actual.isna()].tolist()
 
 
-def test_stacking_picks_the_best_weight_and_can_train_further(spark, tables, tmp_path):
-    result = to_pandas(premiums.premium_residual_stacking(spark, tables, tmp_path), "id")
+@pytest.mark.trains(job=premiums.premium_residual_stacking)
+def test_stacking_picks_the_best_weight_and_can_train_further(spark, tables, trained):
+    result, output = trained
     result[TARGET] = load(tables, "policies").query(f"{TARGET} >= 0")[TARGET].to_numpy()
     holdout, fitting = result[result.held_out], ~result.held_out
     errors = {
@@ -232,12 +235,12 @@ def test_stacking_picks_the_best_weight_and_can_train_further(spark, tables, tmp
         for weight in (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
     }
     best = min(errors, key=errors.get)
-    assert set(result.weight) == {best} == {json.loads((tmp_path / "report.json").read_text())["best_weight"]}
+    assert set(result.weight) == {best} == {json.loads((output / "report.json").read_text())["best_weight"]}
     assert_close(result.blended, np.maximum(result.base + best * result.correction, 0))
     assert max(errors[best], brute_force.rmsle(holdout[TARGET], holdout.base)) < best_constant_error(holdout[TARGET])
 
     loaded, extended = (
-        to_pandas(premiums.premium_residual_stacking(spark, tables, tmp_path, if_saved=choice), "id")
+        to_pandas(premiums.premium_residual_stacking(spark, tables, output, if_saved=choice), "id")
         for choice in ("load", "extend")
     )
     assert loaded.correction.tolist() == result.correction.tolist() and result.correction.std() > 0

@@ -139,14 +139,16 @@ def test_logistic_regression_reaches_the_minimum(spark, odd_tables):
     assert_close(result.probability, 1 / (1 + np.exp(-unseen @ weights)))
 
 
-def test_all_compared_models_rank_loans_well(spark, tables):
-    result = to_pandas(models.loan_model_comparison(spark, tables)).set_index(["metric", "model"])
+@pytest.mark.trains(job=models.loan_model_comparison)
+def test_all_compared_models_rank_loans_well(trained):
+    result = trained[0].set_index(["metric", "model"])
     assert result.shape == (16, 3) and result.stack().between(0, 1).all()
     assert result.loc["roc_auc"].min(axis=None) >= 0.8
 
 
-def test_boosted_trees_score_every_loan(spark, tables, tmp_path):
-    result = to_pandas(models.loan_boosted_submission(spark, tables, tmp_path), "source", "id")
+@pytest.mark.trains(job=models.loan_boosted_submission)
+def test_boosted_trees_score_every_loan(tables, trained):
+    result, output = trained
     loans = loans_of(tables, "loan_train", "loan_archive", "loan_test")
     assert result.id.tolist() == loans.id.tolist() and result.probability.between(0, 1).all()
     assert (result.predicted == (result.probability > 0.5)).all() and not result.held_out[loans[LABEL].isna()].any()
@@ -154,16 +156,17 @@ def test_boosted_trees_score_every_loan(spark, tables, tmp_path):
     needed = 0.9 if loans[LABEL].count() >= 20_000 else 0.8
     assert brute_force.auc(loans[LABEL][result.held_out], result.probability[result.held_out]) >= needed
     for name, column in {"probabilities": "probability", "classes": "predicted"}.items():
-        exported = read_csv_folder(tmp_path / name).sort_values("id")
+        exported = read_csv_folder(output / name).sort_values("id")
         assert list(exported.columns) == ["id", "y_pred"]
         assert_close(exported.y_pred, result[column][result.source == "loan_test"])
 
 
-def test_boosted_search_resumes_and_finds_a_good_trial(spark, tables, tmp_path):
-    first = to_pandas(models.loan_boosted_tuning(spark, tables, tmp_path, trials=1))
-    result = to_pandas(models.loan_boosted_tuning(spark, tables, tmp_path), "trial_number")
+@pytest.mark.trains(job=models.loan_boosted_tuning, trials=1)
+def test_boosted_search_resumes_and_finds_a_good_trial(spark, tables, trained):
+    first, output = trained
+    result = to_pandas(models.loan_boosted_tuning(spark, tables, output), "trial_number")
     assert result.trial_number.tolist() == [0, 1, 2] and result.mean_auc[0] == first.mean_auc[0]
-    assert len(list((tmp_path / "trials").iterdir())) == 3
+    assert len(list((output / "trials").iterdir())) == 3
     assert result.max_depth.between(7, 25).all() and result.learning_rate.between(0.01, 0.1).all()
     assert_close(np.stack(result.fold_auc).mean(axis=1), result.mean_auc)
     assert result.is_best.sum() == 1 and result.mean_auc[result.is_best].item() == result.mean_auc.max() >= 0.7
@@ -182,36 +185,40 @@ def filtered_and_split(result, folder, columns, share):
     return result[result.held_out]
 
 
-def test_oversampled_trees_find_positive_loans(spark, tables, tmp_path):
-    result = to_pandas(models.loan_oversampled_submission(spark, tables, tmp_path), "source", "id")
+@pytest.mark.trains(job=models.loan_oversampled_submission)
+def test_oversampled_trees_find_positive_loans(tables, trained):
+    result, output = trained
     holdout = filtered_and_split(result, tables, LOAN_NUMERIC, 0.3)
     f1 = brute_force.f_score(holdout[LABEL], holdout.predicted)
     assert result.predicted.isin([0, 1]).all() and f1 >= (0.5 if result[LABEL].count() >= 15_000 else 0.35)
-    assert read_csv_folder(tmp_path / "holdout_report").f1.item() == pytest.approx(f1)
-    assert list(read_csv_folder(tmp_path / "classes").columns) == ["id", LABEL]
+    assert read_csv_folder(output / "holdout_report").f1.item() == pytest.approx(f1)
+    assert list(read_csv_folder(output / "classes").columns) == ["id", LABEL]
 
 
-def test_tuned_network_ranks_loans(spark, tables, tmp_path):
-    result = to_pandas(networks.loan_tuned_network_submission(spark, tables, tmp_path), "source", "id")
+@pytest.mark.trains(job=networks.loan_tuned_network_submission)
+def test_tuned_network_ranks_loans(spark, tables, trained):
+    result, output = trained
     holdout = filtered_and_split(result, tables, LOAN_NUMERIC, 0.1)
     assert result.probability.between(0, 1).all()
     assert brute_force.auc(holdout[LABEL], holdout.probability) >= (0.8 if result[LABEL].count() >= 15_000 else 0.6)
-    assert TrialStore(spark, f"{tmp_path}/trials").study("loan_network").count() == 3
-    assert len(read_csv_folder(tmp_path / "probabilities")) == result[LABEL].isna().sum()
+    assert TrialStore(spark, f"{output}/trials").study("loan_network").count() == 3
+    assert len(read_csv_folder(output / "probabilities")) == result[LABEL].isna().sum()
 
 
-def test_screened_network_keeps_correlated_features(spark, tables, tmp_path):
-    result = to_pandas(networks.loan_screened_network_submission(spark, tables, tmp_path), "source", "id")
+@pytest.mark.trains(job=networks.loan_screened_network_submission)
+def test_screened_network_keeps_correlated_features(tables, trained):
+    result, output = trained
     holdout, train = filtered_and_split(result, tables, LOAN_NUMERIC[4:6], 0.3), load(tables, "loan_train")
     r = brute_force.encoded(train, train, LOAN_NUMERIC, LOAN_CATEGORICAL).corrwith(train[LABEL])
     assert set(result.n_selected) == {(r.abs() >= 0.1).sum()} and result.probability.between(0, 1).all()
     assert brute_force.auc(holdout[LABEL], holdout.probability) >= 0.75
     loss = -np.log(np.where(holdout[LABEL] == 1, holdout.probability, 1 - holdout.probability)).mean()
-    assert read_csv_folder(tmp_path / "holdout_report").log_loss.item() == pytest.approx(loss)
+    assert read_csv_folder(output / "holdout_report").log_loss.item() == pytest.approx(loss)
 
 
-def test_network_predicts_grades(spark, tables):
-    result = to_pandas(networks.loan_grade_multiclass_network(spark, tables), "id")
+@pytest.mark.trains(job=networks.loan_grade_multiclass_network)
+def test_network_predicts_grades(tables, trained):
+    result, _ = trained
     grades = load(tables, "loan_train").loan_grade.dropna().to_numpy()
     chances = np.stack(result.probabilities)
     assert_close(chances.sum(axis=1), 1)

@@ -66,8 +66,9 @@ def test_unreported_balances_are_filled_from_one_another(spark, odd_tables, tmp_
     assert report.zeros_after.to_dict() == (result[PAYMENT_MONEY] == 0).sum().to_dict()
 
 
-def test_the_first_undominated_trial_is_refitted(spark, tables, tmp_path):
-    result = to_pandas(fraud.fraud_saved_study_refit(spark, tables, tmp_path), "txn_id")
+@pytest.mark.trains(job=fraud.fraud_saved_study_refit)
+def test_the_first_undominated_trial_is_refitted(tables, trained):
+    result, output = trained
     trials = load(tables, "tuning_trials").query("study_name == 'fraud_main' and trial_state == 'COMPLETE'")
     scores = np.array([[objective["score"] for objective in row] for row in trials.objectives], float)
     front = [not np.isnan(row).any() and not ((scores >= row).all(1) & (scores > row).any(1)).any() for row in scores]
@@ -76,22 +77,23 @@ def test_the_first_undominated_trial_is_refitted(spark, tables, tmp_path):
     assert_class_shares(result.held_out, labels, 0.4)
     area = brute_force.auc(labels[result.held_out], result.probability[result.held_out])
     assert area >= (0.88 if len(labels) >= 50_000 else 0.7) and (result.predicted == (result.probability > 0.5)).all()
-    assert read_csv_folder(tmp_path / "holdout_report").auc.item() == pytest.approx(area)
+    assert read_csv_folder(output / "holdout_report").auc.item() == pytest.approx(area)
 
 
 def test_an_unknown_study_gives_no_rows(spark, tables):
     assert fraud.fraud_saved_study_refit(spark, tables, study_name="no such study").isEmpty()
 
 
-def test_both_tuned_models_catch_fraud(spark, tables, tmp_path):
-    result = to_pandas(fraud.fraud_tuned_detection(spark, tables, tmp_path), "txn_id")
+@pytest.mark.trains(job=fraud.fraud_tuned_detection)
+def test_both_tuned_models_catch_fraud(tables, trained):
+    result, output = trained
     labels = load(tables, "payments").isfraud
     assert_class_shares(result.held_out, labels, 0.2)
     for measure in ("f2", "recall"):
         probability = result[f"{measure}_probability"]
         f2 = brute_force.f_score(labels[result.held_out], probability[result.held_out] > 0.5, beta=2)
         assert probability.between(0, 1).all() and f2 >= (0.5 if len(labels) >= 50_000 else 0.3)
-        assert read_csv_folder(tmp_path / f"{measure}_report").f2.item() == pytest.approx(f2)
+        assert read_csv_folder(output / f"{measure}_report").f2.item() == pytest.approx(f2)
 
 
 def test_an_unknown_measure_is_refused(spark, tables):

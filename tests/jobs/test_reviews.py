@@ -106,19 +106,21 @@ def test_batches_are_full_shuffled_and_never_split(spark, odd_tables, reviews, t
     assert {"text", "label"} <= set(shards[0])
 
 
-def test_word_classifier_ranks_the_test_reviews(spark, tables, tmp_path):
-    result = to_pandas(sentiment.review_word_sentiment(spark, tables, tmp_path), "review_id")
+@pytest.mark.trains(job=sentiment.review_word_sentiment)
+def test_word_classifier_ranks_the_test_reviews(tables, trained):
+    result, output = trained
     labels, sizes = load(tables, "movie_reviews").label.dropna().to_numpy(), result.subset.value_counts()
     assert (sizes.test, sizes.validation) == (ceil(len(labels) / 5), ceil(3 * (len(labels) - sizes.test) / 10))
     is_test = result.subset == "test"
     assert brute_force.auc(labels[is_test], result.probability[is_test]) >= 0.85
     accuracy = ((result.probability > 0.5) == labels)[is_test].mean()
-    assert read_csv_folder(tmp_path / "test_report").accuracy.item() == pytest.approx(accuracy)
+    assert read_csv_folder(output / "test_report").accuracy.item() == pytest.approx(accuracy)
 
 
-def test_piece_classifier_resumes_and_exports_categories(spark, tables, tmp_path):
-    sentiment.review_wordpiece_sentiment(spark, tables, tmp_path, epochs=2)
-    result = to_pandas(sentiment.review_wordpiece_sentiment(spark, tables, tmp_path), "review_id")
+@pytest.mark.trains(job=sentiment.review_wordpiece_sentiment, epochs=2)
+def test_piece_classifier_resumes_and_exports_categories(spark, tables, trained):
+    _, output = trained
+    result = to_pandas(sentiment.review_wordpiece_sentiment(spark, tables, output), "review_id")
     reviews, is_eval = load(tables, "movie_reviews"), result.subset == "eval"
     assert (result.subset == "score").tolist() == reviews.label.isna().tolist()
     assert_class_shares(is_eval, reviews.label, 0.2)
@@ -126,7 +128,7 @@ def test_piece_classifier_resumes_and_exports_categories(spark, tables, tmp_path
     needed = 0.85 if reviews.label.count() >= 5_000 else 0.72
     assert brute_force.auc(reviews.label[is_eval], result.probability[is_eval]) >= needed
     assert (result.probability.groupby(reviews.text).nunique() == 1).all()
-    log = pd.read_csv(next((tmp_path / "training").glob("*/log.csv")))
+    log = pd.read_csv(next((output / "training").glob("*/log.csv")))
     assert log.resumed.tolist() == [False, False, True, True, True] and "validation_auc" in log
-    exported = read_csv_folder(tmp_path / "categories").sort_values("review_id")
+    exported = read_csv_folder(output / "categories").sort_values("review_id")
     assert exported.Category.tolist() == result.category[result.subset == "score"].tolist()

@@ -92,35 +92,38 @@ def test_ridge_validation_equals_refitting_every_fold(spark, odd_tables, answers
         assert_close(measures, [own.sum(), right[~own].mean(), right[own].mean(), precision, recall, f1])
 
 
-def test_three_classifiers_rank_the_holdout(spark, tables, tmp_path):
-    result = to_pandas(depression.depression_model_comparison(spark, tables, tmp_path), "id")
+@pytest.mark.trains(job=depression.depression_model_comparison)
+def test_three_classifiers_rank_the_holdout(tables, trained):
+    result, output = trained
     labels = load(tables, "survey_answers").depression
     assert_class_shares(result.held_out, labels, 0.2)
-    report = read_csv_folder(tmp_path / "holdout_report").set_index("model")
+    report = read_csv_folder(output / "holdout_report").set_index("model")
     for model, threshold in {"ridge": 0, "forest": 0.5, "dropout": 0.5}.items():
         scores = result[f"{model}_score"][result.held_out]
         assert brute_force.auc(labels[result.held_out], scores) >= 0.78
         assert report.f1[model] == pytest.approx(brute_force.f_score(labels[result.held_out], scores > threshold))
-    assert sorted(read_csv_folder(tmp_path / "fold_report").model) == ["forest", "ridge"]
+    assert sorted(read_csv_folder(output / "fold_report").model) == ["forest", "ridge"]
 
 
-def test_tuned_network_ranks_the_test_rows(spark, tables, tmp_path):
-    result = to_pandas(depression.depression_network_tuning(spark, tables, tmp_path), "id")
+@pytest.mark.trains(job=depression.depression_network_tuning)
+def test_tuned_network_ranks_the_test_rows(spark, tables, trained):
+    result, output = trained
     labels, is_test = load(tables, "survey_answers").depression, result.subset == "test"
     assert_class_shares(is_test, labels, 0.3)
     assert_class_shares(result.subset[~is_test] == "validation", labels[~is_test], 0.3)
     assert brute_force.auc(labels[is_test], result.probability[is_test]) >= 0.8
-    trials = TrialStore(spark, f"{tmp_path}/trials").completed("depression_network")
+    trials = TrialStore(spark, f"{output}/trials").completed("depression_network")
     assert [set(trial.scores) for trial in trials] == [{"train_loss", "validation_loss"}] * 3
 
 
-def test_resumed_training_has_the_history_of_an_unbroken_run(spark, tables, tmp_path):
-    resumed = to_pandas(depression.depression_monitored_training(spark, tables, tmp_path), "epoch")
+@pytest.mark.trains(job=depression.depression_monitored_training)
+def test_resumed_training_has_the_history_of_an_unbroken_run(spark, tables, trained):
+    resumed, output = trained
     unbroken = to_pandas(depression.depression_train_network(spark, tables, epochs=4), "epoch")
     assert resumed.resumed.tolist() == (resumed.epoch > 2).tolist() and not unbroken.resumed.any()
     measures = ["epoch", "learning_rate", "train_loss", "validation_loss"]
     assert_close(resumed[measures][:4], unbroken[measures], 1e-12)
-    assert_close(pd.read_csv(tmp_path / "training" / "log.csv")[measures], resumed[measures])
+    assert_close(pd.read_csv(output / "training" / "log.csv")[measures], resumed[measures])
     labels = load(tables, "survey_answers").depression
     share = labels[len(labels) * 4 // 5 :].mean()
     constant_loss = -share * np.log(share) - (1 - share) * np.log(1 - share)
