@@ -87,10 +87,11 @@ class NeighbourIndex:
         cell_rows = min(max(even_rows, 8 * k), block_rows)
         rate = min(1.0, SAMPLE_ROWS_PER_CELL / cell_rows, SAMPLE_VALUES / width / max(n_rows, 1))
         sample = candidates.where(keyed_uniform(["id"], DEFAULT_SEED, "cells") < rate).select(FEATURES).toArrow()
-        tree = build_tree(to_matrix(sample.column(0)), max(MIN_SAMPLE_ROWS_PER_CELL, ceil(cell_rows * rate)))
+        sampled_per_cell = max(MIN_SAMPLE_ROWS_PER_CELL, ceil(cell_rows * rate))
+        tree = build_tree(to_matrix(sample.column(0)), sampled_per_cell)
         count = np.where(tree.axis < 0, np.ceil(tree.n_points / rate / block_rows).clip(min=1), 0).astype(np.int64)
-        blocks = _Blocks(tree, count.cumsum() - count, count)
-        return cls(k, candidates, n_rows, blocks, min(block_rows, TASK_MATCHES // (k + 1)))
+        lane_rows = min(ceil(1.5 * sampled_per_cell / rate), block_rows, TASK_MATCHES // (k + 1))
+        return cls(k, candidates, n_rows, _Blocks(tree, count.cumsum() - count, count), lane_rows)
 
     def search(self, queries: DataFrame, key: str = "id", reach: float = 1.0) -> DataFrame:
         """Each query's ``id`` and ``neighbours``, nearest first, with ``squared`` distance, ``id`` and ``mark``.

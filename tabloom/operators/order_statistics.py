@@ -116,13 +116,13 @@ def exact_quantiles(
 ) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles of named SQL expressions of type double. One without values gives None."""
 
-    def neighbours(counts):
+    def adjacent_ranks(counts):
         return {
             series: {bound(p * (n - 1)) for p in probabilities for bound in (floor, ceil)}
             for series, n in counts.items()
         }
 
-    counts, found = order_statistics(df.selectExpr(stack(dict(enumerate(expressions.values())))), neighbours)
+    counts, found = order_statistics(df.selectExpr(stack(dict(enumerate(expressions.values())))), adjacent_ranks)
 
     def quantile(series, p):
         if series not in counts:
