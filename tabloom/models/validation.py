@@ -49,10 +49,14 @@ def training_table(df: DataFrame, key: Sequence[str], *columns: str, width: int
     return materialize(rows.repartition(n_partitions, *key).sortWithinPartitions(*key))
 
 
+def fits_at_once(df: DataFrame) -> int:
+    """How many fits on ``df`` it takes to keep the cluster busy. More would only cache more copies of the rows."""
+    return min(ceil(2 * task_slots(df.sparkSession) / max(df.rdd.getNumPartitions(), 1)), MAX_CONCURRENT_JOBS)
+
+
 def fit_each(df: DataFrame, fit: Callable[[Any], Any], items: Iterable) -> list:
-    """Run one fit on ``df`` per item, only as many at once as keep the cluster busy: each caches a copy of the rows."""
-    to_fill_slots = ceil(2 * task_slots(df.sparkSession) / max(df.rdd.getNumPartitions(), 1))
-    return map_concurrently(df.sparkSession, fit, items, min(to_fill_slots, MAX_CONCURRENT_JOBS))
+    """Run one fit on ``df`` per item, side by side as far as that helps."""
+    return map_concurrently(df.sparkSession, fit, items, fits_at_once(df))
 
 
 def cross_predict(

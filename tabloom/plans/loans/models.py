@@ -13,6 +13,7 @@ from tabloom.models.trees import BoostedClassifier, ForestClassifier
 from tabloom.models.validation import (
     Split,
     cross_predict,
+    fits_at_once,
     fold_splits,
     holdout_splits,
     per_split,
@@ -127,7 +128,7 @@ def loan_boosted_tuning(
         return per_split(roc_auc(scores, LABEL, SCORE, ["split"]), "auc")
 
     study = Study(store, study_name, space, {"auc": "maximize"}, seed)
-    history = study.run(evaluate, trials, patience)
+    history = study.run(evaluate, trials, patience, at_once=fits_at_once(rows))
     best = study.best(history)
     return local_frame(
         spark,
@@ -172,7 +173,7 @@ def loan_oversampled_submission(
         return per_split(classification_metrics(scores, LABEL, predicted, ["split"]), *objectives)
 
     study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, objectives, seed)
-    best = study.best(study.run(evaluate, trials), *objectives)
+    best = study.best(study.run(evaluate, trials, at_once=fits_at_once(rows)), *objectives)
     scored = BoostedClassifier(LABEL, **best.params, seed=seed).fit(rows).transform(loans)
     scored = materialize(scored.select(*KEY, "outlier", "held_out", predicted.alias("predicted"), SCORE, LABEL))
     report = classifier_report(scored.where("held_out"), LABEL, SCORE, ["held_out"])

@@ -17,7 +17,7 @@ from tabloom.functions.metrics import accuracy, log_loss
 from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.models.network import DenseClassifier, halving_widths
 from tabloom.models.search import Integers, Study
-from tabloom.models.validation import training_table
+from tabloom.models.validation import fits_at_once, training_table
 from tabloom.operators.correlation import select_by_threshold, target_correlations
 from tabloom.operators.splits import leading_rows, random_holdout, repeated_holdouts
 from tabloom.plans.budgets import full_run
@@ -65,7 +65,8 @@ def loan_tuned_network_submission(
         return {"loss": [loss], "accuracy": [share_right]}
 
     study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, objectives, seed)
-    model = network(**study.best(study.run(evaluate, trials, patience, reset=False)).params).fit(rows)
+    history = study.run(evaluate, trials, patience, reset=False, at_once=fits_at_once(rows))
+    model = network(**study.best(history).params).fit(rows)
     scored = model.transform(expansion.transform(spread(loans)))
     result = materialize(scored.select(*KEY, "outlier", "held_out", F.col(SCORE).alias("probability")))
     export_predictions(result.where(TO_SCORE), f"{folder}/probabilities", "id", "probability", LABEL)

@@ -18,7 +18,7 @@ from tabloom.functions.sql import quote
 from tabloom.models.linear import RidgeClassifier
 from tabloom.models.search import Integers, Study, Uniform
 from tabloom.models.trees import BoostedClassifier
-from tabloom.models.validation import cross_predict, holdout_splits, per_split, training_table
+from tabloom.models.validation import cross_predict, fits_at_once, holdout_splits, per_split, training_table
 from tabloom.operators.evaluation import classification_metrics, classifier_report
 from tabloom.operators.profile import numeric_cells, zero_profile
 from tabloom.operators.roc import roc_auc
@@ -200,7 +200,7 @@ def fraud_tuned_detection(
         return per_split(report.withColumns(measured), *measures)
 
     study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, dict.fromkeys(measures, "maximize"), seed)
-    history = study.run(evaluate, trials)
+    history = study.run(evaluate, trials, at_once=fits_at_once(rows))
     winners = {name: study.best(history, name).number for name in measures}
     numbers = sorted(set(winners.values()))
     scored = encoding.transform(payments)

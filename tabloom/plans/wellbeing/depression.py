@@ -19,7 +19,7 @@ from tabloom.models.network import DenseClassifier, halving_widths
 from tabloom.models.search import Integers, Study
 from tabloom.models.sweeps import cross_validate_ridge_classifier
 from tabloom.models.trees import DropoutBoosting, ForestClassifier
-from tabloom.models.validation import cross_predict, fold_splits, training_table
+from tabloom.models.validation import cross_predict, fits_at_once, fold_splits, training_table
 from tabloom.operators.correlation import select_by_threshold
 from tabloom.operators.evaluation import classification_metrics
 from tabloom.operators.moments import moments
@@ -149,7 +149,7 @@ def depression_network_tuning(
         return {name: model.transform(table).agg(log_loss(LABEL, SCORE)).first() for name, table in judged.items()}
 
     study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, dict.fromkeys(judged, "minimize"), seed)
-    scored = fit(**study.best(study.run(evaluate, trials)).params).transform(answers)
+    scored = fit(**study.best(study.run(evaluate, trials, at_once=fits_at_once(rows))).params).transform(answers)
     measures = [log_loss(LABEL, SCORE).alias("log_loss"), accuracy(LABEL, SCORE).alias("accuracy")]
     write_report(scored.where("subset = 'test'").agg(*measures), f"{folder}/test_report")
     return scored.select("id", "subset", F.col(SCORE).alias("probability"))

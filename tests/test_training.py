@@ -90,6 +90,7 @@ def test_a_crashed_study_resumes_into_the_trials_of_an_unbroken_one(spark, tmp_p
     assert len(evaluated) == 15 and all(type(trial.params["n"]) is int for trial in resumed)
     assert study.best(resumed).scores["loss"] == min(trial.scores["loss"] for trial in resumed)
     assert study.best(resumed, "size") == max(resumed, key=lambda trial: trial.params["n"])
+    assert len(study.run(crashing_once, 3)) == 14
     assert trial_running_best(spark, tmp_path).count() == 28
     with pytest.raises(ValueError, match="use a new name"):
         Study(store, "resumed", {"other": Uniform(0, 1)}, objectives).run(bowl, 1)
