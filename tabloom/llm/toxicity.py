@@ -21,12 +21,12 @@ from tabloom.functions.draws import DEFAULT_SEED
 from tabloom.llm.blocks import BLOCK_SCHEMA, bundles, reduce_shards, scatter, shard_of, shards_for, sum_blocks
 from tabloom.llm.corpus import labelled_texts, texts_of
 from tabloom.llm.identity_terms import IDENTITY_TERMS, IdentitySwaps
-from tabloom.llm.vectors import distinct, loads, lookup, mix, plain_words, sum_by_key, text_slices
+from tabloom.llm.vectors import distinct, hash_spans, lookup, mix, plain_words, sum_by_key, text_slices
 from tabloom.runtime import collect_bounded, spread
 
-PREFIX_BYTES = range(4, 9)
-# The G statistic that a feature unrelated to the label exceeds about three times in a hundred thousand.
-MIN_EVIDENCE = 16.0
+PREFIX_BYTES = range(4, 13)
+# The G statistic that a feature unrelated to the label exceeds once in a thousand times.
+MIN_EVIDENCE = 10.83
 MAX_COUNTERFACTUAL_CHANGES = 1_000_000
 MAX_NEWTON_STEPS = 200
 
@@ -38,11 +38,12 @@ _ROWS_PER_BLOCK = 1_024
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashed features and the text of each: first the words, then their beginnings of each length."""
     words = plain_words(texts)
-    owners, heads = words.owners(), loads(words.data, "<u8")[words.starts]
+    owners = words.owners()
     yield (words.hashes() >> 64 - _FEATURE_BITS).view(np.int64), owners
     for length in PREFIX_BYTES:
         enough = np.flatnonzero(words.lengths >= length)
-        yield (mix(heads[enough] << 64 - 8 * length) >> 64 - _FEATURE_BITS).view(np.int64), owners[enough]
+        beginnings = mix(hash_spans(words.data, words.starts[enough], np.full(len(enough), length)))
+        yield (beginnings >> 64 - _FEATURE_BITS).view(np.int64), owners[enough]
 
 
 def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
