@@ -9,6 +9,13 @@ from tabloom.sources.keyed_table import KeyedTable
 from tabloom.sources.tables import SCHEMAS
 
 FILES_PER_BATCH = 1_000
+# State that is never expired belongs on disk, and a batch should checkpoint only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -16,9 +23,17 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def _run(writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> None:
+    """Run a stream with those of ``STATE_SETTINGS`` that the session leaves open. The session itself stays as it is."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
     try:
         query.awaitTermination()
     finally:
@@ -30,7 +45,8 @@ def append_stream(rows: DataFrame, folder: str, every: str | None = None) -> Dat
 
     The stream stops when it has caught up, unless it is to go on at an interval such as ``every="1 minute"``.
     """
-    _run(rows.writeStream.format("parquet").option("path", f"{folder}/table"), f"{folder}/checkpoint", every)
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/table")
+    _run(rows.sparkSession, writer, f"{folder}/checkpoint", every)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table")
 
 
@@ -41,5 +57,5 @@ def upsert_stream(aggregate: DataFrame, key: Sequence[str], folder: str, every:
     """
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, key)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
-    _run(writer, f"{folder}/checkpoint", every)
+    _run(aggregate.sparkSession, writer, f"{folder}/checkpoint", every)
     return table.read()

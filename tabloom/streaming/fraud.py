@@ -1,7 +1,7 @@
 """Fraud scores and daily quality measures over the live payment feed.
 
 A payment may be delivered again at any time, and a late one must still count, so no watermark applies. The state is
-one key per payment, spread over the executors; use the RocksDB state store once that outgrows their memory.
+one key per payment, spread over the executors' disks by RocksDB unless the session names another state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -12,6 +12,8 @@ from tabloom.streaming.studies import follow_best_trials
 from tests import brute_force
 from tests.helpers import assert_close, load, to_pandas
 
+PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+
 
 def deliver(tables, table, feed, start, stop):
     """Drop a stretch of a table, given in shares of its rows, into a feed folder."""
@@ -21,6 +23,10 @@ def deliver(tables, table, feed, start, stop):
     return str(feed)
 
 
+def state_is_in_rocksdb(folder):
+    return any((folder / "checkpoint" / "state").rglob("*.changelog"))
+
+
 def test_each_payment_is_scored_once_across_redeliveries_and_restarts(spark, odd_tables, tmp_path):
     fraud_train_ridge(spark, odd_tables, f"{tmp_path}/model")
     for start, stop in [(0.4, 1), (0, 0.6)]:
@@ -31,7 +37,7 @@ def test_each_payment_is_scored_once_across_redeliveries_and_restarts(spark, odd
     scaled = brute_force.standardised(features, features)
     weights, intercept = brute_force.linear_fit(scaled, 2 * payments.isfraud - 1, ridge=1.0)
     assert_close(result.score, scaled @ weights + intercept)
-    assert (result.predicted == (result.score > 0)).all()
+    assert (result.predicted == (result.score > 0)).all() and state_is_in_rocksdb(tmp_path / "scores")
 
 
 def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, odd_tables, tmp_path, monkeypatch):
@@ -51,6 +57,16 @@ def test_a_batch_replayed_after_a_crash_is_not_counted_twice(spark, odd_tables,
     days = payments.groupby((payments.step - 1) // 24)[["n", "isfraud", "isflaggedfraud", "caught"]].sum()
     assert_close(result[["day_no", "n_payments", "n_fraud", "n_flagged", "n_caught"]], days.reset_index())
     assert_close(result.flag_f2, 5 * days.caught / np.maximum(4 * days.isfraud + days.isflaggedfraud, 1))
+    assert state_is_in_rocksdb(tmp_path / "days") and spark.conf.get(PROVIDER, None) is None
+
+
+def test_a_state_store_that_the_session_names_is_used(spark, odd_tables, tmp_path):
+    spark.conf.set(PROVIDER, spark.conf.get(PROVIDER))
+    try:
+        follow_daily_flag_metrics(spark, deliver(odd_tables, "payments", tmp_path / "feed", 0, 0.1), f"{tmp_path}/days")
+    finally:
+        spark.conf.unset(PROVIDER)
+    assert not state_is_in_rocksdb(tmp_path / "days")
 
 
 def test_streamed_best_trials_equal_the_batch_result(spark, odd_tables, tmp_path):
