@@ -9,7 +9,7 @@ from tabloom.operators.joins import Lookup
 from tabloom.operators.splits import with_batches
 from tabloom.runtime import local_frame, output_folder, spread
 from tabloom.sources.csv_files import read_written_csv, write_csv
-from tabloom.sources.saved import load_or_compute, save_table, write_corpus, write_shards
+from tabloom.sources.saved import load_or_compute, read_corpus, save_table, write_corpus, write_shards
 from tabloom.sources.tables import read_table
 from tabloom.text.entities import count_mentions
 from tabloom.text.wordpiece import PAD, PieceLearner, PieceVocabulary
@@ -100,7 +100,7 @@ def review_corpus_export(spark: SparkSession, input_dir: str, output_dir: str |
     """Write the labelled texts as a plain-text ``corpus``, and count the copies of each line in it."""
     folder = f"{output_folder(spark, output_dir, 'review_corpus_export')}/corpus"
     write_corpus(read_table(spark, input_dir, "movie_reviews").where(LABELLED), "text", folder)
-    return spark.read.text(folder).groupBy(F.col("value").alias("line")).agg(F.count("*").alias("n_copies"))
+    return read_corpus(spark, folder).groupBy("line").agg(F.count("*").alias("n_copies"))
 
 
 def review_training_batches(

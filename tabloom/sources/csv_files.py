@@ -51,13 +51,13 @@ def read_csv(
     null_tokens: Sequence[str] = NULL_TOKENS,
     multi_line: bool = True,
 ) -> DataFrame:
-    """Read files that share one header against a declared schema.
+    """Read files that share one header against a declared schema. A file with another header fails the job.
 
     Columns are matched by name, ignoring case and reading spaces as underscores; others, such as a saved row index,
     are left out. Turn ``multi_line`` off for files without quoted line breaks, so that Spark can split large ones.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    raw = spark.read.options(**_DIALECT, multiLine=multi_line).csv(path)
+    raw = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
     headers = {normalize_name(name): name for name in raw.columns}
     absent = [name for name in schema.names if normalize_name(name) not in headers]
     if absent:

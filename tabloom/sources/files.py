@@ -75,12 +75,12 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"Could not publish {path}")
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """Read one file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """Read one file, or its first ``limit`` bytes."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 
@@ -93,3 +93,11 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a JSON document."""
     return json.loads(read_bytes(spark, path))
+
+
+def pin_settings(spark: SparkSession, path: str, **settings: Any) -> None:
+    """Record the settings that some saved state depends on, or refuse to go on if others were recorded before."""
+    if not exists(spark, path):
+        publish_bytes(spark, path, json.dumps(settings).encode())
+    elif (saved := read_json(spark, path)) != json.loads(json.dumps(settings)):
+        raise ValueError(f"The saved state was made with {saved}, not {settings}; use a new name or folder")

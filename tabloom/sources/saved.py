@@ -2,11 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabloom.functions.sql import column
-from tabloom.sources.files import is_complete, table_writer
+from tabloom.runtime import map_concurrently
+from tabloom.sources.files import is_complete, list_names, read_bytes, table_writer
+
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def save_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -27,6 +30,24 @@ def write_corpus(df: DataFrame, text: str, folder: str) -> None:
     table_writer(df.select(column(text)).where(column(text).isNotNull()), folder).text(folder, lineSep="\n")
 
 
+def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line`` of the files that ``write_corpus`` wrote.
+
+    Spark takes a U+FEFF at the start of a file for a byte order mark and drops it. Here it is text, so it is put back.
+    """
+    mark, names = BYTE_ORDER_MARK.encode(), list_names(spark, folder)
+    beginnings = map_concurrently(spark, lambda name: read_bytes(spark, f"{folder}/{name}", len(mark)), names)
+    marked = [name for name, beginning in zip(names, beginnings) if beginning == mark]
+    lines = spark.read.text(folder).selectExpr("value AS line", "_metadata.file_name", "_metadata.file_block_start")
+    if not marked:
+        return lines.select("line")
+    affected = F.col("file_name").isin(marked) & (F.col("file_block_start") == 0)
+    is_first = F.row_number().over(Window.partitionBy("file_name").orderBy("serial")) == 1
+    restored = F.concat(F.when(is_first, BYTE_ORDER_MARK).otherwise(""), "line")
+    numbered = lines.where(affected).withColumn("serial", F.monotonically_increasing_id())
+    return lines.where(~affected).select("line").union(numbered.select(restored))
+
+
 def write_shards(batched: DataFrame, folder: str, by: Sequence[str] = (), batches_per_run: int = 256) -> None:
     """Write rows that have ``batch_no`` and ``slot`` as Parquet files that each hold whole batches, in order."""
     runs = batched.repartition(*by, F.expr(f"batch_no DIV {batches_per_run}"))

@@ -38,6 +38,7 @@ SCHEMAS = {
         params_n_layers double, params_optimizer string, started_at timestamp, finished_at timestamp""",
     "word_pieces": "piece_id bigint, piece string, embedding array<float>",
     "entity_terms": "term_id bigint, term string, entity_label string",
+    "text_network": "network_id bigint, onnx_model binary",
 }
 
 LOAN_NUMERIC = [

@@ -5,11 +5,11 @@ are lower-cased, and each punctuation mark and CJK ideograph is a word of its ow
 """
 
 import os
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -34,6 +34,19 @@ MIN_JOINS_PER_PASS = 256
 _PLAIN_SPACE = r"[ \t\r\n]+"
 
 
+def _visible(chunks: pa.Array) -> list[str]:
+    """Chunks without control and format characters. The normaliser's own cleaning would take private-use ones too."""
+    return pc.replace_substring_regex(chunks, r"[\p{Cc}\p{Cf}\x{FFFD}]", "").to_pylist()
+
+
+def _matcher(pieces: Sequence[str]) -> Tokenizer:
+    """Splits words greedily into the longest pieces, and gives their positions in the list."""
+    # Spark already runs one task per core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    positions = {piece: position for position, piece in enumerate(pieces)}
+    return Tokenizer(WordPiece(positions, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARACTERS))
+
+
 def _lists_of(lists: pa.ListArray, items: pa.ListArray) -> pa.ListArray:
     """Concatenate ``items``, which has one list per element of ``lists``, into one list per row."""
     return pa.ListArray.from_arrays(items.offsets.take(lists.offsets), items.values)
@@ -67,15 +80,12 @@ class PieceVocabulary(Fitted):
 
         @F.arrow_udf("array<bigint>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            # Spark already runs one task per core.
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            positions = {piece: position for position, piece in enumerate(pieces)}
-            tokenizer = Tokenizer(WordPiece(positions, unk_token=UNKNOWN, max_input_chars_per_word=MAX_WORD_CHARACTERS))
-            tokenizer.normalizer, tokenizer.pre_tokenizer = BertNormalizer(), BertPreTokenizer()
+            tokenizer = _matcher(pieces)
+            tokenizer.normalizer, tokenizer.pre_tokenizer = BertNormalizer(clean_text=False), BertPreTokenizer()
             for texts in batches:
                 chunks = pc.split_pattern(pc.replace_substring_regex(texts, r"[\t\r\n]", " "), " ")
                 distinct = chunks.values.dictionary_encode()
-                encodings = tokenizer.encode_batch_fast(distinct.dictionary.to_pylist(), add_special_tokens=False)
+                encodings = tokenizer.encode_batch_fast(_visible(distinct.dictionary), add_special_tokens=False)
                 known = pa.array([[ids[position] for position in e.ids] for e in encodings], pa.list_(pa.int64()))
                 yield _lists_of(chunks, known.take(distinct.indices))
 
@@ -106,8 +116,8 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
 
     @F.arrow_udf("array<string>")
     def words_of(chunks: pa.Array) -> pa.Array:
-        normalize, split = BertNormalizer().normalize_str, BertPreTokenizer().pre_tokenize_str
-        words = [[word for word, _ in split(normalize(chunk))] for chunk in chunks.to_pylist()]
+        normalize, split = BertNormalizer(clean_text=False).normalize_str, BertPreTokenizer().pre_tokenize_str
+        words = [[word for word, _ in split(normalize(chunk))] for chunk in _visible(chunks)]
         return pa.array(words, pa.list_(pa.string()))
 
     chunks = df.select(F.explode(F.split(column(text), _PLAIN_SPACE)).alias("chunk")).groupBy("chunk").count()
@@ -115,35 +125,20 @@ def count_words(df: DataFrame, text: str) -> DataFrame:
     return words.groupBy("word").agg(F.sum("count").alias("n"))
 
 
-def _split_word(word: str, pieces: frozenset[str], lengths: Sequence[int]) -> Iterator[str | None]:
-    """Greedy longest-match pieces of a word, with None for a character outside the alphabet."""
-    start = 0
-    while start < len(word):
-        prefix, piece, size = CONTINUATION if start else "", None, 1
-        for length in lengths:
-            if start + length <= len(word) and (candidate := prefix + word[start : start + length]) in pieces:
-                piece, size = candidate, length
-                break
-        yield piece
-        start += size
-
-
 def _count_joins(words: DataFrame, known: Sequence[str]) -> DataFrame:
     """How often each ``piece`` would arise from joining two adjacent pieces under the current vocabulary."""
-    pieces = frozenset(known)
-    lengths = sorted({len(piece.removeprefix(CONTINUATION)) for piece in known}, reverse=True)
+    pieces, tails = pa.array(known), pa.array([piece.removeprefix(CONTINUATION) for piece in known])
+    continues = np.array([piece.startswith(CONTINUATION) for piece in known])
 
-    def count(batches):
+    def adjacent_pieces(batches):
+        matcher = _matcher(pieces.to_pylist())
         for batch in batches:
-            joins = Counter()
-            for word, n in zip(batch["word"].to_pylist(), batch["n"].to_pylist()):
-                for left, right in pairwise(_split_word(word, pieces, lengths)):
-                    if left and right:
-                        joins[left + right.removeprefix(CONTINUATION)] += n
-            columns = [pa.array(list(joins), pa.string()), pa.array(list(joins.values()), pa.int64())]
-            yield pa.record_batch(columns, ["piece", "n"])
-
-    return words.mapInArrow(count, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
+            split = np.array(matcher.encode(batch["word"].to_pylist(), is_pretokenized=True).ids, np.int64)
+            inner, owners = np.flatnonzero(continues[split]), np.cumsum(~continues[split]) - 1
+            joined = pc.binary_join_element_wise(pieces.take(split[inner - 1]), tails.take(split[inner]), "")
+            yield pa.record_batch({"piece": joined, "n": batch["n"].take(owners[inner])})
+
+    return words.mapInArrow(adjacent_pieces, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
 
 
 @dataclass

@@ -1,5 +1,7 @@
 """Whole-word vocabularies. They grow with the corpus, so they stay tables."""
 
+from dataclasses import dataclass
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -12,6 +14,7 @@ from tabloom.operators.joins import Lookup
 from tabloom.operators.order_statistics import order_statistics
 from tabloom.operators.ranking import with_position
 from tabloom.runtime import materialize
+from tabloom.stages import Fitted
 
 PADDING_ID = 0
 UNKNOWN_ID = 1
@@ -104,6 +107,19 @@ def encode_words(
     return encoded.selectExpr(*map(quote, carried), f"{kept} AS token_ids", f"{n_unknown} AS n_unknown")
 
 
+@dataclass
+class WordVocabulary(Fitted):
+    """``encode_words`` as a stage, which is saved together with its table of ``words`` and its settings."""
+
+    words: DataFrame
+    key: str
+    text: str
+    length: int
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return encode_words(df, self.key, self.text, Lookup.of(self.words, "word"), self.length)
+
+
 def scaled_encoding(token_ids: str, vocabulary_size: int, length: int) -> Column:
     """Exactly ``length`` floats: the ids divided by the vocabulary size, then padding."""
     scaled = F.expr(f"transform({quote(token_ids)}, id -> id / {vocabulary_size})")

@@ -13,7 +13,7 @@ from tabloom.sources.tables import SCHEMAS
 NAN = float("nan")
 NEVER_NULL = {
     *("step", "isfraud", "isflaggedfraud", "arrived_at", "loan_status", "file_name", "content", "piece", "embedding"),
-    *("study_name", "trial_number", "trial_state", "objectives", "started_at", "term"),
+    *("study_name", "trial_number", "trial_state", "objectives", "started_at", "term", "onnx_model"),
 }
 CATEGORIES = ["", " ", "Rent", "it's", "a.b`c", "back\\slash", "${system:user.name}", "é", "line\nbreak"]
 TEXTS = [
@@ -23,6 +23,7 @@ TEXTS = [
     '"',
     "ends with a backslash\\",
     '\\"quoted\\", twice ""',
+    "\ufeffmarked a\ue000 private",
     "lone\rreturn\r",
     "crlf\r\ninside\n",
     "[UNK] [SEP] ##ing # \x0bvertical\x0cfeed\x85next line",

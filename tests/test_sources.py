@@ -9,8 +9,9 @@ from tabloom.runtime import local_frame
 from tabloom.sources import keyed_table
 from tabloom.sources.csv_files import read_csv, read_written_csv, write_csv
 from tabloom.sources.csv_uploads import parse_uploads
-from tabloom.sources.saved import load_or_compute
+from tabloom.sources.saved import load_or_compute, read_corpus, write_corpus
 from tabloom.sources.tables import read_table
+from tabloom.sources.trial_store import TRIAL_SCHEMA, TrialStore
 
 
 def test_every_mix_of_special_characters_survives_csv(spark, tmp_path):
@@ -31,6 +32,25 @@ def test_csv_input_is_matched_by_name_and_typed(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/movie_reviews.csv", "stars int")
 
 
+def test_files_with_swapped_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,age\n1,30\n")
+    (tmp_path / "b.csv").write_text("age,id\n41,2\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, str(tmp_path), "id bigint, age double").collect()
+
+
+def test_a_corpus_keeps_a_leading_byte_order_mark(spark, tmp_path):
+    texts = ["\ufeffsame", "\ufeffsame", "same"]
+    write_corpus(local_frame(spark, zip(texts), "text string").coalesce(1), "text", f"{tmp_path}/corpus")
+    assert sorted(row.line for row in read_corpus(spark, f"{tmp_path}/corpus").collect()) == sorted(texts)
+
+
+def test_each_study_resumes_after_its_highest_trial(spark, tmp_path):
+    store, trials = TrialStore(spark, str(tmp_path)), [(1, "a", 0), (2, "a", 7), (3, "b", 2)]
+    store.upsert(local_frame(spark, [(*trial, "FAIL", [], {}, {}, {}, None, None) for trial in trials], TRIAL_SCHEMA))
+    assert sorted(store.trials_with_next_number().select("trial_id", "next_number").collect()) == [(1, 8), (2, 8), (3, 3)]
+
+
 def test_uploads_are_read_from_a_folder_of_files(spark, tmp_path):
     (tmp_path / "policy_files").mkdir()
     (tmp_path / "policy_files" / "a.csv").write_text("\ufeffid,Age\n1,30\n2,old\n", encoding="utf-8")
