@@ -4,12 +4,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import DoubleType
 
 from tabloom.functions.sql import column
 from tabloom.runtime import collect_bounded
-from tabloom.sources.files import read_bytes
 
 MAX_EMBEDDINGS = 1_000_000
 
@@ -17,7 +16,7 @@ MAX_EMBEDDINGS = 1_000_000
 NetworkLoader = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
 
-def network_score(token_ids: str | Column, length: int, loader: NetworkLoader, batch_size: int = 1_024) -> Column:
+def network_score(token_ids: str | Column, length: int, loader: NetworkLoader, batch_size: int = 128) -> Column:
     """The network's output for arrays of exactly ``length`` token ids."""
     score = predict_batch_udf(loader, return_type=DoubleType(), batch_size=batch_size, input_tensor_shapes=[[length]])
     return score(column(token_ids))
@@ -39,9 +38,8 @@ def pooled_embedding_network(embeddings: DataFrame, head: Sequence[float]) -> Ne
     return lambda: predict
 
 
-def onnx_network(spark: SparkSession, path: str) -> NetworkLoader:
-    """A network saved in ONNX format, with one input of 64-bit token ids. Executors need ``onnxruntime``."""
-    saved = read_bytes(spark, path)
+def onnx_network(saved: bytes) -> NetworkLoader:
+    """The network in the bytes of an ONNX file, with one input of 64-bit token ids. Executors need ``onnxruntime``."""
 
     def load():
         import onnxruntime

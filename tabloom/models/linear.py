@@ -76,8 +76,8 @@ def _coordinate_descent(matrix: np.ndarray, vector: np.ndarray, l1: float) -> np
             pull = vector[j] - matrix[j] @ weights + matrix[j, j] * weights[j]
             weights[j] = (pull - np.copysign(l1, pull)) / matrix[j, j] if abs(pull) > l1 else 0.0
         if np.abs(weights - previous) @ spread <= 1e-13 * (np.abs(weights) @ spread):
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"The fit did not converge in {MAX_COORDINATE_SWEEPS} sweeps")
 
 
 def solve_linear(
@@ -129,7 +129,8 @@ def minimise_loss(
 ) -> tuple[np.ndarray, float]:
     """Weights on the derived features, and an intercept, that minimise the summed loss plus ``l2 / 2 * |weights|²``.
 
-    It stops once a Newton step promises to lower the objective by less than ``tolerance`` of it.
+    It stops once a Newton step promises to lower the objective by less than ``tolerance`` of it, and fails if that
+    takes more than ``max_passes``.
     """
 
     def add(left, right):
@@ -159,9 +160,9 @@ def minimise_loss(
         accepted, lowest = accepted - step, objective
         step = _smallest_solution(hessian, gradient)
         if gradient @ step <= tolerance * max(objective, 1.0):
-            break
-    solution = accepted - step
-    return solution[:-1], float(solution[-1])
+            solution = accepted - step
+            return solution[:-1], float(solution[-1])
+    raise ArithmeticError(f"The fit did not converge in {max_passes} passes")
 
 
 @dataclass

@@ -46,21 +46,35 @@ class TrainingRun:
     """The saved state of one training, in a folder.
 
     Each epoch publishes one file with its weights and the history so far, from which the rate and the patience left
-    follow. ``log.csv`` is written from that history, so a restart never logs an epoch twice.
+    follow. ``log.csv`` is written from that history, so a restart never logs an epoch twice. A restart goes on from
+    the last epoch's weights, or with ``from_best`` from the best epoch's.
     """
 
     spark: SparkSession
     folder: str
-
-    def train(self, train_epoch: TrainEpoch, schedule: Schedule, stop_after: int | None = None) -> np.ndarray:
-        """Go on from the last saved epoch, at most to epoch ``stop_after``, and return the best epoch's weights."""
+    from_best: bool = False
+
+    def train(
+        self,
+        train_epoch: TrainEpoch,
+        schedule: Schedule,
+        stop_after: int | None = None,
+        on_best: Callable[[np.ndarray], None] = lambda weights: None,
+    ) -> np.ndarray:
+        """Go on from the saved state, at most to epoch ``stop_after``, and return the best epoch's weights.
+
+        ``on_best`` gets the weights of every epoch that is the best so far.
+        """
         weights, history = self._latest()
         resumed = bool(history)
         if resumed:
             self._write_log(history)
+            weights = self._load(best_epoch(history))[0] if self.from_best else weights
         while (rate := schedule.next_rate(history)) is not None and len(history) < (stop_after or schedule.epochs):
             weights, measures = train_epoch(weights, rate)
             history.append({"epoch": len(history) + 1, "resumed": resumed, "learning_rate": rate, **measures})
+            if best_epoch(history) == len(history):
+                on_best(weights)
             content = io.BytesIO()
             np.savez(content, weights=weights, history=json.dumps(history))
             publish_bytes(self.spark, self._path(len(history)), content.getvalue())

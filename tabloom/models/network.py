@@ -1,7 +1,7 @@
 """Dense networks, trained by MLlib's multilayer perceptron."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -14,6 +14,7 @@ from tabloom.functions.sql import quote
 from tabloom.models.mllib import CLASSIFIER_COLUMNS, MllibModel, labelled_vectors
 from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.runtime import local_frame
+from tabloom.sources.files import pin_settings
 from tabloom.stages import Learner
 
 # MLlib caches rows in dense blocks. Blocks of megabytes take more heap than Spark accounts for, so they are kept small.
@@ -59,6 +60,8 @@ class DenseClassifier(Learner):
         The ``"gd"`` solver follows the schedule's learning rate; ``"l-bfgs"`` finds its own step lengths.
         """
         width = feature_width(df)
+        settings = asdict(self) | {"width": width, "solver": solver, "learning_rate": schedule.learning_rate}
+        pin_settings(run.spark, f"{run.folder}/settings.json", **settings)
 
         def train_epoch(weights, rate):
             model = self._train(df.where(~validating), width, weights, maxIter=self.steps, solver=solver, stepSize=rate)

@@ -1,10 +1,11 @@
 """A logistic classifier on bags of token ids, trained epoch by epoch.
 
-MLlib's logistic regression cannot start from saved weights, which resuming needs. An epoch here is one step along the
-gradient scaled by the damped diagonal of the Hessian. Both are sums over all rows, so the result does not depend on how
-the rows are partitioned.
+A vocabulary grows with the corpus, so the weights are a table keyed by token and never reach the driver. An epoch is
+one step along the gradient scaled by the damped diagonal of the Hessian, both of which are sums by token.
 """
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,105 +13,119 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.batches import PackedBatches
 from tabloom.functions.arrays import SCORE
 from tabloom.functions.sql import column
-from tabloom.models.linear import logistic_loss
 from tabloom.models.monitor import Schedule, TrainingRun
+from tabloom.operators.joins import Lookup
 from tabloom.operators.roc import progress_report
+from tabloom.runtime import materialize
 from tabloom.stages import Fitted
 
 TOKEN_IDS = "token_ids"
-# A larger vocabulary shares weights between tokens, so that the model has a fixed size.
-MAX_WEIGHTS = 1 << 18
+# Every bag holds this token once; its weight is the intercept.
+INTERCEPT = -1
 # A token's step is halved when it is seen in only this many documents, which keeps rare tokens from being memorised.
 DAMPING_DOCUMENTS = 30
 
+_WEIGHT_SCHEMA = "token bigint, weight double"
+_PROBABILITY = "1 / (1 + exp(-_log_odds))"
+# Products are summed as integers of this unit, so equal bags get equal sums in whatever order their tokens arrive.
+_UNITS = 2**40
 
-def _bags(token_ids: pa.ListArray, n_weights: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse (row, weight, value) entries: log counts of unit length per row, and a 1 on the last weight."""
-    n_rows, n_tokens = len(token_ids), n_weights - 1
-    rows = np.repeat(np.arange(n_rows), np.diff(token_ids.offsets.to_numpy()))
-    cells, counts = np.unique(rows * n_tokens + token_ids.flatten().to_numpy() % n_tokens, return_counts=True)
-    (rows, tokens), values = np.divmod(cells, n_tokens), 1 + np.log(counts)
-    values /= np.sqrt(np.bincount(rows, values**2))[rows]
-    return np.r_[rows, np.arange(n_rows)], np.r_[tokens, np.full(n_rows, n_tokens)], np.r_[values, np.ones(n_rows)]
 
+def _bag(token_ids: str) -> Column:
+    """The distinct tokens of an array, each with its log count as ``value``, scaled to unit length; and the intercept."""
 
-def _log_odds(bags: tuple, weights: np.ndarray) -> np.ndarray:
-    rows, tokens, values = bags
-    return np.bincount(rows, values * weights[tokens])
+    @F.arrow_udf("array<struct<token: bigint, value: double>>")
+    def bag(lists: pa.Array) -> pa.Array:
+        every_row = np.arange(len(lists))
+        cells = pa.table({"row": lists.value_parent_indices(), "token": lists.flatten()})
+        counted = cells.group_by(["row", "token"], use_threads=False).aggregate([([], "count_all")])
+        rows, tokens, counts = map(np.asarray, counted.sort_by([("row", "ascending"), ("token", "ascending")]).columns)
+        values = 1 + np.log(counts)
+        values /= np.sqrt(np.bincount(rows, values**2))[rows]
+        starts = np.searchsorted(rows, every_row)
+        fields = [np.insert(tokens.astype(np.int64), starts, INTERCEPT), np.insert(values, starts, 1)]
+        entries = pa.StructArray.from_arrays(fields, ["token", "value"])
+        return pa.ListArray.from_arrays(np.append(starts + every_row, len(entries)), entries)
 
+    return bag(token_ids)
 
-@dataclass
-class TokenWeights(Fitted):
-    """Score ``token_ids`` with one weight per token; the last weight is the intercept."""
-
-    weights: list[float]
-
-    def _transform(self, df: DataFrame) -> DataFrame:
-        weights = np.array(self.weights)
-
-        @F.arrow_udf("double")
-        def log_odds(token_ids: pa.Array) -> pa.Array:
-            return pa.array(_log_odds(_bags(token_ids, len(weights)), weights))
-
-        return df.withColumn(SCORE, 1 / (1 + F.exp(-log_odds(TOKEN_IDS))))
-
-
-def _descend(examples: PackedBatches, weights: np.ndarray, rate: float) -> np.ndarray:
-    """One pass finds the direction, and a second the curvature along it, which sets the step length."""
 
-    def derivatives(block):
-        (rows, tokens, values), labels, fitting = block
-        _, slopes, curvatures = logistic_loss(_log_odds(block[0], weights), labels)
-        return rows, tokens, values, slopes * fitting, curvatures * fitting
+def _with_product(rows: DataFrame, key: str, weights: DataFrame, name: str) -> DataFrame:
+    """Add the sum of each row's ``_bag`` under a table of weights. An unknown token weighs nothing."""
+    terms = Lookup.of(weights, "token").attach(rows.select(key, F.inline("_bag")), [key])
+    product = F.expr(f"zeroifnull(sum(bigint(value * weight * {_UNITS}))) / {_UNITS}")
+    return rows.join(terms.groupBy(key).agg(product.alias(name)), key)
 
-    def per_weight(block):
-        rows, tokens, values, slopes, curvatures = derivatives(block)
-        parts = (values * slopes[rows], values**2 * curvatures[rows], curvatures[rows] > 0)
-        return np.stack([np.bincount(tokens, part, len(weights)) for part in parts])
 
-    gradient, diagonal, documents = examples.reduce(per_weight, np.add)
-    damping = DAMPING_DOCUMENTS * diagonal[:-1].sum() / max(documents[:-1].sum(), 1)
-    direction = gradient / np.maximum(diagonal + damping, 1e-12)
+@dataclass
+class TokenWeights(Fitted):
+    """Score the ``token_ids`` of rows with a unique ``key`` by a table of one ``weight`` per ``token``."""
 
-    def along_direction(block):
-        rows, tokens, values, _, curvatures = derivatives(block)
-        return curvatures @ np.bincount(rows, values * direction[tokens]) ** 2
+    weights: DataFrame
+    key: str
 
-    curvature = examples.reduce(along_direction, np.add)
-    return weights - rate * direction * (gradient @ direction) / max(curvature, 1e-12)
+    def _transform(self, df: DataFrame) -> DataFrame:
+        scored = _with_product(materialize(df.withColumn("_bag", _bag(TOKEN_IDS))), self.key, self.weights, "_log_odds")
+        return scored.withColumn(SCORE, F.expr(_PROBABILITY)).drop("_bag", "_log_odds")
+
+
+def _descend(examples: DataFrame, key: str, rate: float) -> tuple[DataFrame, DataFrame]:
+    """The examples after one step, and that step's change of the weights. The curvature along it sets its length."""
+    derivatives = [f"{_PROBABILITY} - _label AS slope", f"({_PROBABILITY}) * (1 - {_PROBABILITY}) AS curvature"]
+    per_token = materialize(
+        examples.where("_fitting")
+        .selectExpr(*derivatives, "inline(_bag)")
+        .groupBy("token")
+        .agg(F.expr("sum(value * slope) AS gradient"), F.expr("sum(value * value * curvature) AS diagonal"), F.count("*"))
+    )
+    typical = per_token.where(f"token != {INTERCEPT}").selectExpr("sum(diagonal) / sum(`count(1)`)").first()[0] or 0.0
+    scaled = F.col("gradient") / F.greatest(F.col("diagonal") + DAMPING_DOCUMENTS * typical, F.lit(1e-12))
+    direction = per_token.select("token", scaled.alias("weight"))
+    moved = materialize(_with_product(examples, key, direction, "_change"))
+    along = moved.where("_fitting").selectExpr("_change", *derivatives)
+    length = along.selectExpr("sum(slope * _change) / greatest(sum(curvature * pow(_change, 2)), 1e-12)").first()[0]
+    step = -rate * (length or 0.0)
+    stepped = moved.withColumn("_log_odds", F.col("_log_odds") + step * F.col("_change")).drop("_change")
+    return stepped, direction.withColumn("weight", step * F.col("weight"))
 
 
 def fit_token_classifier(
     df: DataFrame,
+    key: str,
     label: str,
-    vocabulary_size: int,
     validating: Column,
     run: TrainingRun,
     schedule: Schedule,
-    stop_after: int | None = None,
+    save: Callable[[TokenWeights], None] = lambda model: None,
 ) -> TokenWeights:
-    """Train on the rows that do not validate, log loss, accuracy and AUC per epoch, and keep the best epoch."""
-    n_weights = min(vocabulary_size, MAX_WEIGHTS) + 1
-
-    def prepare(batch):
-        return _bags(batch.column(0), n_weights), np.asarray(batch.column(1)), np.asarray(batch.column(2))
-
-    examples = PackedBatches.of(df.select(TOKEN_IDS, column(label), (~validating).alias("fitting")), prepare)
-
-    def train_epoch(weights, rate):
-        weights = _descend(examples, np.zeros(n_weights) if weights is None else weights, rate)
-
-        def score(block):
-            bags, labels, fitting = block
-            return {"fitting": fitting, "label": labels.astype(np.int32), "log_odds": _log_odds(bags, weights)}
-
-        scored = examples.to_frame(score, "fitting boolean, label int, log_odds double").selectExpr(
-            "if(fitting, 'train', 'validation') AS part", "label", f"1 / (1 + exp(-log_odds)) AS {SCORE}"
-        )
-        report = sorted(progress_report(scored, "label", SCORE, ["part"]).collect())
-        return weights, {f"{row.part}_{name}": row[name] for row in report for name in ("loss", "accuracy", "auc")}
-
-    return TokenWeights(run.train(train_epoch, schedule, stop_after).tolist())
+    """Train on the rows that do not validate, log loss, accuracy and AUC per epoch, and keep the best epoch.
+
+    ``save`` gets every model that is the best so far. Each epoch's weights are written to a table in the run's folder,
+    and the run records that table's name.
+    """
+    spark = df.sparkSession
+    bags = materialize(
+        df.select(key, column(label).alias("_label"), (~validating).alias("_fitting"), _bag(TOKEN_IDS).alias("_bag"))
+    )
+    current, examples = None, bags.withColumn("_log_odds", F.lit(0.0))
+
+    def model(name):
+        return TokenWeights(spark.read.schema(_WEIGHT_SCHEMA).parquet(f"{run.folder}/weights/{name}"), key)
+
+    def train_epoch(name, rate):
+        nonlocal current, examples
+        if name != current:
+            examples = materialize(_with_product(bags, key, model(name).weights, "_log_odds"))
+        examples, weights = _descend(examples, key, rate)
+        if name is not None:
+            weights = weights.union(model(name).weights).groupBy("token").agg(F.sum("weight").alias("weight"))
+        current = uuid.uuid4().hex
+        weights.write.parquet(f"{run.folder}/weights/{current}")
+        scored = examples.selectExpr("if(_fitting, 'train', 'validation') AS part", "_label", f"{_PROBABILITY} AS {SCORE}")
+        report = sorted(progress_report(scored, "_label", SCORE, ["part"]).collect())
+        measures = {f"{row.part}_{measure}": row[measure] for row in report for measure in ("loss", "accuracy", "auc")}
+        return np.array(current), measures
+
+    return model(run.train(train_epoch, schedule, on_best=lambda name: save(model(name))))

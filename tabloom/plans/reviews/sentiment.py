@@ -2,7 +2,7 @@
 
 import hashlib
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,19 +12,21 @@ from tabloom.functions.metrics import accuracy, log_loss
 from tabloom.functions.scalars import label_with_confidence, pad_or_truncate, threshold_score
 from tabloom.models.external import NetworkLoader, network_score, onnx_network, pooled_embedding_network
 from tabloom.models.monitor import Schedule, TrainingRun
-from tabloom.models.tokens import TOKEN_IDS, fit_token_classifier
-from tabloom.operators.joins import Lookup
+from tabloom.models.tokens import TOKEN_IDS, TokenWeights, fit_token_classifier
+from tabloom.operators.joins import union_sources
 from tabloom.operators.splits import random_subsets
 from tabloom.plans.budgets import full_run
 from tabloom.plans.reviews.corpus import KEY, LABELLED, WORDS_PER_REVIEW, read_reviews
-from tabloom.runtime import materialize, output_folder
+from tabloom.runtime import collect_bounded, map_concurrently, materialize, output_folder
 from tabloom.sources.csv_files import write_csv_tables, write_report
+from tabloom.sources.files import pin_settings, read_bytes
 from tabloom.sources.saved import load_or_compute, save_table
 from tabloom.sources.tables import read_table
-from tabloom.stages import save_stage
+from tabloom.stages import load_stage, save_stage
 from tabloom.text.wordpiece import PAD, PieceLearner, PieceVocabulary
-from tabloom.text.words import FIRST_WORD_ID, encode_words, word_vocabulary
+from tabloom.text.words import WordVocabulary, word_vocabulary
 
+EPOCHS = 12
 # The probability from which a review is exported as category 1.
 CATEGORY_THRESHOLD = 0.08
 # The output layer that goes with the embeddings in the word_pieces table.
@@ -41,6 +43,10 @@ def _verdict() -> list[Column]:
     ]
 
 
+def _categories(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr(KEY, "category AS Category")
+
+
 def review_saved_network_scoring(
     spark: SparkSession, input_dir: str, model: str | NetworkLoader | None = None
 ) -> DataFrame:
@@ -49,37 +55,52 @@ def review_saved_network_scoring(
     ``model`` is the path of an ONNX file, or a loader; by default it is the embedding layer saved with the pieces.
     """
     pieces = read_table(spark, input_dir, "word_pieces")
-    loader = onnx_network(spark, model) if isinstance(model, str) else model
+    loader = onnx_network(read_bytes(spark, model)) if isinstance(model, str) else model
     vocabulary = PieceVocabulary.from_table(pieces)
     padded = pad_or_truncate(TOKEN_IDS, vocabulary.length, vocabulary.ids[PAD])
     score = network_score(padded, vocabulary.length, loader or pooled_embedding_network(pieces, SAVED_HEAD))
     return vocabulary.transform(read_reviews(spark, input_dir)).withColumn(SCORE, score).select(KEY, *_verdict())
 
 
+def review_onnx_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every review with the ONNX network in the ``text_network`` table, and export the ``categories``."""
+    (network,) = collect_bounded(read_table(spark, input_dir, "text_network"), 1, "network")
+    scored = materialize(review_saved_network_scoring(spark, input_dir, onnx_network(bytes(network.onnx_model))))
+    write_csv_tables(output_folder(spark, output_dir, "review_onnx_scoring"), categories=_categories(scored))
+    return scored
+
+
+def _learn_words(train: DataFrame, folder: str) -> WordVocabulary:
+    words = load_or_compute(train.sparkSession, f"{folder}/vocabulary", lambda: word_vocabulary(train, KEY, "text"))
+    return WordVocabulary(words, KEY, "text", WORDS_PER_REVIEW)
+
+
+def _train(
+    vocabulary: Transformer, encoded: DataFrame, validating: str, folder: str, epochs: int, run_name: str = "training"
+) -> TokenWeights:
+    """Train on from the best saved epoch, and save every improvement with its vocabulary as ``model``."""
+    spark = encoded.sparkSession
+
+    def save(model):
+        save_stage(spark, PipelineModel([vocabulary, model]), f"{folder}/model")
+
+    run = TrainingRun(spark, f"{folder}/{run_name}", from_best=True)
+    return fit_token_classifier(encoded, KEY, "label", F.col("subset") == validating, run, Schedule(epochs), save)
+
+
 @full_run(epochs=50)
 def review_word_sentiment(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = 5, seed: int = DEFAULT_SEED
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = EPOCHS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Learn a word ``vocabulary`` and a classifier from part of the labelled reviews, and write a ``test_report``."""
     folder = output_folder(spark, output_dir, "review_word_sentiment")
+    pin_settings(spark, f"{folder}/settings.json", job="review_word_sentiment", seed=seed)
     labelled = read_table(spark, input_dir, "movie_reviews").where(LABELLED)
     subset = random_subsets(labelled, [KEY], {"test": 0.2, "validation": 0.3}, seed=seed)
     reviews = read_reviews(spark, input_dir).where(LABELLED).withColumn("subset", subset)
-    vocabulary = load_or_compute(
-        spark, f"{folder}/vocabulary", lambda: word_vocabulary(reviews.where("subset = 'train'"), KEY, "text")
-    )
-    words = Lookup.of(vocabulary, "word")
-    encoded = save_table(encode_words(reviews, KEY, "text", words, WORDS_PER_REVIEW), f"{folder}/encodings")
-    model = fit_token_classifier(
-        encoded.where("subset != 'test'"),
-        "label",
-        words.n_rows + FIRST_WORD_ID,
-        F.expr("subset = 'validation'"),
-        TrainingRun(spark, f"{folder}/training"),
-        Schedule(epochs),
-    )
-    save_stage(spark, model, f"{folder}/model")
-    scored = model.transform(encoded)
+    vocabulary = _learn_words(reviews.where("subset = 'train'"), folder)
+    encoded = save_table(vocabulary.transform(reviews), f"{folder}/encodings")
+    scored = _train(vocabulary, encoded.where("subset != 'test'"), "validation", folder, epochs).transform(encoded)
     measures = [log_loss("label", SCORE).alias("log_loss"), accuracy("label", SCORE).alias("accuracy")]
     write_report(scored.where("subset = 'test'").agg(*measures), f"{folder}/test_report")
     return scored.select(KEY, "subset", F.col(SCORE).alias("probability"))
@@ -90,12 +111,13 @@ def review_wordpiece_sentiment(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    epochs: int = 5,
+    epochs: int = EPOCHS,
     retrain_vocabulary: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Learn word pieces and a classifier, then export ``scored`` texts and ``categories`` of the unlabelled reviews."""
     folder = output_folder(spark, output_dir, "review_wordpiece_sentiment")
+    pin_settings(spark, f"{folder}/settings.json", job="review_wordpiece_sentiment", seed=seed)
     labelled = read_table(spark, input_dir, "movie_reviews").where(LABELLED)
     subset = F.when(F.expr(LABELLED), random_subsets(labelled, [KEY], {"eval": 0.2}, "label", seed)).otherwise("score")
     reviews = read_reviews(spark, input_dir).withColumn("subset", subset)
@@ -105,20 +127,38 @@ def review_wordpiece_sentiment(
     encoded = materialize(vocabulary.transform(reviews).withColumn("text", text_to_export))
     # Saved weights fit only the vocabulary that they were trained with.
     fingerprint = hashlib.sha256("\n".join(vocabulary.pieces()).encode()).hexdigest()[:12]
-    model = fit_token_classifier(
-        encoded.where(LABELLED),
-        "label",
-        len(vocabulary.ids),
-        F.expr("subset = 'eval'"),
-        TrainingRun(spark, f"{folder}/training/{fingerprint}"),
-        Schedule(epochs),
-    )
-    save_stage(spark, PipelineModel([vocabulary, model]), f"{folder}/model")
-    scored = model.transform(encoded).select(KEY, "subset", "text", *_verdict())
+    model = _train(vocabulary, encoded.where(LABELLED), "eval", folder, epochs, f"training/{fingerprint}")
+    scored = materialize(model.transform(encoded).select(KEY, "subset", "text", *_verdict()))
     unlabelled = scored.where("subset = 'score'")
-    write_csv_tables(
-        folder,
-        scored=unlabelled.select(KEY, "text", "probability"),
-        categories=unlabelled.selectExpr(KEY, "category AS Category"),
-    )
+    write_csv_tables(folder, scored=unlabelled.select(KEY, "text", "probability"), categories=_categories(unlabelled))
     return scored.drop("text")
+
+
+def review_score_saved(spark: SparkSession, input_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the review texts with the ``model`` that any sentiment job saved, and export their ``categories``."""
+    texts = read_reviews(spark, input_dir).select(KEY, "text")
+    scored = materialize(load_stage(spark, model_dir).transform(texts).select(KEY, *_verdict()))
+    write_csv_tables(output_folder(spark, output_dir, "review_score_saved"), categories=_categories(scored))
+    return scored
+
+
+@full_run(epochs=50)
+def review_saved_sentiment_scoring(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = EPOCHS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Train and save a ``word`` and a ``wordpiece`` model, then score every review from the saved state alone."""
+    folder = output_folder(spark, output_dir, "review_saved_sentiment_scoring")
+    pin_settings(spark, f"{folder}/settings.json", job="review_saved_sentiment_scoring", seed=seed)
+    everything = read_table(spark, input_dir, "movie_reviews")
+    subset = random_subsets(everything.where(LABELLED), [KEY], {"holdout": 0.2, "validation": 0.15}, "label", seed)
+    seen = read_reviews(spark, input_dir).where(LABELLED).withColumn("subset", subset).where("subset != 'holdout'")
+    learners = {"word": _learn_words, "wordpiece": PieceLearner().load_or_fit}
+
+    def train_then_score(name):
+        vocabulary = learners[name](seen.where("subset = 'train'"), f"{folder}/{name}")
+        _train(vocabulary, vocabulary.transform(seen), "validation", f"{folder}/{name}", epochs)
+        return review_score_saved(spark, input_dir, f"{folder}/{name}/model", f"{folder}/{name}")
+
+    scored = union_sources(dict(zip(learners, map_concurrently(spark, train_then_score, learners))), "model")
+    sides = everything.select(KEY, (F.expr(LABELLED) & (subset == "holdout")).alias("held_out"))
+    return scored.join(sides, KEY).select("model", KEY, "held_out", "probability", "sentiment", "confidence")

@@ -3,6 +3,7 @@ from itertools import pairwise
 from math import ceil
 
 import numpy as np
+import onnxruntime
 import pandas as pd
 import pytest
 
@@ -63,6 +64,15 @@ def test_saved_network_scores_every_review(spark, odd_tables, saved_pieces, spli
     assert_verdicts(result)
 
 
+def test_the_delivered_network_scores_every_review(spark, odd_tables, saved_pieces, split_reviews, tmp_path):
+    result = to_pandas(sentiment.review_onnx_scoring(spark, odd_tables, tmp_path), "review_id")
+    ids, network = saved_pieces.piece_id.to_dict(), load(odd_tables, "text_network").onnx_model.item()
+    inputs = {"piece_ids": np.array([[ids[piece] for piece in padded(row)] for row in split_reviews])}
+    assert_close(result.probability, onnxruntime.InferenceSession(network).run(None, inputs)[0].ravel(), 1e-5)
+    assert_verdicts(result)
+    assert read_csv_folder(tmp_path / "categories").sort_values("review_id").Category.tolist() == result.category.tolist()
+
+
 def test_learned_pieces_are_frequent_joins_that_shorten_words(spark, tables, tmp_path):
     pieces = to_pandas(corpus.review_wordpiece_training(spark, tables, tmp_path), "piece_id").piece.tolist()
     texts = load(tables, "movie_reviews").dropna(subset="label").text
@@ -107,7 +117,7 @@ def test_batches_are_full_shuffled_and_never_split(spark, odd_tables, reviews, t
 
 
 @pytest.mark.trains(job=sentiment.review_word_sentiment)
-def test_word_classifier_ranks_the_test_reviews(tables, trained):
+def test_word_classifier_ranks_the_test_reviews(spark, tables, trained):
     result, output = trained
     labels, sizes = load(tables, "movie_reviews").label.dropna().to_numpy(), result.subset.value_counts()
     assert (sizes.test, sizes.validation) == (ceil(len(labels) / 5), ceil(3 * (len(labels) - sizes.test) / 10))
@@ -115,12 +125,16 @@ def test_word_classifier_ranks_the_test_reviews(tables, trained):
     assert brute_force.auc(labels[is_test], result.probability[is_test]) >= 0.85
     accuracy = ((result.probability > 0.5) == labels)[is_test].mean()
     assert read_csv_folder(output / "test_report").accuracy.item() == pytest.approx(accuracy)
+    reloaded = to_pandas(sentiment.review_score_saved(spark, tables, f"{output}/model")).set_index("review_id")
+    assert reloaded.probability[result.review_id].tolist() == result.probability.tolist()
+    with pytest.raises(ValueError, match="new name or folder"):
+        sentiment.review_word_sentiment(spark, tables, output, seed=1)
 
 
 @pytest.mark.trains(job=sentiment.review_wordpiece_sentiment, epochs=2)
 def test_piece_classifier_resumes_and_exports_categories(spark, tables, trained):
     _, output = trained
-    result = to_pandas(sentiment.review_wordpiece_sentiment(spark, tables, output), "review_id")
+    result = to_pandas(sentiment.review_wordpiece_sentiment(spark, tables, output, epochs=5), "review_id")
     reviews, is_eval = load(tables, "movie_reviews"), result.subset == "eval"
     assert (result.subset == "score").tolist() == reviews.label.isna().tolist()
     assert_class_shares(is_eval, reviews.label, 0.2)
@@ -132,3 +146,17 @@ def test_piece_classifier_resumes_and_exports_categories(spark, tables, trained)
     assert log.resumed.tolist() == [False, False, True, True, True] and "validation_auc" in log
     exported = read_csv_folder(output / "categories").sort_values("review_id")
     assert exported.Category.tolist() == result.category[result.subset == "score"].tolist()
+
+
+@pytest.mark.trains(job=sentiment.review_saved_sentiment_scoring)
+def test_both_saved_models_score_every_review(tables, trained):
+    (result, output), reviews = trained, load(tables, "movie_reviews")
+    for name in ("word", "wordpiece"):
+        own = result[result.model == name].reset_index()
+        assert own.review_id.tolist() == reviews.review_id.tolist() and not own.held_out[reviews.label.isna()].any()
+        assert_class_shares(own.held_out, reviews.label, 0.2)
+        needed = 0.85 if reviews.label.count() >= 5_000 else 0.7
+        assert brute_force.auc(reviews.label[own.held_out], own.probability[own.held_out]) >= needed
+        assert (own.probability.groupby(reviews.text.str.lower()).nunique() == 1).all()
+        exported = read_csv_folder(output / name / "categories").sort_values("review_id")
+        assert exported.Category.tolist() == (own.probability >= 0.08).tolist()

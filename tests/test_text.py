@@ -8,7 +8,7 @@ from tabloom.models.external import network_score, onnx_network
 from tabloom.operators.joins import Lookup
 from tabloom.runtime import local_frame
 from tabloom.text.entities import count_mentions
-from tabloom.text.wordpiece import SPECIAL_PIECES, PieceLearner, PieceVocabulary
+from tabloom.text.wordpiece import SPECIAL_PIECES, PieceLearner, PieceVocabulary, count_words
 from tabloom.text.words import encode_words, word_vocabulary
 from tests import brute_force
 
@@ -39,6 +39,13 @@ def test_pieces_are_matched_greedily(spark):
     assert token_ids(PieceVocabulary(ids, length=2, add_markers=False).transform(texts)) == [[6, 8], [], [5, 5]]
 
 
+def test_control_characters_go_but_private_use_ones_stay(spark):
+    texts = texts_frame(spark, ["a\ue000", "\u200ba\x00\ufffd"])
+    vocabulary = PieceVocabulary(dict(zip([*SPECIAL_PIECES, "a"], range(6))), add_markers=False)
+    assert token_ids(vocabulary.transform(texts)) == [[1], [5]]
+    assert sorted(count_words(texts, "text").collect()) == [("a", 1), ("a\ue000", 1)]
+
+
 def test_learning_ends_when_no_join_repeats_and_is_then_reused(spark, tmp_path):
     learner, folder = PieceLearner(alphabet=4), str(tmp_path)
     pieces = learner.load_or_fit(texts_frame(spark, ["abc abc ca # # z"]), folder).pieces()
@@ -69,7 +76,7 @@ def message(*fields):
     return encoded
 
 
-def test_an_onnx_network_scores_token_ids(spark, tmp_path):
+def test_an_onnx_network_scores_token_ids(spark):
     def tensor(name, element_type):
         return message((1, name), (2, message((1, message((1, element_type))))))
 
@@ -77,7 +84,7 @@ def test_an_onnx_network_scores_token_ids(spark, tmp_path):
     cast = message((1, "x"), (2, "f"), (4, "Cast"), (5, message((1, "to"), (3, 1)) + b"\xa0\x01\x02"))
     sigmoid = message((1, "f"), (2, "y"), (4, "Sigmoid"))
     graph = message((1, cast), (1, sigmoid), (2, "g"), (11, tensor("x", 7)), (12, tensor("y", 1)))
-    (tmp_path / "model.onnx").write_bytes(message((1, 8), (7, graph), (8, message((2, 13)))))
+    network = onnx_network(message((1, 8), (7, graph), (8, message((2, 13)))))
     df = local_frame(spark, [([0],), ([2],)], "ids array<bigint>")
-    scores = df.select(network_score("ids", 1, onnx_network(spark, f"{tmp_path}/model.onnx"))).collect()
+    scores = df.select(network_score("ids", 1, network)).collect()
     assert [row[0] for row in scores] == pytest.approx([0.5, 1 / (1 + math.exp(-2))])

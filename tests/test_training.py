@@ -1,14 +1,18 @@
 """Solvers, early stopping, monitored training and parameter search."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from tabloom.models import trees
+from tabloom.models import linear
 from tabloom.models.linear import SupportVectorClassifier, solve_linear
 from tabloom.models.monitor import Schedule, TrainingRun
-from tabloom.models.network import halving_widths
+from tabloom.models.network import DenseClassifier, halving_widths
 from tabloom.models.search import Choice, Integers, Study, Uniform
+from tabloom.models.tokens import fit_token_classifier
 from tabloom.operators.moments import Moments, matrix_moments
 from tabloom.plans.studies.trials import trial_running_best
 from tabloom.runtime import local_frame
@@ -37,13 +41,21 @@ def test_widths_halve_down_to_a_floor():
     assert halving_widths(100, 4, minimum=25) == [100, 50, 25, 25]
 
 
-def test_boosting_grows_its_budget_until_patience_runs_out(spark, monkeypatch):
-    assert trees.best_before_giving_up([5, 4, 4, 6, 1], patience=2) == (1, True)
-    monkeypatch.setattr(trees, "FIRST_TREE_BUDGET", 2)
-    rows = spark.range(0, 200, 1, 1).selectExpr("id", "array(double(hash(id))) AS features", "hash(id, 1) / 1e9 AS y")
-    booster = trees.BoostedRegressor("y", trees=10_000, max_depth=2, learning_rate=0.5)
-    n_trees, error = booster.stop_early(rows.where("id < 100"), rows.where("id >= 100"), patience=3)
-    assert n_trees < 30 and error > 1
+def test_a_solver_that_does_not_converge_says_so(spark, monkeypatch):
+    df = local_frame(spark, [([x, x + x % 2], int(x > 3)) for x in range(9)], "features array<double>, y int")
+    with pytest.raises(ArithmeticError, match="2 passes"):
+        linear.minimise_loss(linear.pack_examples(df, "y")[0], linear.logistic_loss, lambda x: x, 1, 1e-9, max_passes=2)
+    monkeypatch.setattr(linear, "MAX_COORDINATE_SWEEPS", 2)
+    with pytest.raises(ArithmeticError, match="2 sweeps"):
+        linear.LinearRegressor("y", linear.lasso(0.001)).fit(df)
+
+
+def test_tokens_far_apart_learn_opposite_weights(spark, like_a_cluster, tmp_path):
+    rows = [(n, [2 + n % 2 * 2**18, 7], n % 2) for n in range(40)]
+    df, saved = local_frame(spark, rows, "id bigint, token_ids array<bigint>, y int"), []
+    run = TrainingRun(spark, str(tmp_path))
+    weights = dict(fit_token_classifier(df, "id", "y", F.expr("id < 8"), run, Schedule(2), saved.append).weights.collect())
+    assert weights[2] < -1 and weights[2 + 2**18] == pytest.approx(-weights[2]) and len(saved) == 2
 
 
 def scripted(losses):
@@ -64,6 +76,27 @@ def test_rate_cuts_and_early_stopping_survive_restarts(spark, tmp_path, stops):
     assert_close(log.learning_rate * 1e6, [3, 3, 3, 1.5, 1.5, 1.5, 1])
 
 
+def test_a_run_can_restart_from_its_best_epoch(spark, tmp_path):
+    starts, improvements = [], []
+
+    def train_epoch(weights, rate):
+        starts.append(None if weights is None else weights.item())
+        return np.array([len(starts)]), {"validation_loss": [5, 3, 4, 4.5, 2][len(starts) - 1]}
+
+    for stop_after in (4, None):
+        TrainingRun(spark, str(tmp_path), from_best=True).train(train_epoch, Schedule(5), stop_after, improvements.extend)
+    assert starts == [None, 1, 2, 3, 2] and improvements == [1, 2, 5]
+
+
+def test_a_network_does_not_resume_under_other_settings(spark, tmp_path):
+    df = spark.range(0, 20, 1, 1).selectExpr("id", "array(double(id)) AS features", "int(id % 2) AS y")
+    arguments = df, F.expr("id < 5"), TrainingRun(spark, str(tmp_path)), Schedule(1)
+    DenseClassifier("y", [2], steps=1).fit_monitored(*arguments)
+    for other in (DenseClassifier("y", [3], steps=1), DenseClassifier("y", [2], steps=1, seed=1)):
+        with pytest.raises(ValueError, match="new name or folder"):
+            other.fit_monitored(*arguments)
+
+
 SPACE = {"x": Uniform(0.01, 10, log=True), "n": Integers(10, 50, step=10), "kind": Choice(["a", True, 2.5])}
 
 
@@ -94,6 +127,9 @@ def test_a_crashed_study_resumes_into_the_trials_of_an_unbroken_one(spark, tmp_p
     assert trial_running_best(spark, tmp_path).count() == 28
     with pytest.raises(ValueError, match="use a new name"):
         Study(store, "resumed", {"other": Uniform(0, 1)}, objectives).run(bowl, 1)
+    for changes in ({"space": SPACE | {"n": Integers(150, 500)}}, {"seed": 7}, {"fixed": {"splits": 20}}):
+        with pytest.raises(ValueError, match="use a new name"):
+            replace(study, **changes).run(bowl, 1)
 
 
 @pytest.mark.parametrize("reset, n_trials", [(True, 5), (False, 4)])
