@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.functions.sql import literal, number
+from tabloom.functions.sql import column, literal, number
 from tabloom.operators.neighbours import NeighbourIndex, neighbour_pairs
 from tabloom.operators.order_statistics import exact_quantiles
 from tabloom.operators.profile import FENCE_REACH
@@ -50,7 +50,7 @@ class QuartileFilter(Learner):
     """Learn fences ``reach`` interquartile ranges beyond the exact quartiles; ``wider`` gives columns their own reach.
 
     If ``sequential``, each column's quartiles come from the rows that passed the columns before it. ``upper_anchor``
-    may be ``"q1"`` for a tighter upper fence that is measured from the first quartile.
+    may be ``"q1"`` for a tighter upper fence that is measured from the first quartile. The input is read once.
     """
 
     columns: Sequence[str]
@@ -60,10 +60,12 @@ class QuartileFilter(Learner):
     sequential: bool = True
 
     def _fit(self, df: DataFrame) -> Fences:
-        bounds = {}
+        bounds, values = {}, df.select(*map(column, self.columns))
+        if self.sequential and len(self.columns) > 1:
+            values = materialize(values)
         for names in [[name] for name in self.columns] if self.sequential else [self.columns]:
-            surviving = {name: f"if({_within_all(bounds)}, {number(name)}, NULL)" for name in names}
-            for name, (q1, q3) in exact_quantiles(df, surviving, (0.25, 0.75)).items():
+            survivors, numbers = values.where(_within_all(bounds)), {name: number(name) for name in names}
+            for name, (q1, q3) in exact_quantiles(survivors, numbers, (0.25, 0.75)).items():
                 bounds[name] = [None, None] if q1 is None else self._fences(name, q1, q3)
         return Fences(bounds)
 

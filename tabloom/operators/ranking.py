@@ -116,11 +116,17 @@ def value_order(value: str, descending: bool = False, absolute: bool = False) ->
     return measure.desc_nulls_last() if descending else measure.asc_nulls_last()
 
 
-def slice_rows(df: DataFrame, order: Sequence[str | Column], start: int = 0, stop: int | None = None) -> DataFrame:
-    """The rows at positions ``start:stop`` of an order, with their ``position``; negative bounds count from the end."""
-    numbered = with_position(df, order)
-    first, last, _ = slice(start, stop).indices(numbered.count())
-    return numbered.where(f"position >= {first} AND position < {last}")
+def slice_rows(
+    df: DataFrame, order: Sequence[str | Column], start: int = 0, stop: int | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The rows at positions ``start:stop`` of each group, with their ``position``; negative bounds count from the end."""
+
+    def bound(index):
+        return F.col("_n_rows") + index if index < 0 else F.lit(index)
+
+    numbered = with_running(df, by, order, {"position": row_count()}, {"_n_rows": row_count()})
+    onward = numbered.where(F.col("position") >= bound(start))
+    return (onward if stop is None else onward.where(F.col("position") < bound(stop))).drop("_n_rows")
 
 
 def top_rows(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:

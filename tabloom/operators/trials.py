@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabloom.operators.joins import Lookup
 from tabloom.operators.ranking import max_of, min_of, row_count, sum_of, top_share, with_running
-from tabloom.runtime import materialize
+from tabloom.runtime import concurrently, materialize
 
 STUDY = ["study_name"]
 MAX_OBJECTIVES = 3
@@ -164,26 +164,25 @@ def _sweep_front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(pa.array(kept, pa.bool_()))
 
 
-def pareto_front(trials: DataFrame, block_points: int = FRONT_BLOCK_POINTS) -> DataFrame:
-    """The complete trials that no other trial of their study dominates, over up to three objectives.
+def _plane_front(points: DataFrame) -> DataFrame:
+    """With two losses, a point is undominated if its second is below that of all points sorted before it."""
+    coordinates = points.select("point.*", "point", "earliest")
+    swept = with_running(coordinates, STUDY, ["loss_0", "loss_1"], {"lowest": min_of("loss_1")})
+    return swept.where("lowest IS NULL OR loss_1 < lowest").select("point", "earliest")
+
+
+def _space_front(points: DataFrame, block_points: int) -> DataFrame:
+    """With three losses, each task first discards the points that its own share dominates.
 
-    Equal score vectors are merged, and each task discards those that its own share dominates. If a study still has
-    more than ``block_points``, they are hashed into blocks, and a point must survive a contest with every block.
+    If a study still has more than ``block_points``, they are hashed into blocks, and a point must survive a contest
+    with every block.
     """
 
-    def undominated(points: DataFrame) -> DataFrame:
-        return points.sortWithinPartitions("contest", "point").mapInArrow(_sweep_front, points.schema)
+    def undominated(entrants: DataFrame) -> DataFrame:
+        return entrants.sortWithinPartitions("contest", "point").mapInArrow(_sweep_front, entrants.schema)
 
-    losses = "transform(objectives, o -> if(o.direction = 'maximize', 0 - o.score, 0 + o.score))"
-    too_many = f"raise_error('A front can have at most {MAX_OBJECTIVES} objectives')"
-    padded = ", ".join(f"zeroifnull(get(losses, {index})) AS loss_{index}" for index in range(MAX_OBJECTIVES))
-    eligible = (
-        trials.where("trial_state = 'COMPLETE' AND forall(objectives, o -> nanvl(o.score, NULL) IS NOT NULL)")
-        .selectExpr("*", f"if(size(objectives) > {MAX_OBJECTIVES}, {too_many}, {losses}) AS losses")
-        .selectExpr(*STUDY, "trial_number", "objectives.score AS scores", f"struct(study_name, {padded}) AS point")
-    )
-    points = eligible.groupBy("point").agg(F.min("trial_number").alias("earliest"), F.lit(0).alias("contest"))
-    survivors = materialize(undominated(points).selectExpr("point.study_name", "point", "earliest"))
+    local = undominated(points.selectExpr("point", "earliest", "0 AS contest"))
+    survivors = materialize(local.selectExpr("point.study_name", "point", "earliest"))
     sizes = survivors.groupBy(*STUDY).agg(F.expr(f"ceil(count(1) / {block_points}) AS n_blocks"))
     contests = (
         Lookup.of(sizes, "study_name")
@@ -193,7 +192,27 @@ def pareto_front(trials: DataFrame, block_points: int = FRONT_BLOCK_POINTS) -> D
         .repartition("point.study_name", "contest")
     )
     wins = undominated(contests).groupBy("point", "earliest", "n_blocks").count()
-    front = Lookup.of(wins.where("`count` = n_blocks").select("point", "earliest"), "point")
+    return wins.where("`count` = n_blocks").select("point", "earliest")
+
+
+def pareto_front(trials: DataFrame, block_points: int = FRONT_BLOCK_POINTS) -> DataFrame:
+    """The complete trials that no other trial of their study dominates, over up to three objectives."""
+    losses = "transform(objectives, o -> if(o.direction = 'maximize', 0 - o.score, 0 + o.score))"
+    too_many = f"raise_error('A front can have at most {MAX_OBJECTIVES} objectives')"
+    padded = ", ".join(f"zeroifnull(get(losses, {index})) AS loss_{index}" for index in range(MAX_OBJECTIVES))
+    eligible = (
+        trials.where("trial_state = 'COMPLETE' AND forall(objectives, o -> nanvl(o.score, NULL) IS NOT NULL)")
+        .selectExpr("*", f"if(size(objectives) > {MAX_OBJECTIVES}, {too_many}, {losses}) AS losses")
+        .selectExpr(*STUDY, "trial_number", "objectives.score AS scores", f"struct(study_name, {padded}) AS point")
+    )
+    merged = [F.min("trial_number").alias("earliest"), F.expr("max(size(scores)) < 3 AS flat")]
+    points = materialize(eligible.groupBy("point").agg(*merged))
+    plane, space = concurrently(
+        trials.sparkSession,
+        lambda: _plane_front(points.where("flat")),
+        lambda: _space_front(points.where("NOT flat"), block_points),
+    )
+    front = Lookup.of(plane.union(space), "point")
     firsts = Lookup.of(front.table.groupBy("point.study_name").agg(F.min("earliest").alias("first")), "study_name")
     on_front = front.attach(eligible, ["trial_number"]).where("earliest IS NOT NULL")
     return firsts.attach(on_front, ["trial_number"]).selectExpr(

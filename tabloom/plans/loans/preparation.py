@@ -119,7 +119,7 @@ def loan_prepare_scoring(spark: SparkSession, input_dir: str, output_dir: str |
     learners = [_regression_imputer(ridge(1.0)), _category_encoder(ObservedCrosses(LOAN_CATEGORICAL))]
     fills, encoding = map_concurrently(spark, lambda learner: learner.fit(labelled), learners)
     training, features = _encode(fills.transform(labelled), encoding)
-    scoring, _ = _encode(fills.transform(union_sources({"loan_test": applications})), encoding)
+    scoring, _ = _encode(materialize(fills.transform(union_sources({"loan_test": applications}))), encoding)
     tables = {
         "training": narrow_types(training.selectExpr(*KEY, *map(quote, features), LABEL), keep=["id"]),
         "scoring": narrow_types(scoring.selectExpr(*KEY, *map(quote, features)), keep=["id"]),

@@ -17,19 +17,29 @@ from tabloom.operators.correlation import (
 from tabloom.operators.joins import union_sources
 from tabloom.operators.outliers import QuartileFilter
 from tabloom.operators.profile import describe_change, null_profile
+from tabloom.operators.ranking import slice_rows
 from tabloom.plans.loans.preparation import LABEL, WIDER_FENCES, read_labelled_loans
-from tabloom.runtime import local_frame, map_concurrently
+from tabloom.runtime import local_frame, map_concurrently, materialize
 from tabloom.sources.tables import LOAN_CATEGORICAL, LOAN_NUMERIC, read_table
 
 
 def loan_positive_pairs(spark: SparkSession, input_dir: str, min_positives: int = 5) -> DataFrame:
     """Find the pairs of category values with the most positive labels, once gaps are filled and outliers removed."""
-    loans = read_table(spark, input_dir, "loan_train")
+    loans = materialize(read_table(spark, input_dir, "loan_train").drop("id"))
     cleaning = Pipeline(stages=[MeanImputer(LOAN_NUMERIC), ModeImputer(LOAN_CATEGORICAL), QuartileFilter(LOAN_NUMERIC)])
     cleaned = cleaning.fit(loans).transform(loans)
     return pair_counts(cleaned, LOAN_CATEGORICAL, LABEL).where(f"n_positive >= {min_positives}")
 
 
+def loan_pair_slices(spark: SparkSession, input_dir: str, n: int = 10) -> DataFrame:
+    """Rank each pair of categories' value combinations by count, and take all but the last and the one at ``n``."""
+    counts = materialize(pair_counts(read_labelled_loans(spark, input_dir), LOAN_CATEGORICAL))
+    pair, values = ["column_a", "column_b"], ["value_a", "value_b"]
+    bounds = {"all_but_last": (0, -1), "nth": (n, n + 1)}
+    slices = {name: slice_rows(counts, [F.desc("n_rows"), *values], *bounds[name], by=pair) for name in bounds}
+    return union_sources(slices, "slice_name").selectExpr("slice_name", *pair, "position AS row_position", *values, "n_rows")
+
+
 def loan_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the gaps in every column of each loan table, to see what needs imputing where."""
     tables = ("loan_train", "loan_archive", "loan_test")

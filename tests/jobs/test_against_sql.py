@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-import tabloom
+from tabloom import plans
 from tabloom.__main__ import find_jobs
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 
@@ -22,6 +22,7 @@ KEYS = {
     "loan_iqr_filter": ["id"],
     "loan_null_profile": ["source", "column_name"],
     "loan_ordered_holdout": ["id"],
+    "loan_pair_slices": ["slice_name", "column_a", "column_b", "row_position"],
     "loan_positive_pairs": ["column_a", "column_b", "value_a", "value_b"],
     "payment_account_count_encoding": ["txn_id"],
     "payment_describe": ["column_name"],
@@ -48,7 +49,7 @@ KEYS = {
 
 
 def test_every_sql_file_is_compared():
-    assert {path.stem for path in Path(tabloom.__file__).parent.rglob("*.sql")} == set(KEYS)
+    assert {path.stem for path in Path(plans.__file__).parent.rglob("*.sql")} == set(KEYS)
 
 
 @pytest.mark.parametrize("name", KEYS)
