@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import product
-from math import ceil
+from math import ceil, sqrt
 from typing import Any, NamedTuple
 
 from pyspark.ml import Estimator
@@ -40,12 +40,12 @@ def training_table(df: DataFrame, key: Sequence[str], *columns: str, width: int
     """Store the key, the features and ``columns`` for the many passes of a fit.
 
     Partitions are sized by the work: ``width`` is how many values a fit handles per row, by default the features.
-    Rows are placed by key alone, so a model that samples rows sees the same ones whatever the input's order.
+    Their number follows from the data alone and rows are placed by key, so a model that samples rows sees the same
+    ones whatever the cluster and the input's order.
     """
     rows = df.select(*key, FEATURES, *columns)
     n_values = rows.selectExpr(f"zeroifnull(sum({width or f'size({FEATURES})'}))").first()[0]
-    worthwhile = min(task_slots(df.sparkSession), ceil(n_values / MIN_PARTITION_VALUES))
-    n_partitions = max(1, worthwhile, ceil(n_values / MAX_PARTITION_VALUES))
+    n_partitions = max(1, ceil(sqrt(n_values / MIN_PARTITION_VALUES)), ceil(n_values / MAX_PARTITION_VALUES))
     return materialize(rows.repartition(n_partitions, *key).sortWithinPartitions(*key))
 
 

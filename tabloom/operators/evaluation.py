@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tabloom.functions import metrics
 from tabloom.functions.scalars import gap_to_null, ratio
-from tabloom.functions.sql import column, quote
+from tabloom.functions.sql import column, literal, quote
+from tabloom.operators.joins import attach_summary
 from tabloom.operators.profile import histograms
-from tabloom.operators.roc import area_measures, ranked_stretches
+from tabloom.operators.ranking import sum_of, with_running
+from tabloom.operators.roc import area_measures, ranked_stretches, roc_auc
+from tabloom.runtime import materialize
 
 BLEND_WEIGHTS = (0.1, 0.3, 0.5, 0.7, 0.9, 1.0)
 
@@ -102,6 +105,120 @@ def classifier_report(df: DataFrame, label: str, probability: str, by: Sequence[
     return with_class_scores(stretches.groupBy(*by).agg(*area_measures(), *counts))
 
 
+def threshold_curve(df: DataFrame, label: str, probability: str, by: Sequence[str] = ()) -> DataFrame:
+    """For every distinct ``probability``, the confusion counts and ``f2`` when it and all above it predict class 1.
+
+    Each row also has its group's ``roc_auc`` and ``best_threshold``, that of the highest F2 and the largest on ties.
+    """
+    classes = {"positives": 1, "negatives": 0}
+    levels = df.where(gap_to_null(probability).isNotNull()).groupBy(*by, column(probability))
+    counted = levels.agg(*(F.count_if(column(label) == value).alias(f"_{name}") for name, value in classes.items()))
+    above, overall = ({f"_{name}_{scope}": sum_of(f"_{name}") for name in classes} for scope in ("above", "overall"))
+    confusion = with_running(counted, by, [column(probability).desc()], above, overall).selectExpr(
+        *map(quote, [*by, probability]),
+        "_positives_above + _positives AS tp",
+        "_negatives_above + _negatives AS fp",
+        "_positives_overall - tp AS fn",
+        "_negatives_overall - fp AS tn",
+        "(_positives_above + _positives / 2) * _negatives AS _wins",
+    )
+    curve = materialize(confusion.withColumn("f2", metrics.f_beta("tp", "fp", "fn", 2)))
+    best = curve.groupBy(*by).agg(
+        F.max_by(column(probability), F.struct("f2", column(probability))).alias("best_threshold"),
+        F.expr("try_divide(sum(_wins), double(max(tp)) * max(fp)) AS roc_auc"),
+    )
+    return attach_summary(curve.drop("_wins"), best, by)
+
+
+def threshold_report(curve: DataFrame, probability: str, thresholds: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+    """From a ``threshold_curve``, the class scores at each given ``threshold`` and at the one that ``is_best``."""
+    cuts = ", ".join(["best_threshold, true", *(f"{literal(float(value))}, false" for value in thresholds)])
+    reached = f"FILTER (WHERE {quote(probability)} >= threshold)"
+    counts = (
+        curve.selectExpr("*", f"stack({len(thresholds) + 1}, {cuts}) AS (threshold, is_best)")
+        .groupBy(*by, "roc_auc", "threshold", "is_best")
+        .agg(
+            F.expr(f"zeroifnull(max(tp) {reached}) AS tp"),
+            F.expr(f"zeroifnull(max(fp) {reached}) AS fp"),
+            F.expr(f"ifnull(min(fn) {reached}, max(tp)) AS fn"),
+            F.expr(f"ifnull(min(tn) {reached}, max(fp)) AS tn"),
+        )
+    )
+    return with_class_scores(counts)
+
+
+def likeliest_class(scores: str) -> Column:
+    """The position, from 0, of the highest of an array of scores; the first on ties."""
+    return F.expr(f"int(array_position({quote(scores)}, array_max({quote(scores)}))) - 1")
+
+
+def multiclass_report(df: DataFrame, label: str, scores: str, by: Sequence[str] = ()) -> DataFrame:
+    """Accuracy, and the means over the classes present of each one's precision, recall, F1 and AUC against the rest.
+
+    ``label`` is a class number from 0, and ``scores`` an array with one score per class.
+    """
+    chosen = df.select(*by, column(label).alias("_label"), likeliest_class(scores).alias("_chosen"), column(scores))
+    cells = chosen.select("*", F.posexplode(column(scores)).alias("_class", "_score"))
+    cells, per_class = cells.withColumn("_member", F.expr("int(_label = _class)")), [*by, "_class"]
+    counted = classification_metrics(cells, "_member", F.expr("int(_chosen = _class)"), per_class)
+    present = attach_summary(counted, roc_auc(cells, "_member", "_score", per_class), per_class).where("tp + fn > 0")
+    means = (F.avg(name).alias(f"macro_{name}") for name in ("precision", "recall", "f1", "auc"))
+    return present.groupBy(*by).agg(F.expr("sum(tp) / sum(tp + fn) AS accuracy"), *means)
+
+
+def residual_summary(
+    df: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), confidence: float = 0.95, log_scale: bool = True
+) -> DataFrame:
+    """Per group: ``regression_metrics``, the ``margin`` of a normal interval, its ``coverage``, and the value ranges."""
+    axes = {"residual": column(actual) - column(predicted), "prediction": column(predicted)}
+    spread = df.groupBy(*by).agg(
+        (NormalDist().inv_cdf((1 + confidence) / 2) * F.stddev_pop(axes["residual"])).alias("margin"),
+        *(F.min(values).alias(f"lowest_{axis}") for axis, values in axes.items()),
+        *(F.max(values).alias(f"highest_{axis}") for axis, values in axes.items()),
+    )
+    covered = column(actual).between(column(predicted) - F.col("margin"), column(predicted) + F.col("margin"))
+    rows = attach_summary(df.select(*by, column(actual), column(predicted)), spread, by)
+    coverage = rows.groupBy(*spread.columns).agg(F.avg(covered.cast("double")).alias("coverage"))
+    return attach_summary(regression_metrics(df, actual, predicted, by, log_scale), coverage, by)
+
+
+def _bin_on(axis: str, value: Column, bins: int) -> Column:
+    """One of ``bins`` of equal width over the axis's range; the middle one if the range is a single value."""
+    low, high = F.col(f"lowest_{axis}"), F.col(f"highest_{axis}")
+    share = F.when(low < high, (value - low) / (high - low)).otherwise(0.5)
+    return F.when(value.isNotNull(), F.least(F.floor(share * bins), F.lit(bins - 1)).cast("int"))
+
+
+def with_residual_summary(
+    df: DataFrame, summary: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), bins: int = 50
+) -> DataFrame:
+    """Add the group's ``residual_summary``, and the row's ``residual``, its two bins and the bounds of its interval."""
+    residual = column(actual) - column(predicted)
+    return attach_summary(df, summary, by).withColumns(
+        {
+            "residual": residual,
+            "residual_bin": _bin_on("residual", residual, bins),
+            "prediction_bin": _bin_on("prediction", column(predicted), bins),
+            "lower_bound": column(predicted) - F.col("margin"),
+            "upper_bound": column(predicted) + F.col("margin"),
+        }
+    )
+
+
+def residual_bins(
+    judged: DataFrame, summary: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), bins: int = 50
+) -> DataFrame:
+    """From ``with_residual_summary``: each group's row count and means in every bin of both axes, empty ones too."""
+    means = {"mean_actual": actual, "mean_prediction": predicted, "mean_residual": "residual"}
+    placed = judged.selectExpr("*", "stack(2, 'residual', residual_bin, 'prediction', prediction_bin) AS (axis, bin)")
+    filled = placed.groupBy(*by, "axis", "bin").agg(
+        F.count("*").alias("n_rows"), *(F.avg(column(of)).alias(name) for name, of in means.items())
+    )
+    axes = summary.selectExpr(*by, "explode(array('residual', 'prediction')) AS axis")
+    grid = axes.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+    return attach_summary(grid, filled, grid.columns).fillna(0, ["n_rows"])
+
+
 def residual_diagnostics(df: DataFrame, actual: str, predicted: str, bins: int = 50) -> DataFrame:
     """Row counts and mean actual, predicted and residual values in equal-width bins of residual and of prediction."""
     values = df.select(column(actual).alias("actual"), column(predicted).alias("prediction"))

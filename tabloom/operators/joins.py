@@ -105,6 +105,16 @@ def _salted_left_join(
     return left.join(right.hint("merge"), [key, "_lane"], "left").drop("_lane")
 
 
+def attach_summary(df: DataFrame, summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add or replace columns of ``df`` with those of its group's row in ``summary``. Null is a group like any other."""
+    group = F.struct(*map(column, by)) if by else F.lit(0)
+    added = [name for name in summary.columns if name not in by]
+    rows = df.drop(*added).withColumn("_group", group)
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    lookup = Lookup.of(summary.select(group.alias("_group"), *map(column, added)), "_group")
+    return lookup.attach(rows, hashable).drop("_group")
+
+
 def attach_columns(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add or replace columns of ``df`` with those of ``other``, matched by a key that is unique in both."""
     if not other.groupBy(*map(column, key)).count().where("`count` > 1").isEmpty():

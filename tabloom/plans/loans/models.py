@@ -53,7 +53,7 @@ def loan_logistic_fit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 @full_run(trees=100)
-def loan_model_comparison(spark: SparkSession, input_dir: str, trees: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+def loan_model_comparison(spark: SparkSession, input_dir: str, trees: int = 8, seed: int = DEFAULT_SEED) -> DataFrame:
     """Compare logistic regression, a forest and two boosted models on five shared splits and on a holdout."""
     loans = with_holdout_and_features(read_labelled_loans(spark, input_dir), seed)
     rows, held_out = training_table(loans, KEY, LABEL, "held_out"), F.col("held_out")
@@ -86,7 +86,7 @@ def loan_boosted_submission(
     folder = output_folder(spark, output_dir, "loan_boosted_submission")
     applications = union_sources({"loan_test": read_table(spark, input_dir, "loan_test")})
     everything = read_labelled_loans(spark, input_dir).unionByName(applications, allowMissingColumns=True)
-    loans = with_holdout_and_features(everything, seed)
+    loans = with_holdout_and_features(materialize(everything), seed)
     fitting = training_table(loans.where(f"{LABELLED} AND NOT held_out"), KEY, LABEL)
     scored = BoostedClassifier(LABEL, trees, seed=seed).fit(fitting).transform(loans)
     predicted = threshold_score(SCORE, 0.5, inclusive=False).alias("predicted")
@@ -106,7 +106,7 @@ def loan_boosted_tuning(
     output_dir: str | None = None,
     study_name: str = "loan_boosted_trees",
     trials: int = 3,
-    trees: tuple[int, int] = (2, 4),
+    trees: tuple[int, int] = (6, 10),
     patience: int = 200,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -146,12 +146,14 @@ def loan_oversampled_submission(
     study_name: str = "loan_oversampled_trees",
     trials: int = 3,
     splits: int = 2,
-    trees: tuple[int, int] = (4, 8),
+    trees: tuple[int, int] = (10, 20),
+    min_gain: tuple[float, float] | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Filter and rebalance the loans, tune boosted trees for F3, precision and recall, and export ``classes``.
 
-    Synthetic rows never validate, and they sit out of every split in which their parent validates.
+    Synthetic rows never validate, and they sit out of every split in which their parent validates. With a range for
+    ``min_gain``, trials also draw the least gain of a split.
     """
     folder = output_folder(spark, output_dir, "loan_oversampled_submission")
     loans = filtered_loans(spark, input_dir, LOAN_NUMERIC, 0.3, seed)
@@ -165,6 +167,7 @@ def loan_oversampled_submission(
     rows = training_table(balanced_table(real, samples, LABEL), ["id", "sample_no"], LABEL, "is_synthetic")
     real_only = [Split(~flag, flag & ~F.col("is_synthetic")) for flag in flags]
     space = {"trees": Integers(*trees), "learning_rate": Uniform(0.1, 0.5), "row_share": Uniform(0.5, 1.0)}
+    space |= {"min_gain": Uniform(*min_gain)} if min_gain else {}
     objectives = dict.fromkeys(["f3", "precision", "recall"], "maximize")
     predicted = threshold_score(SCORE, 0.5, inclusive=False)
 
@@ -172,7 +175,7 @@ def loan_oversampled_submission(
         scores = cross_predict({"boosted": BoostedClassifier(LABEL, **params, seed=seed)}, rows, LABEL, real_only)
         return per_split(classification_metrics(scores, LABEL, predicted, ["split"]), *objectives)
 
-    study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, objectives, seed)
+    study = Study(TrialStore(spark, f"{folder}/trials"), study_name, space, objectives, seed, {"splits": splits})
     best = study.best(study.run(evaluate, trials, at_once=fits_at_once(rows)), *objectives)
     scored = BoostedClassifier(LABEL, **best.params, seed=seed).fit(rows).transform(loans)
     scored = materialize(scored.select(*KEY, "outlier", "held_out", predicted.alias("predicted"), SCORE, LABEL))

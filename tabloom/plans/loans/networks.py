@@ -37,7 +37,7 @@ def loan_tuned_network_submission(
     study_name: str = "loan_network",
     trials: int = 3,
     first_width: tuple[int, int] = (8, 16),
-    layers: tuple[int, int] = (2, 2),
+    layers: tuple[int, int] = (2, 3),
     steps: tuple[int, int] = (10, 20),
     patience: int = 100,
     seed: int = DEFAULT_SEED,
@@ -79,7 +79,7 @@ def loan_screened_network_submission(
     input_dir: str,
     output_dir: str | None = None,
     widths: Sequence[int] = (16, 8),
-    epochs: int = 4,
+    epochs: int = 12,
     steps_per_epoch: int = 6,
     patience: int = 2,
     seed: int = DEFAULT_SEED,

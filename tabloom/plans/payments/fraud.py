@@ -25,9 +25,11 @@ from tabloom.operators.roc import roc_auc
 from tabloom.operators.splits import random_holdout, repeated_holdouts
 from tabloom.operators.trials import pareto_front
 from tabloom.plans.budgets import full_run
+from tabloom.plans.predictions import evaluate_thresholds
 from tabloom.plans.studies.trials import read_trials
 from tabloom.runtime import concurrently, local_frame, map_concurrently, materialize, output_folder
 from tabloom.sources.csv_files import write_report
+from tabloom.sources.saved import save_table
 from tabloom.sources.tables import PAYMENT_MONEY, read_payments
 from tabloom.sources.trial_store import TrialStore
 from tabloom.stages import save_stage
@@ -36,8 +38,10 @@ LABEL = "isfraud"
 KEY = ["txn_id"]
 # Fraud sits in the far tails of the money columns, which coarse bins would merge with ordinary payments.
 TREE_BINS = 128
+# Deep trees would otherwise grow a leaf for every single fraud.
+MIN_LEAF_ROWS = 5
 # The parameters of a saved trial that does not state them.
-DEFAULT_TRIAL = {"learning_rate": 0.3, "n_estimators": 100, "subsample": 1.0}
+DEFAULT_TRIAL = {"learning_rate": 0.3, "n_estimators": 100, "subsample": 1.0, "gamma": 0.0}
 
 _BALANCE_CHANGES = {
     "old_balance_diff": "newbalanceorig - oldbalanceorg",
@@ -104,11 +108,12 @@ def fraud_saved_study_refit(
     input_dir: str,
     output_dir: str | None = None,
     study_name: str = "fraud_main",
+    use_min_gain: bool = False,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Refit boosted trees with the first undominated trial of a saved study, and write a ``holdout_report``.
 
-    A study without such a trial gives no rows.
+    A study without such a trial gives no rows. With ``use_min_gain``, the trial's ``gamma`` is the least gain of a split.
     """
 
     def first_undominated():
@@ -135,6 +140,7 @@ def fraud_saved_study_refit(
         max_bins=TREE_BINS,
         learning_rate=params["learning_rate"],
         row_share=params["subsample"],
+        min_gain=params["gamma"] if use_min_gain else 0.0,
         seed=seed,
     ).fit(training_table(payments.where("NOT held_out"), KEY, LABEL))
     scored = materialize(model.transform(payments).select(*KEY, "held_out", SCORE, LABEL))
@@ -149,6 +155,20 @@ def fraud_saved_study_refit(
     )
 
 
+@full_run(trees=200)
+def fraud_threshold_evaluation(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, trees: int = 20, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit boosted trees, write their ``probabilities``, and judge every threshold on the fitting and held-out rows."""
+    folder, payments = output_folder(spark, output_dir, "fraud_threshold_evaluation"), _payments(spark, input_dir)
+    payments = payments.withColumn("held_out", random_holdout(payments, KEY, 0.4, LABEL, seed))
+    encoded = _encoder("step", "isflaggedfraud").fit(payments.where("NOT held_out")).transform(payments)
+    booster = BoostedClassifier(LABEL, trees, min_leaf_rows=MIN_LEAF_ROWS, max_bins=TREE_BINS, seed=seed)
+    scored = booster.fit(training_table(encoded.where("NOT held_out"), KEY, LABEL)).transform(encoded)
+    save_table(scored.selectExpr(*KEY, LABEL, "held_out", f"{SCORE} AS probability"), f"{folder}/probabilities")
+    return evaluate_thresholds(spark, f"{folder}/probabilities", folder, LABEL, by=["held_out"])
+
+
 def _measure(name: str) -> Column:
     """A measure of the fraud class: ``precision``, ``recall``, or any F-score such as ``f2`` or ``f0_5``."""
     if beta := re.fullmatch(r"f(\d+(_\d+)?)", name):
@@ -166,12 +186,14 @@ def fraud_tuned_detection(
     study_name: str = "fraud_boosted_trees",
     measures: Sequence[str] = ("f2", "recall"),
     trials: int = 3,
-    trees: tuple[int, int] = (2, 4),
+    trees: tuple[int, int] = (8, 14),
+    min_gain: tuple[float, float] | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Tune boosted trees on five stratified splits, refit the winner of each measure, and report each on a holdout.
 
     All ``measures`` judge the same trials. Each gives a column ``<measure>_probability`` and a ``<measure>_report``.
+    With a range for ``min_gain``, trials also draw the least gain of a split.
     """
     folder = output_folder(spark, output_dir, "fraud_tuned_detection")
     measured = {name: _measure(name) for name in measures}
@@ -189,10 +211,10 @@ def fraud_tuned_detection(
         "max_depth": Integers(3, 10),
         "learning_rate": Uniform(0.0001, 0.3, log=True),
         "row_share": Uniform(0.5, 1.0),
-    }
+    } | ({"min_gain": Uniform(*min_gain)} if min_gain else {})
 
     def booster(params):
-        return BoostedClassifier(LABEL, **params, max_bins=TREE_BINS, seed=seed)
+        return BoostedClassifier(LABEL, **params, min_leaf_rows=MIN_LEAF_ROWS, max_bins=TREE_BINS, seed=seed)
 
     def evaluate(params):
         scores = cross_predict({"boosted": booster(params)}, rows, LABEL, holdout_splits(flags))

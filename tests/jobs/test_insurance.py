@@ -9,11 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tabloom.plans.insurance import premiums
+from tabloom.plans.insurance import levels, premiums
 from tabloom.plans.insurance import policies as jobs
 from tabloom.sources.tables import POLICY_CATEGORICAL, POLICY_NUMERIC
 from tests import brute_force
-from tests.helpers import assert_close, assert_same_rows, load, read_csv_folder, to_pandas
+from tests.helpers import assert_class_shares, assert_close, assert_same_rows, load, read_csv_folder, to_pandas
 
 TARGET = "premium_amount"
 GAPS = ("", "NA", "N/A", "None", "NaN", "null")
@@ -246,3 +246,62 @@ def test_stacking_picks_the_best_weight_and_can_train_further(spark, tables, tra
     assert loaded.correction.tolist() == result.correction.tolist() and result.correction.std() > 0
     residual = result[TARGET] - result.base
     assert ((residual - extended.correction)[fitting] ** 2).sum() < ((residual - result.correction)[fitting] ** 2).sum()
+
+
+@pytest.mark.trains(job=premiums.premium_min_split_gain)
+def test_listed_nodes_replay_on_the_rows(tables, trained):
+    priced = load(tables, "policies").query(f"{TARGET} >= 0").reset_index()
+    features, target = brute_force.encoded(priced, priced, POLICY_NUMERIC, POLICY_CATEGORICAL), np.log1p(priced[TARGET])
+    indicators = features.drop(columns=POLICY_NUMERIC).to_numpy(float)
+
+    def gains(residuals, sides):
+        sizes = sides.sum(axis=0)
+        return ((residuals - residuals.mean()) @ sides) ** 2 * len(sides) / np.maximum(sizes * (len(sides) - sizes), 1)
+
+    for min_gain, model in trained[0].groupby("min_gain"):
+        residuals = (target - target.mean()).to_numpy(copy=True)
+        assert model.tree_no.nunique() == 10 and model.node_no.max() <= 63 and "previous_claims" in set(model.feature)
+        for _, tree in model.groupby("tree_no"):
+            members = {1: np.arange(len(priced))}
+            for node in tree.sort_values("node_no").itertuples():
+                rows = members.pop(node.node_no)
+                assert_close([node.n_rows, node.mean_residual], [len(rows), residuals[rows].mean()])
+                best_indicator = gains(residuals[rows], indicators[rows]).max() - 1e-9
+                if pd.isna(node.feature):
+                    assert node.node_no >= 32 or best_indicator <= min_gain
+                    residuals[rows] -= 0.1 * node.mean_residual
+                else:
+                    left = features[node.feature].to_numpy()[rows] <= node.threshold
+                    assert max(min_gain, best_indicator) <= node.gain == pytest.approx(gains(residuals[rows], left))
+                    members |= {2 * node.node_no: rows[left], 2 * node.node_no + 1: rows[~left]}
+            assert not members
+
+
+@pytest.mark.trains(job=premiums.premium_model_evaluation)
+def test_both_sides_of_a_fitted_model_are_evaluated(trained):
+    result, output = trained
+    assert result.held_out.sum() == ceil(len(result) / 5) and len(read_csv_folder(output / "bins")) == 200
+    for _, side in result.groupby("held_out"):
+        residuals = side.actual - side.prediction
+        margin, error = 1.959963985 * residuals.std(ddof=0), brute_force.rmsle(side.actual, side.prediction)
+        assert_close(side.residual_bin, np.minimum(np.floor((residuals - residuals.min()) / np.ptp(residuals) * 50), 49))
+        assert_close(side.upper_bound, side.prediction + margin)
+        expected = [(residuals.abs() <= margin).mean(), residuals.abs().mean(), error]
+        assert_close(side[["coverage", "mae", "rmsle"]].drop_duplicates(), [expected])
+        assert error < best_constant_error(side.actual)
+
+
+@pytest.mark.trains(job=levels.policy_multiclass_classification)
+def test_four_models_classify_the_policy_type(tables, trained):
+    result, output = trained
+    types = load(tables, "policies").policy_type.dropna().to_numpy()
+    assert sorted(read_csv_folder(output / "holdout_report").model) == ["forest", "logistic", "svm", "tree"]
+    for _, own in result.groupby("model"):
+        scores, classes, held_out = np.stack(own.scores), np.unique(types), own.held_out.to_numpy()
+        assert own.policy_type.tolist() == list(types) and own.predicted.tolist() == list(classes[scores.argmax(axis=1)])
+        assert_class_shares(held_out, types, 0.2)
+        actual, predicted = types[held_out], own.predicted[held_out].to_numpy()
+        f1 = np.mean([brute_force.f_score(actual == name, predicted == name) for name in classes])
+        area = np.mean([brute_force.auc(actual == name, column) for name, column in zip(classes, scores[held_out].T)])
+        assert_close(own[["accuracy", "macro_f1", "macro_auc"]].drop_duplicates(), [[(actual == predicted).mean(), f1, area]])
+        assert area >= (0.58 if len(types) >= 15_000 else 0.5)

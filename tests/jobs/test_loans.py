@@ -166,7 +166,7 @@ def test_boosted_search_resumes_and_finds_a_good_trial(spark, tables, trained):
     first, output = trained
     result = to_pandas(models.loan_boosted_tuning(spark, tables, output), "trial_number")
     assert result.trial_number.tolist() == [0, 1, 2] and result.mean_auc[0] == first.mean_auc[0]
-    assert len(list((output / "trials").iterdir())) == 3
+    assert len(list((output / "trials").glob("*-load"))) == 3
     assert result.max_depth.between(7, 25).all() and result.learning_rate.between(0.01, 0.1).all()
     assert_close(np.stack(result.fold_auc).mean(axis=1), result.mean_auc)
     assert result.is_best.sum() == 1 and result.mean_auc[result.is_best].item() == result.mean_auc.max() >= 0.7

@@ -84,8 +84,24 @@ def test_an_unknown_study_gives_no_rows(spark, tables):
     assert fraud.fraud_saved_study_refit(spark, tables, study_name="no such study").isEmpty()
 
 
-@pytest.mark.trains(job=fraud.fraud_tuned_detection)
-def test_both_tuned_models_catch_fraud(tables, trained):
+@pytest.mark.trains(job=fraud.fraud_threshold_evaluation)
+def test_every_probability_is_judged_as_a_threshold(trained):
+    result, output = trained
+    assert_class_shares(result.held_out, result.isfraud, 0.4)
+    assert len(read_csv_folder(output / "report")) == 4
+    for _, side in result.groupby("held_out"):
+        tn, fn = (np.searchsorted(np.sort(side.probability[side.isfraud == label]), side.probability) for label in (0, 1))
+        tp, fp = side.isfraud.sum() - fn, (1 - side.isfraud).sum() - tn
+        assert_close(side[["tp", "fp", "fn", "tn", "f2"]].T, [tp, fp, fn, tn, 5 * tp / (5 * tp + 4 * fn + fp)])
+        best, area = max(zip(side.f2, side.probability))[1], brute_force.auc(side.isfraud, side.probability)
+        assert_close(side[["best_threshold", "roc_auc"]].drop_duplicates(), [[best, area]])
+        assert area >= (0.88 if len(result) >= 50_000 else 0.7)
+
+
+@pytest.mark.parametrize(
+    "seed", [pytest.param(seed, marks=pytest.mark.trains(job=fraud.fraud_tuned_detection, seed=seed)) for seed in (42, 7)]
+)
+def test_both_tuned_models_catch_fraud(tables, trained, seed):
     result, output = trained
     labels = load(tables, "payments").isfraud
     assert_class_shares(result.held_out, labels, 0.2)

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tabloom.functions import metrics
 from tabloom.operators import evaluation, roc
+from tabloom.plans.predictions import evaluate_regression, evaluate_thresholds
 from tabloom.runtime import local_frame
 from tests import brute_force
-from tests.helpers import assert_close
+from tests.helpers import assert_close, read_csv_folder
 
 
 def test_regression_metrics_of_a_worked_example(spark):
@@ -69,3 +70,48 @@ def test_a_custom_scorer_drives_mllib_tuning(spark):
     grid = [{model.regParam: 100.0}, {model.regParam: 0.001}]
     tuned = TrainValidationSplit(estimator=model, estimatorParamMaps=grid, evaluator=scorer, seed=1).fit(df)
     assert tuned.bestModel.getRegParam() == 0.001
+
+
+PREDICTIONS = [(1.0, 2.0), (3.0, 2.0), (5.0, 6.0), (13.0, 6.0)]
+SCORES = [(1, 0.9), (0, 0.6), (1, 0.6), (0, 0.2), (0, 0.1)]
+
+
+def test_residual_diagnostics_of_a_worked_example(spark):
+    report = evaluation.residual_diagnostics(local_frame(spark, PREDICTIONS, "y double, p double"), "y", "p", bins=2)
+    assert sorted(report.collect()) == [
+        ("prediction", 0, 2, 2, 2, 2, 0),
+        ("prediction", 1, 4, 2, 9, 6, 3),
+        ("residual", 0, -1, 3, 3, 10 / 3, -1 / 3),
+        ("residual", 1, 3, 1, 13, 6, 7),
+    ]
+
+
+def test_intervals_of_a_worked_example(spark):
+    rows = evaluation.with_prediction_interval(local_frame(spark, PREDICTIONS, "y double, p double"), "y", "p").collect()
+    margin = 1.959963985 * 10.75**0.5
+    assert_close(sorted(rows), [(y, p, p - margin, p + margin, y != 13, 0.75) for y, p in PREDICTIONS])
+
+
+def test_thresholds_of_a_worked_example(spark):
+    report = evaluation.threshold_metrics(local_frame(spark, SCORES, "y int, p double"), "y", "p", [0.6, 0.7])
+    loss = -np.log([0.9, 0.4, 0.6, 0.8, 0.9]).mean()
+    rows = report.select("threshold", "tp", "fp", "fn", "tn", "log_loss").collect()
+    assert_close(sorted(rows), [(0.6, 2, 1, 0, 2, loss), (0.7, 1, 0, 1, 3, loss)])
+
+
+def test_any_table_of_predictions_is_evaluated(spark, like_a_cluster, tmp_path):
+    rows = [("a", *row) for row in PREDICTIONS] + [(None, 4.0, 3.0)]
+    local_frame(spark, rows, "part string, y double, p double").write.parquet(f"{tmp_path}/in")
+    judged = evaluate_regression(spark, f"{tmp_path}/in", tmp_path, "y", "p", ["part"], confidence=0.5, bins=4)
+    expected = [(1, 0, 0.75, 2.5), (3, 1, 0.75, 2.5), (4, 2, 0, 1), (5, 0, 0.75, 2.5), (13, 3, 0.75, 2.5)]
+    assert sorted(judged.select("y", "residual_bin", "coverage", "mae").collect()) == expected
+    bins = read_csv_folder(tmp_path / "bins").query("part == 'a'").sort_values(["axis", "bin"])
+    assert bins.n_rows.tolist() == [2, 0, 0, 2, 2, 1, 0, 1]
+
+
+def test_any_table_of_probabilities_is_evaluated(spark, tmp_path):
+    local_frame(spark, SCORES, "y int, p double").write.parquet(f"{tmp_path}/in")
+    judged = evaluate_thresholds(spark, f"{tmp_path}/in", tmp_path, "y", "p", thresholds=[0.15, 0.95])
+    assert set(judged.where("p = 0.6").drop("y").collect()) == {(0.6, 2, 1, 0, 2, 10 / 11, 0.6, 5.5 / 6)}
+    report = read_csv_folder(tmp_path / "report").sort_values("threshold")[["threshold", "tp", "fp", "fn", "tn"]]
+    assert_close(report, [(0.15, 2, 2, 0, 1), (0.6, 2, 1, 0, 2), (0.95, 0, 0, 2, 3)])
