@@ -6,6 +6,7 @@ import inspect
 import json
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,12 +15,14 @@ from tabloom import plans, streaming
 from tabloom.session import build_session
 from tabloom.sources.saved import save_table
 
+JOB_PACKAGES = (plans, streaming)
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def find_jobs(packages: Sequence[ModuleType] = JOB_PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job packages that starts with ``(spark, input_dir)``, by name."""
     modules = (
         importlib.import_module(module.name)
-        for package in (plans, streaming)
+        for package in packages
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
     )
     return {
@@ -57,9 +60,9 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, packages: Sequence[ModuleType] = JOB_PACKAGES) -> None:
     """Run one job, then save its result or show the first rows. A stream's result is already a saved table."""
-    jobs = find_jobs()
+    jobs = find_jobs(packages)
     parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     job = jobs[arguments.job]

@@ -34,7 +34,7 @@ _UNITS = 2**40
 
 
 def _bag(token_ids: str) -> Column:
-    """The distinct tokens of an array, each with its log count as ``value``, scaled to unit length; and the intercept."""
+    """The intercept, and an array's distinct tokens with their log counts as ``value``, scaled to unit length."""
 
     @F.arrow_udf("array<struct<token: bigint, value: double>>")
     def bag(lists: pa.Array) -> pa.Array:
@@ -74,13 +74,10 @@ class TokenWeights(Fitted):
 def _descend(examples: DataFrame, key: str, rate: float) -> tuple[DataFrame, DataFrame]:
     """The examples after one step, and that step's change of the weights. The curvature along it sets its length."""
     derivatives = [f"{_PROBABILITY} - _label AS slope", f"({_PROBABILITY}) * (1 - {_PROBABILITY}) AS curvature"]
-    per_token = materialize(
-        examples.where("_fitting")
-        .selectExpr(*derivatives, "inline(_bag)")
-        .groupBy("token")
-        .agg(F.expr("sum(value * slope) AS gradient"), F.expr("sum(value * value * curvature) AS diagonal"), F.count("*"))
-    )
-    typical = per_token.where(f"token != {INTERCEPT}").selectExpr("sum(diagonal) / sum(`count(1)`)").first()[0] or 0.0
+    entries = examples.where("_fitting").selectExpr(*derivatives, "inline(_bag)")
+    sums = ["sum(value * slope) AS gradient", "sum(value * value * curvature) AS diagonal", "count(1) AS n"]
+    per_token = materialize(entries.groupBy("token").agg(*map(F.expr, sums)))
+    typical = per_token.where(f"token != {INTERCEPT}").selectExpr("sum(diagonal) / sum(n)").first()[0] or 0.0
     scaled = F.col("gradient") / F.greatest(F.col("diagonal") + DAMPING_DOCUMENTS * typical, F.lit(1e-12))
     direction = per_token.select("token", scaled.alias("weight"))
     moved = materialize(_with_product(examples, key, direction, "_change"))
@@ -123,7 +120,8 @@ def fit_token_classifier(
             weights = weights.union(model(name).weights).groupBy("token").agg(F.sum("weight").alias("weight"))
         current = uuid.uuid4().hex
         weights.write.parquet(f"{run.folder}/weights/{current}")
-        scored = examples.selectExpr("if(_fitting, 'train', 'validation') AS part", "_label", f"{_PROBABILITY} AS {SCORE}")
+        part = "if(_fitting, 'train', 'validation') AS part"
+        scored = examples.selectExpr(part, "_label", f"{_PROBABILITY} AS {SCORE}")
         report = sorted(progress_report(scored, "_label", SCORE, ["part"]).collect())
         measures = {f"{row.part}_{measure}": row[measure] for row in report for measure in ("loss", "accuracy", "auc")}
         return np.array(current), measures

@@ -130,7 +130,9 @@ def threshold_curve(df: DataFrame, label: str, probability: str, by: Sequence[st
     return attach_summary(curve.drop("_wins"), best, by)
 
 
-def threshold_report(curve: DataFrame, probability: str, thresholds: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
+def threshold_report(
+    curve: DataFrame, probability: str, thresholds: Sequence[float], by: Sequence[str] = ()
+) -> DataFrame:
     """From a ``threshold_curve``, the class scores at each given ``threshold`` and at the one that ``is_best``."""
     cuts = ", ".join(["best_threshold, true", *(f"{literal(float(value))}, false" for value in thresholds)])
     reached = f"FILTER (WHERE {quote(probability)} >= threshold)"
@@ -169,7 +171,7 @@ def multiclass_report(df: DataFrame, label: str, scores: str, by: Sequence[str]
 def residual_summary(
     df: DataFrame, actual: str, predicted: str, by: Sequence[str] = (), confidence: float = 0.95, log_scale: bool = True
 ) -> DataFrame:
-    """Per group: ``regression_metrics``, the ``margin`` of a normal interval, its ``coverage``, and the value ranges."""
+    """Per group: ``regression_metrics``, the ``margin`` of a normal interval, its ``coverage``, and the ranges."""
     axes = {"residual": column(actual) - column(predicted), "prediction": column(predicted)}
     spread = df.groupBy(*by).agg(
         (NormalDist().inv_cdf((1 + confidence) / 2) * F.stddev_pop(axes["residual"])).alias("margin"),

@@ -119,7 +119,7 @@ def value_order(value: str, descending: bool = False, absolute: bool = False) ->
 def slice_rows(
     df: DataFrame, order: Sequence[str | Column], start: int = 0, stop: int | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows at positions ``start:stop`` of each group, with their ``position``; negative bounds count from the end."""
+    """The rows ``start:stop`` of each group, with their ``position``; negative bounds count from the end."""
 
     def bound(index):
         return F.col("_n_rows") + index if index < 0 else F.lit(index)

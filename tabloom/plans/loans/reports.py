@@ -37,7 +37,8 @@ def loan_pair_slices(spark: SparkSession, input_dir: str, n: int = 10) -> DataFr
     pair, values = ["column_a", "column_b"], ["value_a", "value_b"]
     bounds = {"all_but_last": (0, -1), "nth": (n, n + 1)}
     slices = {name: slice_rows(counts, [F.desc("n_rows"), *values], *bounds[name], by=pair) for name in bounds}
-    return union_sources(slices, "slice_name").selectExpr("slice_name", *pair, "position AS row_position", *values, "n_rows")
+    sliced = union_sources(slices, "slice_name")
+    return sliced.selectExpr("slice_name", *pair, "position AS row_position", *values, "n_rows")
 
 
 def loan_null_profile(spark: SparkSession, input_dir: str) -> DataFrame:

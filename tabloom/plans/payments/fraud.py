@@ -113,7 +113,7 @@ def fraud_saved_study_refit(
 ) -> DataFrame:
     """Refit boosted trees with the first undominated trial of a saved study, and write a ``holdout_report``.
 
-    A study without such a trial gives no rows. With ``use_min_gain``, the trial's ``gamma`` is the least gain of a split.
+    A study without such a trial gives no rows. With ``use_min_gain``, its ``gamma`` is the least gain of a split.
     """
 
     def first_undominated():

@@ -284,7 +284,7 @@ def test_both_sides_of_a_fitted_model_are_evaluated(trained):
     for _, side in result.groupby("held_out"):
         residuals = side.actual - side.prediction
         margin, error = 1.959963985 * residuals.std(ddof=0), brute_force.rmsle(side.actual, side.prediction)
-        assert_close(side.residual_bin, np.minimum(np.floor((residuals - residuals.min()) / np.ptp(residuals) * 50), 49))
+        assert_close(side.residual_bin, np.floor((residuals - residuals.min()) / np.ptp(residuals) * 50).clip(0, 49))
         assert_close(side.upper_bound, side.prediction + margin)
         expected = [(residuals.abs() <= margin).mean(), residuals.abs().mean(), error]
         assert_close(side[["coverage", "mae", "rmsle"]].drop_duplicates(), [expected])
@@ -298,10 +298,12 @@ def test_four_models_classify_the_policy_type(tables, trained):
     assert sorted(read_csv_folder(output / "holdout_report").model) == ["forest", "logistic", "svm", "tree"]
     for _, own in result.groupby("model"):
         scores, classes, held_out = np.stack(own.scores), np.unique(types), own.held_out.to_numpy()
-        assert own.policy_type.tolist() == list(types) and own.predicted.tolist() == list(classes[scores.argmax(axis=1)])
+        assert own.policy_type.tolist() == list(types)
+        assert own.predicted.tolist() == list(classes[scores.argmax(axis=1)])
         assert_class_shares(held_out, types, 0.2)
         actual, predicted = types[held_out], own.predicted[held_out].to_numpy()
         f1 = np.mean([brute_force.f_score(actual == name, predicted == name) for name in classes])
         area = np.mean([brute_force.auc(actual == name, column) for name, column in zip(classes, scores[held_out].T)])
-        assert_close(own[["accuracy", "macro_f1", "macro_auc"]].drop_duplicates(), [[(actual == predicted).mean(), f1, area]])
+        reported = own[["accuracy", "macro_f1", "macro_auc"]].drop_duplicates()
+        assert_close(reported, [[(actual == predicted).mean(), f1, area]])
         assert area >= (0.58 if len(types) >= 15_000 else 0.5)

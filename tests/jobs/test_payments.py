@@ -90,7 +90,7 @@ def test_every_probability_is_judged_as_a_threshold(trained):
     assert_class_shares(result.held_out, result.isfraud, 0.4)
     assert len(read_csv_folder(output / "report")) == 4
     for _, side in result.groupby("held_out"):
-        tn, fn = (np.searchsorted(np.sort(side.probability[side.isfraud == label]), side.probability) for label in (0, 1))
+        tn, fn = (np.searchsorted(np.sort(own), side.probability) for _, own in side.probability.groupby(side.isfraud))
         tp, fp = side.isfraud.sum() - fn, (1 - side.isfraud).sum() - tn
         assert_close(side[["tp", "fp", "fn", "tn", "f2"]].T, [tp, fp, fn, tn, 5 * tp / (5 * tp + 4 * fn + fp)])
         best, area = max(zip(side.f2, side.probability))[1], brute_force.auc(side.isfraud, side.probability)
@@ -99,7 +99,7 @@ def test_every_probability_is_judged_as_a_threshold(trained):
 
 
 @pytest.mark.parametrize(
-    "seed", [pytest.param(seed, marks=pytest.mark.trains(job=fraud.fraud_tuned_detection, seed=seed)) for seed in (42, 7)]
+    "seed", [pytest.param(n, marks=pytest.mark.trains(job=fraud.fraud_tuned_detection, seed=n)) for n in (42, 7)]
 )
 def test_both_tuned_models_catch_fraud(tables, trained, seed):
     result, output = trained

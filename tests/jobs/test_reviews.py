@@ -70,7 +70,8 @@ def test_the_delivered_network_scores_every_review(spark, odd_tables, saved_piec
     inputs = {"piece_ids": np.array([[ids[piece] for piece in padded(row)] for row in split_reviews])}
     assert_close(result.probability, onnxruntime.InferenceSession(network).run(None, inputs)[0].ravel(), 1e-5)
     assert_verdicts(result)
-    assert read_csv_folder(tmp_path / "categories").sort_values("review_id").Category.tolist() == result.category.tolist()
+    exported = read_csv_folder(tmp_path / "categories").sort_values("review_id")
+    assert exported.Category.tolist() == result.category.tolist()
 
 
 def test_learned_pieces_are_frequent_joins_that_shorten_words(spark, tables, tmp_path):

@@ -87,9 +87,9 @@ def test_residual_diagnostics_of_a_worked_example(spark):
 
 
 def test_intervals_of_a_worked_example(spark):
-    rows = evaluation.with_prediction_interval(local_frame(spark, PREDICTIONS, "y double, p double"), "y", "p").collect()
+    rows = evaluation.with_prediction_interval(local_frame(spark, PREDICTIONS, "y double, p double"), "y", "p")
     margin = 1.959963985 * 10.75**0.5
-    assert_close(sorted(rows), [(y, p, p - margin, p + margin, y != 13, 0.75) for y, p in PREDICTIONS])
+    assert_close(sorted(rows.collect()), [(y, p, p - margin, p + margin, y != 13, 0.75) for y, p in PREDICTIONS])
 
 
 def test_thresholds_of_a_worked_example(spark):

@@ -16,14 +16,16 @@ def test_value_counts_and_drift(spark):
     df = local_frame(spark, rows, "x string, side string")
     counts = [("x", 1, "b", 2, 0.5), ("x", 2, "a", 1, 0.25), ("x", 3, "c", 1, 0.25), ("x", 4, None, 1, None)]
     assert sorted(profile.value_counts(df, ["x"]).collect()) == counts
-    assert sorted(profile.category_drift(df, ["x"], "side").collect()) == [("x", "a", "train", 1), ("x", "c", "score", 1)]
+    drift = [("x", "a", "train", 1), ("x", "c", "score", 1)]
+    assert sorted(profile.category_drift(df, ["x"], "side").collect()) == drift
 
 
 def test_a_box_plot_and_the_impact_of_dropping_its_outlier(spark):
     df = local_frame(spark, zip([1.0, 2.0, 3.0, 4.0, 90.0, None]), "x double")
     assert profile.boxplot_stats(df, ["x"]).collect() == [("x", 5, 2, 3, 4, 1, 4, 0, 1)]
     changes = {row.statistic: row.difference for row in profile.describe_change(df, ["x"], F.expr("x < 9")).collect()}
-    assert changes == pytest.approx({"count": 1, "mean": 17.5, "std": 1532.5**0.5 - (5 / 3) ** 0.5, "min": 0, "max": 86})
+    expected = {"count": 1, "mean": 17.5, "std": 1532.5**0.5 - (5 / 3) ** 0.5, "min": 0, "max": 86}
+    assert changes == pytest.approx(expected)
 
 
 def test_listings_are_encoded_by_cardinality(spark, tmp_path):

@@ -48,7 +48,8 @@ def test_a_corpus_keeps_a_leading_byte_order_mark(spark, tmp_path):
 def test_each_study_resumes_after_its_highest_trial(spark, tmp_path):
     store, trials = TrialStore(spark, str(tmp_path)), [(1, "a", 0), (2, "a", 7), (3, "b", 2)]
     store.upsert(local_frame(spark, [(*trial, "FAIL", [], {}, {}, {}, None, None) for trial in trials], TRIAL_SCHEMA))
-    assert sorted(store.trials_with_next_number().select("trial_id", "next_number").collect()) == [(1, 8), (2, 8), (3, 3)]
+    numbered = store.trials_with_next_number().select("trial_id", "next_number")
+    assert sorted(numbered.collect()) == [(1, 8), (2, 8), (3, 3)]
 
 
 def test_uploads_are_read_from_a_folder_of_files(spark, tmp_path):

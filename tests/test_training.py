@@ -54,7 +54,8 @@ def test_tokens_far_apart_learn_opposite_weights(spark, like_a_cluster, tmp_path
     rows = [(n, [2 + n % 2 * 2**18, 7], n % 2) for n in range(40)]
     df, saved = local_frame(spark, rows, "id bigint, token_ids array<bigint>, y int"), []
     run = TrainingRun(spark, str(tmp_path))
-    weights = dict(fit_token_classifier(df, "id", "y", F.expr("id < 8"), run, Schedule(2), saved.append).weights.collect())
+    model = fit_token_classifier(df, "id", "y", F.expr("id < 8"), run, Schedule(2), saved.append)
+    weights = dict(model.weights.collect())
     assert weights[2] < -1 and weights[2 + 2**18] == pytest.approx(-weights[2]) and len(saved) == 2
 
 
@@ -84,7 +85,8 @@ def test_a_run_can_restart_from_its_best_epoch(spark, tmp_path):
         return np.array([len(starts)]), {"validation_loss": [5, 3, 4, 4.5, 2][len(starts) - 1]}
 
     for stop_after in (4, None):
-        TrainingRun(spark, str(tmp_path), from_best=True).train(train_epoch, Schedule(5), stop_after, improvements.extend)
+        run = TrainingRun(spark, str(tmp_path), from_best=True)
+        run.train(train_epoch, Schedule(5), stop_after, improvements.extend)
     assert starts == [None, 1, 2, 3, 2] and improvements == [1, 2, 5]
 
 
