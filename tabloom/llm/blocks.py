@@ -1,11 +1,14 @@
 """Shuffling records by the block.
 
 Some steps move one small record per word or byte of the corpus. As Spark rows, those would cost several times their
-size and most of the run time. Here a task packs all its records for one shard into a single row.
+size and most of the run time. Here a task packs all its records for one shard into a single row. With very many
+shards such rows would shrink to single records again, so the records then travel in hops of a bounded fan-out.
 """
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from math import ceil
 from operator import itemgetter
@@ -13,6 +16,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabloom.llm.vectors import mix, run_bounds, sum_by_key
 from tabloom.runtime import task_slots
@@ -20,8 +24,10 @@ from tabloom.runtime import task_slots
 BLOCK_SCHEMA = "shard bigint, block binary"
 RECORDS_PER_BUNDLE = 500_000
 RECORDS_PER_SHARD = 1_000_000
+FAN_OUT = 1_024
 
 Arrays = tuple[np.ndarray, ...]
+Reducer = Callable[[int, Iterator[Arrays]], Iterable[pa.RecordBatch]]
 
 
 def pack(*arrays: np.ndarray) -> bytes:
@@ -46,46 +52,6 @@ def concatenate(blocks: Iterable[Arrays]) -> Arrays:
     return tuple(map(np.concatenate, zip(*blocks)))
 
 
-def shards_for(spark: SparkSession, n_records: int) -> int:
-    """How many shards keep every core busy and every shard small enough for one task."""
-    return max(2 * task_slots(spark), ceil(n_records / RECORDS_PER_SHARD))
-
-
-def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """The shard of each key."""
-    return ((mix(keys) >> 32) * np.uint64(n_shards) >> 32).view(np.int64)
-
-
-def scatter(shards: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
-    """Rows of ``BLOCK_SCHEMA`` that send each record to its shard. Records keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    bounds = run_bounds(shards[order])
-    blocks = [pack(*(array[order[start:end]] for array in arrays)) for start, end in zip(bounds, bounds[1:])]
-    return pa.record_batch({"shard": shards[order[bounds[:-1]]].astype(np.int64), "block": pa.array(blocks, pa.binary())})
-
-
-def reduce_shards(
-    blocks: DataFrame,
-    reducer: Callable[[int, Iterator[Arrays]], Iterable[pa.RecordBatch]],
-    schema: str,
-    leading: DataFrame | None = None,
-) -> DataFrame:
-    """Shuffle blocks to their shards and call ``reducer(shard, blocks)`` on each, which gets them one at a time.
-
-    A shard's block in ``leading`` comes before its others, so a reducer can load a table and stream records past it.
-    """
-
-    def reduce_partition(batches):
-        rows = ((shard.as_py(), block) for batch in batches for shard, block in zip(batch["shard"], batch["block"]))
-        for shard, group in groupby(rows, itemgetter(0)):
-            yield from reducer(shard, (unpack(block.as_buffer()) for _, block in group))
-
-    ranked = blocks.selectExpr("shard", "block", "1 AS rank")
-    if leading is not None:
-        ranked = leading.selectExpr("shard", "block", "0 AS rank").unionByName(ranked)
-    return ranked.repartition("shard").sortWithinPartitions("shard", "rank").mapInArrow(reduce_partition, schema)
-
-
 def bundles(blocks: Iterable[Arrays], min_records: int = RECORDS_PER_BUNDLE) -> Iterator[Arrays]:
     """Small blocks joined into ones of at least ``min_records``, apart from the last."""
     pending, n_records = [], 0
@@ -100,8 +66,71 @@ def bundles(blocks: Iterable[Arrays], min_records: int = RECORDS_PER_BUNDLE) ->
 
 
 def sum_blocks(blocks: Iterable[Arrays]) -> Arrays:
-    """Sums by the first array, merged as the blocks arrive, so that a frequent key takes no more room than a rare one."""
+    """Sums by the first array, merged as the blocks arrive, so a frequent key takes no more room than a rare one."""
     totals = []
     for bundle in bundles(blocks):
         totals = [sum_by_key(*concatenate([*totals, bundle]))]
     return totals[0]
+
+
+def _deal(shards: np.ndarray, arrays: Arrays, stride: int) -> pa.RecordBatch:
+    """One block per ``stride`` consecutive shards. Records that have further to go take their shard along."""
+    targets, arrays = (shards, arrays) if stride == 1 else (shards // stride, (shards, *arrays))
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    bounds = run_bounds(targets[order])
+    blocks = (pack(*(array[order[start:end]] for array in arrays)) for start, end in zip(bounds, bounds[1:]))
+    addresses = targets[order[bounds[:-1]]].astype(np.int64)
+    return pa.record_batch({"shard": addresses, "block": pa.array(blocks, pa.binary())})
+
+
+def _relay(stride: int, _: int, blocks: Iterator[Arrays]) -> Iterator[pa.RecordBatch]:
+    return (_deal(shards, arrays, stride) for shards, *arrays in bundles(blocks))
+
+
+def _reduce_sorted(blocks: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+    def reduce_partition(batches):
+        rows = ((shard.as_py(), block) for batch in batches for shard, block in zip(batch["shard"], batch["block"]))
+        for shard, group in groupby(rows, itemgetter(0)):
+            yield from reducer(shard, (unpack(block.as_buffer()) for _, block in group))
+
+    return blocks.mapInArrow(reduce_partition, schema)
+
+
+@dataclass(frozen=True)
+class Shards:
+    """A shuffle to ``count`` shards: tasks ``scatter`` their records, and ``reduce`` gathers those of each shard."""
+
+    count: int
+
+    @classmethod
+    def holding(cls, spark: SparkSession, n_records: float) -> "Shards":
+        """Enough shards to keep every core busy and every shard small enough for one task."""
+        return cls(max(2 * task_slots(spark), ceil(n_records / RECORDS_PER_SHARD)))
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The shard of each key."""
+        return ((mix(keys) >> 32) * np.uint64(self.count) >> 32).view(np.int64)
+
+    def scatter(self, shards: np.ndarray, *arrays: np.ndarray) -> pa.RecordBatch:
+        """Rows of ``BLOCK_SCHEMA`` that send each record to its shard."""
+        return _deal(shards, arrays, self._strides()[0])
+
+    def reduce(self, blocks: DataFrame, reducer: Reducer, schema: str, leading: DataFrame | None = None) -> DataFrame:
+        """Call ``reducer(shard, blocks)`` on each shard that has any. It gets the blocks one at a time.
+
+        A shard's block in ``leading`` comes first, so a reducer can load a table and stream the records past it.
+        """
+        for stride in self._strides()[1:]:
+            arrived = blocks.repartition("shard", F.pmod(F.hash("block"), stride * FAN_OUT))
+            blocks = _reduce_sorted(arrived.sortWithinPartitions("shard"), partial(_relay, stride), BLOCK_SCHEMA)
+        ranked = blocks.selectExpr("shard", "block", "1 AS rank")
+        if leading is not None:
+            ranked = leading.selectExpr("shard", "block", "0 AS rank").unionByName(ranked)
+        return _reduce_sorted(ranked.repartition("shard").sortWithinPartitions("shard", "rank"), reducer, schema)
+
+    def _strides(self) -> list[int]:
+        """How many shards a block serves on each hop."""
+        strides = [1]
+        while strides[0] * FAN_OUT < self.count:
+            strides.insert(0, strides[0] * FAN_OUT)
+        return strides

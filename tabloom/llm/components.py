@@ -48,7 +48,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         around = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)").groupBy("node")
         rounds.append(settle(around.agg(F.expr(f"min_by(other, xxhash64({salt}, other)) AS merged"))))
         for end in ("a", "b"):
-            links = links.join(rounds[-1].withColumnRenamed("node", end), end).withColumn(end, F.col("merged")).drop("merged")
+            links = links.join(rounds[-1].toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         links = _tidy(links)
     labels = settle(links.repartition(1).mapInArrow(_finish, "node bigint, component bigint"))
     if not rounds:

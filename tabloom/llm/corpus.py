@@ -11,6 +11,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
+    "files": "doc_id bigint, path string, text string",
 }
 
 # ASCII white space, and the words between it.
@@ -36,7 +37,7 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int)
     The bound lets the labels be broadcast, so the corpus is not shuffled. Null labels are ignored, and the highest of
     a document's labels counts. Columns of ``docs`` beside ``doc_id`` pass through.
     """
-    known = labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = labels.dropna(subset=["doc_id", "label"]).groupBy("doc_id").agg(F.max("label").alias("label"))
     sample = known.orderBy(F.expr(keyed_hash(["doc_id"], seed, "labelled sample"))).limit(max_rows)
     return docs.join(F.broadcast(materialize(sample)), "doc_id")
 

@@ -74,7 +74,7 @@ class _Passages:
 
     @classmethod
     def of(cls, items: pa.Table) -> "_Passages":
-        """Every text of at least its ``min_words``; a long one in equal parts, one of which survives any spread of edits."""
+        """Every text of at least its ``min_words``; a long one in parts of equal length."""
         words = plain_words(items["text"].combine_chunks())
         counts = np.diff(words.bounds)
         n_parts = -(-counts // MAX_PASSAGE_WORDS) * (counts >= items["min_words"].to_numpy())
@@ -139,7 +139,9 @@ class _Index:
         starts = distinct(np.concatenate([known[:0], *found]))
         return starts, np.array([np.isin(starts, some) for some in found]).reshape(len(found), len(starts))
 
-    def _collisions(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    def _collisions(
+        self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, possible: np.ndarray
+    ) -> np.ndarray:
         """The distinct pairs of a start's index (high half) and a passage (low half) that share a key."""
         progress, pairs = self._hasher.walk(symbols, starts), []
         for window, chosen in zip(self._lengths, map(np.flatnonzero, possible)):
@@ -159,7 +161,8 @@ class _Index:
         margins = self._max_edits(lengths)
         columns = np.arange((lengths + 3 * margins).max() + 1, dtype=np.int16)
         places = np.maximum(starts - margins, first)[:, None] + columns[:-1]
-        text, outside = hashes.take(places, mode="clip"), places >= np.minimum(starts + lengths + 2 * margins, beyond)[:, None]
+        text = hashes.take(places, mode="clip")
+        outside = places >= np.minimum(starts + lengths + 2 * margins, beyond)[:, None]
         costs, distances = np.zeros((len(starts), len(columns)), np.int16), np.zeros(len(starts), np.int16)
         for done in range(lengths.max()):
             word = self._passages.words.take(self._passages.starts[passages] + done, mode="clip")
@@ -173,7 +176,8 @@ class _Index:
 def _sought_texts(benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text")
     lines = items.where(F.col("text").contains("\n")).withColumn("text", F.explode(F.split("text", "\n")))
-    return items.withColumn("min_words", F.lit(MIN_ITEM_WORDS)).union(lines.withColumn("min_words", F.lit(MIN_LINE_WORDS)))
+    wholes = items.withColumn("min_words", F.lit(MIN_ITEM_WORDS))
+    return wholes.union(lines.withColumn("min_words", F.lit(MIN_LINE_WORDS)))
 
 
 def benchmark_matches(

@@ -23,7 +23,9 @@ class IdentitySwaps:
     """Finds identity terms as whole words, in any case, and swaps them."""
 
     def __init__(self, groups: Sequence[Sequence[str]] = IDENTITY_TERMS):
-        self._alternatives = {term.lower(): [*group[i + 1 :], *group[:i]] for group in groups for i, term in enumerate(group)}
+        self._alternatives = {
+            term.lower(): [other for other in group if other != term] for group in groups for term in group
+        }
         self.pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, self._alternatives))})\b"
 
     def counterfactuals(self, text: str) -> Iterator[tuple[str, str]]:

@@ -11,6 +11,8 @@ from tabloom.llm import mixing
 from tabloom.llm.corpus import labelled_texts, read_corpus_table, texts_of
 from tabloom.llm.decontamination import benchmark_matches
 from tabloom.llm.exact_dedup import exact_duplicates
+from tabloom.llm.license_templates import standard_templates
+from tabloom.llm.licenses import MIN_SIMILARITY, scan_licenses
 from tabloom.llm.line_dedup import duplicate_lines, without_lines
 from tabloom.llm.near_dedup import near_duplicates
 from tabloom.llm.quality import KEEP_QUANTILE, judge_quality
@@ -40,7 +42,8 @@ def document_toxicity(spark: SparkSession, input_dir: str, pairing: float = 1.0)
     held_out = F.expr("crc32(binary(string(doc_id))) % 5 = 0")
     docs, labels = (read_corpus_table(spark, input_dir, name) for name in ("documents", "labels"))
     model = fit_toxicity(docs, labels.where(~held_out).selectExpr("doc_id", "toxic AS label"), pairing)
-    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"))
+    predicted = F.expr("int(score >= 0.5) AS predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def trusted_documents(docs: DataFrame, input_dir: str, max_documents: int = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
@@ -84,9 +87,13 @@ def weighted_targets(
 
 
 def document_source_mix(
-    spark: SparkSession, input_dir: str, weights: Sequence[float] = SOURCE_WEIGHTS, share: float = 1.0, max_epochs: int = 3
+    spark: SparkSession,
+    input_dir: str,
+    weights: Sequence[float] = SOURCE_WEIGHTS,
+    share: float = 1.0,
+    max_epochs: int = 3,
 ) -> DataFrame:
-    """Mix the sources to their weights, and tell how many words of each document the mix takes, and into which shards."""
+    """Mix the sources to their weights, and tell how many words of each document are taken, into which shards."""
     sizes = mixing.document_sizes(read_corpus_table(spark, input_dir, "documents"))
     targets = weighted_targets(sizes, weights, share, max_epochs)
     uses = mixing.plan_mix(sizes, targets).groupBy("doc_id")
@@ -107,6 +114,11 @@ def document_repeated_passages(spark: SparkSession, input_dir: str, min_length:
     )
 
 
+def file_licenses(spark: SparkSession, input_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Find the licence of every row of ``files``: its own notice, or that of the nearest directory above it."""
+    return scan_licenses(read_corpus_table(spark, input_dir, "files"), standard_templates(spark), min_similarity)
+
+
 def document_near_duplicates(spark: SparkSession, input_dir: str, threshold: float = 0.75) -> DataFrame:
     """Group the documents that share most of their five-word shingles; the smallest id of each group is kept."""
     groups = near_duplicates(read_corpus_table(spark, input_dir, "documents"), threshold)

@@ -15,6 +15,7 @@ key; in exchange, a rare word may share its counts with others.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -24,17 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.batches import reduce_batches
-from tabloom.llm.blocks import (
-    BLOCK_SCHEMA,
-    bundles,
-    concatenate,
-    pack,
-    reduce_shards,
-    scatter,
-    shard_of,
-    sum_blocks,
-    unpack,
-)
+from tabloom.llm.blocks import BLOCK_SCHEMA, Shards, bundles, concatenate, pack, sum_blocks, unpack
 from tabloom.llm.corpus import settle
 from tabloom.llm.vectors import expand, lookup, mix, run_bounds, spaced_words, sum_by_key, text_slices
 from tabloom.runtime import task_slots
@@ -52,6 +43,7 @@ WORDS_PER_SHARD = 1 << 16
 _WORD, _PAIR = VOCABULARY - 1, VOCABULARY**2 - 1
 # Log-probabilities are summed as integers of this unit, so that the order of the sum cannot matter.
 _UNITS_PER_NAT = 1 << 24
+_SUMS_SCHEMA = "doc_id bigint, log_p bigint, n_tokens bigint"
 _SHARD_SCHEMA = f"{BLOCK_SCHEMA}, tally array<bigint>"
 
 
@@ -93,23 +85,23 @@ def estimate_discounts(tally: list[int]) -> np.ndarray:
     return np.array([0, *FALLBACK_DISCOUNTS])
 
 
-def _discounts_of(shards: DataFrame) -> np.ndarray:
-    return estimate_discounts(list(shards.selectExpr(*(f"sum(tally[{index}])" for index in range(4))).first()))
+def _discounts_of(stored: DataFrame) -> np.ndarray:
+    return estimate_discounts(list(stored.selectExpr(*(f"sum(tally[{index}])" for index in range(4))).first()))
 
 
-def _count_trigrams(texts: DataFrame, n_shards: int) -> DataFrame:
+def _count_trigrams(texts: DataFrame, shards: Shards) -> DataFrame:
     """Sorted trigrams and their counts, sharded by their first two words."""
 
     def emit(batches):
         for (keys,) in bundles(_trigrams(batch["text"])[:1] for batch in text_slices(batches)):
             keys, counts = np.unique(keys[keys != BEGIN], return_counts=True)
-            yield scatter(shard_of(keys >> WORD_BITS, n_shards), keys, counts)
+            yield shards.scatter(shards.of(keys >> WORD_BITS), keys, counts)
 
     def count(shard, blocks):
         keys, counts = sum_blocks(blocks)
         yield pa.record_batch({"shard": [shard], "block": [pack(keys, counts)], "tally": [_tally(counts)]})
 
-    return settle(reduce_shards(texts.mapInArrow(emit, BLOCK_SCHEMA), count, _SHARD_SCHEMA))
+    return settle(shards.reduce(texts.mapInArrow(emit, BLOCK_SCHEMA), count, _SHARD_SCHEMA))
 
 
 def _by_last_pair(keys: np.ndarray) -> np.ndarray:
@@ -123,7 +115,7 @@ def _bigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return trigrams[bounds[:-1]] >> WORD_BITS, np.diff(bounds)
 
 
-def _weigh_trigrams(counted: DataFrame, n_shards: int) -> DataFrame:
+def _weigh_trigrams(counted: DataFrame, shards: Shards) -> DataFrame:
     """Per shard: the trigrams that end in its pairs with their ``boost``, and its pairs with their ``log rest``."""
     discounts = _discounts_of(counted)
 
@@ -133,9 +125,9 @@ def _weigh_trigrams(counted: DataFrame, n_shards: int) -> DataFrame:
             contexts, spared = keys[bounds[:-1]] >> WORD_BITS, np.add.reduceat(taken, bounds[:-1])
             boosts = (counts - taken) / np.repeat(spared, np.diff(bounds))
             log_rests = np.log(spared / np.add.reduceat(counts, bounds[:-1]))
-            yield scatter(shard_of(keys & _PAIR, n_shards), keys, boosts.astype(np.float32))
+            yield shards.scatter(shards.of(keys & _PAIR), keys, boosts.astype(np.float32))
             # Contexts travel as negative keys, to be told from the trigrams.
-            yield scatter(shard_of(contexts, n_shards), ~contexts, log_rests.astype(np.float32))
+            yield shards.scatter(shards.of(contexts), ~contexts, log_rests.astype(np.float32))
 
     def store(shard, blocks):
         keys, weights = concatenate(blocks)
@@ -143,11 +135,12 @@ def _weigh_trigrams(counted: DataFrame, n_shards: int) -> DataFrame:
         block = pack(trigrams, boosts, *sum_by_key(~keys[keys < 0], weights[keys < 0]))
         yield pa.record_batch({"shard": [shard], "block": [block], "tally": [_tally(_bigrams(trigrams)[1])]})
 
-    return settle(reduce_shards(counted.mapInArrow(emit, BLOCK_SCHEMA), store, _SHARD_SCHEMA))
+    return settle(shards.reduce(counted.mapInArrow(emit, BLOCK_SCHEMA), store, _SHARD_SCHEMA))
 
 
-def _word_tables(shards: DataFrame, discounts: np.ndarray) -> np.ndarray:
+def _word_tables(stored: DataFrame, discounts: np.ndarray) -> np.ndarray:
     """Three rows indexed by word id: ``1 / N(v .)``, ``rest(v)`` and ``P(w)``."""
+    ranges = Shards(VOCABULARY // WORDS_PER_SHARD)
 
     def emit(batches):
         for block in (block for batch in batches for block in batch["block"]):
@@ -155,14 +148,15 @@ def _word_tables(shards: DataFrame, discounts: np.ndarray) -> np.ndarray:
             firsts, totals, spared = sum_by_key(pairs >> WORD_BITS, counts, discounts[np.minimum(counts, 3)])
             seconds, n_before = np.unique(pairs & _WORD, return_counts=True)
             cells = np.concatenate([firsts, VOCABULARY + firsts, 2 * VOCABULARY + seconds])
-            yield scatter(cells % VOCABULARY // WORDS_PER_SHARD, cells, np.concatenate([totals, spared, n_before]))
+            values = np.concatenate([totals, spared, n_before])
+            yield ranges.scatter(cells % VOCABULARY // WORDS_PER_SHARD, cells, values)
 
     def add(shard, blocks):
         cells, sums = sum_blocks(blocks)
         yield pa.record_batch({"shard": [shard], "block": [pack(cells, sums.astype(np.float32))]})
 
     tables = np.zeros((3, VOCABULARY), np.float32)
-    for row in reduce_shards(shards.mapInArrow(emit, BLOCK_SCHEMA), add, BLOCK_SCHEMA).collect():
+    for row in ranges.reduce(stored.mapInArrow(emit, BLOCK_SCHEMA), add, BLOCK_SCHEMA).collect():
         tables.put(*unpack(row.block))
     totals, spared, n_before = tables
     unseen = totals == 0
@@ -173,12 +167,30 @@ def _word_tables(shards: DataFrame, discounts: np.ndarray) -> np.ndarray:
     return np.stack([1 / totals, spared / totals, (n_before - taken) / max(n_pairs, 1) + floor])
 
 
+class _ModelShard:
+    """One shard of the model in a task, together with the tables of single words."""
+
+    def __init__(self, block: tuple[np.ndarray, ...], discounts: np.ndarray, words: np.ndarray):
+        self._trigrams, self._contexts, self._bigrams = block[:2], block[2:], _bigrams(block[0])
+        self._discounts, (self._shares, self._rests, self._unigrams) = discounts, words
+
+    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
+        """What each position ``u v w`` adds to the log-probability of its text, in integer units."""
+        asked, places = np.unique(_by_last_pair(keys), return_inverse=True)
+        pairs = asked >> WORD_BITS
+        before, word, counts = pairs >> WORD_BITS, pairs & _WORD, lookup(*self._bigrams, pairs)
+        seen = (counts - self._discounts[np.minimum(counts, 3)]) * self._shares[before]
+        boosted = lookup(*self._trigrams, asked) + seen + self._rests[before] * self._unigrams[word]
+        log_p = np.log(np.where(word == BEGIN, 1, boosted)) + lookup(*self._contexts, pairs)
+        return np.rint(log_p * _UNITS_PER_NAT).astype(np.int64)[places]
+
+
 @dataclass(frozen=True)
 class KneserNeyModel:
     """A fitted model. Without any training text, every word is equally likely."""
 
-    shards: DataFrame
-    n_shards: int
+    stored: DataFrame
+    shards: Shards
     bigram_discounts: np.ndarray
     words: Broadcast
 
@@ -187,10 +199,10 @@ class KneserNeyModel:
         """Count every trigram in the ``text`` of every row. The number of shards follows the size of the text."""
         spark, texts = trusted.sparkSession, trusted.selectExpr("ifnull(text, '') AS text")
         n_bytes = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]
-        n_shards = max(4 * task_slots(spark), ceil(n_bytes / TEXT_BYTES_PER_SHARD))
-        shards = _weigh_trigrams(_count_trigrams(texts, n_shards), n_shards)
-        discounts = _discounts_of(shards)
-        return cls(shards, n_shards, discounts, spark.sparkContext.broadcast(_word_tables(shards, discounts)))
+        shards = Shards(max(4 * task_slots(spark), ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
+        stored = _weigh_trigrams(_count_trigrams(texts, shards), shards)
+        discounts = _discounts_of(stored)
+        return cls(stored, shards, discounts, spark.sparkContext.broadcast(_word_tables(stored, discounts)))
 
     def perplexities(self, texts: DataFrame, max_waves: int = 4) -> DataFrame:
         """Per ``doc_id`` of ``texts``, which hold no nulls: the ``perplexity`` of its words and its end.
@@ -199,67 +211,61 @@ class KneserNeyModel:
         large corpus are joined in ``max_waves`` turns, each of which reads the corpus but shuffles only its share;
         more waves take more time and less disk, and give the same result.
         """
-        n_shards = self.n_shards
+        shards, texts = self.shards, texts.select("doc_id", "text")
 
         def demand(batch):
             keys = (_trigrams(part["text"])[0] for part in text_slices([batch]))
-            return sum(np.bincount(shard_of(part & _PAIR, n_shards), minlength=n_shards) for part in keys)
+            return sum(np.bincount(shards.of(part & _PAIR), minlength=shards.count) for part in keys)
 
-        tokens = reduce_batches(texts.select("text"), demand, np.add)
+        tokens = reduce_batches(texts, demand, np.add)
         if tokens is None:
             return texts.selectExpr("doc_id", "CAST(NULL AS DOUBLE) AS perplexity")
         first_lanes = np.concatenate([[0], np.cumsum(-(-tokens // TOKENS_PER_LANE))])
-        n_waves = min(max_waves, ceil(tokens.sum() / MIN_TOKENS_PER_WAVE))
-        sums = None
-        for wave in np.array_split(np.arange(n_shards), min(n_waves, n_shards)):
-            joined = settle(self._join(texts.select("doc_id", "text"), range(wave[0], wave[-1] + 1), first_lanes))
-            sums = joined if sums is None else sums.unionByName(joined)
+        step = ceil(shards.count / min(max_waves, ceil(tokens.sum() / MIN_TOKENS_PER_WAVE)))
+        waves = (range(first, min(first + step, shards.count)) for first in range(0, shards.count, step))
+        sums = reduce(DataFrame.union, (settle(self._join(texts, wave, first_lanes)) for wave in waves))
         perplexity = f"exp(-sum(log_p) / sum(n_tokens) / {_UNITS_PER_NAT}) AS perplexity"
         return sums.groupBy("doc_id").agg(F.expr(perplexity))
 
+    def _lane_tables(self, wave: range, first_lanes: np.ndarray) -> DataFrame:
+        """A copy of each of the wave's shards for each of its lanes; an empty one where training left none."""
+
+        def copy(batches):
+            nothing = pack(*(np.zeros(0, kind) for kind in (np.int64, np.float32) * 2))
+            for shard, block in (row for batch in batches for row in zip(batch["shard"].to_numpy(), batch["block"])):
+                for lane in range(first_lanes[shard], first_lanes[shard + 1]):
+                    yield pa.record_batch({"shard": [lane], "block": [block.as_py() or nothing]})
+
+        filled = self.stored.where(F.col("shard").between(wave.start, wave.stop - 1)).drop("tally")
+        empty = filled.sparkSession.range(wave.start, wave.stop).toDF("shard").join(filled, "shard", "anti")
+        return filled.unionByName(empty, allowMissingColumns=True).mapInArrow(copy, BLOCK_SCHEMA)
+
     def _join(self, texts: DataFrame, wave: range, first_lanes: np.ndarray) -> DataFrame:
         """Each document's ``log_p`` and ``n_tokens`` over its positions in the shards of one wave."""
-        n_shards, discounts, words = self.n_shards, self.bigram_discounts, self.words
-        n_lanes = np.diff(first_lanes)
-        n_totals = max(int(n_lanes[wave].sum()), 1)
+        shards, discounts, words, n_lanes = self.shards, self.bigram_discounts, self.words, np.diff(first_lanes)
+        lanes, documents = Shards(int(first_lanes[-1])), Shards(max(int(n_lanes[wave].sum()), 1))
 
         def positions(batch):
             keys, counts = _trigrams(batch["text"])
-            shards = shard_of(keys & _PAIR, n_shards)
-            chosen = np.flatnonzero((shards >= wave.start) & (shards < wave.stop))
-            shards, doc_ids = shards[chosen], batch["doc_id"].to_numpy()
-            lanes = first_lanes[:-1] + int(mix(doc_ids[:1])[0] >> 1) % np.maximum(n_lanes, 1)
-            return lanes[shards], keys[chosen], np.repeat(doc_ids, counts)[chosen]
+            homes = shards.of(keys & _PAIR)
+            chosen = np.flatnonzero((homes >= wave.start) & (homes < wave.stop))
+            return homes[chosen], keys[chosen], np.repeat(batch["doc_id"].to_numpy(), counts)[chosen]
 
         def ask(batches):
-            return (scatter(*bundle) for bundle in bundles(map(positions, text_slices(batches))))
-
-        def copy_to_lanes(batches):
-            nothing = pack(*(np.zeros(0, kind) for kind in (np.int64, np.float32) * 2))
-            for shard, block in (row for batch in batches for row in zip(batch["shard"].to_numpy(), batch["block"])):
-                for lane in range(first_lanes[shard], first_lanes[shard + 1]):
-                    yield pa.record_batch({"shard": [lane], "block": [block.as_py() or nothing]})
+            for homes, keys, doc_ids in bundles(map(positions, text_slices(batches))):
+                draw = (mix(doc_ids[:1]) >> 1).view(np.int64)
+                yield lanes.scatter(first_lanes[homes] + draw % n_lanes[homes], keys, doc_ids)
 
         def answer(_, blocks):
-            trigrams, boosts, contexts, log_rests = next(blocks)
-            bigrams, (shares, rests, unigrams) = _bigrams(trigrams), words.value
+            model = _ModelShard(next(blocks), discounts, words.value)
             for keys, doc_ids in bundles(blocks):
-                asked, places = np.unique(_by_last_pair(keys), return_inverse=True)
-                pairs, before = asked >> WORD_BITS, asked >> 2 * WORD_BITS
-                counts = lookup(*bigrams, pairs)
-                p = (counts - discounts[np.minimum(counts, 3)]) * shares[before] + rests[before] * unigrams[pairs & _WORD]
-                p = np.where(pairs & _WORD == BEGIN, 1, p + lookup(trigrams, boosts, asked))
-                log_p = np.rint((np.log(p) + lookup(contexts, log_rests, pairs)) * _UNITS_PER_NAT).astype(np.int64)
-                starts = run_bounds(doc_ids)[:-1]
-                sums = (np.add.reduceat(values, starts, dtype=np.int64) for values in (log_p[places], keys != BEGIN))
-                yield scatter(shard_of(doc_ids[starts], n_totals), doc_ids[starts], *sums)
+                starts, parts = run_bounds(doc_ids)[:-1], (model.log_probabilities(keys), keys != BEGIN)
+                sums = (np.add.reduceat(values, starts, dtype=np.int64) for values in parts)
+                yield documents.scatter(documents.of(doc_ids[starts]), doc_ids[starts], *sums)
 
         def total(_, blocks):
             yield pa.record_batch(list(sum_blocks(blocks)), ["doc_id", "log_p", "n_tokens"])
 
-        every_shard = texts.sparkSession.range(wave.start, wave.stop).toDF("shard")
-        stored = self.shards.where(F.col("shard").between(wave.start, wave.stop - 1)).drop("tally")
-        empty = every_shard.join(stored.select("shard"), "shard", "anti")
-        tables = stored.unionByName(empty, allowMissingColumns=True).mapInArrow(copy_to_lanes, BLOCK_SCHEMA)
-        answers = reduce_shards(texts.mapInArrow(ask, BLOCK_SCHEMA), answer, BLOCK_SCHEMA, leading=tables)
-        return reduce_shards(answers, total, "doc_id bigint, log_p bigint, n_tokens bigint")
+        questions = texts.mapInArrow(ask, BLOCK_SCHEMA)
+        answers = lanes.reduce(questions, answer, BLOCK_SCHEMA, leading=self._lane_tables(wave, first_lanes))
+        return documents.reduce(answers, total, _SUMS_SCHEMA)

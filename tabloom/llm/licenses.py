@@ -19,7 +19,7 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|
 _CUES = ["licen", "copyright", "rights", "permission", "warrant", "distribut", "public domain", "free software"]
 # Who holds the copyright says nothing about the terms.
 _HOLDER = r"(copyright|©)\s*(\(c\)|©)?\s*\d{4}[^.\n]*"
-_TOKEN = r"\d+(\.\d+)*|[\p{L}\d]+"
+_TOKEN = r"\d+(\.\d+){0,3}|[\p{L}\d]+"
 
 
 def _has_cue(text: Column) -> Column:
@@ -27,7 +27,7 @@ def _has_cue(text: Column) -> Column:
 
 
 def _notices(files: DataFrame) -> DataFrame:
-    """Each file's notice: all of a licence file, and of any other file the lines with legal wording, wherever they are."""
+    """Each file's notice: all of a licence file, and of any other file every line with legal wording."""
     lowered = files.selectExpr("doc_id", "path", "lower(ifnull(text, '')) AS text")
     governs = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     header = F.array_join(F.filter(F.split("text", "\n"), _has_cue), "\n")
@@ -78,7 +78,8 @@ def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: floa
         .agg(F.expr("round(sum(weight * unit), 9) AS similarity"))
     )
     close = cosines.where(F.col("similarity") >= min_similarity).groupBy("digest")
-    return close.agg(F.expr("min_by(license, (-similarity, license)) AS license"), F.max("similarity").alias("similarity"))
+    closest = F.expr("min_by(license, (-similarity, license)) AS license")
+    return close.agg(closest, F.max("similarity").alias("similarity"))
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -15,16 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabloom.llm.blocks import (
-    BLOCK_SCHEMA,
-    RECORDS_PER_BUNDLE,
-    bundles,
-    concatenate,
-    reduce_shards,
-    scatter,
-    shard_of,
-    shards_for,
-)
+from tabloom.llm.blocks import BLOCK_SCHEMA, RECORDS_PER_BUNDLE, Shards, bundles, concatenate
 from tabloom.llm.corpus import WORD, settle, texts_of
 from tabloom.llm.vectors import expand, hash_spans, run_bounds, text_bytes, text_slices
 from tabloom.runtime import spread
@@ -32,6 +23,7 @@ from tabloom.runtime import spread
 MIN_FUZZY_CHARS = 20
 
 _BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 2**64)
 _PLACE = ["doc_id", "line_no"]
 
 
@@ -43,7 +35,7 @@ def deletion_variants(lines: pa.Array, max_edits: int) -> Iterator[tuple[np.ndar
     data, offsets = text_bytes(lines)
     firsts = np.flatnonzero(data & 0xC0 != 0x80)
     symbols, bounds = hash_spans(data, firsts, np.diff(firsts, append=len(data))), np.searchsorted(firsts, offsets)
-    powers, inverses = (np.cumprod(np.full(len(symbols) + 1, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+    powers, inverses = (np.cumprod(np.full(len(symbols) + 1, base, np.uint64)) for base in (_BASE, _INVERSE))
     sums = np.cumsum(np.insert(symbols * powers[:-1], 0, 0))
 
     def complete(rows, hashes, cursors, n_deleted):
@@ -103,11 +95,8 @@ def _segment_keys(max_edits: int, min_chars: int) -> str:
 
 def _repeats_and_suspects(lines: DataFrame, max_edits: int, min_chars: int) -> tuple[DataFrame, DataFrame]:
     """The places of later copies of a line; and those of first copies that share a segment with another line."""
-    hashed = settle(
-        lines.withColumn("n_chars", F.length("line")).selectExpr(
-            *_PLACE, "xxhash64(line) AS high", "xxhash64(1, line) AS low", f"{_segment_keys(max_edits, min_chars)} AS keys"
-        )
-    )
+    hashes = ["xxhash64(line) AS high", "xxhash64(1, line) AS low", f"{_segment_keys(max_edits, min_chars)} AS keys"]
+    hashed = settle(lines.withColumn("n_chars", F.length("line")).selectExpr(*_PLACE, *hashes))
     copies = hashed.groupBy("high", "low").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
     repeated = hashed.join(settle(copies.where("n > 1")), ["high", "low"])
     repeats = settle(repeated.where(F.struct(*_PLACE) != F.col("first")).select(*_PLACE))
@@ -122,7 +111,7 @@ def _variant_groups(suspects: DataFrame, max_edits: int) -> DataFrame:
     The lines are distinct, so a key has at most as many as there are ways to insert ``max_edits`` characters.
     """
     volume = suspects.selectExpr(f"zeroifnull(sum(pow(length(line) + 1, {max_edits})))").first()[0]
-    n_shards = shards_for(suspects.sparkSession, volume / factorial(max_edits))
+    shards = Shards.holding(suspects.sparkSession, volume / factorial(max_edits))
 
     def emit(batches):
         variants = (
@@ -130,7 +119,7 @@ def _variant_groups(suspects: DataFrame, max_edits: int) -> DataFrame:
             for batch in text_slices(batches)
             for keys, rows in deletion_variants(batch["text"], max_edits)
         )
-        return (scatter(shard_of(keys, n_shards), keys, *places) for keys, *places in bundles(variants))
+        return (shards.scatter(shards.of(keys), keys, *places) for keys, *places in bundles(variants))
 
     def join(_, blocks):
         keys, doc_ids, line_nos = concatenate(blocks)
@@ -143,7 +132,7 @@ def _variant_groups(suspects: DataFrame, max_edits: int) -> DataFrame:
         yield pa.record_batch(columns, ["key", *_PLACE, "other_doc", "other_line"])
 
     blocks = suspects.withColumnRenamed("line", "text").mapInArrow(emit, BLOCK_SCHEMA)
-    return settle(reduce_shards(blocks, join, "key long, doc_id long, line_no int, other_doc long, other_line int"))
+    return settle(shards.reduce(blocks, join, "key long, doc_id long, line_no int, other_doc long, other_line int"))
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -160,9 +149,9 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
             yield batch.select(_PLACE).filter([within_edits(*pair, max_edits) for pair in zip(*sides)])
 
     def verified(pairs):
-        earlier = pairs.where("other_doc < doc_id OR other_doc = doc_id AND other_line < line_no").drop("key").distinct()
+        earlier = pairs.where("other_doc < doc_id OR other_doc = doc_id AND other_line < line_no").drop("key")
         others = suspects.toDF("other_doc", "other_line", "other")
-        texts = earlier.join(suspects, _PLACE).join(others, ["other_doc", "other_line"])
+        texts = earlier.distinct().join(suspects, _PLACE).join(others, ["other_doc", "other_line"])
         return texts.withColumnRenamed("line", "text").mapInArrow(compare, "doc_id long, line_no int")
 
     groups = _variant_groups(suspects, max_edits)
@@ -196,6 +185,7 @@ def without_lines(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     joined = rows.join(duplicates, "doc_id", "left")
     between = """transform(array(split(row.text, chr(10))), lines -> flatten(zip_with(
-        array(-1) || removed, removed || array(size(lines)), (last, next) -> slice(lines, last + 2, next - last - 1))))"""
+        array(-1) || removed, removed || array(size(lines)),
+        (last, next) -> slice(lines, last + 2, next - last - 1))))"""
     text = f"if(removed IS NULL, row.text, array_join({between}[0], chr(10))) AS text"
     return joined.selectExpr("row", "ifnull(removed, array()) AS removed", text)

@@ -57,7 +57,8 @@ def prefix_neighbours(entries: DataFrame, n_neighbours: int) -> DataFrame:
             held = [batch.slice(batch.num_rows - 1)]
 
     order = ["region", "second", "third", F.xxhash64("region", "doc_id")]
-    mates = entries.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(scan, "a long, b long, prefix long")
+    trees = entries.repartitionByRange(*order).sortWithinPartitions(*order)
+    mates = trees.mapInArrow(scan, "a long, b long, prefix long")
     both_ways = mates.selectExpr("stack(2, a, b, b, a) AS (a, b)", "prefix").repartition("a")
     totals = both_ways.groupBy("a", "b").agg(F.sum("prefix").alias("prefix"))
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("prefix"), "b"))

@@ -39,7 +39,8 @@ def _nodes(texts: DataFrame, n_words: int, n_trees: int) -> tuple[DataFrame, Dat
             columns = [batch["doc_id"], np.diff(sets.bounds), sets.digests(), sets.signatures(n_trees)]
             yield pa.record_batch(columns, ["doc_id", "n_shingles", "digest", "signature"])
 
-    signed = settle(spread(texts).mapInArrow(sign, "doc_id long, n_shingles long, digest binary, signature array<long>"))
+    schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
+    signed = settle(spread(texts).mapInArrow(sign, schema))
     worded = signed.where("n_shingles > 0")
     nodes = settle(worded.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first("signature").alias("signature")))
     members = worded.join(nodes.drop("signature"), "digest").select("doc_id", "n_shingles", "node")
@@ -50,7 +51,8 @@ def _nodes(texts: DataFrame, n_words: int, n_trees: int) -> tuple[DataFrame, Dat
 def _full_sets(texts: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
     def shingle(batches):
         for batch in text_slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": ShingleSets.of(batch["text"], n_words).lists()})
+            sets = ShingleSets.of(batch["text"], n_words)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets.lists()})
 
     chosen = texts.join(wanted.select("doc_id").distinct(), "doc_id", "semi").dropDuplicates(["doc_id"])
     return settle(chosen.mapInArrow(shingle, "doc_id long, shingles array<long>"))
@@ -74,14 +76,15 @@ def _similar(shared, size_a, size_b, threshold: Fraction):
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
-    counted = settle(joined.select("a", "b", shared.alias("shared"), F.size("set_a").alias("m"), F.size("set_b").alias("n")))
+    shared = "bigint(size(array_intersect(set_a, set_b))) AS shared"
+    counted = settle(joined.selectExpr("a", "b", shared, "size(set_a) AS m", "size(set_b) AS n"))
     return counted.where(_similar(F.col("shared"), F.col("m"), F.col("n"), threshold)).select("a", "b")
 
 
 def _tiles(entries: DataFrame, labels: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """The members of regions with several components, dealt into tiles. Those outside the largest one also ``probe``."""
-    nodes = sets.selectExpr("doc_id", "size(shingles) AS size").join(labels.toDF("doc_id", "component"), "doc_id", "left")
+    """The members of regions with several components, in tiles. Those outside the largest one also ``probe``."""
+    sizes = sets.selectExpr("doc_id", "size(shingles) AS size")
+    nodes = sizes.join(labels.toDF("doc_id", "component"), "doc_id", "left")
     members = settle(
         entries.join(nodes, "doc_id").selectExpr("region", "doc_id", "size", "ifnull(component, doc_id) AS component")
     )
@@ -96,12 +99,12 @@ def _tiles(entries: DataFrame, labels: DataFrame, sets: DataFrame, tile_shingles
     )
     # The same documents often share a region in many trees.
     unfinished = members.join(settle(regions.where("n_rows > 0").dropDuplicates(["membership"])), "region")
-    kept = ["region", "doc_id", "component"]
+    kept, place = ["region", "doc_id", "component"], "xxhash64(doc_id)"
     probes = unfinished.where("component != largest").selectExpr(
-        *kept, "true AS probe", "pmod(xxhash64(doc_id), n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column"
+        *kept, "true AS probe", f"pmod({place}, n_rows) AS row", "explode(sequence(0, n_columns - 1)) AS column"
     )
     targets = unfinished.selectExpr(
-        *kept, "false AS probe", "explode(sequence(0, n_rows - 1)) AS row", "pmod(xxhash64(doc_id), n_columns) AS column"
+        *kept, "false AS probe", "explode(sequence(0, n_rows - 1)) AS row", f"pmod({place}, n_columns) AS column"
     )
     return probes.union(targets).join(sets, "doc_id")
 
@@ -147,4 +150,5 @@ def near_duplicates(
     labels = connected_components(_confirmed(prefix_neighbours(entries, FIRST_NEIGHBOURS), sets, exact))
     links = _remaining_links(_tiles(entries, labels, sets, tile_shingles), exact)
     labels = connected_components(links.union(labels))
-    return members.join(labels, "node", "left").selectExpr("doc_id", "n_shingles", "ifnull(component, node) AS component_id")
+    labelled = members.join(labels, "node", "left")
+    return labelled.selectExpr("doc_id", "n_shingles", "ifnull(component, node) AS component_id")

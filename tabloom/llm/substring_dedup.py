@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabloom.llm.blocks import concatenate, reduce_shards, scatter, shard_of, shards_for
+from tabloom.llm.blocks import Shards, concatenate
 from tabloom.llm.burrows_wheeler import bounded_common_prefixes, suffix_order
 from tabloom.llm.corpus import settle, texts_of
 from tabloom.llm.vectors import expand, hash_spans, mix, run_bounds, text_bytes, text_slices
@@ -49,27 +49,34 @@ def _quick_hash(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _anchor_runs(batch: pa.RecordBatch, min_length: int, region_bytes: int) -> pa.RecordBatch:
+def _anchor_runs(regions: pa.RecordBatch, min_length: int) -> pa.RecordBatch:
     """The stretches ``start:end`` whose windows share an ``anchor``, and at how many places in them it lies."""
-    data, offsets = text_bytes(batch["text"])
+    data, offsets = text_bytes(regions["text"])
     width = -(-min_length // 3)
     ranked = _fold_windows(data.astype(np.uint32), width, _quick_hash).astype(np.uint64) << 32
     ranked |= np.arange(len(ranked), dtype=np.uint64)
     least = _fold_windows(ranked, min_length - width + 1, np.minimum)
-    n_windows = np.maximum(np.diff(offsets) - min_length + 1, 0)
-    texts, regions = expand(-(-n_windows // region_bytes))
-    cuts = np.union1d(run_bounds(least), [offsets[texts] + regions * region_bytes, offsets[texts] + n_windows[texts]])
+    beyond_last_window = offsets[1:] - min_length + 1
+    cuts = np.union1d(run_bounds(least), [offsets[:-1], beyond_last_window])
     rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-    whole = np.flatnonzero(cuts[:-1] - offsets[rows] < n_windows[rows])
+    whole = np.flatnonzero(cuts[:-1] < beyond_last_window[rows])
     rows, places = rows[whole], (least[cuts[whole]] & 2**32 - 1).astype(np.int64)
     anchors = hash_spans(data, places, np.full(len(places), width)).view(np.int64)
-    starts, ends = cuts[whole] - offsets[rows], cuts[whole + 1] - offsets[rows] + min_length - 1
-    bounds = run_bounds(anchors, rows, starts // region_bytes)
-    first = bounds[:-1]
-    columns = [anchors[first], batch["doc_id"].take(rows[first]), starts[first], ends[bounds[1:] - 1], np.diff(bounds)]
+    shifts = regions["start"].to_numpy()[rows] - offsets[rows]
+    starts, ends = cuts[whole] + shifts, cuts[whole + 1] + shifts + min_length - 1
+    bounds = run_bounds(anchors, rows)
+    first, last = bounds[:-1], bounds[1:] - 1
+    columns = [anchors[first], regions["doc_id"].take(rows[first]), starts[first], ends[last], np.diff(bounds)]
     return pa.record_batch(columns, ["anchor", "doc_id", "start", "end", "n_places"])
 
 
+def _regions(texts: DataFrame, min_length: int, region_bytes: int) -> DataFrame:
+    """The ``text`` of every ``region_bytes`` windows of a document, so that its length does not matter to a task."""
+    long_enough = texts.where(F.octet_length("text") >= min_length).selectExpr("doc_id", "binary(text) AS text")
+    starts = long_enough.selectExpr("*", f"explode(sequence(0, length(text) - {min_length}, {region_bytes})) AS start")
+    return starts.withColumn("text", F.expr(f"substring(text, start + 1, {region_bytes + min_length - 1})"))
+
+
 def _merged(spans: DataFrame, by: list[str], overlap: int) -> DataFrame:
     """Join the spans of a group that share at least ``overlap`` bytes; at 0, also those that touch."""
     ordered = Window.partitionBy(*by).orderBy("start", "end")
@@ -83,12 +90,13 @@ def _suspect_pieces(texts: DataFrame, min_length: int, region_bytes: int) -> Dat
     """The pieces ``start:end`` of documents that may hold a repeat, with their ``bucket``. No window is in two."""
 
     def find_anchors(batches):
-        return (_anchor_runs(batch, min_length, region_bytes) for batch in text_slices(batches, 1 << 16))
+        return (_anchor_runs(batch, min_length) for batch in text_slices(batches, region_bytes))
 
-    long_enough = spread(texts.where(F.octet_length("text") >= min_length))
-    runs = settle(long_enough.mapInArrow(find_anchors, f"anchor bigint, {_SPAN_SCHEMA}, n_places bigint"))
+    regions = spread(_regions(texts, min_length, region_bytes))
+    runs = settle(regions.mapInArrow(find_anchors, f"anchor bigint, {_SPAN_SCHEMA}, n_places bigint"))
     runs = runs.withColumn("region", F.expr(f"start DIV {region_bytes}"))
-    counted = runs.groupBy("anchor").agg(F.sum("n_places").alias("n"), F.min(F.xxhash64("doc_id", "region")).alias("bucket"))
+    bucket = F.min(F.xxhash64("doc_id", "region")).alias("bucket")
+    counted = runs.groupBy("anchor").agg(F.sum("n_places").alias("n"), bucket)
     suspects = runs.join(settle(counted.where("n > 1").drop("n")), "anchor")
     return settle(_merged(suspects, ["doc_id", "region", "bucket"], min_length - 1).drop("region"))
 
@@ -176,14 +184,14 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     pieces = _suspect_pieces(texts, min_length, bucket_bytes // 8)
     sizes = pieces.groupBy("bucket").agg(F.expr(f"ceil(sum(end - start) / {bucket_bytes}) AS n_lanes"))
     crowded = settle(sizes.where("n_lanes > 1"))
-    n_shards = shards_for(docs.sparkSession, crowded.selectExpr("zeroifnull(sum(n_lanes))").first()[0] * bucket_bytes)
+    shards = Shards.holding(docs.sparkSession, crowded.selectExpr("zeroifnull(sum(n_lanes))").first()[0] * bucket_bytes)
 
     def search_buckets(batches):
         for load in _bucket_loads(batches, bucket_bytes // 2):
             repeats = _Repeats(pa.Table.from_pylist(load), min_length)
             spans = pa.record_batch(repeats.spans()).to_struct_array()
             prints = repeats.fingerprints() if any(row["divided"] for row in load) else (np.zeros(0, np.uint64),)
-            blocks = scatter(shard_of(prints[0], n_shards), *prints).to_struct_array()
+            blocks = shards.scatter(shards.of(prints[0]), *prints).to_struct_array()
             lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in (spans, blocks)]
             yield pa.record_batch(lists, ["spans", "blocks"])
 
@@ -199,7 +207,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
 
     schema = f"spans array<struct<{_SPAN_SCHEMA}>>, blocks array<struct<shard bigint, block binary>>"
     found = settle(_cut_pieces(texts, pieces, crowded).mapInArrow(search_buckets, schema))
-    between_lanes = reduce_shards(found.selectExpr("inline(blocks)"), match_fingerprints, _SPAN_SCHEMA)
+    between_lanes = shards.reduce(found.selectExpr("inline(blocks)"), match_fingerprints, _SPAN_SCHEMA)
     return _merged(found.selectExpr("inline(spans)").union(between_lanes), ["doc_id"], 0)
 
 
@@ -211,8 +219,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_bytes:
     spans = repeated_spans(docs, min_length, bucket_bytes).groupBy("doc_id")
     listed = spans.agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
     rows = texts_of(docs).join(listed, "doc_id", "left")
-    between = """zip_with(array(0L) || spans.end, spans.start || array(n_bytes),
-        (first, beyond) -> string(substring(binary(text), int(first) + 1, int(beyond - first))))"""
+    between = """transform(array(binary(text)), bytes -> zip_with(array(0L) || spans.end, spans.start || array(n_bytes),
+        (first, beyond) -> string(substring(bytes, int(first) + 1, int(beyond - first)))))[0]"""
     return rows.selectExpr(
         "doc_id", "text", "bigint(octet_length(text)) AS n_bytes", "ifnull(spans, array()) AS spans"
     ).selectExpr("doc_id", "n_bytes", "spans", f"binary(array_join({between}, '')) AS kept")

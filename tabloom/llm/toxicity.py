@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.draws import DEFAULT_SEED
-from tabloom.llm.blocks import BLOCK_SCHEMA, bundles, reduce_shards, scatter, shard_of, shards_for, sum_blocks
+from tabloom.llm.blocks import BLOCK_SCHEMA, Shards, bundles, sum_blocks
 from tabloom.llm.corpus import labelled_texts, texts_of
 from tabloom.llm.identity_terms import IDENTITY_TERMS, IdentitySwaps
 from tabloom.llm.vectors import distinct, hash_spans, lookup, mix, plain_words, sum_by_key, text_slices
@@ -105,7 +105,7 @@ def _log_likelihood(n_toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
 def _select_features(examples: DataFrame, max_features: int) -> np.ndarray:
     """The features whose presence speaks most significantly for toxicity, by the G-test."""
     n_rows, n_toxic, n_bytes = examples.selectExpr("count(1)", "sum(label)", "sum(octet_length(text))").first()
-    n_shards = shards_for(examples.sparkSession, (n_bytes or 0) // 8)
+    shards = Shards.holding(examples.sparkSession, (n_bytes or 0) // 8)
 
     def presences(batch):
         keys = [owners << _FEATURE_BITS | hashes for hashes, owners in _features(batch["text"])]
@@ -114,7 +114,7 @@ def _select_features(examples: DataFrame, max_features: int) -> np.ndarray:
 
     def count(batches):
         for features, *counts in (sum_by_key(*bundle) for bundle in bundles(map(presences, text_slices(batches)))):
-            yield scatter(shard_of(features, n_shards), features, *counts)
+            yield shards.scatter(shards.of(features), features, *counts)
 
     def test(_, blocks):
         features, toxic, n = sum_blocks(blocks)
@@ -123,7 +123,7 @@ def _select_features(examples: DataFrame, max_features: int) -> np.ndarray:
         chosen = (evidence >= MIN_EVIDENCE) & (toxic * n_rows > n * n_toxic)
         yield pa.record_batch({"feature": features[chosen], "evidence": evidence[chosen]})
 
-    tested = reduce_shards(examples.mapInArrow(count, BLOCK_SCHEMA), test, "feature bigint, evidence double")
+    tested = shards.reduce(examples.mapInArrow(count, BLOCK_SCHEMA), test, "feature bigint, evidence double")
     best = tested.orderBy(F.desc("evidence"), "feature").limit(max_features).collect()
     return np.sort(np.array([row.feature for row in best], np.int64))
 

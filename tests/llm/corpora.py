@@ -6,7 +6,6 @@ from importlib.resources import files
 import duckdb
 import pyarrow.parquet as pq
 
-from tabloom.llm.corpus import SCHEMAS
 from tabloom.runtime import local_frame
 
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé ña 語".split()
@@ -45,6 +44,6 @@ def sample_rows(folder, name, *columns):
 def run_sql(name, folder):
     """The rows that one of the subpackage's SQL files gives in DuckDB."""
     with duckdb.connect() as connection:
-        for view in SCHEMAS:
+        for view in ("documents", "pages"):
             connection.read_parquet(f"{folder}/{view}.parquet").create_view(view)
         return connection.sql((files("tabloom.llm") / f"{name}.sql").read_text()).to_arrow_table().to_pylist()

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import product
 
 from tabloom.llm.decontamination import benchmark_matches
 from tabloom.llm.jobs import document_contamination
@@ -24,9 +25,11 @@ def edited(item, n_edits, draw):
 def test_recall_at_the_edit_bound_and_no_false_match(spark):
     draw = random.Random(5)
     items = [words(f"item {length}", length) for length in range(8, 65)]
-    planted = [(index, int(0.15 * len(item)) + extra) for index, item in enumerate(items) for extra in (0,) * 8 + (1, 3)]
-    texts = [words(i, 9) + edited(items[index], n_edits, draw) + words(-i, 9) for i, (index, n_edits) in enumerate(planted)]
-    distances = [(i, index, edit_distance(items[index], texts[i], anywhere=True)) for i, (index, _) in enumerate(planted)]
+    texts, distances = [], []
+    for (item_id, item), excess in product(enumerate(items), [0] * 8 + [1, 3]):
+        doc_id = len(texts)
+        texts.append(words(doc_id, 9) + edited(item, int(0.15 * len(item)) + excess, draw) + words(-doc_id, 9))
+        distances.append((doc_id, item_id, edit_distance(item, texts[-1], anywhere=True)))
     expected = {match for match in distances if match[2] <= int(0.15 * len(items[match[1]]))}
     found = set(matches(spark, enumerate(map(" ".join, texts)), enumerate(map(" ".join, items))))
     assert found <= expected and len(found) >= 0.99 * len(expected) > 400

@@ -1,8 +1,11 @@
 import math
 from collections import Counter
 
+import pandas as pd
 import pytest
 
+from tabloom import llm
+from tabloom.__main__ import main
 from tabloom.llm.license_templates import TEMPLATES, standard_templates
 from tabloom.llm.licenses import scan_licenses
 from tests.llm.corpora import prose, table
@@ -59,6 +62,12 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
     assert [(row.license, row.similarity) for row in found] == [("A", pytest.approx(cosine))] * 2
 
 
+def test_the_command_line_scans_a_table_of_files(spark, tmp_path):
+    table(spark, [(1, "x.py", "# SPDX-License-Identifier: MIT")], FILES).write.parquet(f"{tmp_path}/files.parquet")
+    main(["file_licenses", str(tmp_path), "--output", str(tmp_path)], [llm])
+    assert pd.read_parquet(tmp_path / "result").license.tolist() == ["MIT"]
+
+
 def test_empty_tables(spark):
     assert scan(spark, []) == []
     assert scan(spark, [("x", "All rights reserved.")], table(spark, [(None, None)], WORDINGS))[0].origin == "none"

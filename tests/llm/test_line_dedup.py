@@ -22,7 +22,8 @@ def edited(line, n_edits, draw):
 @settings(deadline=None, database=None)
 @given(st.lists(st.text("aé語", min_size=1, max_size=6), min_size=2, max_size=2), st.integers(1, 3))
 def test_lines_share_a_key_for_each_variant_that_they_share(lines, max_edits):
-    variants = [{kept for n in range(max_edits + 1) for kept in combinations(line, max(len(line) - n, 0))} for line in lines]
+    deletions = range(max_edits + 1)
+    variants = [{kept for n in deletions for kept in combinations(line, max(len(line) - n, 0))} for line in lines]
     emitted = [pair for portion in deletion_variants(pa.array(lines), max_edits) for pair in zip(*portion)]
     keys = [{key for key, row in emitted if row == index} for index in (0, 1)]
     assert [*map(len, keys), len(keys[0] & keys[1])] == [*map(len, variants), len(variants[0] & variants[1])]
@@ -33,7 +34,8 @@ def test_edited_lines_match_brute_force(spark, like_a_cluster, max_edits):
     draw = random.Random(max_edits)
     bases = [prose(length, 12)[:length] for length in (8, 19, 20, 21, 24, 30, 31, 40)]
     rows = [(i, "\n".join(edited(draw.choice(bases), draw.randrange(4), draw) for _ in range(6))) for i in range(70)]
-    assert dict(duplicate_lines(table(spark, rows), max_edits).collect()) == brute_force.duplicate_lines(rows, max_edits, 20)
+    removed = dict(duplicate_lines(table(spark, rows), max_edits).collect())
+    assert removed == brute_force.duplicate_lines(rows, max_edits, 20)
 
 
 def test_a_line_may_repeat_another_than_the_earliest_under_its_key(spark):

@@ -55,7 +55,8 @@ def test_the_mixed_texts_of_odd_rows(spark, like_a_cluster):
     assert not mix.duplicated(["doc_id", "epoch"]).any() and mix.epoch.max() == 2
     assert all(list(shard.position) == list(range(len(shard))) for _, shard in mix.groupby("shard"))
     texts = {doc_id: text for doc_id, text, _ in rows}
-    assert all(texts[use.doc_id].startswith(use.text) and len(use.text.split()) == use.n_words for use in mix.itertuples())
+    for use in mix.itertuples():
+        assert texts[use.doc_id].startswith(use.text) and len(use.text.split()) == use.n_words
     # The sources weigh 5, 2, 1 and 5 and share 2,071 words, but "odd" has only one word to give three times.
     assert list(mix.groupby("source", dropna=False).n_words.sum()) == [940, 3, 188, 940]
 

@@ -31,7 +31,8 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
     }
     rows = [*clean.items(), *planted.items(), (7, clean[7]), *odd_rows(200)]
     documents = [(doc_id, text, "en", None if doc_id == 9 else "web", None) for doc_id, text in rows]
-    write_tables(spark, tmp_path, documents=documents, labels=[(i, 1, 0) for i in range(10, 100)], benchmark=[(1, item)])
+    labels = [(doc_id, 1, 0) for doc_id in range(10, 100)]
+    write_tables(spark, tmp_path, documents=documents, labels=labels, benchmark=[(1, item)])
 
     mix = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").toArrow().to_pandas()
     stages = [pd.read_parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
@@ -48,4 +49,5 @@ def test_stages_pass_on_an_empty_table_with_further_columns(spark, tmp_path):
     write_tables(spark, tmp_path, labels=[], benchmark=[])
     docs = table(spark, [], SCHEMAS["documents"])
     results = [stage(spark, docs, str(tmp_path)) for _, stage in corpus_pipeline.STAGES]
-    assert all(result.isEmpty() for result in results) and all(result.columns == docs.columns for result in results[:-1])
+    assert all(result.isEmpty() for result in results)
+    assert all(result.columns == docs.columns for result in results[:-1])
