@@ -26,7 +26,8 @@ def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that repeat an earlier one, and the documents that have no other words."""
-    shortened = without_lines(docs, duplicate_lines(docs)).where(F.expr("size(removed) = 0") | F.col("text").rlike(WORD))
+    emptied = F.expr("size(removed) > 0") & ~F.col("text").rlike(WORD)
+    shortened = without_lines(docs, duplicate_lines(docs)).where(~emptied)
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("bigint"))
     return shortened.select(row.alias("row")).select("row.*")
 
