@@ -40,6 +40,8 @@ KEY = ["txn_id"]
 TREE_BINS = 128
 # Deep trees would otherwise grow a leaf for every single fraud.
 MIN_LEAF_ROWS = 5
+# F2 counts a missed fraud as four false alarms, and the trees should do the same.
+FRAUD_WEIGHT = 4.0
 # The parameters of a saved trial that does not state them.
 DEFAULT_TRIAL = {"learning_rate": 0.3, "n_estimators": 100, "subsample": 1.0, "gamma": 0.0}
 
@@ -66,6 +68,11 @@ def _encoder(*plain: str) -> ColumnRouter:
     return ColumnRouter([MeanImputer(PAYMENT_MONEY, fallback=0.0), OneHotEncoder(["type"]), Passthrough(list(plain))])
 
 
+def _boosted_trees(seed: int, **params) -> BoostedClassifier:
+    shape = {"min_leaf_rows": MIN_LEAF_ROWS, "max_bins": TREE_BINS, "positive_weight": FRAUD_WEIGHT}
+    return BoostedClassifier(LABEL, **params, **shape, seed=seed)
+
+
 def fraud_prepare_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill unreported amounts and balances from one another, and build the numeric table for fraud models.
 
@@ -163,8 +170,8 @@ def fraud_threshold_evaluation(
     folder, payments = output_folder(spark, output_dir, "fraud_threshold_evaluation"), _payments(spark, input_dir)
     payments = payments.withColumn("held_out", random_holdout(payments, KEY, 0.4, LABEL, seed))
     encoded = _encoder("step", "isflaggedfraud").fit(payments.where("NOT held_out")).transform(payments)
-    booster = BoostedClassifier(LABEL, trees, min_leaf_rows=MIN_LEAF_ROWS, max_bins=TREE_BINS, seed=seed)
-    scored = booster.fit(training_table(encoded.where("NOT held_out"), KEY, LABEL)).transform(encoded)
+    model = _boosted_trees(seed, trees=trees).fit(training_table(encoded.where("NOT held_out"), KEY, LABEL))
+    scored = model.transform(encoded)
     save_table(scored.selectExpr(*KEY, LABEL, "held_out", f"{SCORE} AS probability"), f"{folder}/probabilities")
     return evaluate_thresholds(spark, f"{folder}/probabilities", folder, LABEL, by=["held_out"])
 
@@ -186,7 +193,7 @@ def fraud_tuned_detection(
     study_name: str = "fraud_boosted_trees",
     measures: Sequence[str] = ("f2", "recall"),
     trials: int = 3,
-    trees: tuple[int, int] = (8, 14),
+    trees: tuple[int, int] = (6, 10),
     min_gain: tuple[float, float] | None = None,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -214,7 +221,7 @@ def fraud_tuned_detection(
     } | ({"min_gain": Uniform(*min_gain)} if min_gain else {})
 
     def booster(params):
-        return BoostedClassifier(LABEL, **params, min_leaf_rows=MIN_LEAF_ROWS, max_bins=TREE_BINS, seed=seed)
+        return _boosted_trees(seed, **params)
 
     def evaluate(params):
         scores = cross_predict({"boosted": booster(params)}, rows, LABEL, holdout_splits(flags))
