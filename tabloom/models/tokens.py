@@ -1,12 +1,14 @@
 """A logistic classifier on bags of token ids, trained epoch by epoch.
 
 A vocabulary grows with the corpus, so the weights are a table keyed by token and never reach the driver. An epoch is
-one step along the gradient scaled by the damped diagonal of the Hessian, both of which are sums by token.
+one conjugate-gradient step: a Newton step in the plane of the last step and of the gradient, scaled by the damped
+diagonal of the Hessian. Gradient and diagonal are sums by token.
 """
 
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from tabloom.functions.sql import column
 from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.operators.joins import Lookup
 from tabloom.operators.roc import progress_report
-from tabloom.runtime import materialize
+from tabloom.runtime import local_frame, materialize
 from tabloom.stages import Fitted
 
 TOKEN_IDS = "token_ids"
@@ -29,6 +31,7 @@ DAMPING_DOCUMENTS = 30
 
 _WEIGHT_SCHEMA = "token bigint, weight double"
 _PROBABILITY = "1 / (1 + exp(-_log_odds))"
+_DERIVATIVES = [f"{_PROBABILITY} - _label AS slope", f"{_PROBABILITY} * (1 - {_PROBABILITY}) AS curvature"]
 # Products are summed as integers of this unit, so equal bags get equal sums in whatever order their tokens arrive.
 _UNITS = 2**40
 
@@ -71,21 +74,32 @@ class TokenWeights(Fitted):
         return scored.withColumn(SCORE, F.expr(_PROBABILITY)).drop("_bag", "_log_odds")
 
 
-def _descend(examples: DataFrame, key: str, rate: float) -> tuple[DataFrame, DataFrame]:
-    """The examples after one step, and that step's change of the weights. The curvature along it sets its length."""
-    derivatives = [f"{_PROBABILITY} - _label AS slope", f"({_PROBABILITY}) * (1 - {_PROBABILITY}) AS curvature"]
-    entries = examples.where("_fitting").selectExpr(*derivatives, "inline(_bag)")
+def _combined(*terms: tuple[float, DataFrame]) -> DataFrame:
+    """A weighted sum of tables of weights."""
+    scaled = (weights.select("token", (factor * F.col("weight")).alias("weight")) for factor, weights in terms)
+    return reduce(DataFrame.union, scaled).groupBy("token").agg(F.sum("weight").alias("weight"))
+
+
+def _scaled_gradient(examples: DataFrame) -> DataFrame:
+    entries = examples.where("_fitting").selectExpr(*_DERIVATIVES, "inline(_bag)")
     sums = ["sum(value * slope) AS gradient", "sum(value * value * curvature) AS diagonal", "count(1) AS n"]
     per_token = materialize(entries.groupBy("token").agg(*map(F.expr, sums)))
     typical = per_token.where(f"token != {INTERCEPT}").selectExpr("sum(diagonal) / sum(n)").first()[0] or 0.0
     scaled = F.col("gradient") / F.greatest(F.col("diagonal") + DAMPING_DOCUMENTS * typical, F.lit(1e-12))
-    direction = per_token.select("token", scaled.alias("weight"))
-    moved = materialize(_with_product(examples, key, direction, "_change"))
-    along = moved.where("_fitting").selectExpr("_change", *derivatives)
-    length = along.selectExpr("sum(slope * _change) / greatest(sum(curvature * pow(_change, 2)), 1e-12)").first()[0]
-    step = -rate * (length or 0.0)
-    stepped = moved.withColumn("_log_odds", F.col("_log_odds") + step * F.col("_change")).drop("_change")
-    return stepped, direction.withColumn("weight", step * F.col("weight"))
+    return per_token.select("token", scaled.alias("weight"))
+
+
+def _descend(examples: DataFrame, last_step: DataFrame, key: str, rate: float) -> tuple[DataFrame, DataFrame]:
+    """The examples after one more step, and that step. ``_last`` is what the step before did to their log odds."""
+    direction = _scaled_gradient(examples)
+    moved = materialize(_with_product(examples, key, direction, "_new"))
+    axes = ["_new", "_last"]
+    sums = [f"sum(slope * {a})" for a in axes] + [f"sum(curvature * {a} * {b})" for a in axes for b in axes]
+    plane = np.array(moved.where("_fitting").selectExpr(*axes, *_DERIVATIVES).selectExpr(*sums).first())
+    new, last = (-rate * np.linalg.lstsq(plane[2:].reshape(2, 2), plane[:2])[0]).tolist()
+    change = new * F.col("_new") + last * F.col("_last")
+    stepped = moved.withColumns({"_log_odds": F.col("_log_odds") + change, "_last": change}).drop("_new")
+    return stepped, materialize(_combined((new, direction), (last, last_step)))
 
 
 def fit_token_classifier(
@@ -106,20 +120,19 @@ def fit_token_classifier(
     bags = materialize(
         df.select(key, column(label).alias("_label"), (~validating).alias("_fitting"), _bag(TOKEN_IDS).alias("_bag"))
     )
-    current, examples = None, bags.withColumn("_log_odds", F.lit(0.0))
+    bags, no_weights = bags.withColumn("_last", F.lit(0.0)), local_frame(spark, [], _WEIGHT_SCHEMA)
+    current, examples, step = None, bags.withColumn("_log_odds", F.lit(0.0)), no_weights
 
     def model(name):
         return TokenWeights(spark.read.schema(_WEIGHT_SCHEMA).parquet(f"{run.folder}/weights/{name}"), key)
 
     def train_epoch(name, rate):
-        nonlocal current, examples
+        nonlocal current, examples, step
+        weights = no_weights if name is None else model(name).weights
         if name != current:
-            examples = materialize(_with_product(bags, key, model(name).weights, "_log_odds"))
-        examples, weights = _descend(examples, key, rate)
-        if name is not None:
-            weights = weights.union(model(name).weights).groupBy("token").agg(F.sum("weight").alias("weight"))
-        current = uuid.uuid4().hex
-        weights.write.parquet(f"{run.folder}/weights/{current}")
+            examples = materialize(_with_product(bags, key, weights, "_log_odds"))
+        current, (examples, step) = uuid.uuid4().hex, _descend(examples, step, key, rate)
+        _combined((1, weights), (1, step)).write.parquet(f"{run.folder}/weights/{current}")
         part = "if(_fitting, 'train', 'validation') AS part"
         scored = examples.selectExpr(part, "_label", f"{_PROBABILITY} AS {SCORE}")
         report = sorted(progress_report(scored, "_label", SCORE, ["part"]).collect())
