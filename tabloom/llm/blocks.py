@@ -98,7 +98,10 @@ def _reduce_sorted(blocks: DataFrame, reducer: Reducer, schema: str) -> DataFram
 
 @dataclass(frozen=True)
 class Shards:
-    """A shuffle to ``count`` shards: tasks ``scatter`` their records, and ``reduce`` gathers those of each shard."""
+    """A shuffle to ``count`` shards: tasks ``scatter`` their records, and ``reduce`` gathers those of each shard.
+
+    A record's shard must depend on the record alone, so that a task that is run again sends it the same way.
+    """
 
     count: int
 
@@ -121,7 +124,7 @@ class Shards:
         A shard's block in ``leading`` comes first, so a reducer can load a table and stream the records past it.
         """
         for stride in self._strides()[1:]:
-            arrived = blocks.repartition("shard", F.pmod(F.hash("block"), stride * FAN_OUT))
+            arrived = blocks.repartition("shard", F.spark_partition_id() % (stride * FAN_OUT))
             blocks = _reduce_sorted(arrived.sortWithinPartitions("shard"), partial(_relay, stride), BLOCK_SCHEMA)
         ranked = blocks.selectExpr("shard", "block", "1 AS rank")
         if leading is not None:

@@ -253,8 +253,8 @@ class KneserNeyModel:
 
         def ask(batches):
             for homes, keys, doc_ids in bundles(map(positions, text_slices(batches))):
-                draw = (mix(doc_ids[:1]) >> 1).view(np.int64)
-                yield lanes.scatter(first_lanes[homes] + draw % n_lanes[homes], keys, doc_ids)
+                draws = (mix(doc_ids) >> 1).view(np.int64)
+                yield lanes.scatter(first_lanes[homes] + draws % n_lanes[homes], keys, doc_ids)
 
         def answer(_, blocks):
             model = _ModelShard(next(blocks), discounts, words.value)
