@@ -17,7 +17,6 @@ from tabloom.runtime import concurrently, materialize
 
 STUDY = ["study_name"]
 MAX_OBJECTIVES = 3
-FRONT_BLOCK_POINTS = 250_000
 
 _IN_ORDER = ["trial_number", "trial_id"]
 _PARAMETER = ["study_name", "parameter"]
@@ -143,18 +142,18 @@ def parameter_importance(trials: DataFrame, bins: int = 5) -> DataFrame:
 
 
 def _sweep_front(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the undominated points of each contest, given distinct points sorted by contest and losses.
+    """Keep the undominated points of each study, given distinct points sorted by study and losses.
 
     In that order only earlier points can dominate, so it suffices to hold the staircase of the best (second, third)
     losses seen so far (Kung, Luccio and Preparata, 1975).
     """
     current, seconds, thirds = None, [], []
     for batch in batches:
-        study, _, second_losses, third_losses = (field.to_pylist() for field in batch["point"].flatten())
+        studies, _, second_losses, third_losses = (field.to_pylist() for field in batch["point"].flatten())
         kept = []
-        for *contest, second, third in zip(study, batch["contest"].to_pylist(), second_losses, third_losses):
-            if contest != current:
-                current, seconds, thirds = contest, [], []
+        for study, second, third in zip(studies, second_losses, third_losses):
+            if study != current:
+                current, seconds, thirds = study, [], []
             start = end = bisect_right(seconds, second)
             kept.append(start == 0 or thirds[start - 1] > third)
             if kept[-1]:
@@ -171,31 +170,28 @@ def _plane_front(points: DataFrame) -> DataFrame:
     return swept.where("lowest IS NULL OR loss_1 < lowest").select("point", "earliest")
 
 
-def _space_front(points: DataFrame, block_points: int) -> DataFrame:
-    """With three losses, each task first discards the points that its own share dominates.
+def _space_front(points: DataFrame) -> DataFrame:
+    """With three losses, each range block is swept on its own, and its survivors then face those of earlier blocks.
 
-    If a study still has more than ``block_points``, they are hashed into blocks, and a point must survive a contest
-    with every block.
+    Two blocks meet at one level of a binary tree over a study's blocks. There the first loss is settled by their order,
+    so a running minimum over the other two decides, and the work grows only with the logarithm of the block count.
     """
-
-    def undominated(entrants: DataFrame) -> DataFrame:
-        return entrants.sortWithinPartitions("contest", "point").mapInArrow(_sweep_front, entrants.schema)
-
-    local = undominated(points.selectExpr("point", "earliest", "0 AS contest"))
-    survivors = materialize(local.selectExpr("point.study_name", "point", "earliest"))
-    sizes = survivors.groupBy(*STUDY).agg(F.expr(f"ceil(count(1) / {block_points}) AS n_blocks"))
-    contests = (
-        Lookup.of(sizes, "study_name")
+    ordered = points.select("point", "earliest").repartitionByRange("point").sortWithinPartitions("point")
+    swept = ordered.mapInArrow(_sweep_front, ordered.schema)
+    survivors = materialize(swept.select("point.*", "point", "earliest", F.spark_partition_id().alias("block")))
+    spans = survivors.groupBy(*STUDY).agg(F.min("block").alias("first"), F.max("block").alias("last"))
+    meetings = (
+        Lookup.of(spans.where("first < last"), "study_name")
         .attach(survivors, ["point"])
-        .selectExpr("*", "pmod(xxhash64(point), n_blocks) AS own", "explode(sequence(0L, n_blocks - 1)) AS other")
-        .selectExpr("point", "earliest", "n_blocks", "least(own, other) * n_blocks + greatest(own, other) AS contest")
-        .repartition("point.study_name", "contest")
+        .selectExpr("*", "explode(sequence(0, length(bin(last - first)) - 1)) AS level")
+        .selectExpr("*", "shiftright(block - first, level + 1) AS node", "getbit(block - first, level) = 1 AS later")
     )
-    wins = undominated(contests).groupBy("point", "earliest", "n_blocks").count()
-    return wins.where("`count` = n_blocks").select("point", "earliest")
+    earlier = {"lowest": min_of(F.expr("if(later, NULL, loss_2)"))}
+    met = with_running(meetings, [*STUDY, "level", "node"], ["loss_1", "loss_2", "later"], earlier)
+    return survivors.join(met.where("later AND lowest <= loss_2"), "point", "anti").select("point", "earliest")
 
 
-def pareto_front(trials: DataFrame, block_points: int = FRONT_BLOCK_POINTS) -> DataFrame:
+def pareto_front(trials: DataFrame) -> DataFrame:
     """The complete trials that no other trial of their study dominates, over up to three objectives."""
     losses = "transform(objectives, o -> if(o.direction = 'maximize', 0 - o.score, 0 + o.score))"
     too_many = f"raise_error('A front can have at most {MAX_OBJECTIVES} objectives')"
@@ -210,7 +206,7 @@ def pareto_front(trials: DataFrame, block_points: int = FRONT_BLOCK_POINTS) -> D
     plane, space = concurrently(
         trials.sparkSession,
         lambda: _plane_front(points.where("flat")),
-        lambda: _space_front(points.where("NOT flat"), block_points),
+        lambda: _space_front(points.where("NOT flat")),
     )
     front = Lookup.of(plane.union(space), "point")
     firsts = Lookup.of(front.table.groupBy("point.study_name").agg(F.min("earliest").alias("first")), "study_name")
