@@ -11,7 +11,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.llm.components import connected_components
@@ -58,15 +58,13 @@ def _full_sets(texts: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
     return settle(chosen.mapInArrow(shingle, "doc_id long, shingles array<long>"))
 
 
-def _loners(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The documents with so many shingles that no other has that they cannot reach the threshold.
-
-    These crowd the regions of a passage that many otherwise different documents share.
-    """
-    holders = sets.selectExpr("doc_id", "size(shingles) AS size", "explode(shingles) AS shingle").groupBy("shingle")
-    unique = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"), F.min("size").alias("size"))
-    counted = unique.where("n = 1").groupBy("doc_id", "size").count()
-    return counted.where(f"(size - count) * {threshold.denominator} < bigint(size) * {threshold.numerator}")
+def _common_counts(sets: DataFrame) -> DataFrame:
+    """Each set's ``size``, and how many of its shingles are ``common``: found in any other set."""
+    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unique = holders.agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+    sizes = sets.selectExpr("doc_id", "size(shingles) AS size", "0L AS n")
+    tallies = sizes.union(unique.selectExpr("doc_id", "0", "n"))
+    return tallies.groupBy("doc_id").agg(F.sum("size").alias("size"), F.expr("sum(size - n) AS common"))
 
 
 def _similar(shared, size_a, size_b, threshold: Fraction):
@@ -74,6 +72,14 @@ def _similar(shared, size_a, size_b, threshold: Fraction):
     return shared * threshold.denominator >= (size_a + size_b - shared) * threshold.numerator
 
 
+def _can_link(smallest_partner: Column, threshold: Fraction) -> Column:
+    """Whether a document has enough ``common`` shingles to reach the threshold with any set of at least that size.
+
+    Those that fail crowd the regions of a passage, or a template, that many otherwise different documents share.
+    """
+    return _similar(F.col("common"), F.col("size"), F.greatest("common", smallest_partner), threshold)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     joined = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = "bigint(size(array_intersect(set_a, set_b))) AS shared"
@@ -81,13 +87,18 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFr
     return counted.where(_similar(F.col("shared"), F.col("m"), F.col("n"), threshold)).select("a", "b")
 
 
-def _tiles(entries: DataFrame, labels: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """The members of regions with several components, in tiles. Those outside the largest one also ``probe``."""
-    sizes = sets.selectExpr("doc_id", "size(shingles) AS size")
-    nodes = sizes.join(labels.toDF("doc_id", "component"), "doc_id", "left")
-    members = settle(
-        entries.join(nodes, "doc_id").selectExpr("region", "doc_id", "size", "ifnull(component, doc_id) AS component")
+def _open_regions(entries: DataFrame, labels: DataFrame, threshold: Fraction) -> DataFrame:
+    """In the regions that hold several components, the members that can link with another, with their ``component``."""
+    labelled = entries.join(labels.toDF("doc_id", "label"), "doc_id", "left")
+    members = settle(labelled.selectExpr("region", "doc_id", "size", "common", "ifnull(label, doc_id) AS component"))
+    regions = members.groupBy("region").agg(
+        F.min("size").alias("smallest"), F.expr("min(component) < max(component) AS mixed")
     )
+    return settle(members.join(settle(regions.where("mixed")), "region").where(_can_link(F.col("smallest"), threshold)))
+
+
+def _tiles(members: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """The members' sets, dealt into tiles. Those outside their region's largest component also ``probe``."""
     parts = members.groupBy("region", "component").agg(
         F.sum("size").alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("membership")
     )
@@ -146,9 +157,9 @@ def near_duplicates(
     members, signatures = _nodes(texts, n_words, trees_for(threshold, miss_rate))
     entries = shared_regions(signatures)
     sets = _full_sets(texts, entries, n_words)
-    entries = settle(entries.join(_loners(sets, exact), "doc_id", "anti"))
+    entries = settle(entries.join(_common_counts(sets).where(_can_link(F.lit(0), exact)), "doc_id"))
     labels = connected_components(_confirmed(prefix_neighbours(entries, FIRST_NEIGHBOURS), sets, exact))
-    links = _remaining_links(_tiles(entries, labels, sets, tile_shingles), exact)
+    links = _remaining_links(_tiles(_open_regions(entries, labels, exact), sets, tile_shingles), exact)
     labels = connected_components(links.union(labels))
     labelled = members.join(labels, "node", "left")
     return labelled.selectExpr("doc_id", "n_shingles", "ifnull(component, node) AS component_id")
