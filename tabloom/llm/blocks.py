@@ -32,7 +32,7 @@ Reducer = Callable[[int, Iterator[Arrays]], Iterable[pa.RecordBatch]]
 
 def pack(*arrays: np.ndarray) -> bytes:
     """Compress flat arrays. Bytes of equal significance are stored together, where they compress well."""
-    planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes() for array in arrays)
+    planes = (np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.ravel() for array in arrays)
     layout = [(array.dtype.str, len(array)) for array in arrays]
     return pickle.dumps((layout, [pa.compress(plane, "zstd", asbytes=True) for plane in planes]))
 
