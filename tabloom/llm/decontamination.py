@@ -2,7 +2,7 @@
 
 Items are indexed by the hash keys of their random-walk embeddings. Every item-sized window of every document is looked
 up in that index, and each hit is confirmed by the exact edit distance in words. Case, punctuation and spacing are
-ignored. A window that shares too few word triples with the benchmark to be within the bound is skipped before it is
+ignored. A window that shares too few word n-grams with the benchmark to be within the bound is skipped before it is
 embedded, which loses nothing.
 
 The index is sent to the tasks a bounded block of items at a time, so the corpus is scanned but never shuffled.
@@ -34,7 +34,6 @@ WINDOW_LENGTHS = np.array([8, 10, 13, 16, 20, 25, 32, 40, 50, 60])
 MAX_EDIT_RATE = 0.2
 BENCHMARK_BYTES_PER_BLOCK = 4 << 20
 
-_GRAM = 3
 _STARTS_PER_STEP = 512
 
 
@@ -42,16 +41,20 @@ def _in_steps(values: np.ndarray) -> Iterator[np.ndarray]:
     return (values[first : first + _STARTS_PER_STEP] for first in range(0, len(values), _STARTS_PER_STEP))
 
 
+def _max_edits(lengths: np.ndarray, edit_rate: float) -> np.ndarray:
+    return (edit_rate * lengths).astype(np.int64)
+
+
 class _Sieve:
-    """A set of hashes that may hold a few more than it was given."""
+    """Bit flags for hashes. A hash has the flags that it was given, and now and then those of another."""
 
-    def __init__(self, hashes: np.ndarray):
+    def __init__(self, hashes: np.ndarray, flags: np.ndarray | np.bool = np.True_):
         self._shift = 64 - min(len(hashes).bit_length() + 7, 24)
-        self._marks = np.zeros(1 << 64 - self._shift, bool)
-        self._marks[hashes >> self._shift] = True
+        self._flags = np.zeros(1 << 64 - self._shift, flags.dtype)
+        np.bitwise_or.at(self._flags, hashes >> self._shift, flags)
 
-    def admits(self, hashes: np.ndarray) -> np.ndarray:
-        return self._marks[(hashes >> self._shift).view(np.int64)]
+    def flags(self, hashes: np.ndarray) -> np.ndarray:
+        return self._flags[(hashes >> self._shift).view(np.int64)]
 
 
 def calibrate(edit_rate: float, recall: float, seed: int) -> WindowHasher:
@@ -83,16 +86,48 @@ class _Passages:
         return cls(words.hashes(), words.bounds[texts] + first, beyond - first, items["item_id"].to_numpy()[texts])
 
 
+class _GramScreen:
+    """Rules out windows by their word n-grams. An edit spoils at most ``n`` of a passage's, so a match has the rest."""
+
+    def __init__(self, passages: _Passages, kinds: np.ndarray, edit_rate: float):
+        def intact(lengths, n):
+            return lengths - (n - 1) - n * _max_edits(lengths, edit_rate)
+
+        self._n = max(n for n in range(1, MIN_ITEM_WORDS + 1) if (intact(passages.lengths, n) > 0).all())
+        lengths = (distinct(passages.lengths[kinds == kind]) for kind in range(len(WINDOW_LENGTHS)))
+        self._demands = [list(zip(intact(some, self._n), some + _max_edits(some, edit_rate))) for some in lengths]
+        owners, places = expand(passages.lengths - self._n + 1)
+        grams = mix(hash_grams(passages.words, self._n))[passages.starts[owners] + places]
+        self._grams = _Sieve(grams, (1 << kinds[owners]).astype(np.uint16))
+
+    def possible_starts(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where a match may start, and for each window length at which of those places."""
+        flags = self._grams.flags(mix(hash_grams(hashes, self._n)))
+        flagged, possible = np.flatnonzero(flags), np.zeros((len(WINDOW_LENGTHS), len(hashes)), bool)
+        for kind, demands in enumerate(self._demands):
+            known = flagged[flags[flagged] >> kind & 1 == 1]
+            rows = np.searchsorted(bounds, known, "right") - 1
+            for n_needed, reach in demands:
+                # A match that covers ``n_needed`` consecutive known n-grams starts between ``earliest`` and ``latest``.
+                ends = known[n_needed - 1 :] + self._n
+                runs = np.flatnonzero((ends - known[: len(ends)] <= reach) & (ends <= bounds[rows[: len(ends)] + 1]))
+                latest = known[runs]
+                earliest = np.max([ends[runs] - reach, bounds[rows[runs]], np.insert(latest + 1, 0, 0)[:-1]], axis=0)
+                owners, places = expand(latest - earliest + 1)
+                possible[kind, earliest[owners] + places] = True
+        starts = np.flatnonzero(possible.any(axis=0))
+        return starts, possible[:, starts]
+
+
 class _Index:
     """One block of the benchmark, ready to be searched for."""
 
     def __init__(self, passages: _Passages, hasher: WindowHasher, edit_rate: float):
         self._passages, self._hasher, self._edit_rate = passages, hasher, edit_rate
-        self._grams = _Sieve(mix(hash_grams(passages.words, _GRAM)))
-        windows = WINDOW_LENGTHS[np.searchsorted(WINDOW_LENGTHS, passages.lengths, "right") - 1]
-        self._lengths = {window: distinct(passages.lengths[windows == window]) for window in distinct(windows).tolist()}
+        kinds = np.searchsorted(WINDOW_LENGTHS, passages.lengths, "right") - 1
+        windows, self._screen = WINDOW_LENGTHS[kinds], _GramScreen(passages, kinds, edit_rate)
         symbols, keys, owners = passages.words.astype(np.uint32), [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
-        for window in self._lengths:
+        for window in distinct(windows).tolist():
             for some in _in_steps(np.flatnonzero(windows == window)):
                 found = hasher.window_keys(symbols, passages.starts[some], passages.starts[some] + window, window)
                 keys.append(found.ravel())
@@ -104,50 +139,26 @@ class _Index:
         """Confirmed matches as arrays of the text's row, the item's id and the number of edits."""
         words = plain_words(texts)
         hashes = words.hashes()
-        starts, possible = self._possible_windows(hashes, words.bounds)
+        starts, possible = self._screen.possible_starts(hashes, words.bounds)
         rows, symbols = np.searchsorted(words.bounds, starts, "right") - 1, hashes.astype(np.uint32)
-        for some in _in_steps(np.flatnonzero(possible.any(axis=0))):
+        for some in _in_steps(np.arange(len(starts))):
             ends = words.bounds[rows[some] + 1]
             for pairs in _in_steps(self._collisions(symbols, starts[some], ends, possible[:, some])):
                 windows, passages = some[pairs >> 32], pairs & 2**32 - 1
                 limits = words.bounds[rows[windows]], words.bounds[rows[windows] + 1]
                 edits = self._edit_distances(hashes, starts[windows], *limits, passages)
-                close = edits <= self._max_edits(self._passages.lengths[passages])
+                close = edits <= _max_edits(self._passages.lengths[passages], self._edit_rate)
                 yield rows[windows[close]], self._passages.item_ids[passages[close]], edits[close].astype(np.int32)
 
-    def _max_edits(self, lengths: np.ndarray) -> np.ndarray:
-        return (self._edit_rate * lengths).astype(np.int64)
-
-    def _possible_windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts, and for each window length which of them have enough known triples. An edit spoils three at most."""
-        known = np.flatnonzero(self._grams.admits(mix(hash_grams(hashes, _GRAM))))
-        rows = np.searchsorted(bounds, known, "right") - 1
-        known, rows = (values[known + _GRAM <= bounds[rows + 1]] for values in (known, rows))
-        found = []
-        for lengths in self._lengths.values():
-            ranges = []
-            for length, n_edits in zip(lengths, self._max_edits(lengths)):
-                # Each run of enough triples is covered by the windows that start between these two places.
-                last = known[length - (_GRAM - 1) - _GRAM * n_edits - 1 :]
-                latest = known[: len(last)]
-                runs = np.flatnonzero(last + _GRAM - latest <= length + n_edits)
-                runs = runs[last[runs] < bounds[rows[runs] + 1]]
-                ranges.append((np.maximum(last[runs] + _GRAM - length - n_edits, bounds[rows[runs]]), latest[runs]))
-            earliest, latest = map(np.concatenate, zip(*ranges))
-            owners, places = expand(latest - earliest + 1)
-            found.append(distinct(earliest[owners] + places))
-        starts = distinct(np.concatenate([known[:0], *found]))
-        return starts, np.array([np.isin(starts, some) for some in found]).reshape(len(found), len(starts))
-
     def _collisions(
         self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, possible: np.ndarray
     ) -> np.ndarray:
         """The distinct pairs of a start's index (high half) and a passage (low half) that share a key."""
         progress, pairs = self._hasher.walk(symbols, starts), []
-        for window, chosen in zip(self._lengths, map(np.flatnonzero, possible)):
+        for window, chosen in zip(WINDOW_LENGTHS.tolist(), map(np.flatnonzero, possible)):
             sampled = self._hasher.sample(progress, window)[:, :, chosen]
             keys = self._hasher.keys(symbols, starts[chosen], ends[chosen], sampled, window)
-            walks, columns = np.nonzero(self._known.admits(keys))
+            walks, columns = np.nonzero(self._known.flags(keys))
             first, beyond = (np.searchsorted(self._keys, keys[walks, columns], side) for side in ("left", "right"))
             hits, places = expand(beyond - first)
             pairs.append(chosen[columns[hits]] << 32 | self._owners[first[hits] + places])
@@ -158,7 +169,7 @@ class _Index:
     ) -> np.ndarray:
         """The least edit distance between each passage and any stretch of its document near the start."""
         lengths = self._passages.lengths[passages]
-        margins = self._max_edits(lengths)
+        margins = _max_edits(lengths, self._edit_rate)
         columns = np.arange((lengths + 3 * margins).max() + 1, dtype=np.int16)
         places = np.maximum(starts - margins, first)[:, None] + columns[:-1]
         text = hashes.take(places, mode="clip")

@@ -63,5 +63,10 @@ def test_odd_rows_and_items_in_several_blocks(spark, like_a_cluster):
     assert matches(spark, rows, items, block_bytes=1_500) == [(1, 1, 0), (2, 1, 0), (3, 2, 0), (4, 3, 0)]
 
 
+def test_a_document_that_is_the_whole_benchmark(spark):
+    items = [(item_id, prose(item_id, 10 + item_id % 50)) for item_id in range(300)]
+    assert matches(spark, [(1, "\n".join(text for _, text in items))], items) == [(1, n, 0) for n in range(300)]
+
+
 def test_empty_tables(spark):
     assert matches(spark, [], [(1, prose(0, 20))]) == [] and matches(spark, [(1, prose(0, 20)), (2, "")], []) == []
