@@ -1,6 +1,6 @@
 """A logistic classifier on bags of token ids, trained epoch by epoch.
 
-A vocabulary grows with the corpus, so the weights are a table keyed by token and never reach the driver. An epoch is
+A vocabulary grows with the corpus, so the weights are a table keyed by token and are never collected. An epoch is
 one conjugate-gradient step: a Newton step in the plane of the last step and of the gradient, scaled by the damped
 diagonal of the Hessian. Gradient and diagonal are sums by token.
 """
