@@ -21,17 +21,18 @@ from tabloom.functions.draws import DEFAULT_SEED
 from tabloom.llm.blocks import BLOCK_SCHEMA, Shards, bundles, sum_blocks
 from tabloom.llm.corpus import labelled_texts, texts_of
 from tabloom.llm.identity_terms import IDENTITY_TERMS, IdentitySwaps
-from tabloom.llm.vectors import distinct, hash_spans, lookup, mix, plain_words, sum_by_key, text_slices
+from tabloom.llm.sparse_logistic import fit_weights, sigmoid
+from tabloom.llm.vectors import distinct, loads, lookup, mix, plain_words, sum_by_key, text_slices
 from tabloom.runtime import collect_bounded, spread
 
-PREFIX_BYTES = range(4, 13)
+MIN_PREFIX_BYTES, MAX_PREFIX_BYTES = 4, 12
 # The G statistic that a feature unrelated to the label exceeds once in a thousand times.
 MIN_EVIDENCE = 10.83
 MAX_COUNTERFACTUAL_CHANGES = 1_000_000
-MAX_NEWTON_STEPS = 200
 
 _FEATURE_BITS = 40
 _SIEVE_BITS = 20
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _ROWS_PER_BLOCK = 1_024
 
 
@@ -40,10 +41,13 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     words = plain_words(texts)
     owners = words.owners()
     yield (words.hashes() >> 64 - _FEATURE_BITS).view(np.int64), owners
-    for length in PREFIX_BYTES:
-        enough = np.flatnonzero(words.lengths >= length)
-        beginnings = mix(hash_spans(words.data, words.starts[enough], np.full(len(enough), length)))
-        yield (beginnings >> 64 - _FEATURE_BITS).view(np.int64), owners[enough]
+    places, rest = words.starts + MIN_PREFIX_BYTES, words.lengths - MIN_PREFIX_BYTES
+    hashes = mix(loads(words.data, "<u8")[words.starts] << 64 - 8 * MIN_PREFIX_BYTES)
+    for added in range(MAX_PREFIX_BYTES - MIN_PREFIX_BYTES + 1):
+        enough = np.flatnonzero(rest >= added)
+        hashes, owners, places, rest = (values[enough] for values in (hashes, owners, places, rest))
+        yield (hashes >> 64 - _FEATURE_BITS).view(np.int64), owners
+        hashes = (hashes ^ words.data[places + added]) * _MULTIPLIER
 
 
 def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,15 +93,11 @@ class ToxicityModel:
             for batch in text_slices(batches):
                 owners, places = finder.find(batch["text"])
                 logits = self.intercept + np.bincount(owners, self.weights[places], batch.num_rows)
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": _sigmoid(logits)})
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(logits)})
 
         return spread(texts_of(docs)).mapInArrow(score_batches, "doc_id bigint, score double")
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
 def _log_likelihood(n_toxic: np.ndarray, n: np.ndarray) -> np.ndarray:
     return sum(part * np.log(np.maximum(part, 1) / np.maximum(n, 1)) for part in (n_toxic, n - n_toxic))
 
@@ -159,24 +159,6 @@ def _pairing_matrix(changes: DataFrame, width: int) -> np.ndarray:
     return matrix / max(sum(row["count"] for row in rows), 1)
 
 
-def _minimise(patterns: pa.Table, penalty: np.ndarray) -> np.ndarray:
-    """Newton's method for the log loss plus half the quadratic form ``penalty``. The last weight is the intercept."""
-    weights = np.zeros(len(penalty))
-    for _ in range(MAX_NEWTON_STEPS):
-        gradient, hessian = penalty @ weights, penalty.copy()
-        for block in patterns.to_batches(_ROWS_PER_BLOCK):
-            rows, n, n_toxic = _indicators(block["features"], len(weights)), *map(np.asarray, block.columns[1:])
-            rows[:, -1] = 1
-            p = _sigmoid(rows @ weights)
-            gradient += rows.T @ (n * p - n_toxic)
-            hessian += rows.T * (n * p * (1 - p)) @ rows
-        step = np.linalg.solve(hessian, gradient)
-        weights -= step / max(np.abs(step).max() / 2, 1)
-        if np.abs(step).max() < 1e-7:
-            return weights.round(6)
-    raise ArithmeticError(f"The toxicity model did not converge in {MAX_NEWTON_STEPS} steps")
-
-
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -202,10 +184,11 @@ def fit_toxicity(
             yield pa.record_batch({"features": finder.lists(batch["text"]), "label": batch["label"]})
 
     reduced = examples.mapInArrow(reduce_to_features, "features array<int>, label int")
-    patterns = reduced.groupBy("features").agg(F.count("*").alias("n"), F.sum("label")).toArrow()
+    with_intercept = F.array_append("features", len(features))
+    patterns, counts, toxic = reduced.groupBy(with_intercept).agg(F.count("*"), F.sum("label")).toArrow().columns
     penalty = ridge * np.eye(len(features) + 1)
     if pairing and identity_terms:
         changes = _counterfactual_changes(examples, features, IdentitySwaps(identity_terms))
-        penalty += 2 * pairing * np.sum(patterns["n"].to_numpy()) * _pairing_matrix(changes, len(penalty))
-    *weights, intercept = _minimise(patterns.combine_chunks(), penalty)
+        penalty += 2 * pairing * counts.to_numpy().sum() * _pairing_matrix(changes, len(penalty))
+    *weights, intercept = fit_weights(patterns.combine_chunks(), counts.to_numpy(), toxic.to_numpy(), penalty)
     return ToxicityModel(features, np.array(weights), float(intercept))
