@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tabloom.functions.sql import column, literal, quote
 from tabloom.runtime import map_concurrently
@@ -57,7 +57,10 @@ def read_csv(
     are left out. Turn ``multi_line`` off for files without quoted line breaks, so that Spark can split large ones.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    raw = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line)
+    # Spark makes up a name for an unnamed column, which its own check of the headers would then miss in every file.
+    header = ["" if name == f"_c{index}" else name for index, name in enumerate(reader.csv(path).columns)]
+    raw = reader.csv(path, StructType([StructField(name, StringType()) for name in header]), enforceSchema=False)
     headers = {normalize_name(name): name for name in raw.columns}
     absent = [name for name in schema.names if normalize_name(name) not in headers]
     if absent:
