@@ -37,13 +37,13 @@ as published by the Free Software Foundation, either version {version} of the Li
 version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
 implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
 
-# SPDX identifier, name and version of the GNU licences.
+# SPDX identifier, name, version and date of the GNU licences.
 _GNU = [
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
 ]
 
 # Short and long names of the Creative Commons licences.
@@ -56,19 +56,22 @@ _CREATIVE_COMMONS = [
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
 
-# (SPDX identifier, wording): one-line notices, standard headers and the texts of the short licences.
+# (SPDX identifier, wording): one-line notices, standard headers, titles of long licences and texts of short ones.
 TEMPLATES = [
     ("MIT", "Licensed under the MIT License."),
     ("MIT", _MIT),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     ("Apache-2.0", _APACHE_HEADER),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-2-Clause", f"{_BSD_CONDITIONS}\n{_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", f"{_BSD_CONDITIONS}\n{_BSD_ENDORSEMENT}\n{_BSD_DISCLAIMER}"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    *((spdx, f"Licensed under the {name}, version {version}.") for spdx, name, version in _GNU),
-    *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, name, version in _GNU),
+    *((spdx, f"Licensed under the {name}, version {version}.") for spdx, name, version, _ in _GNU),
+    *((spdx, f"{name} Version {version}, {date}") for spdx, name, version, date in _GNU),
+    *((spdx, _GNU_HEADER.format(name=name, version=version)) for spdx, name, version, _ in _GNU),
     *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short, _ in _CREATIVE_COMMONS),
     *(
         (f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")

@@ -19,6 +19,7 @@ _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|
 _CUES = ["licen", "copyright", "rights", "permission", "warrant", "distribut", "public domain", "free software"]
 # Who holds the copyright says nothing about the terms.
 _HOLDER = r"(copyright|©)\s*(\(c\)|©)?\s*\d{4}[^.\n]*"
+_PARAGRAPH_BREAK = r"\n[ \t\r\f]*\n"
 _TOKEN = r"\d+(\.\d+){0,3}|[\p{L}\d]+"
 
 
@@ -27,10 +28,10 @@ def _has_cue(text: Column) -> Column:
 
 
 def _notices(files: DataFrame) -> DataFrame:
-    """Each file's notice: all of a licence file, and of any other file every line with legal wording."""
+    """Each file's notice: all of a licence file, or else every line with legal wording as a paragraph."""
     lowered = files.selectExpr("doc_id", "path", "lower(ifnull(text, '')) AS text")
     governs = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    header = F.array_join(F.filter(F.split("text", "\n"), _has_cue), "\n")
+    header = F.array_join(F.filter(F.split("text", "\n"), _has_cue), "\n\n")
     notice = F.regexp_replace(F.when(governs, F.col("text")).otherwise(header), _HOLDER, "")
     folder = F.regexp_extract("path", "(?s)^(.*/)?", 0)
     return lowered.select("doc_id", "path", folder.alias("folder"), governs.alias("governs"), notice.alias("notice"))
@@ -66,20 +67,23 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The closest ``license`` and its ``similarity`` for each ``digest`` of a notice that is close enough to one."""
+    """The closest ``license`` and its ``similarity`` for each ``digest`` of a notice that is close enough to one.
+
+    A notice that matches nothing as a whole is judged by the first of its paragraphs that does, such as a title.
+    """
     index, unknown_idf = _template_index(templates)
-    terms = _term_frequencies(notices, "digest").join(F.broadcast(index), "term", "left")
-    vectors = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", unknown_idf)).selectExpr(
-        "digest", "postings", "weight / sqrt(sum(weight * weight) OVER (PARTITION BY digest)) AS weight"
-    )
+    parts = F.array_distinct(F.concat(F.array("notice"), F.split("notice", _PARAGRAPH_BREAK)))
+    passages = notices.select("digest", F.posexplode(parts).alias("place", "notice"))
+    terms = _term_frequencies(passages, "digest", "place").join(F.broadcast(index), "term", "left")
+    weight = F.col("tf") * F.coalesce("idf", unknown_idf)
+    vectors = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest", "place"))))
     cosines = (
-        vectors.select("digest", "weight", F.inline("postings"))
-        .groupBy("digest", "license", "wording")
+        vectors.select("digest", "place", "weight", F.inline("postings"))
+        .groupBy("digest", "place", "license", "wording")
         .agg(F.expr("round(sum(weight * unit), 9) AS similarity"))
     )
-    close = cosines.where(F.col("similarity") >= min_similarity).groupBy("digest")
-    closest = F.expr("min_by(license, (-similarity, license)) AS license")
-    return close.agg(closest, F.max("similarity").alias("similarity"))
+    best = F.expr("min_by((license, similarity), (place, -similarity, license)) AS best")
+    return cosines.where(F.col("similarity") >= min_similarity).groupBy("digest").agg(best).select("digest", "best.*")
 
 
 def _inherited(files: DataFrame) -> DataFrame:

@@ -46,6 +46,15 @@ def test_every_wording_is_recognised_as_a_file_and_as_a_header(spark):
     assert [row.license for row in scan(spark, files)] == [name for name, _ in TEMPLATES] * 2
 
 
+def test_a_long_notice_is_judged_by_its_first_matching_paragraph(spark):
+    body = f"{prose(0, 900)}\n\nAll rights reserved.\n\n{LONGEST['GPL-3.0']}"
+    files = [
+        ("COPYING", f"GNU LESSER GENERAL PUBLIC LICENSE\r\n  Version 2.1, February 1999\r\n\r\n{body}"),
+        ("essay.txt", f"On human rights: {prose(1, 200)}\nReleased under the MIT License."),
+    ]
+    assert [row.license for row in scan(spark, files)] == ["LGPL-2.1", "MIT"]
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     wordings, text = [("A", "use it as you like"), ("B", "do not use it")], "use it use it as we like"
 
