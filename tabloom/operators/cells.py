@@ -93,6 +93,30 @@ def _by_cell(items: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(names.tolist(), np.split(items[order], starts[1:])))
 
 
+def _gaps_to_cells(tree: CellTree, residents: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The distance from each point to the cell of the resident in the same row."""
+    inside, node = points.copy(), np.zeros(len(points), dtype=np.int64)
+    while (moving := np.flatnonzero(tree.axis[node] >= 0)).size:
+        axis, cut = tree.axis[node[moving]], tree.cut[node[moving]]
+        above, value = residents[moving, axis] >= cut, inside[moving, axis]
+        inside[moving, axis] = np.where(above, np.maximum(value, cut), np.minimum(value, cut))
+        node[moving] = tree.left[node[moving]] + above
+    return np.square(points - inside).sum(axis=1)
+
+
+def overlaps(tree: CellTree, sample: np.ndarray, queries: np.ndarray, wanted: np.ndarray, recall: float) -> np.ndarray:
+    """How far each cell must lend its points for a share ``recall`` of the wanted ones to reach their query's cell.
+
+    The distances are in proportion to the spread of the cells' samples, so dense cells overlap no more than sparse ones.
+    """
+    spreads = np.zeros(len(tree.axis))
+    for cell, points in _by_cell(sample, locate(tree, sample)).items():
+        spreads[cell] = np.median(np.square(points - np.median(points, axis=0)).sum(axis=1))
+    spreads = np.maximum(spreads, spreads[spreads > 0].min(initial=1.0))
+    needed = _gaps_to_cells(tree, queries, wanted) / spreads[locate(tree, wanted)]
+    return spreads * np.quantile(needed, recall, method="higher")
+
+
 def _close_pairs(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs that include each query's ``k`` nearest points within its radius, screened by a matrix product."""
     centre = points.mean(axis=0)

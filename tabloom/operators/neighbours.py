@@ -1,4 +1,4 @@
-"""An exact k-nearest-neighbour join by Euclidean distance that never forms all pairs.
+"""A k-nearest-neighbour join by Euclidean distance that never forms all pairs.
 
 1. Of rows with equal features only the ``k + 1`` lowest ids stay candidates, since ties go to the lower id. Spark
    applies that limit before the shuffle, so a huge group of copies costs no more than a small one.
@@ -8,6 +8,9 @@
 
 Both sides of a task are bounded: a cell with too many candidates is hashed into several blocks, and a block with too
 many queries is served by several lanes.
+
+The approximate search leaves out step 4 with its checkpoint and shuffles. Instead, cells lend the candidates near their
+borders to one another, just as far as it takes for a sample of rows to find enough of their true neighbours at home.
 """
 
 from dataclasses import dataclass
@@ -22,9 +25,10 @@ from pyspark.sql import functions as F
 from tabloom.functions.arrays import FEATURES, to_matrix
 from tabloom.functions.draws import DEFAULT_SEED, keyed_hash, keyed_index, keyed_uniform
 from tabloom.functions.sql import column
-from tabloom.operators.cells import CellTree, build_tree, cells_within, locate, nearest
+from tabloom.operators.cells import CellTree, build_tree, cells_within, locate, nearest, overlaps
 from tabloom.runtime import materialize, task_slots
 
+FEW_CELLS = 8
 MIN_CELL_ROWS = 2_048
 USUAL_CELL_ROWS = 65_536
 SAMPLE_ROWS_PER_CELL = 128
@@ -33,6 +37,10 @@ MIN_SAMPLE_ROWS_PER_CELL = 16
 SAMPLE_VALUES = 1 << 24
 TASK_VALUES = 1 << 24
 TASK_MATCHES = 1 << 22
+PROBE_ROWS = 512
+# Once a candidate would lie in more cells than this on average, visits are cheaper than overlaps.
+MAX_MEAN_COPIES = 4
+APPROXIMATE_REACH = 0.5
 
 _TASK = ["block", "lane"]
 _MATCHES = "id bigint, neighbours array<struct<squared: double, id: bigint, mark: boolean>>"
@@ -64,7 +72,9 @@ class NeighbourIndex:
     candidates: DataFrame
     n_candidates: int
     blocks: _Blocks
+    block_rows: int
     lane_rows: int
+    sample: np.ndarray
 
     @classmethod
     def build(
@@ -83,15 +93,16 @@ class NeighbourIndex:
         n_rows, width = candidates.selectExpr("count(1)", f"greatest(max(size({FEATURES})), 1)").first()
 
         block_rows = task_rows or TASK_VALUES // width
-        even_rows = min(max(n_rows // task_slots(df.sparkSession), MIN_CELL_ROWS), USUAL_CELL_ROWS)
+        even_rows = min(max(n_rows // FEW_CELLS, MIN_CELL_ROWS), USUAL_CELL_ROWS)
         cell_rows = min(max(even_rows, 8 * k), block_rows)
         rate = min(1.0, SAMPLE_ROWS_PER_CELL / cell_rows, SAMPLE_VALUES / width / max(n_rows, 1))
-        sample = candidates.where(keyed_uniform(["id"], DEFAULT_SEED, "cells") < rate).select(FEATURES).toArrow()
+        drawn = candidates.select(FEATURES, keyed_uniform(["id"], DEFAULT_SEED, "cells").alias("draw"))
+        sample = to_matrix(drawn.where(F.col("draw") < rate).toArrow().sort_by("draw")[FEATURES])
         sampled_per_cell = max(MIN_SAMPLE_ROWS_PER_CELL, ceil(cell_rows * rate))
-        tree = build_tree(to_matrix(sample.column(0)), sampled_per_cell)
+        tree = build_tree(sample, sampled_per_cell)
         count = np.where(tree.axis < 0, np.ceil(tree.n_points / rate / block_rows).clip(min=1), 0).astype(np.int64)
         lane_rows = min(ceil(1.5 * sampled_per_cell / rate), block_rows, TASK_MATCHES // (k + 1))
-        return cls(k, candidates, n_rows, _Blocks(tree, count.cumsum() - count, count), lane_rows)
+        return cls(k, candidates, n_rows, _Blocks(tree, count.cumsum() - count, count), block_rows, lane_rows, sample)
 
     def search(self, queries: DataFrame, key: str = "id", reach: float = 1.0) -> DataFrame:
         """Each query's ``id`` and ``neighbours``, nearest first, with ``squared`` distance, ``id`` and ``mark``.
@@ -99,14 +110,14 @@ class NeighbourIndex:
         A row is never its own neighbour, and ties go to the lower id. With ``reach`` below 1 a query skips the cells
         beyond that share of its bound, so a neighbour found is at most ``1 / reach`` times as far as the true one.
         """
-        located = self._locate(queries.select(column(key).cast("bigint").alias("id"), FEATURES))
-        at_home = self._meet(located.withColumn("radius", F.lit(float("inf"))), reach, at_home=True)
+        residents = self._locate(self.candidates)
+        at_home = self._meet(self._first_visits(queries, key), residents, reach, go_on=True)
         if self.blocks.count.sum() == 1:
             return at_home.selectExpr("id", f"slice(neighbours, 1, {self.k}) AS neighbours")
         at_home = materialize(at_home)
         visits = at_home.select("id", FEATURES, "radius", F.explode("onward").alias("block"))
         elsewhere = (
-            self._meet(visits, reach, at_home=False)
+            self._meet(visits, residents, reach)
             .selectExpr("id", "explode(neighbours) AS found")
             .withColumn("place", F.row_number().over(Window.partitionBy("id").orderBy("found.squared", "found.id")))
             .where(f"place <= {self.k}")
@@ -116,6 +127,64 @@ class NeighbourIndex:
         merged = "if(others IS NULL, neighbours, sort_array(concat(neighbours, others)))"
         return at_home.join(elsewhere, "id", "left").selectExpr("id", f"slice({merged}, 1, {self.k}) AS neighbours")
 
+    def search_approximately(self, queries: DataFrame, key: str = "id", recall: float = 0.95) -> DataFrame:
+        """Like ``search``, in one pass that finds about the share ``recall`` of the true neighbours, or more.
+
+        The share is measured on indexed rows, so it holds for queries that resemble them. Where overlapping cells
+        would be too large for their tasks, or too small to hold ``k`` neighbours, queries visit other cells instead.
+        """
+        tree = self.blocks.tree
+        if len(tree.axis) > 1 and self.blocks.count.max() == 1 and tree.n_points.min() > self.k:
+            radii = overlaps(tree, self.sample, *self._true_pairs(self.sample[:PROBE_ROWS]), recall)
+            if self._can_lend(radii):
+                found = self._meet(self._first_visits(queries, key), self._lend(radii), APPROXIMATE_REACH)
+                return found.selectExpr("id", f"slice(neighbours, 1, {self.k}) AS neighbours")
+        return self.search(queries, key, APPROXIMATE_REACH)
+
+    def _true_pairs(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Indexed points beside each of their exact neighbours. The candidates are scanned, not shuffled."""
+        n_nearest = self.k + 1
+
+        def scan(batches):
+            radius = np.full(len(probes), np.inf)
+            for batch in (batch.sort_by("id") for batch in batches if batch.num_rows):
+                (probe, point, squared), radius = nearest(probes, radius, _gapless(batch[FEATURES]), n_nearest)
+                found = {name: batch[name].take(point) for name in ("id", FEATURES)}
+                yield pa.record_batch({"probe": probe, "squared": squared} | found)
+
+        matches = self.candidates.mapInArrow(scan, f"probe bigint, squared double, id bigint, {FEATURES} array<double>")
+        ranked = matches.withColumn("place", F.row_number().over(Window.partitionBy("probe").orderBy("squared", "id")))
+        pairs = ranked.where(f"place > 1 AND place <= {n_nearest}").select("probe", FEATURES).toArrow()
+        return probes[pairs["probe"].to_numpy()], to_matrix(pairs[FEATURES])
+
+    def _can_lend(self, radii: np.ndarray) -> bool:
+        def cells_reached(points):
+            return cells_within(self.blocks.tree, points, radii[locate(self.blocks.tree, points)])[1]
+
+        probes = self.sample[:PROBE_ROWS]
+        if len(cells_reached(probes)) > MAX_MEAN_COPIES * len(probes):
+            return False
+        return np.bincount(cells_reached(self.sample)).max() / len(self.sample) <= self.block_rows / self.n_candidates
+
+    def _lend(self, radii: np.ndarray) -> DataFrame:
+        """The candidates, once for every ``block`` within the radius of their cell."""
+        blocks = self.blocks
+
+        @F.arrow_udf("array<bigint>")
+        def reached(features: pa.Array) -> pa.Array:
+            points = to_matrix(features)
+            point, block = blocks.within(points, radii[locate(blocks.tree, points)])
+            return _per_query(point, pa.array(block), len(points))
+
+        # The outer form adds no test for an empty list, which would call the function again.
+        return self.candidates.withColumn("lent", F.explode_outer(reached(FEATURES))).withColumn(
+            "block", F.zeroifnull("lent")
+        )
+
+    def _first_visits(self, queries: DataFrame, key: str) -> DataFrame:
+        located = self._locate(queries.select(column(key).cast("bigint").alias("id"), FEATURES))
+        return located.withColumn("radius", F.lit(float("inf")))
+
     def _locate(self, points: DataFrame) -> DataFrame:
         blocks, hashed_id = self.blocks, F.expr(keyed_hash(["id"], DEFAULT_SEED, "block"))
         if len(blocks.count) == 1:
@@ -128,16 +197,14 @@ class NeighbourIndex:
         # A key that cannot be null keeps the joins from adding a null test, which would call the function again.
         return points.withColumn("block", F.zeroifnull(home(FEATURES, hashed_id)))
 
-    def _meet(self, visits: DataFrame, reach: float, at_home: bool) -> DataFrame:
-        """Match each visit with the candidates of its block. A visit at home also lists the blocks to go on to."""
+    def _meet(self, visits: DataFrame, candidates: DataFrame, reach: float, go_on: bool = False) -> DataFrame:
+        """Match each visit with the candidates of its block. With ``go_on``, also list the blocks to visit next."""
         # One row per block, and a block stands for thousands of rows, so this is safe to broadcast.
         lanes = F.broadcast(visits.groupBy("block").agg(F.expr(f"ceil(count(1) / {self.lane_rows}) AS n_lanes")))
         lane = keyed_index(["id"], DEFAULT_SEED, "lane", F.col("n_lanes"))
         asking = visits.join(lanes, "block").withColumn("lane", lane).select(*_TASK, "id", FEATURES, "radius")
-        offered = (
-            self._locate(self.candidates)
-            .join(lanes, "block")
-            .selectExpr("block", "explode(sequence(0L, n_lanes - 1)) AS lane", "id", FEATURES, "mark")
+        offered = candidates.join(lanes, "block").selectExpr(
+            "block", "explode(sequence(0L, n_lanes - 1)) AS lane", "id", FEATURES, "mark"
         )
         # The search is bound by CPU, not by bytes, so the number of tasks is not left to adaptive coalescing.
         slots, n_blocks = task_slots(visits.sparkSession), int(self.blocks.count.sum())
@@ -145,12 +212,19 @@ class NeighbourIndex:
         left, right = (
             side.toDF(*side.columns).repartition(n_tasks, *_TASK).groupBy(*_TASK) for side in (asking, offered)
         )
-        blocks, k = self.blocks if at_home else None, self.k
+        blocks, k = self.blocks if go_on else None, self.k
 
         def match(queries: pa.Table, candidates: pa.Table) -> pa.Table:
             return _match_block(queries, candidates, k, reach, blocks)
 
-        return left.cogroup(right).applyInArrow(match, f"{_MATCHES}, {_ONWARD}" if at_home else _MATCHES)
+        return left.cogroup(right).applyInArrow(match, f"{_MATCHES}, {_ONWARD}" if go_on else _MATCHES)
+
+
+def _gapless(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    points = to_matrix(features)
+    if np.isnan(points).any():
+        raise ValueError("Fill the gaps before searching for neighbours")
+    return points
 
 
 def _per_query(query: np.ndarray, items: pa.Array, n_queries: int) -> pa.ListArray:
@@ -161,10 +235,8 @@ def _match_block(queries: pa.Table, candidates: pa.Table, k: int, reach: float,
     """The nearest ``k + 1`` candidates of each query, less the query itself if it is among them."""
     if not queries.num_rows:
         return pa.table({})
-    candidates, points = candidates.sort_by("id"), to_matrix(queries[FEATURES])
-    offered = to_matrix(candidates[FEATURES]).reshape(candidates.num_rows, points.shape[1])
-    if np.isnan(points).any() or np.isnan(offered).any():
-        raise ValueError("Fill the gaps before searching for neighbours")
+    candidates, points = candidates.sort_by("id"), _gapless(queries[FEATURES])
+    offered = _gapless(candidates[FEATURES]).reshape(candidates.num_rows, points.shape[1])
     (query, point, squared), radius = nearest(points, queries["radius"].to_numpy(), offered, k + 1, reach)
     fields = {"squared": squared} | {name: candidates[name].to_numpy()[point] for name in ("id", "mark")}
     others = fields["id"] != queries["id"].to_numpy()[query]
@@ -185,6 +257,7 @@ def neighbour_pairs(found: DataFrame) -> DataFrame:
     )
 
 
-def knn_join(df: DataFrame, k: int, key: str = "id", reach: float = 1.0) -> DataFrame:
-    """Every row paired with its ``k`` nearest other rows by ``features``."""
-    return neighbour_pairs(NeighbourIndex.build(df, k, key).search(df, key, reach))
+def knn_join(df: DataFrame, k: int, key: str = "id", recall: float = 1.0) -> DataFrame:
+    """Every row paired with its ``k`` nearest other rows by ``features``; approximately if ``recall`` is below 1."""
+    index = NeighbourIndex.build(df, k, key)
+    return neighbour_pairs(index.search(df, key) if recall == 1 else index.search_approximately(df, key, recall))

@@ -29,10 +29,10 @@ def answer_nearest_neighbours(spark: SparkSession, input_dir: str, neighbours: i
 
 
 def answer_approx_neighbours(
-    spark: SparkSession, input_dir: str, neighbours: int = 10, reach: float = 0.5
+    spark: SparkSession, input_dir: str, neighbours: int = 10, recall: float = 0.95
 ) -> DataFrame:
-    """Find near neighbours of every answer, skipping the distant cells that seldom hold one."""
-    return knn_join(read_answers(spark, input_dir), neighbours, reach=reach)
+    """Find near neighbours of every answer in one pass; about the share ``recall`` are true ones, or more."""
+    return knn_join(read_answers(spark, input_dir), neighbours, recall=recall)
 
 
 def answer_fold_assignment(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:

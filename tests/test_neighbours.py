@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from tabloom.operators import cells, oversampling
+from tabloom.operators import cells, neighbours, oversampling
 from tabloom.operators.neighbours import NeighbourIndex, knn_join, neighbour_pairs
 from tabloom.operators.outliers import QuartileFilter, with_outlier_factor
 from tabloom.runtime import local_frame
@@ -61,11 +61,37 @@ def test_a_short_reach_bounds_the_error(spark):
     assert (result.distance <= np.repeat(true[:, -1], 5) + 1e-12).mean() >= 0.9
 
 
-def test_few_rows_give_all_the_others_and_gaps_are_refused(spark):
-    assert sorted(knn_join(points_frame(spark, [[0], [3]]), 5).collect()) == [(0, 1, 1, 3.0), (1, 1, 0, 3.0)]
-    assert knn_join(points_frame(spark, []), 5).isEmpty()
+def true_share(edges, points, k):
+    result, true = to_pandas(edges, "id", "neighbour_rank"), brute_force.neighbours(points, k)[1]
+    assert (result.id != result.neighbour_id).all() and not result.duplicated(["id", "neighbour_id"]).any()
+    assert_close(result.distance, np.linalg.norm(points[result.id] - points[result.neighbour_id], axis=1))
+    return (result.distance <= np.repeat(true[:, -1], k) * (1 + 1e-9)).mean()
+
+
+def test_overlapping_cells_reach_the_recall_in_one_pass(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 100)
+    monkeypatch.delattr(NeighbourIndex, "search")
+    points = np.random.default_rng(4).normal(size=(2_400, 6))
+    points[:800], points[800:1_600], points[-3:] = points[0], points[800:1_600] / 1_000 + 20, points[-3:] * 1e9
+    index = NeighbourIndex.build(df := points_frame(spark, points), 5)
+    low, high = (true_share(neighbour_pairs(index.search_approximately(df, recall=r)), points, 5) for r in (0.5, 0.95))
+    assert low < 0.95 <= high < 1
+
+
+def test_cells_that_would_outgrow_their_tasks_are_visited_instead(spark, monkeypatch):
+    monkeypatch.delattr(NeighbourIndex, "_lend")
+    points = np.random.default_rng(5).normal(size=(800, 10))
+    index = NeighbourIndex.build(df := points_frame(spark, points), 5, task_rows=100)
+    assert true_share(neighbour_pairs(index.search_approximately(df)), points, 5) >= 0.95
+
+
+@pytest.mark.parametrize("recall", [1.0, 0.9])
+def test_few_rows_give_all_the_others_and_gaps_are_refused(spark, recall):
+    pair = knn_join(points_frame(spark, [[0], [3]]), 5, recall=recall)
+    assert sorted(pair.collect()) == [(0, 1, 1, 3.0), (1, 1, 0, 3.0)]
+    assert knn_join(points_frame(spark, []), 5, recall=recall).isEmpty()
     with pytest.raises(PySparkException, match="Fill the gaps"):
-        knn_join(points_frame(spark, [[0], [np.nan]]), 1).collect()
+        knn_join(points_frame(spark, [[0], [np.nan]]), 1, recall=recall).collect()
 
 
 def test_outlier_factors_of_a_worked_example_and_of_a_lone_row(spark):
