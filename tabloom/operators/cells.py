@@ -107,7 +107,7 @@ def _gaps_to_cells(tree: CellTree, residents: np.ndarray, points: np.ndarray) ->
 def overlaps(tree: CellTree, sample: np.ndarray, queries: np.ndarray, wanted: np.ndarray, recall: float) -> np.ndarray:
     """How far each cell must lend its points for a share ``recall`` of the wanted ones to reach their query's cell.
 
-    The distances are in proportion to the spread of the cells' samples, so dense cells overlap no more than sparse ones.
+    The distances follow the spread of each cell's sample, so dense cells overlap no more than sparse ones.
     """
     spreads = np.zeros(len(tree.axis))
     for cell, points in _by_cell(sample, locate(tree, sample)).items():
@@ -130,14 +130,18 @@ def _close_pairs(queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k:
     if crowded.size:
         kth = np.partition(partial[crowded], k - 1, axis=1)[:, k - 1]
         close[crowded] &= partial[crowded] <= (kth + slack[crowded])[:, None]
-    return np.nonzero(close)
+    return np.divmod(np.flatnonzero(close), len(points))
 
 
 def _keep_nearest(matches: list[tuple], k: int) -> tuple[tuple, np.ndarray]:
     """The first ``k`` (query, point, distance) matches of each query by distance and point, and their ranks."""
     query, point, distance = map(np.concatenate, zip(*matches))
-    order = np.lexsort((point, distance, query))
-    rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+    # Three sorts by one number each take a fraction of the time of one sort by three.
+    closeness = np.unique_inverse(distance).inverse_indices * (point.max(initial=0) + 1) + point
+    order = np.argsort(closeness)
+    owner, place = np.divmod(np.sort(query[order] * len(order) + np.arange(len(order))), max(len(order), 1))
+    order, counts = order[place], np.bincount(owner)
+    rank = np.arange(len(order)) - (counts.cumsum() - counts)[owner]
     kept = order[rank < k]
     return (query[kept], point[kept], distance[kept]), rank[rank < k]
 
