@@ -1,10 +1,14 @@
 """Finding the licence of every file in a tree.
 
-Licence files and the headers of other files are compared with templates by the cosine of sparse TF-IDF vectors over
+Licence files and the passages of other files are compared with templates by the cosine of sparse TF-IDF vectors over
 words and word pairs. A file without a licence of its own takes that of the nearest directory above it with a licence
-file. Only notices and paths are shuffled, never the files' texts.
+file. A passage with too few of the templates' terms to reach the least cosine is never shuffled, which loses nothing.
 """
 
+from collections import defaultdict
+from collections.abc import Callable
+from math import e
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,33 +19,93 @@ MIN_SIMILARITY = 0.5
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
-# Word stems that mark a line as part of a legal notice.
-_CUES = ["licen", "copyright", "rights", "permission", "warrant", "distribut", "public domain", "free software"]
 # Who holds the copyright says nothing about the terms.
 _HOLDER = r"(copyright|©)\s*(\(c\)|©)?\s*\d{4}[^.\n]*"
 _PARAGRAPH_BREAK = r"\n[ \t\r\f]*\n"
 _TOKEN = r"\d+(\.\d+){0,3}|[\p{L}\d]+"
+_COMMENT_BLOCK = "|".join(
+    [
+        r"(?s:/\*.*?(?:\*/|\z))",
+        r"(?s:<!--.*?(?:-->|\z))",
+        r"(?s:(\"{3}|'{3}).*?(?:\1|\z))",
+        r"(?m:^[ \t]*+(?:[#;%!*>]|//|--|rem\b|dnl\b)[^\n]*+\n?)++",
+    ]
+)
+# The most that one occurrence adds to a squared damped frequency: (1 + ln n)^2 <= 4 n / e.
+_SQUARE_PER_OCCURRENCE = 4 / e
+
+Screen = Callable[[Column], Column]
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
 
+def _terms(text: Column) -> Column:
+    """Every word and pair of adjacent words."""
 
-def _has_cue(text: Column) -> Column:
-    return text.rlike("|".join(_CUES))
+    def with_pairs(words):
+        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
+        return F.concat(words, F.filter(pairs, lambda pair: pair.isNotNull()))
+
+    return _let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), with_pairs)
+
+
+def _screen(index: DataFrame, unknown_idf: Column, min_similarity: float) -> Screen:
+    """A test that every text passes whose cosine with some template is at least ``min_similarity``.
+
+    A squared cosine is at most the share of the text's squared weights that lies on terms of the templates. Here
+    their weights are rounded up and those of all other terms down.
+    """
+    by_idf = defaultdict(list)
+    for term, idf in index.select("term", "idf").collect():
+        by_idf[idf].append(term)
+    vocabulary = [term for terms in by_idf.values() for term in terms]
 
+    def square(term):
+        return F.coalesce(*(F.when(term.isin(by_idf[idf]), idf**2) for idf in sorted(by_idf)), F.lit(0.0))
 
-def _notices(files: DataFrame) -> DataFrame:
-    """Each file's notice: all of a licence file, or else every line with legal wording as a paragraph."""
-    lowered = files.selectExpr("doc_id", "path", "lower(ifnull(text, '')) AS text")
-    governs = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    header = F.array_join(F.filter(F.split("text", "\n"), _has_cue), "\n\n")
-    notice = F.regexp_replace(F.when(governs, F.col("text")).otherwise(header), _HOLDER, "")
-    folder = F.regexp_extract("path", "(?s)^(.*/)?", 0)
-    return lowered.select("doc_id", "path", folder.alias("folder"), governs.alias("governs"), notice.alias("notice"))
+    def may_match(terms, known):
+        inside = _SQUARE_PER_OCCURRENCE * F.aggregate(known, F.lit(0.0), lambda total, term: total + square(term))
+        outside = unknown_idf**2 * (F.size(F.array_distinct(terms)) - F.size(F.array_distinct(known)))
+        return inside * (1 - min_similarity**2) >= outside * min_similarity**2
+
+    def judge(terms):
+        return _let(F.filter(terms, lambda term: term.isin(vocabulary)), lambda known: may_match(terms, known))
+
+    return lambda text: _let(_terms(text), judge)
+
+
+def _notices(files: DataFrame, may_match: Screen) -> DataFrame:
+    """Each file's ``passages`` that may match: its whole text and paragraphs and, unless it is a licence file, its
+    comment blocks and lines. The lines are also read in runs and all together, for notices that nothing sets apart.
+    """
+
+    def with_runs(marked):
+        runs = F.split(F.btrim(marked, F.lit("\n")), "\n{2,}")
+        return F.concat(F.array(F.array_join(runs, "\n")), runs, F.split(marked, "\n+"))
+
+    text, governs = F.col("text"), F.col("governs")
+    prepared = files.select(
+        "doc_id",
+        "path",
+        F.regexp_extract("path", "(?s)^(.*/)?", 0).alias("folder"),
+        F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)).alias("governs"),
+        F.regexp_replace(F.expr("lower(ifnull(text, ''))"), _HOLDER, "").alias("text"),
+    )
+    header = F.when(governs, "").otherwise(text)
+    comments = F.regexp_extract_all(header, F.lit(_COMMENT_BLOCK), 0)
+    blocks = F.array_distinct(F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), comments))
+    lines = F.filter(F.split(header, "\n"), lambda line: line.rlike(_TOKEN))
+    marked = F.array_join(F.transform(lines, lambda line: F.when(may_match(line), line).otherwise("")), "\n")
+    passages = F.array_remove(F.array_distinct(F.concat(F.filter(blocks, may_match), _let(marked, with_runs))), "")
+    return prepared.select("doc_id", "path", "folder", "governs", passages.alias("passages"))
 
 
 def _term_frequencies(notices: DataFrame, *keys: str) -> DataFrame:
     """The damped frequency ``tf`` of each word and pair of adjacent words in each ``notice``."""
-    words = notices.select(*keys, F.regexp_extract_all("notice", F.lit(_TOKEN), 0).alias("words"))
-    pairs = "array_compact(transform(words, (word, i) -> word || ' ' || get(words, i + 1)))"
-    terms = words.selectExpr(*keys, f"explode(words || {pairs}) AS term")
+    terms = notices.select(*keys, F.explode(_terms(F.col("notice"))).alias("term"))
     return terms.groupBy(*keys, "term").agg((1 + F.ln(F.count("*"))).alias("tf"))
 
 
@@ -63,26 +127,27 @@ def _template_index(templates: DataFrame) -> tuple[DataFrame, Column]:
         "*", "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY license, wording)) AS unit"
     )
     postings = F.collect_list(F.struct("license", "wording", "unit")).alias("postings")
-    return weighted.groupBy("term", "idf").agg(postings), idf(F.lit(0))
+    return materialize(weighted.groupBy("term", "idf").agg(postings)), idf(F.lit(0))
 
 
-def _best_matches(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """The closest ``license`` and its ``similarity`` for each ``digest`` of a notice that is close enough to one.
+def _best_matches(notices: DataFrame, index: DataFrame, unknown_idf: Column, min_similarity: float) -> DataFrame:
+    """The closest ``license`` and its ``similarity`` for each ``digest`` with a passage that is close enough to one.
 
-    A notice that matches nothing as a whole is judged by the first of its paragraphs that does, such as a title.
+    A licence file that matches nothing as a whole is judged by the first of its paragraphs that does, such as a title.
+    In other files the cosine times the weight shared with the template decides, so a whole header outranks its parts.
     """
-    index, unknown_idf = _template_index(templates)
-    parts = F.array_distinct(F.concat(F.array("notice"), F.split("notice", _PARAGRAPH_BREAK)))
-    passages = notices.select("digest", F.posexplode(parts).alias("place", "notice"))
-    terms = _term_frequencies(passages, "digest", "place").join(F.broadcast(index), "term", "left")
+    passages = notices.select("digest", "governs", F.posexplode("passages").alias("place", "notice"))
+    terms = _term_frequencies(passages, "digest", "governs", "place").join(F.broadcast(index), "term", "left")
     weight = F.col("tf") * F.coalesce("idf", unknown_idf)
-    vectors = terms.withColumn("weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest", "place"))))
+    norm = F.sqrt(F.sum(weight**2).over(Window.partitionBy("digest", "place")))
     cosines = (
-        vectors.select("digest", "place", "weight", F.inline("postings"))
-        .groupBy("digest", "place", "license", "wording")
-        .agg(F.expr("round(sum(weight * unit), 9) AS similarity"))
+        terms.withColumns({"weight": weight, "norm": norm})
+        .select("digest", "governs", "place", "weight", "norm", F.inline("postings"))
+        .groupBy("digest", "governs", "place", "license", "wording")
+        .agg(F.expr("round(sum(weight / norm * unit), 9) AS similarity"), F.expr("sum(weight * unit) AS shared"))
     )
-    best = F.expr("min_by((license, similarity), (place, -similarity, license)) AS best")
+    rank = "if(governs, place, -round(similarity * shared, 6))"
+    best = F.expr(f"min_by((license, similarity), ({rank}, -similarity, license)) AS best")
     return cosines.where(F.col("similarity") >= min_similarity).groupBy("digest").agg(best).select("digest", "best.*")
 
 
@@ -107,14 +172,16 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_similarity: float
     Repeated rows and null ids pass through. Terms are weighted by their rarity among the templates, so a file's own
     finding does not depend on the rest of the corpus.
     """
-    notices = materialize(_notices(files)).withColumn("digest", F.md5("notice"))
-    distinct = notices.where("notice != ''").select("digest", "notice").distinct()
-    matches = materialize(_best_matches(distinct, templates, min_similarity))
+    index, unknown_idf = _template_index(templates)
+    candidates = _notices(files, _screen(index, unknown_idf, min_similarity))
+    notices = materialize(candidates).withColumn("digest", F.md5(F.to_json(F.struct("governs", "passages"))))
+    distinct = notices.where("size(passages) > 0").select("digest", "governs", "passages").distinct()
+    matches = materialize(_best_matches(distinct, index, unknown_idf, min_similarity))
     # Most files have no notice; they bypass the join rather than meet under one key.
-    matched = notices.where("notice != ''").join(matches, "digest", "left")
+    matched = notices.where("size(passages) > 0").join(matches, "digest", "left")
     finding = f"struct(ifnull(license, '{UNRECOGNISED}') AS license, similarity, path AS declared_in)"
     own = materialize(
-        matched.unionByName(notices.where("notice = ''"), allowMissingColumns=True).selectExpr(
+        matched.unionByName(notices.where("size(passages) = 0"), allowMissingColumns=True).selectExpr(
             "doc_id", "path", "folder", "governs", f"if(governs OR license IS NOT NULL, {finding}, NULL) AS own"
         )
     )

@@ -1,4 +1,6 @@
 import math
+import random
+import textwrap
 from collections import Counter
 
 import pandas as pd
@@ -6,6 +8,7 @@ import pytest
 
 from tabloom import llm
 from tabloom.__main__ import main
+from tabloom.llm import licenses
 from tabloom.llm.license_templates import TEMPLATES, standard_templates
 from tabloom.llm.licenses import scan_licenses
 from tests.llm.corpora import prose, table
@@ -55,6 +58,37 @@ def test_a_long_notice_is_judged_by_its_first_matching_paragraph(spark):
     assert [row.license for row in scan(spark, files)] == ["LGPL-2.1", "MIT"]
 
 
+def test_wrapped_notices_are_read_whole(spark):
+    # The files and their copyright holder are made up for the test.
+    terms = LONGEST["BSD-3-Clause"].replace("\n", " ").replace("the copyright holder nor", "Example Inc. nor")
+    clauses = terms.replace(" Neither", "\nNeither").replace(" This software", "\nThis software").split("\n")
+    bsd = "\n\n".join(["Copyright 2008 Example Inc. All rights reserved.", *(textwrap.fill(c, 56) for c in clauses)])
+    commons = "This work is licensed under a Creative Commons\nAttribution-NonCommercial-NoDerivatives 4.0"
+    notices = [
+        (textwrap.indent(bsd, "// ", lambda line: True), "BSD-3-Clause"),
+        (f"/*\n{bsd}\n*/", "BSD-3-Clause"),
+        (bsd, "BSD-3-Clause"),
+        (textwrap.fill(LONGEST["BSD-2-Clause"], 56), "BSD-2-Clause"),
+        (f"{commons} International\nLicense.", "CC-BY-NC-ND-4.0"),
+        ("This is free and unencumbered software released into the public\ndomain.", "Unlicense"),
+        ("CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"),
+        (f"All rights reserved.\n\n{prose(2, 50)}\n\n{LONGEST['MIT']}", "MIT"),
+        ("# x\n" * 20_000, None),
+    ]
+    files = [("x.c", f"{prose(0, 2_000)}\n{notice}\n{prose(1, 2_000)}") for notice, _ in notices]
+    assert [row.license for row in scan(spark, files)] == [name for _, name in notices]
+
+
+def test_the_screen_rejects_no_match(spark, monkeypatch):
+    # Wordings that were cut, repeated and diluted for the test.
+    draw = random.Random(0)
+    cuts = [text.split()[: draw.randint(3, 90)] * draw.randint(1, 4) for _, text in TEMPLATES * 6]
+    files = [("x.c", " ".join([*cut, prose(seed, draw.randint(0, len(cut)))])) for seed, cut in enumerate(cuts)]
+    screened = scan(spark, files)
+    monkeypatch.setattr(licenses, "_screen", lambda *_: lambda text: text.isNotNull())
+    assert screened == scan(spark, files) and {row.origin for row in screened} == {"header", "none"}
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     wordings, text = [("A", "use it as you like"), ("B", "do not use it")], "use it use it as we like"
 
