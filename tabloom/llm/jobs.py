@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabloom.functions.draws import DEFAULT_SEED
 from tabloom.functions.sql import literal
 from tabloom.llm import mixing
-from tabloom.llm.corpus import labelled_texts, read_corpus_table, texts_of
+from tabloom.llm.corpus import read_corpus_table, texts_of
 from tabloom.llm.decontamination import benchmark_matches
 from tabloom.llm.exact_dedup import exact_duplicates
 from tabloom.llm.license_templates import standard_templates
@@ -28,7 +27,6 @@ URL_RULES = (
     ("allow", "org", "/fr/"),
 )
 SOURCE_WEIGHTS = (5, 2, 1)
-MAX_TRUSTED_DOCUMENTS = 1_000_000
 
 
 def document_exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,18 +44,16 @@ def document_toxicity(spark: SparkSession, input_dir: str, pairing: float = 1.0)
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def trusted_documents(docs: DataFrame, input_dir: str, max_documents: int = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
-    """The documents that the ``labels`` table calls good; of more than ``max_documents``, a sample of that size."""
+def trusted_documents(docs: DataFrame, input_dir: str) -> DataFrame:
+    """All documents that the ``labels`` table calls good."""
     good = read_corpus_table(docs.sparkSession, input_dir, "labels").where("quality = 1")
-    return labelled_texts(texts_of(docs), good.selectExpr("doc_id", "quality AS label"), max_documents, DEFAULT_SEED)
+    return texts_of(docs).join(good.select("doc_id"), "doc_id", "semi")
 
 
-def document_quality(
-    spark: SparkSession, input_dir: str, quantile: float = KEEP_QUANTILE, max_trusted: int = MAX_TRUSTED_DOCUMENTS
-) -> DataFrame:
+def document_quality(spark: SparkSession, input_dir: str, quantile: float = KEEP_QUANTILE) -> DataFrame:
     """Give every document its perplexity under a model of the documents labelled good, and say whether it is kept."""
     docs = read_corpus_table(spark, input_dir, "documents")
-    return judge_quality(docs, trusted_documents(docs, input_dir, max_trusted), quantile)
+    return judge_quality(docs, trusted_documents(docs, input_dir), quantile)
 
 
 def document_contamination(
