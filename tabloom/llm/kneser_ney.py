@@ -4,47 +4,45 @@ With ``D`` the discount of a count and ``N`` the number of different words seen
 
     P(w | u v) = (count(u v w) - D) / count(u v .) + rest(u v) * P(w | v)
     P(w | v)   = (N(v w) - D) / N(v .) + rest(v) * P(w)
-    P(w)       = (N(w) - D) / N(.) + rest() / VOCABULARY
+    P(w)       = (N(w) - D) / N(.) + rest() / max(VOCABULARY, number of trained words)
 
-The first line equals ``rest(u v) * (boost(u v w) + P(w | v))``. A text's log-probability is a sum, so ``rest(u v)`` can
-be charged one word earlier. Everything about a position is then found in the shard of its last two words, and one
-join of the corpus with the shards scores it. No trigram is pruned, and only the tables of single words are broadcast.
+The first line equals ``rest(u v) * P(w | v) * (1 + boost(u v w) / P(w | v))``, and the others factor likewise. A
+text's log-probability is thus a sum of weights of its words, pairs and trigrams, in which those never seen weigh
+nothing and each ``rest`` is charged to its context. One join of the corpus with the shards scores it.
 
-Words are hashed to ``VOCABULARY`` ids at every corpus size. That bounds the broadcast and makes a trigram one 64-bit
-key; in exchange, a rare word may share its counts with others.
+Words and n-grams are keyed by 64-bit hashes. None is pruned, and no table is collected or broadcast.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.batches import reduce_batches
-from tabloom.llm.blocks import BLOCK_SCHEMA, Shards, bundles, concatenate, pack, sum_blocks, unpack
+from tabloom.llm.blocks import BLOCK_SCHEMA, Arrays, Shards, bundles, concatenate, pack, sum_blocks, unpack
 from tabloom.llm.corpus import settle
 from tabloom.llm.vectors import expand, lookup, mix, run_bounds, spaced_words, sum_by_key, text_slices
 from tabloom.runtime import task_slots
 
-WORD_BITS = 21
-VOCABULARY = 1 << WORD_BITS
+# The least number of words that share the probability left for unseen ones.
+VOCABULARY = 1 << 21
 BEGIN, END = 0, 1
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 TEXT_BYTES_PER_SHARD = 4 << 20
 TOKENS_PER_LANE = 4_000_000
 MIN_TOKENS_PER_WAVE = 10_000_000
-WORDS_PER_SHARD = 1 << 16
 
-_WORD, _PAIR = VOCABULARY - 1, VOCABULARY**2 - 1
 # Log-probabilities are summed as integers of this unit, so that the order of the sum cannot matter.
 _UNITS_PER_NAT = 1 << 24
 _SUMS_SCHEMA = "doc_id bigint, log_p bigint, n_tokens bigint"
 _SHARD_SCHEMA = f"{BLOCK_SCHEMA}, tally array<bigint>"
+_USES_SCHEMA = "shard bigint, word bigint, total bigint, spared double, n_before bigint"
 
 
 def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -57,18 +55,37 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = words.hashes()
     repeats = np.setdiff1d(np.flatnonzero(hashes[1:] == hashes[:-1]) + 1, words.bounds)
     hashes[repeats] += mix(expand(np.diff(run_bounds(repeats - np.arange(len(repeats)))))[1])
-    return np.maximum(hashes >> 64 - WORD_BITS, END + 1).astype(np.int64), np.diff(words.bounds)
+    return np.maximum(hashes, END + 1).view(np.int64), np.diff(words.bounds)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys ``u v w``, and how many each text has: one of three ``BEGIN`` marks, one per word and one for its end."""
+def _extend(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams that are one word longer."""
+    return mix(mix(keys) + words.view(np.uint64)).view(np.int64)
+
+
+def _trigrams(texts: pa.Array) -> Arrays:
+    """The key of ``u v``, ``v`` and ``w`` of each trigram, and how many trigrams each text has.
+
+    A text has one of three ``BEGIN`` marks, one per word and one for its end.
+    """
     ids, counts = word_ids(texts)
     ends = np.cumsum(counts + 4) - 1
     padded = np.full(ends[-1] + 1, BEGIN)
     padded[np.arange(len(ids)) + np.repeat(4 * np.arange(len(counts)) + 3, counts)] = ids
     padded[ends] = END
-    keys = padded[:-2] << 2 * WORD_BITS | padded[1:-1] << WORD_BITS | padded[2:]
-    return keys[(padded[:-2] != END) & (padded[1:-1] != END)], counts + 2
+    starts = np.flatnonzero((padded[:-2] != END) & (padded[1:-1] != END))
+    return _extend(padded[starts], padded[starts + 1]), padded[starts + 1], padded[starts + 2], counts + 2
+
+
+def _grams(texts: pa.Array, shards: Shards) -> tuple[list[Arrays], np.ndarray]:
+    """The shards and keys of each position's word, pair and trigram, and the number of positions per text.
+
+    A trigram lies with its last pair. The shards of words follow those of pairs.
+    """
+    contexts, before, words, counts = _trigrams(texts)
+    pairs = _extend(before, words)
+    homes = shards.of(pairs)
+    return [(shards.count + shards.of(words), words), (homes, pairs), (homes, _extend(contexts, words))], counts
 
 
 def _tally(counts: np.ndarray) -> list[int]:
@@ -89,100 +106,121 @@ def _discounts_of(stored: DataFrame) -> np.ndarray:
     return estimate_discounts(list(stored.selectExpr(*(f"sum(tally[{index}])" for index in range(4))).first()))
 
 
-def _count_trigrams(texts: DataFrame, shards: Shards) -> DataFrame:
-    """Sorted trigrams and their counts, sharded by their first two words."""
+def _merged(contexts: np.ndarray, before: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Arrays:
+    """The distinct trigrams with the sums of their counts."""
+    order = np.argsort(keys := _extend(contexts, words))
+    starts = run_bounds(keys[order])[:-1]
+    return *(column[order[starts]] for column in (contexts, before, words)), np.add.reduceat(counts[order], starts)
 
-    def emit(batches):
-        for (keys,) in bundles(_trigrams(batch["text"])[:1] for batch in text_slices(batches)):
-            keys, counts = np.unique(keys[keys != BEGIN], return_counts=True)
-            yield shards.scatter(shards.of(keys >> WORD_BITS), keys, counts)
 
-    def count(shard, blocks):
-        keys, counts = sum_blocks(blocks)
-        yield pa.record_batch({"shard": [shard], "block": [pack(keys, counts)], "tally": [_tally(counts)]})
+def _count_trigrams(texts: DataFrame, shards: Shards, use: Callable, schema: str) -> DataFrame:
+    """The batches that ``use`` makes of the trigrams and their counts, sharded by their first two words."""
 
-    return settle(shards.reduce(texts.mapInArrow(emit, BLOCK_SCHEMA), count, _SHARD_SCHEMA))
+    def emit(batches):
+        for contexts, before, words in bundles(_trigrams(batch["text"])[:3] for batch in text_slices(batches)):
+            real = np.flatnonzero(words != BEGIN)
+            counted = _merged(contexts[real], before[real], words[real], np.ones_like(real))
+            yield shards.scatter(shards.of(counted[0]), *counted)
 
+    def count(_, blocks):
+        totals = []
+        for bundle in bundles(blocks):
+            totals = [_merged(*concatenate([*totals, bundle]))]
+        return use(*totals[0])
 
-def _by_last_pair(keys: np.ndarray) -> np.ndarray:
-    """Keys ``u v w`` as ``v w u``."""
-    return (keys & _PAIR) << WORD_BITS | keys >> 2 * WORD_BITS
+    return shards.reduce(texts.mapInArrow(emit, BLOCK_SCHEMA), count, schema)
 
 
-def _bigrams(trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs ``v w`` of sorted keys ``v w u``, and how many different words precede each."""
-    bounds = run_bounds(trigrams >> WORD_BITS)
-    return trigrams[bounds[:-1]] >> WORD_BITS, np.diff(bounds)
+def _weigh_trigrams(texts: DataFrame, shards: Shards) -> DataFrame:
+    """Per shard: its pairs ``v w`` with ``N``, their trigrams with ``boost``, and its contexts with ``log rest``."""
 
+    def tally(*counted):
+        yield pa.record_batch({"tally": [_tally(counted[-1])]})
 
-def _weigh_trigrams(counted: DataFrame, shards: Shards) -> DataFrame:
-    """Per shard: the trigrams that end in its pairs with their ``boost``, and its pairs with their ``log rest``."""
-    discounts = _discounts_of(counted)
+    discounts = _discounts_of(settle(_count_trigrams(texts, shards, tally, "tally array<bigint>")))
 
-    def emit(batches):
-        for keys, counts in (unpack(block.as_buffer()) for batch in batches for block in batch["block"]):
-            bounds, taken = run_bounds(keys >> WORD_BITS), discounts[np.minimum(counts, 3)]
-            contexts, spared = keys[bounds[:-1]] >> WORD_BITS, np.add.reduceat(taken, bounds[:-1])
-            boosts = (counts - taken) / np.repeat(spared, np.diff(bounds))
-            log_rests = np.log(spared / np.add.reduceat(counts, bounds[:-1]))
-            yield shards.scatter(shards.of(keys & _PAIR), keys, boosts.astype(np.float32))
-            # Contexts travel as negative keys, to be told from the trigrams.
-            yield shards.scatter(shards.of(contexts), ~contexts, log_rests.astype(np.float32))
+    def emit(contexts, before, words, counts):
+        (seen, places), taken = np.unique(contexts, return_inverse=True), discounts[np.minimum(counts, 3)]
+        spared, marks = np.bincount(places, taken), np.full(len(seen), BEGIN)
+        boosts = ((counts - taken) / spared[places]).astype(np.float32)
+        log_rests = np.log(spared / np.bincount(places, counts)).astype(np.float32)
+        yield shards.scatter(shards.of(_extend(before, words)), _extend(contexts, words), before, words, boosts)
+        # Contexts travel with BEGIN marks, in which no trigram ends.
+        yield shards.scatter(shards.of(seen), seen, marks, marks, log_rests)
 
     def store(shard, blocks):
-        keys, weights = concatenate(blocks)
-        trigrams, boosts = sum_by_key(_by_last_pair(keys[keys >= 0]), weights[keys >= 0])
-        block = pack(trigrams, boosts, *sum_by_key(~keys[keys < 0], weights[keys < 0]))
-        yield pa.record_batch({"shard": [shard], "block": [block], "tally": [_tally(_bigrams(trigrams)[1])]})
+        keys, before, words, weights = concatenate(blocks)
+        pairs, trigrams, contexts = _extend(before, words), np.flatnonzero(words != BEGIN), words == BEGIN
+        order = trigrams[np.argsort(pairs[trigrams])]
+        bounds = run_bounds(pairs[order])
+        firsts, counts = order[bounds[:-1]], np.diff(bounds)
+        weighed = keys[order], weights[order], keys[contexts], weights[contexts]
+        block = pack(before[firsts], words[firsts], counts, *weighed)
+        yield pa.record_batch({"shard": [shard], "block": [block], "tally": [_tally(counts)]})
 
-    return settle(shards.reduce(counted.mapInArrow(emit, BLOCK_SCHEMA), store, _SHARD_SCHEMA))
+    return settle(shards.reduce(_count_trigrams(texts, shards, emit, BLOCK_SCHEMA), store, _SHARD_SCHEMA))
 
 
-def _word_tables(stored: DataFrame, discounts: np.ndarray) -> np.ndarray:
-    """Three rows indexed by word id: ``1 / N(v .)``, ``rest(v)`` and ``P(w)``."""
-    ranges = Shards(VOCABULARY // WORDS_PER_SHARD)
+def _word_uses(paired: DataFrame, discounts: np.ndarray) -> DataFrame:
+    """Per ``shard`` and ``word`` of its pairs: its part of ``N(v .)``, of their discounts and of ``N(w)``."""
 
     def emit(batches):
-        for block in (block for batch in batches for block in batch["block"]):
-            pairs, counts = _bigrams(unpack(block.as_buffer())[0])
-            firsts, totals, spared = sum_by_key(pairs >> WORD_BITS, counts, discounts[np.minimum(counts, 3)])
-            seconds, n_before = np.unique(pairs & _WORD, return_counts=True)
-            cells = np.concatenate([firsts, VOCABULARY + firsts, 2 * VOCABULARY + seconds])
-            values = np.concatenate([totals, spared, n_before])
-            yield ranges.scatter(cells % VOCABULARY // WORDS_PER_SHARD, cells, values)
-
-    def add(shard, blocks):
-        cells, sums = sum_blocks(blocks)
-        yield pa.record_batch({"shard": [shard], "block": [pack(cells, sums.astype(np.float32))]})
-
-    tables = np.zeros((3, VOCABULARY), np.float32)
-    for row in ranges.reduce(stored.mapInArrow(emit, BLOCK_SCHEMA), add, BLOCK_SCHEMA).collect():
-        tables.put(*unpack(row.block))
-    totals, spared, n_before = tables
-    unseen = totals == 0
-    totals[unseen] = spared[unseen] = 1
-    taken = estimate_discounts(_tally(n_before)).astype(np.float32)[np.minimum(n_before, 3).astype(np.uint8)]
-    n_pairs = float(n_before.sum(dtype=np.float64))
-    floor = (float(taken.sum(dtype=np.float64)) / n_pairs if n_pairs else 1) / VOCABULARY
-    return np.stack([1 / totals, spared / totals, (n_before - taken) / max(n_pairs, 1) + floor])
-
-
-class _ModelShard:
-    """One shard of the model in a task, together with the tables of single words."""
-
-    def __init__(self, block: tuple[np.ndarray, ...], discounts: np.ndarray, words: np.ndarray):
-        self._trigrams, self._contexts, self._bigrams = block[:2], block[2:], _bigrams(block[0])
-        self._discounts, (self._shares, self._rests, self._unigrams) = discounts, words
-
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """What each position ``u v w`` adds to the log-probability of its text, in integer units."""
-        asked, places = np.unique(_by_last_pair(keys), return_inverse=True)
-        pairs = asked >> WORD_BITS
-        before, word, counts = pairs >> WORD_BITS, pairs & _WORD, lookup(*self._bigrams, pairs)
-        seen = (counts - self._discounts[np.minimum(counts, 3)]) * self._shares[before]
-        boosted = lookup(*self._trigrams, asked) + seen + self._rests[before] * self._unigrams[word]
-        log_p = np.log(np.where(word == BEGIN, 1, boosted)) + lookup(*self._contexts, pairs)
-        return np.rint(log_p * _UNITS_PER_NAT).astype(np.int64)[places]
+        for shard, block in (row for batch in batches for row in zip(batch["shard"].to_numpy(), batch["block"])):
+            before, after, counts = unpack(block.as_buffer())[:3]
+            taken, none = discounts[np.minimum(counts, 3)], np.zeros_like(counts)
+            sums = sum_by_key(*concatenate([(before, counts, taken, none), (after, none, none, none + 1)]))
+            columns = [np.full(len(sums[0]), shard), *sums]
+            yield pa.record_batch(columns, ["shard", "word", "total", "spared", "n_before"])
+
+    return paired.mapInArrow(emit, _USES_SCHEMA)
+
+
+def _word_table(uses: DataFrame) -> tuple[DataFrame, float]:
+    """Each trained ``word`` with its ``rest``, probability ``p`` and ``total``; and the probability of any other."""
+    words = settle(uses.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("total", "spared", "n_before"))))
+    totals = ["count(1)", "zeroifnull(sum(n_before))", "count_if(n_before > 2)"]
+    tallies = (f"count_if(n_before = {count})" for count in range(1, 5))
+    n_words, n_pairs, n_common, *tally = words.selectExpr(*totals, *tallies).first()
+    discounts = estimate_discounts(tally)
+    floor = (float(discounts @ [0, *tally[:2], n_common]) / n_pairs if n_pairs else 1) / max(VOCABULARY, n_words)
+    own = F.col("n_before") - F.get(F.lit(discounts.tolist()), F.expr("int(least(n_before, 3))"))
+    rest = F.expr("if(total = 0, 1, spared / total) AS rest")
+    return words.select("word", rest, (own / max(n_pairs, 1) + floor).alias("p"), "total"), floor
+
+
+def _weights(paired: DataFrame, shards: Shards) -> tuple[DataFrame, float]:
+    """Per shard, the sorted keys of its n-grams and their weights; and the probability of an unseen word."""
+    discounts = _discounts_of(paired)
+    uses = _word_uses(paired, discounts)
+    table, floor = _word_table(uses)
+
+    def send(batches):
+        for columns in bundles(tuple(column.to_numpy() for column in batch.columns) for batch in batches):
+            *asking, words, rests, unigrams, totals = columns
+            yield shards.scatter(asking[0] if asking else shards.of(words), words, rests, unigrams, totals)
+
+    def weigh_words(shard, blocks):
+        words, rests, unigrams, _ = sum_blocks(blocks)
+        block = pack(words, np.log(rests * unigrams / floor).astype(np.float32))
+        yield pa.record_batch({"shard": [shards.count + shard], "block": [block]})
+
+    def weigh_pairs(shard, blocks):
+        before, after, counts, trigrams, boosts, *contexts = next(blocks)
+        parts = [contexts]
+        if len(counts):
+            words, rests, unigrams, totals = sum_blocks(blocks)
+            lower = lookup(words, rests, before) * lookup(words, unigrams, after)
+            seen = (counts - discounts[np.minimum(counts, 3)]) / lookup(words, totals, before)
+            parts.append((_extend(before, after), np.log1p(seen / lower)))
+            parts.append((trigrams, np.log1p(boosts / np.repeat(seen + lower, counts))))
+        keys, weights = sum_by_key(*concatenate(parts))
+        yield pa.record_batch({"shard": [shard], "block": [pack(keys, weights.astype(np.float32))]})
+
+    # A word is asked for once per shard, so a common one makes no large key.
+    asked = uses.select("shard", "word").join(table, "word").select("shard", *table.columns)
+    pairs = shards.reduce(asked.mapInArrow(send, BLOCK_SCHEMA), weigh_pairs, BLOCK_SCHEMA, leading=paired)
+    singles = shards.reduce(table.mapInArrow(send, BLOCK_SCHEMA), weigh_words, BLOCK_SCHEMA)
+    return settle(pairs.union(singles)), floor
 
 
 @dataclass(frozen=True)
@@ -190,9 +228,8 @@ class KneserNeyModel:
     """A fitted model. Without any training text, every word is equally likely."""
 
     stored: DataFrame
+    unseen_probability: float
     shards: Shards
-    bigram_discounts: np.ndarray
-    words: Broadcast
 
     @classmethod
     def fit(cls, trusted: DataFrame) -> "KneserNeyModel":
@@ -200,68 +237,70 @@ class KneserNeyModel:
         spark, texts = trusted.sparkSession, trusted.selectExpr("ifnull(text, '') AS text")
         n_bytes = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]
         shards = Shards(max(4 * task_slots(spark), ceil(n_bytes / TEXT_BYTES_PER_SHARD)))
-        stored = _weigh_trigrams(_count_trigrams(texts, shards), shards)
-        discounts = _discounts_of(stored)
-        return cls(stored, shards, discounts, spark.sparkContext.broadcast(_word_tables(stored, discounts)))
+        return cls(*_weights(_weigh_trigrams(texts, shards), shards), shards)
 
     def perplexities(self, texts: DataFrame, max_waves: int = 4) -> DataFrame:
         """Per ``doc_id`` of ``texts``, which hold no nulls: the ``perplexity`` of its words and its end.
 
-        A shard with more than ``TOKENS_PER_LANE`` positions to answer is copied to several lanes. The shards of a
+        A shard with more than ``TOKENS_PER_LANE`` n-grams to answer is copied to several lanes. The shards of a
         large corpus are joined in ``max_waves`` turns, each of which reads the corpus but shuffles only its share;
         more waves take more time and less disk, and give the same result.
         """
         shards, texts = self.shards, texts.select("doc_id", "text")
 
         def demand(batch):
-            keys = (_trigrams(part["text"])[0] for part in text_slices([batch]))
-            return sum(np.bincount(shards.of(part & _PAIR), minlength=shards.count) for part in keys)
+            grams = (gram for part in text_slices([batch]) for gram in _grams(part["text"], shards)[0])
+            return sum(np.bincount(homes, minlength=2 * shards.count) for homes, _ in grams)
 
         tokens = reduce_batches(texts, demand, np.add)
         if tokens is None:
             return texts.selectExpr("doc_id", "CAST(NULL AS DOUBLE) AS perplexity")
         first_lanes = np.concatenate([[0], np.cumsum(-(-tokens // TOKENS_PER_LANE))])
-        step = ceil(shards.count / min(max_waves, ceil(tokens.sum() / MIN_TOKENS_PER_WAVE)))
-        waves = (range(first, min(first + step, shards.count)) for first in range(0, shards.count, step))
+        n_waves = min(max_waves, ceil(tokens.sum() / MIN_TOKENS_PER_WAVE))
+        waves = (range(first, len(tokens), n_waves) for first in range(n_waves))
         sums = reduce(DataFrame.union, (settle(self._join(texts, wave, first_lanes)) for wave in waves))
-        perplexity = f"exp(-sum(log_p) / sum(n_tokens) / {_UNITS_PER_NAT}) AS perplexity"
-        return sums.groupBy("doc_id").agg(F.expr(perplexity))
+        perplexity = F.expr(f"exp(-sum(log_p) / sum(n_tokens) / {_UNITS_PER_NAT})") / self.unseen_probability
+        return sums.groupBy("doc_id").agg(perplexity.alias("perplexity"))
 
     def _lane_tables(self, wave: range, first_lanes: np.ndarray) -> DataFrame:
         """A copy of each of the wave's shards for each of its lanes; an empty one where training left none."""
 
         def copy(batches):
-            nothing = pack(*(np.zeros(0, kind) for kind in (np.int64, np.float32) * 2))
+            nothing = pack(np.zeros(0, np.int64), np.zeros(0, np.float32))
             for shard, block in (row for batch in batches for row in zip(batch["shard"].to_numpy(), batch["block"])):
                 for lane in range(first_lanes[shard], first_lanes[shard + 1]):
                     yield pa.record_batch({"shard": [lane], "block": [block.as_py() or nothing]})
 
-        filled = self.stored.where(F.col("shard").between(wave.start, wave.stop - 1)).drop("tally")
-        empty = filled.sparkSession.range(wave.start, wave.stop).toDF("shard").join(filled, "shard", "anti")
+        filled = self.stored.where(F.col("shard") % wave.step == wave.start)
+        empty = filled.sparkSession.range(wave.start, wave.stop, wave.step).toDF("shard").join(filled, "shard", "anti")
         return filled.unionByName(empty, allowMissingColumns=True).mapInArrow(copy, BLOCK_SCHEMA)
 
     def _join(self, texts: DataFrame, wave: range, first_lanes: np.ndarray) -> DataFrame:
-        """Each document's ``log_p`` and ``n_tokens`` over its positions in the shards of one wave."""
-        shards, discounts, words, n_lanes = self.shards, self.bigram_discounts, self.words, np.diff(first_lanes)
+        """Each document's ``log_p`` and ``n_tokens`` over its n-grams in the shards of one wave."""
+        shards, n_lanes = self.shards, np.diff(first_lanes)
         lanes, documents = Shards(int(first_lanes[-1])), Shards(max(int(n_lanes[wave].sum()), 1))
+        included = np.isin(np.arange(len(n_lanes)), wave)
 
-        def positions(batch):
-            keys, counts = _trigrams(batch["text"])
-            homes = shards.of(keys & _PAIR)
-            chosen = np.flatnonzero((homes >= wave.start) & (homes < wave.stop))
-            return homes[chosen], keys[chosen], np.repeat(batch["doc_id"].to_numpy(), counts)[chosen]
+        def grams(batches):
+            for batch in text_slices(batches):
+                orders, counts = _grams(batch["text"], shards)
+                doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
+                for homes, keys in orders:
+                    chosen = np.flatnonzero(included[homes])
+                    yield homes[chosen], keys[chosen], doc_ids[chosen]
 
         def ask(batches):
-            for homes, keys, doc_ids in bundles(map(positions, text_slices(batches))):
-                draws = (mix(doc_ids) >> 1).view(np.int64)
-                yield lanes.scatter(first_lanes[homes] + draws % n_lanes[homes], keys, doc_ids)
-
-        def answer(_, blocks):
-            model = _ModelShard(next(blocks), discounts, words.value)
+            for homes, keys, doc_ids in bundles(grams(batches)):
+                # In the order of their keys, repeated n-grams compress well and are looked up quickly.
+                order, draws = np.argsort(keys), (mix(doc_ids) >> 1).view(np.int64)
+                yield lanes.scatter((first_lanes[homes] + draws % n_lanes[homes])[order], keys[order], doc_ids[order])
+
+        def answer(lane, blocks):
+            known, weights = next(blocks)
+            units, of_words = np.rint(weights * _UNITS_PER_NAT).astype(np.int64), lane >= first_lanes[shards.count]
             for keys, doc_ids in bundles(blocks):
-                starts, parts = run_bounds(doc_ids)[:-1], (model.log_probabilities(keys), keys != BEGIN)
-                sums = (np.add.reduceat(values, starts, dtype=np.int64) for values in parts)
-                yield documents.scatter(documents.of(doc_ids[starts]), doc_ids[starts], *sums)
+                sums = sum_by_key(doc_ids, lookup(known, units, keys), ((keys != BEGIN) & of_words).astype(np.int64))
+                yield documents.scatter(documents.of(sums[0]), *sums)
 
         def total(_, blocks):
             yield pa.record_batch(list(sum_blocks(blocks)), ["doc_id", "log_p", "n_tokens"])

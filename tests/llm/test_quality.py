@@ -38,6 +38,14 @@ def test_sharded_joins_give_the_textbook_perplexity(spark, like_a_cluster, monke
     assert_close(to_pandas(result, "doc_id").perplexity, expected, 1e-5)
 
 
+def test_unseen_words_never_take_the_counts_of_trained_ones(spark):
+    trained, unseen = (" ".join(f"{stem}{n}" for n in range(30_000)) for stem in ("seen", "new"))
+    assert len(set(ids(f"{trained} {unseen}"))) == 60_000
+    result = KneserNeyModel.fit(table(spark, [(0, trained)])).perplexities(table(spark, enumerate([trained, unseen])))
+    perplexity = brute_force.kneser_ney([trained.split()])
+    assert_close(to_pandas(result, "doc_id").perplexity, [perplexity(text.split()) for text in (trained, unseen)], 1e-5)
+
+
 def test_repeats_of_a_word_are_new_words_within_one_text_only():
     found, counts = word_ids(pa.array(["so so so", "", "so so"]))
     assert len(set(found[:3])) == 3 and list(found[3:]) == list(found[:2]) and list(counts) == [3, 0, 2]
