@@ -3,7 +3,7 @@
 Items are indexed by the hash keys of their random-walk embeddings. Every item-sized window of every document is looked
 up in that index, and each hit is confirmed by the exact edit distance in words. Case, punctuation and spacing are
 ignored. A window that shares too few word n-grams with the benchmark to be within the bound is skipped before it is
-embedded, which loses nothing.
+embedded, which loses nothing. Items of few words, and those in scripts without spaces, are sought letter for letter.
 
 The index is sent to the tasks a bounded block of items at a time, so the corpus is scanned but never shuffled.
 """
@@ -11,20 +11,24 @@ The index is sent to the tasks a bounded block of items at a time, so the corpus
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.draws import DEFAULT_SEED
 from tabloom.llm.cgk import WindowHasher
 from tabloom.llm.corpus import texts_of
-from tabloom.llm.vectors import distinct, expand, hash_grams, mix, plain_words, text_slices
+from tabloom.llm.vectors import distinct, expand, hash_grams, hash_spans, loads, mix, plain_words, text_slices
 from tabloom.runtime import spread
 
-# Shorter items would be found in any corpus by chance.
+# Items of fewer letters and digits would be found in any corpus by chance.
+MIN_ITEM_CHARS = 10
+# Items of fewer words are only sought unchanged.
 MIN_ITEM_WORDS = 8
 # A line of an item is also sought on its own from this length on, since a question may leak without its answer.
 MIN_LINE_WORDS = 13
@@ -35,6 +39,8 @@ MAX_EDIT_RATE = 0.2
 BENCHMARK_BYTES_PER_BLOCK = 4 << 20
 
 _STARTS_PER_STEP = 512
+_UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_WIDE_PUNCTUATION = r"[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 
 
 def _in_steps(values: np.ndarray) -> Iterator[np.ndarray]:
@@ -184,6 +190,56 @@ class _Index:
         return distances
 
 
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all letters and digits, the offsets between texts, and at which offsets a word may start or end."""
+    words = plain_words(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
+    offsets = np.insert(np.cumsum(words.lengths), 0, 0)
+    data = words.data[np.arange(offsets[-1]) + np.repeat(words.starts - offsets[:-1], words.lengths)]
+    # The scripts without spaces take three or four bytes a character.
+    wide, edges = np.flatnonzero(data >= 0xE0), np.zeros(len(data) + 1, bool)
+    edges[np.concatenate([offsets, wide, wide + 3 + (data[wide] >= 0xF0)])] = True
+    return data, offsets[words.bounds], edges
+
+
+def _equal_pairs(wanted: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``wanted`` and in the sorted ``keys`` of every pair of equal values."""
+    first, beyond = (np.searchsorted(keys, wanted, side) for side in ("left", "right"))
+    hits, places = expand(beyond - first)
+    return hits, first[hits] + places
+
+
+class _ExactIndex:
+    """The texts of one block that words do not serve, by their first eight bytes and by a hash of all their letters."""
+
+    def __init__(self, items: pa.Table):
+        texts, min_words = items["text"].combine_chunks(), items["min_words"].to_numpy()
+        data, bounds, _ = _letters(texts)
+        n_chars = np.diff(np.searchsorted(np.flatnonzero(data & 0xC0 != 0x80), bounds))
+        short = (min_words == MIN_ITEM_WORDS) & (np.diff(plain_words(texts).bounds) < MIN_ITEM_WORDS)
+        unspaced = pc.count_substring_regex(texts, _UNSPACED_LETTER).to_numpy() >= min_words
+        chosen = np.flatnonzero((n_chars >= MIN_ITEM_CHARS) & (short | unspaced))
+        starts, lengths = bounds[chosen], np.diff(bounds)[chosen]
+        order = np.argsort(hashes := hash_spans(data, starts, lengths))
+        self._hashes, self._item_ids = hashes[order], items["item_id"].to_numpy()[chosen[order]]
+        self._heads, lengths = np.unique([mix(loads(data, "<u8")[starts]), lengths.astype(np.uint64)], axis=1)
+        self._lengths, self._known = lengths.astype(np.int64), _Sieve(self._heads)
+
+    def search(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Matches as arrays of the text's row, the item's id and the number of edits, which is 0."""
+        if not len(self._hashes):
+            return
+        data, bounds, edges = _letters(texts)
+        places = np.flatnonzero(edges[:-1])
+        heads = mix(loads(data, "<u8")[places])
+        for some in _in_steps(np.flatnonzero(self._known.flags(heads))):
+            hits, kinds = _equal_pairs(heads[some], self._heads)
+            starts, lengths = places[some[hits]], self._lengths[kinds]
+            rows, ends = np.searchsorted(bounds, starts, "right") - 1, starts + lengths
+            whole = np.flatnonzero((ends <= bounds[rows + 1]) & edges.take(ends, mode="clip"))
+            hits, items = _equal_pairs(hash_spans(data, starts[whole], lengths[whole]), self._hashes)
+            yield rows[whole[hits]], self._item_ids[items], np.zeros(len(items), np.int32)
+
+
 def _sought_texts(benchmark: DataFrame) -> DataFrame:
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").selectExpr("bigint(item_id) AS item_id", "text")
     lines = items.where(F.col("text").contains("\n")).withColumn("text", F.explode(F.split("text", "\n")))
@@ -203,8 +259,10 @@ def benchmark_matches(
 
     A document holds an item if some stretch of it is within ``edit_rate`` edits per word of the item, of one of its
     lines of at least ``MIN_LINE_WORDS`` words, or of one part of an item longer than ``MAX_PASSAGE_WORDS``. Unchanged
-    passages are always found, and those with the most edits allowed at the rate ``recall``. Items with a null id or
-    text, or fewer than ``MIN_ITEM_WORDS`` words, match nothing. Repeated rows of either table count once.
+    passages are always found, and those with the most edits allowed at the rate ``recall``. An item of fewer than
+    ``MIN_ITEM_WORDS`` words, and an item or line in a script without spaces, is found wherever its letters and digits
+    stand unchanged, if it has ``MIN_ITEM_CHARS`` of them. Items with a null id or text match nothing. Repeated rows of
+    either table count once.
     """
     if not 0 <= edit_rate <= MAX_EDIT_RATE:
         raise ValueError(f"The edit rate must lie between 0 and {MAX_EDIT_RATE}")
@@ -213,11 +271,11 @@ def benchmark_matches(
 
     def matches_in(block: int) -> DataFrame:
         items = sought.where(f"pmod(hash(item_id, text), {n_blocks}) = {block}").distinct().toArrow()
-        index = _Index(_Passages.of(items), hasher, edit_rate)
+        index, exact = _Index(_Passages.of(items), hasher, edit_rate), _ExactIndex(items)
 
         def search(batches):
             for batch in text_slices(batches, 2 << 20):
-                for rows, item_ids, edits in index.search(batch["text"]):
+                for rows, item_ids, edits in chain(index.search(batch["text"]), exact.search(batch["text"])):
                     yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "item_id": item_ids, "edits": edits})
 
         return texts.mapInArrow(search, "doc_id bigint, item_id bigint, edits int")

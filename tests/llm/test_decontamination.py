@@ -63,6 +63,22 @@ def test_odd_rows_and_items_in_several_blocks(spark, like_a_cluster):
     assert matches(spark, rows, items, block_bytes=1_500) == [(1, 1, 0), (2, 1, 0), (3, 2, 0), (4, 3, 0)]
 
 
+def test_items_of_few_words_are_found_letter_for_letter(spark):
+    # The questions are made up for the test.
+    short, chinese = "Who painted the blue harbour?", "小镇的钟楼有多少级台阶，是谁修建的？"
+    japanese = "青い港の灯台を建てたのは誰ですか"
+    items = [(1, short), (2, chinese), (3, f"{japanese}\n漁師"), (4, "the blue"), (5, short.upper())]
+    rows = [
+        (1, "Quiz: WHO painted the blue-harbour, and when?"),
+        (2, f"请问{chinese.replace('，', ', ').rstrip('？')}呢"),
+        (3, f"では{japanese}と聞いた"),
+        (4, "Who painted the blue harbours? Who painted the"),
+        (5, f"blue harbour {chinese[:12]}"),
+        *odd_rows(6),
+    ]
+    assert matches(spark, rows, items) == [(1, 1, 0), (1, 5, 0), (2, 2, 0), (3, 3, 0)]
+
+
 def test_a_document_that_is_the_whole_benchmark(spark):
     items = [(item_id, prose(item_id, 10 + item_id % 50)) for item_id in range(300)]
     assert matches(spark, [(1, "\n".join(text for _, text in items))], items) == [(1, n, 0) for n in range(300)]
