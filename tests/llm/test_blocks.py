@@ -24,6 +24,12 @@ def test_arrays_survive_packing():
         assert after.dtype == before.dtype and after.tolist() == before.tolist()
 
 
+def test_large_integers_among_small_ones_survive_packing():
+    values = np.array([*range(20), 65_534, 65_535, 65_536, -1, -(2**63), 2**63 - 1])
+    (restored,) = unpack(pack(values[::-1]))
+    assert restored.dtype == values.dtype and restored.tolist() == values[::-1].tolist()
+
+
 @pytest.mark.parametrize("fan_out", [1_024, 4])
 def test_records_reach_their_shard_in_one_hop_or_several(spark, monkeypatch, fan_out):
     monkeypatch.setattr(blocks, "FAN_OUT", fan_out)

@@ -46,6 +46,19 @@ def test_unseen_words_never_take_the_counts_of_trained_ones(spark):
     assert_close(to_pandas(result, "doc_id").perplexity, [perplexity(text.split()) for text in (trained, unseen)], 1e-5)
 
 
+@pytest.mark.parametrize("n_common", [0, 20])
+def test_a_position_travels_once_and_only_a_rare_word_again(spark, monkeypatch, n_common):
+    monkeypatch.setattr(kneser_ney, "COMMON_WORDS", n_common)
+    texts = [fluent(i, 300) for i in range(4)]
+    model = KneserNeyModel.fit(table(spark, enumerate(texts[:2])))
+    batch = pa.record_batch({"doc_id": range(4), "text": texts})
+    n_records = sum(len(records[0]) for records in kneser_ney._questions([batch], model.common, model.shards))
+    assert n_records == 4 * 302 + sum(word not in model.common for text in texts for word in ids(text))
+    perplexity = brute_force.kneser_ney([ids(text) for text in texts[:2]])
+    result = to_pandas(model.perplexities(table(spark, enumerate(texts))), "doc_id")
+    assert_close(result.perplexity, [perplexity(ids(text)) for text in texts], 1e-5)
+
+
 def test_repeats_of_a_word_are_new_words_within_one_text_only():
     found, counts = word_ids(pa.array(["so so so", "", "so so"]))
     assert len(set(found[:3])) == 3 and list(found[3:]) == list(found[:2]) and list(counts) == [3, 0, 2]

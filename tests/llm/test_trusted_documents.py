@@ -1,4 +1,8 @@
+import pytest
+
+from tabloom.llm import corpus
 from tabloom.llm.jobs import trusted_documents
+from tabloom.runtime import local_frame
 
 
 def test_every_good_document_is_trusted_once(spark, tmp_path):
@@ -6,3 +10,14 @@ def test_every_good_document_is_trusted_once(spark, tmp_path):
     labels = docs.selectExpr("doc_id", "int(doc_id % 12 > 0) AS quality", "0 AS toxic")
     labels.union(labels.where("doc_id < 100")).write.parquet(f"{tmp_path}/labels.parquet")
     assert trusted_documents(docs, str(tmp_path)).count() == 1_100_000
+
+
+@pytest.mark.parametrize("max_bitmaps", [0, 100])
+def test_texts_stay_in_place_while_the_ids_can_be_broadcast(spark, like_a_cluster, monkeypatch, capsys, max_bitmaps):
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_BITMAPS", max_bitmaps)
+    wanted = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
+    docs = local_frame(spark, zip([*wanted, 63, None, -64, 1, 127]), "doc_id bigint")
+    chosen = corpus.among(docs, local_frame(spark, zip([*wanted, 0, None, 5]), "doc_id bigint"))
+    chosen.explain()
+    assert ("hashpartitioning" in capsys.readouterr().out) == (max_bitmaps == 0)
+    assert sorted(row.doc_id for row in chosen.collect()) == sorted([*wanted, 63])
