@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tabloom.features.expand import PolynomialFeatures, PolynomialTerms
 from tabloom.models import linear
 from tabloom.models.linear import SupportVectorClassifier, solve_linear
 from tabloom.models.monitor import Schedule, TrainingRun
@@ -18,7 +19,7 @@ from tabloom.plans.studies.trials import trial_running_best
 from tabloom.runtime import local_frame
 from tabloom.sources.trial_store import TrialStore
 from tests import brute_force
-from tests.helpers import assert_close
+from tests.helpers import assert_close, to_pandas
 
 
 def test_collinear_and_constant_features_get_the_smallest_weights():
@@ -99,6 +100,15 @@ def test_a_network_does_not_resume_under_other_settings(spark, tmp_path):
             other.fit_monitored(*arguments)
 
 
+def test_a_network_on_terms_equals_one_on_expanded_rows_but_never_makes_them(spark, monkeypatch):
+    features = "array(hash(id) / 2e9, hash(id, 1) / 2e9, id % 2) AS features"
+    df = spark.range(0, 1_500, 1, 2).selectExpr("id", features, "int(hash(id) / 2e9 * hash(id, 1) > hash(id, 2)) AS y")
+    terms, network = PolynomialFeatures(4, standardise=True).fit(df), DenseClassifier("y", [4, 2], steps=8)
+    expected = to_pandas(network.fit(terms.transform(df)).transform(terms.transform(df)), "id").score
+    monkeypatch.setattr(PolynomialTerms, "_transform", None)
+    assert_close(to_pandas(network.fit_on_terms(df, terms).transform(df), "id").score, expected)
+
+
 SPACE = {"x": Uniform(0.01, 10, log=True), "n": Integers(10, 50, step=10), "kind": Choice(["a", True, 2.5])}
 
 
