@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabloom.features.expand import PolynomialFeatures, PolynomialTerms
@@ -13,6 +14,7 @@ from tabloom.models.linear import SupportVectorClassifier, solve_linear
 from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.models.network import DenseClassifier, halving_widths
 from tabloom.models.search import Choice, Integers, Study, Uniform
+from tabloom.models.term_network import TermExamples
 from tabloom.models.tokens import fit_token_classifier
 from tabloom.operators.moments import Moments, matrix_moments
 from tabloom.plans.studies.trials import trial_running_best
@@ -150,3 +152,12 @@ def test_patience_ends_a_study(spark, tmp_path, monkeypatch, reset, n_trials):
     study = Study(TrialStore(spark, str(tmp_path)), "study", {"number": Integers(0, 9)}, {"loss": "minimize"})
     history = study.run(lambda params: {"loss": [[5, 6, 4, 7, 8][params["number"]]]}, 10, patience=2, reset=reset)
     assert len(history) == n_trials
+
+
+def test_a_network_on_interactions_stores_only_the_features_and_refuses_another_width(spark):
+    df = spark.range(0, 200, 1, 1).selectExpr("transform(sequence(1, 22), n -> hash(id, n) / 2e9) features", "id % 2 y")
+    terms = PolynomialFeatures(3, interaction_only=True).fit(df)
+    assert sum(len(row.block) for row in TermExamples.of(df, "y", terms, 16).blocks.blocks.collect()) < 200 * 30 * 8
+    model = DenseClassifier("y", [2], steps=1).fit_on_terms(df, terms)
+    with pytest.raises(PySparkException, match="Expected 22 features"):
+        model.transform(df.selectExpr("slice(features, 1, 21) AS features")).collect()
