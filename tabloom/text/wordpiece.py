@@ -5,7 +5,7 @@ are lower-cased, and each punctuation mark and CJK ideograph is a word of its ow
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -29,6 +29,9 @@ CONTINUATION = "##"
 MAX_WORD_CHARACTERS = 100
 MAX_PIECES = 1_000_000
 MIN_JOINS_PER_PASS = 256
+# Splitting takes many times the size of its input, so a task splits only this much at once.
+TEXT_BYTES_AT_ONCE = 1 << 20
+CHUNKS_AT_ONCE = 2_048
 
 # Cutting at these first is safe, and lets the costly normalisation run once per distinct chunk.
 _PLAIN_SPACE = r"[ \t\r\n]+"
@@ -52,6 +55,31 @@ def _lists_of(lists: pa.ListArray, items: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(items.offsets.take(lists.offsets), items.values)
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in runs of about ``TEXT_BYTES_AT_ONCE``."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // TEXT_BYTES_AT_ONCE, prepend=-1))
+    return (texts[start:end] for start, end in zip(starts, [*starts[1:], len(texts)]))
+
+
+def _piece_ids(batches: Iterable[pa.Array], vocabulary: Mapping[str, int], length: int) -> Iterator[pa.Array]:
+    """The ids of the first ``length`` pieces of every text."""
+    tokenizer, ids = _matcher(list(vocabulary)), pa.array(vocabulary.values(), pa.int64())
+    tokenizer.normalizer, tokenizer.pre_tokenizer = BertNormalizer(clean_text=False), BertPreTokenizer()
+
+    def positions(chunks):
+        for start in range(0, len(chunks), CHUNKS_AT_ONCE):
+            some = _visible(chunks[start : start + CHUNKS_AT_ONCE])
+            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+
+    for texts in chain.from_iterable(map(_slices, batches)):
+        chunks = pc.split_pattern(pc.replace_substring_regex(texts, r"[\t\r\n]", " "), " ")
+        distinct = chunks.values.dictionary_encode()
+        known = pa.array(positions(distinct.dictionary), pa.list_(pa.int32()))
+        kept = pc.list_slice(_lists_of(chunks, known.take(distinct.indices)), 0, length)
+        yield pa.ListArray.from_arrays(kept.offsets, ids.take(kept.values))
+
+
 @dataclass
 class PieceVocabulary(Fitted):
     """Add ``token_ids``: the ids of the first ``length`` pieces of a text, split greedily by longest match.
@@ -76,18 +104,11 @@ class PieceVocabulary(Fitted):
         return sorted(self.ids, key=self.ids.get)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        pieces, ids = list(self.ids), list(self.ids.values())
+        vocabulary, length = self.ids, self.length
 
         @F.arrow_udf("array<bigint>")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = _matcher(pieces)
-            tokenizer.normalizer, tokenizer.pre_tokenizer = BertNormalizer(clean_text=False), BertPreTokenizer()
-            for texts in batches:
-                chunks = pc.split_pattern(pc.replace_substring_regex(texts, r"[\t\r\n]", " "), " ")
-                distinct = chunks.values.dictionary_encode()
-                encodings = tokenizer.encode_batch_fast(_visible(distinct.dictionary), add_special_tokens=False)
-                known = pa.array([[ids[position] for position in e.ids] for e in encodings], pa.list_(pa.int64()))
-                yield _lists_of(chunks, known.take(distinct.indices))
+            return _piece_ids(batches, vocabulary, length)
 
         encoded = encode(F.coalesce(column(self.text), F.lit("")))
         if self.add_markers:

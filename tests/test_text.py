@@ -2,13 +2,14 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tabloom.models.external import network_score, onnx_network
 from tabloom.operators.joins import Lookup
 from tabloom.runtime import local_frame
 from tabloom.text.entities import count_mentions
-from tabloom.text.wordpiece import SPECIAL_PIECES, PieceLearner, PieceVocabulary, count_words
+from tabloom.text.wordpiece import SPECIAL_PIECES, PieceLearner, PieceVocabulary, _piece_ids, count_words
 from tabloom.text.words import encode_words, word_vocabulary
 from tests import brute_force
 
@@ -39,6 +40,16 @@ def test_pieces_are_matched_greedily(spark):
     assert token_ids(PieceVocabulary(ids, length=2, add_markers=False).transform(texts)) == [[6, 8], [], [5, 5]]
 
 
+def test_a_large_batch_is_split_in_less_memory_than_its_own_size():
+    ids, texts = dict(zip([*SPECIAL_PIECES, "a", "##b"], range(7))), pa.array(["ab a " * 500, ""] * 8_000)
+    before, n_rows = pa.total_allocated_bytes(), 0
+    for encoded in _piece_ids([texts], ids, 4):
+        assert pa.total_allocated_bytes() - before < texts.nbytes / 2
+        assert encoded.to_pylist() == [[] if row % 2 else [5, 6, 5, 5] for row in range(n_rows, n_rows + len(encoded))]
+        n_rows += len(encoded)
+    assert n_rows == len(texts)
+
+
 def test_control_characters_go_but_private_use_ones_stay(spark):
     texts = texts_frame(spark, ["a\ue000", "\u200ba\x00\ufffd"])
     vocabulary = PieceVocabulary(dict(zip([*SPECIAL_PIECES, "a"], range(6))), add_markers=False)
