@@ -1,6 +1,6 @@
 """A logistic classifier on bags of token ids, trained epoch by epoch.
 
-A vocabulary grows with the corpus, so the weights are a table keyed by token and are never collected. An epoch is
+A vocabulary grows with the corpus, so the weights are a table keyed by token, joined to blocks of bags. An epoch is
 one conjugate-gradient step: a Newton step in the plane of the last step and of the gradient, scaled by the damped
 diagonal of the Hessian. Gradient and diagonal are sums by token.
 """
@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,50 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabloom.functions.arrays import SCORE
-from tabloom.functions.sql import column
+from tabloom.functions.sql import column, quote
+from tabloom.models.bags import INTERCEPT, TOKEN_IDS, BagBlocks, Bags
 from tabloom.models.monitor import Schedule, TrainingRun
-from tabloom.operators.joins import Lookup
 from tabloom.operators.roc import progress_report
 from tabloom.runtime import local_frame, materialize
 from tabloom.stages import Fitted
 
-TOKEN_IDS = "token_ids"
-# Every bag holds this token once; its weight is the intercept.
-INTERCEPT = -1
 # A token's step is halved when it is seen in only this many documents, which keeps rare tokens from being memorised.
 DAMPING_DOCUMENTS = 30
 
 _WEIGHT_SCHEMA = "token bigint, weight double"
 _PROBABILITY = "1 / (1 + exp(-_log_odds))"
 _DERIVATIVES = [f"{_PROBABILITY} - _label AS slope", f"{_PROBABILITY} * (1 - {_PROBABILITY}) AS curvature"]
-# Products are summed as integers of this unit, so equal bags get equal sums in whatever order their tokens arrive.
-_UNITS = 2**40
-
-
-def _bag(token_ids: str) -> Column:
-    """The intercept, and an array's distinct tokens with their log counts as ``value``, scaled to unit length."""
-
-    @F.arrow_udf("array<struct<token: bigint, value: double>>")
-    def bag(lists: pa.Array) -> pa.Array:
-        every_row = np.arange(len(lists))
-        cells = pa.table({"row": lists.value_parent_indices(), "token": lists.flatten()})
-        counted = cells.group_by(["row", "token"], use_threads=False).aggregate([([], "count_all")])
-        rows, tokens, counts = map(np.asarray, counted.sort_by([("row", "ascending"), ("token", "ascending")]).columns)
-        values = 1 + np.log(counts)
-        values /= np.sqrt(np.bincount(rows, values**2))[rows]
-        starts = np.searchsorted(rows, every_row)
-        fields = [np.insert(tokens.astype(np.int64), starts, INTERCEPT), np.insert(values, starts, 1)]
-        entries = pa.StructArray.from_arrays(fields, ["token", "value"])
-        return pa.ListArray.from_arrays(np.append(starts + every_row, len(entries)), entries)
-
-    return bag(token_ids)
-
-
-def _with_product(rows: DataFrame, key: str, weights: DataFrame, name: str) -> DataFrame:
-    """Add the sum of each row's ``_bag`` under a table of weights. An unknown token weighs nothing."""
-    terms = Lookup.of(weights, "token").attach(rows.select(key, F.inline("_bag")), [key])
-    product = F.expr(f"zeroifnull(sum(bigint(value * weight * {_UNITS}))) / {_UNITS}")
-    return rows.join(terms.groupBy(key).agg(product.alias(name)), key)
+_EXAMPLE_SCHEMA = "_label double, _fitting boolean, _counted boolean, _log_odds double, _last double, _new double"
 
 
 @dataclass
@@ -70,8 +41,16 @@ class TokenWeights(Fitted):
     key: str
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        scored = _with_product(materialize(df.withColumn("_bag", _bag(TOKEN_IDS))), self.key, self.weights, "_log_odds")
-        return scored.withColumn(SCORE, F.expr(_PROBABILITY)).drop("_bag", "_log_odds")
+        key, rows = self.key, materialize(df.where(column(self.key).isNotNull()))
+
+        def products(_, bags, keys, weights):
+            firsts = np.unique(keys[key].combine_chunks().dictionary_encode().indices, return_index=True)[1]
+            log_odds = bags.times(weights, keys[key])
+            return {key: keys[key].combine_chunks().take(firsts), "_log_odds": log_odds[firsts]}
+
+        schema = f"{quote(key)} {dict(df.dtypes)[key]}, _log_odds double"
+        sums = BagBlocks.of(rows.select(key, TOKEN_IDS), key).weighed(self.weights, products, schema)
+        return rows.join(sums.hint("merge"), key).withColumn(SCORE, F.expr(_PROBABILITY)).drop("_log_odds")
 
 
 def _combined(*terms: tuple[float, DataFrame]) -> DataFrame:
@@ -80,26 +59,66 @@ def _combined(*terms: tuple[float, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, scaled).groupBy("token").agg(F.sum("weight").alias("weight"))
 
 
-def _scaled_gradient(examples: DataFrame) -> DataFrame:
-    entries = examples.where("_fitting").selectExpr(*_DERIVATIVES, "inline(_bag)")
-    sums = ["sum(value * slope) AS gradient", "sum(value * value * curvature) AS diagonal", "count(1) AS n"]
-    per_token = materialize(entries.groupBy("token").agg(*map(F.expr, sums)))
+class _Examples(NamedTuple):
+    """Labelled bags, whose stored log odds lack the last step: ``new`` times ``_new`` plus ``last`` times ``_last``."""
+
+    blocks: BagBlocks
+    new: float = 0.0
+    last: float = 0.0
+
+    def rows(self) -> DataFrame:
+        change = self.new * F.col("_new") + self.last * F.col("_last")
+        return self.blocks.rows(_EXAMPLE_SCHEMA).where("_counted").withColumn("_log_odds", F.col("_log_odds") + change)
+
+    def with_product(self, weights: DataFrame, name: str) -> "_Examples":
+        """Take the last step, and store the sums under ``weights`` as ``name``. Rows without a key have none."""
+        factors = self.new, self.last
+
+        def update(bags, rows, own):
+            products = {name: bags.times(own, rows["_key"]), "_counted": rows["_key"].is_valid()}
+            return pa.table(dict(zip(rows.column_names, rows.columns)) | _stepped(rows, *factors) | products)
+
+        return _Examples(self.blocks.updated(weights, update))
+
+
+def _stepped(rows: pa.Table, new: float, last: float) -> dict[str, np.ndarray]:
+    change = new * rows["_new"].to_numpy() + last * rows["_last"].to_numpy()
+    return {"_log_odds": rows["_log_odds"].to_numpy() + change, "_last": change}
+
+
+def _token_sums(bags: Bags, rows: pa.Table, new: float, last: float) -> dict[str, np.ndarray]:
+    """Per token of a block's fitting rows: its part of the ``gradient``, of the ``diagonal`` and of their count."""
+    fitting = rows["_fitting"].fill_null(False).to_numpy() & rows["_counted"].to_numpy()
+    chance = np.exp(-np.logaddexp(0, -_stepped(rows, new, last)["_log_odds"]))
+    slope, curvature = np.nan_to_num(chance - rows["_label"].to_numpy()) * fitting, chance * (1 - chance) * fitting
+    owners, values = bags.entries()
+
+    def by_token(per_row, factors):
+        return np.append(np.bincount(bags.places, factors * per_row[owners], len(bags.tokens)), per_row.sum())
+
+    sums = {"gradient": by_token(slope, values), "diagonal": by_token(curvature, values * values)}
+    sums = {"token": np.append(bags.tokens, INTERCEPT), **sums, "n": by_token(fitting, 1.0).astype(np.int64)}
+    return {name: part[sums["n"] > 0] for name, part in sums.items()}
+
+
+def _scaled_gradient(examples: _Examples) -> DataFrame:
+    factors, schema = (examples.new, examples.last), "token bigint, gradient double, diagonal double, n bigint"
+    parts = examples.blocks.to_frame(lambda _, bags, rows: _token_sums(bags, rows, *factors), schema)
+    per_token = materialize(parts.groupBy("token").agg(*(F.sum(name).alias(name) for name in parts.columns[1:])))
     typical = per_token.where(f"token != {INTERCEPT}").selectExpr("sum(diagonal) / sum(n)").first()[0] or 0.0
     scaled = F.col("gradient") / F.greatest(F.col("diagonal") + DAMPING_DOCUMENTS * typical, F.lit(1e-12))
     return per_token.select("token", scaled.alias("weight"))
 
 
-def _descend(examples: DataFrame, last_step: DataFrame, key: str, rate: float) -> tuple[DataFrame, DataFrame]:
+def _descend(examples: _Examples, last_step: DataFrame, rate: float) -> tuple[_Examples, DataFrame]:
     """The examples after one more step, and that step. ``_last`` is what the step before did to their log odds."""
     direction = _scaled_gradient(examples)
-    moved = materialize(_with_product(examples, key, direction, "_new"))
+    moved = examples.with_product(direction, "_new")
     axes = ["_new", "_last"]
     sums = [f"sum(slope * {a})" for a in axes] + [f"sum(curvature * {a} * {b})" for a in axes for b in axes]
-    plane = np.array(moved.where("_fitting").selectExpr(*axes, *_DERIVATIVES).selectExpr(*sums).first())
+    plane = np.array(moved.rows().where("_fitting").selectExpr(*axes, *_DERIVATIVES).selectExpr(*sums).first())
     new, last = (-rate * np.linalg.lstsq(plane[2:].reshape(2, 2), plane[:2])[0]).tolist()
-    change = new * F.col("_new") + last * F.col("_last")
-    stepped = moved.withColumns({"_log_odds": F.col("_log_odds") + change, "_last": change}).drop("_new")
-    return stepped, materialize(_combined((new, direction), (last, last_step)))
+    return _Examples(moved.blocks, new, last), materialize(_combined((new, direction), (last, last_step)))
 
 
 def fit_token_classifier(
@@ -117,11 +136,11 @@ def fit_token_classifier(
     and the run records that table's name.
     """
     spark = df.sparkSession
-    bags = materialize(
-        df.select(key, column(label).alias("_label"), (~validating).alias("_fitting"), _bag(TOKEN_IDS).alias("_bag"))
-    )
-    bags, no_weights = bags.withColumn("_last", F.lit(0.0)), local_frame(spark, [], _WEIGHT_SCHEMA)
-    current, examples, step = None, bags.withColumn("_log_odds", F.lit(0.0)), no_weights
+    known = [column(key).alias("_key"), column(label).cast("double").alias("_label"), (~validating).alias("_fitting")]
+    start = {"_counted": F.lit(True)} | dict.fromkeys(["_log_odds", "_last", "_new"], F.lit(0.0))
+    bags = _Examples(BagBlocks.of(materialize(df.select(*known, TOKEN_IDS)).withColumns(start), "_key"))
+    no_weights = local_frame(spark, [], _WEIGHT_SCHEMA)
+    current, examples, step = None, bags, no_weights
 
     def model(name):
         return TokenWeights(spark.read.schema(_WEIGHT_SCHEMA).parquet(f"{run.folder}/weights/{name}"), key)
@@ -130,11 +149,11 @@ def fit_token_classifier(
         nonlocal current, examples, step
         weights = no_weights if name is None else model(name).weights
         if name != current:
-            examples = materialize(_with_product(bags, key, weights, "_log_odds"))
-        current, (examples, step) = uuid.uuid4().hex, _descend(examples, step, key, rate)
+            examples = bags.with_product(weights, "_log_odds")
+        current, (examples, step) = uuid.uuid4().hex, _descend(examples, step, rate)
         _combined((1, weights), (1, step)).write.parquet(f"{run.folder}/weights/{current}")
         part = "if(_fitting, 'train', 'validation') AS part"
-        scored = examples.selectExpr(part, "_label", f"{_PROBABILITY} AS {SCORE}")
+        scored = examples.rows().selectExpr(part, "_label", f"{_PROBABILITY} AS {SCORE}")
         report = sorted(progress_report(scored, "_label", SCORE, ["part"]).collect())
         measures = {f"{row.part}_{measure}": row[measure] for row in report for measure in ("loss", "accuracy", "auc")}
         return np.array(current), measures

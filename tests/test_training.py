@@ -9,13 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabloom.features.expand import PolynomialFeatures, PolynomialTerms
-from tabloom.models import linear
+from tabloom.models import bags, linear
 from tabloom.models.linear import SupportVectorClassifier, solve_linear
 from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.models.network import DenseClassifier, halving_widths
 from tabloom.models.search import Choice, Integers, Study, Uniform
 from tabloom.models.term_network import TermExamples
-from tabloom.models.tokens import fit_token_classifier
+from tabloom.models.tokens import TokenWeights, fit_token_classifier
 from tabloom.operators.moments import Moments, matrix_moments
 from tabloom.plans.studies.trials import trial_running_best
 from tabloom.runtime import local_frame
@@ -62,6 +62,18 @@ def test_tokens_far_apart_learn_opposite_weights(spark, like_a_cluster, tmp_path
     assert weights[2] < -1 and weights[2 + 2**18] == pytest.approx(-weights[2]) and len(saved) == 2
 
 
+def test_a_product_with_bags_joins_each_token_once_per_block(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(bags, "TOKENS_PER_BLOCK", 200)
+    rows = [(n, [5, 5, 6, 9]) for n in range(100)] + [(100, []), (101, None), (102, [6]), (102, [6]), (None, [5])]
+    df = local_frame(spark, rows, "id bigint, token_ids array<bigint>")
+    weights = local_frame(spark, [(bags.INTERCEPT, 0.5), (5, 1.0), (6, -2.0), (7, 3.0)], "token bigint, weight double")
+    joined = bags.BagBlocks.of(df, "id").weighed(weights, lambda *block: {"n": [block[-1].num_rows]}, "n bigint")
+    assert [row.n for row in joined.collect()] == [3, 3, 3]
+    twice = 1 + np.log(2)
+    log_odds = np.array([0.5 + (twice - 2) / np.sqrt(twice**2 + 2)] * 100 + [0.5, 0.5, -3, -3])
+    assert_close(to_pandas(TokenWeights(weights, "id").transform(df), "id").score, 1 / (1 + np.exp(-log_odds)))
+
+
 def scripted(losses):
     def train_epoch(weights, rate):
         epoch = 1 if weights is None else int(weights[0]) + 1
