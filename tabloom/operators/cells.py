@@ -177,12 +177,25 @@ def nearest(
         radius[query[last]] = np.minimum(radius[query[last]], distance[last])
         return query, point, distance
 
-    results = []
+    def absorb(kept: list[tuple], found: Iterator[tuple]) -> tuple:
+        """Settle matches as they pile up, which also shrinks the radii for the leaves still to come."""
+        n_pending = 0
+        for matches in found:
+            kept.append(matches)
+            if (n_pending := n_pending + len(matches[0])) > MATCHES_AT_ONCE:
+                kept, n_pending = [settle(kept)], 0
+        return settle(kept)
+
+    # Each query has its own row of places, so the result needs no sorting and no further copies.
+    shape, counts = (len(queries), min(k, len(points))), np.zeros(len(queries), np.int64)
+    nearest_points, distances = np.empty(shape, np.int32), np.empty(shape)
     for asking in np.array_split(np.argsort(home), ceil(len(queries) * max(k, 32) / MATCHES_AT_ONCE)):
-        at_home = settle(list(scan(asking, home[asking])))
+        at_home = absorb([], scan(asking, home[asking]))
         visitor, leaf = cells_within(tree, queries[asking], radius[asking] * reach**2)
         away = leaf != home[asking[visitor]]
-        results.append(settle([at_home, *scan(asking[visitor[away]], leaf[away])]))
-    query, point, distance = map(np.concatenate, zip(*results))
-    order = np.argsort(query, kind="stable")
-    return (query[order], point[order], distance[order]), radius
+        query, point, distance = absorb([at_home], scan(asking[visitor[away]], leaf[away]))
+        places = query, np.arange(len(query)) - np.searchsorted(query, query)
+        nearest_points[places], distances[places] = point, distance
+        counts += np.bincount(query, minlength=len(queries))
+    filled = np.arange(shape[1]) < counts[:, None]
+    return (np.arange(len(queries), dtype=np.int32).repeat(counts), nearest_points[filled], distances[filled]), radius

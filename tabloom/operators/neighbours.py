@@ -238,10 +238,11 @@ def _match_block(queries: pa.Table, candidates: pa.Table, k: int, reach: float,
     candidates, points = candidates.sort_by("id"), _gapless(queries[FEATURES])
     offered = _gapless(candidates[FEATURES]).reshape(candidates.num_rows, points.shape[1])
     (query, point, squared), radius = nearest(points, queries["radius"].to_numpy(), offered, k + 1, reach)
-    fields = {"squared": squared} | {name: candidates[name].to_numpy()[point] for name in ("id", "mark")}
-    others = fields["id"] != queries["id"].to_numpy()[query]
-    matches = pa.StructArray.from_arrays([field[others] for field in fields.values()], list(fields))
-    result = {"id": queries["id"], "neighbours": _per_query(query[others], matches, len(points))}
+    ids, marks = candidates["id"].to_numpy(), candidates["mark"].to_numpy()
+    others = ids[point] != queries["id"].to_numpy()[query]
+    query, point, squared = query[others], point[others], squared[others]
+    matches = pa.StructArray.from_arrays([squared, ids[point], marks[point]], ["squared", "id", "mark"])
+    result = {"id": queries["id"], "neighbours": _per_query(query, matches, len(points))}
     if blocks is not None:
         query, block = blocks.within(points, radius * reach**2)
         away = block != queries["block"][0].as_py()

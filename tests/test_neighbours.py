@@ -1,5 +1,7 @@
 """The neighbour join and what is built on it."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -127,3 +129,14 @@ def test_one_parent_can_be_owed_all_samples(spark, monkeypatch):
 @pytest.mark.parametrize("method", [oversampling.smote, oversampling.borderline_smote, oversampling.adasyn])
 def test_a_lone_minority_row_gives_no_samples(spark, method):
     assert method(points_frame(spark, [[0], [1], [2], [3]], [0, 0, 0, 1]), "label").collect() == []
+
+
+def test_a_search_for_many_neighbours_takes_little_more_memory_than_its_result(monkeypatch):
+    monkeypatch.setattr(cells, "MATCHES_AT_ONCE", 1 << 16)
+    points, k = np.random.default_rng(0).normal(size=(6_000, 4)), 250
+    tracemalloc.start()
+    (query, point, _), _ = cells.nearest(points, np.full(len(points), np.inf), points, k)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * k * len(points)
+    assert point[query == 7].tolist() == np.argsort(np.square(points - points[7]).sum(axis=1))[:k].tolist()
