@@ -150,7 +150,7 @@ class NeighbourIndex:
             for batch in (batch.sort_by("id") for batch in batches if batch.num_rows):
                 (probe, point, squared), radius = nearest(probes, radius, _gapless(batch[FEATURES]), n_nearest)
                 found = {name: batch[name].take(point) for name in ("id", FEATURES)}
-                yield pa.record_batch({"probe": probe, "squared": squared} | found)
+                yield pa.record_batch({"probe": probe.astype(np.int64), "squared": squared} | found)
 
         matches = self.candidates.mapInArrow(scan, f"probe bigint, squared double, id bigint, {FEATURES} array<double>")
         ranked = matches.withColumn("place", F.row_number().over(Window.partitionBy("probe").orderBy("squared", "id")))
