@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tabloom.features.expand import PolynomialFeatures, PolynomialTerms
-from tabloom.models import bags, linear
+from tabloom.models import bags, linear, term_network
 from tabloom.models.linear import SupportVectorClassifier, solve_linear
 from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.models.network import DenseClassifier, halving_widths
@@ -173,3 +173,14 @@ def test_a_network_on_interactions_stores_only_the_features_and_refuses_another_
     model = DenseClassifier("y", [2], steps=1).fit_on_terms(df, terms)
     with pytest.raises(PySparkException, match="Expected 22 features"):
         model.transform(df.selectExpr("slice(features, 1, 21) AS features")).collect()
+
+
+def test_terms_of_indicators_are_not_made_row_by_row(spark, like_a_cluster):
+    features = "array(hash(id) / 2e9, id % 2, hash(id, 1) / 2e9, if(id % 3 = 0, 1.4, -0.7), 5) AS features"
+    df = spark.range(0, 1_800, 1, 3).selectExpr("id", features, "int(hash(id) * (id % 2) > hash(id, 2)) AS y")
+    terms, network = PolynomialFeatures(3, interaction_only=True).fit(df), DenseClassifier("y", [3], steps=5)
+    expansion, matrix = term_network._Expansion(terms), np.stack(to_pandas(df, "id").features)
+    passes = expansion.passes(expansion.groups(matrix), [(np.ones((25, 3)), np.ones(3))])
+    assert sum(made.size for *_, chunks in passes for _, made in chunks) == 1_800 * 4
+    expected = to_pandas(network.fit(terms.transform(df)).transform(terms.transform(df)), "id").score
+    assert_close(to_pandas(network.fit_on_terms(df, terms).transform(df), "id").score, expected)
