@@ -1,12 +1,14 @@
 """Bags of token ids as sparse matrices, one per block of rows, and their products with a table of weights.
 
 A block lists each of its tokens once. A product thus joins one weight per block and token, instead of one per row and
-token, and a block is shuffled at a few bytes per entry.
+token, and a block is shuffled at a few bytes per entry. In training, the matrices are stored once and stay in place;
+only weights and the few other columns of the rows move.
 """
 
 import pickle
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from math import ceil
 from typing import NamedTuple
 
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabloom.functions.sql import column
 from tabloom.operators.joins import Lookup, broadcast_limit
-from tabloom.runtime import materialize, task_slots
+from tabloom.runtime import cached, materialize, task_slots
 
 TOKEN_IDS = "token_ids"
 # Every bag holds this token once; its weight is the intercept.
@@ -64,9 +66,9 @@ class Bags(NamedTuple):
         return sums[owners] / _UNITS
 
 
-def _opened(stored: pa.RecordBatch | pa.Table):
-    for block, matrix, rows in zip(stored["block"].to_pylist(), stored["matrix"], stored["rows"]):
-        yield block, Bags(*pickle.loads(matrix.as_buffer())), pickle.loads(rows.as_buffer())
+def _opened(stored: pa.Table) -> tuple[int, Bags, pa.Table]:
+    matrix, rows = (pickle.loads(stored[name][0].as_buffer()) for name in ("matrix", "rows"))
+    return stored["block"][0].as_py(), Bags(*matrix), rows
 
 
 def _closed(block: int, bags: Bags, rows: pa.Table) -> dict:
@@ -75,10 +77,15 @@ def _closed(block: int, bags: Bags, rows: pa.Table) -> dict:
 
 @dataclass(frozen=True)
 class BagBlocks:
-    """A stored table with one row per block: its number, its ``Bags``, and its rows' other columns."""
+    """A table with one row per block, dealt by its number: that number, its ``Bags``, and its rows' other columns.
+
+    ``changed`` has later values of those columns, and ``uses`` has the tokens of every block once they are stored.
+    """
 
     blocks: DataFrame
     n_tasks: int
+    changed: DataFrame | None = None
+    uses: DataFrame | None = None
 
     @classmethod
     def of(cls, stored: DataFrame, key: str) -> "BagBlocks":
@@ -94,15 +101,21 @@ class BagBlocks:
             return pa.table(_closed(rows["_block"][0].as_py(), Bags.of(rows[TOKEN_IDS].chunk(0)), others))
 
         dealt = stored.withColumn("_block", F.pmod(hashed, n_blocks)).repartition(n_tasks, "_block")
-        return cls(materialize(dealt.groupBy("_block").applyInArrow(pack, _BLOCK_SCHEMA)), n_tasks)
+        return cls(dealt.groupBy("_block").applyInArrow(pack, _BLOCK_SCHEMA).repartition(n_tasks, "block"), n_tasks)
+
+    @contextmanager
+    def kept(self) -> Iterator["BagBlocks"]:
+        """The blocks, stored for many passes. Spark knows how a cache is dealt, so joins do not shuffle it again."""
+        dealt = materialize(self.blocks).repartition(self.n_tasks, "block")
+        with cached(dealt.sortWithinPartitions("block")) as blocks:
+            blocks.count()
+            uses = replace(self, blocks=blocks)._uses().repartition(self.n_tasks, "token")
+            with cached(uses.sortWithinPartitions("token")) as uses:
+                yield replace(self, blocks=blocks, uses=uses)
 
     def to_frame(self, columns: Callable[[int, Bags, pa.Table], Mapping], schema: str) -> DataFrame:
         """The rows whose ``columns`` are computed from each block."""
-
-        def expand(batches):
-            return (pa.record_batch(columns(*block)) for stored in batches for block in _opened(stored))
-
-        return self.blocks.mapInArrow(expand, schema)
+        return self._current().groupBy("block").applyInArrow(lambda stored: pa.table(columns(*_opened(stored))), schema)
 
     def rows(self, schema: str) -> DataFrame:
         """The other columns that ``schema`` names."""
@@ -112,7 +125,7 @@ class BagBlocks:
             for rows in (rows for stored in batches for rows in stored["rows"]):
                 yield from pickle.loads(rows.as_buffer()).select(names).to_batches()
 
-        return self.blocks.select("rows").mapInArrow(expand, schema)
+        return (self.changed or self.blocks).select("rows").mapInArrow(expand, schema)
 
     def weighed(self, weights: DataFrame, columns: Callable[..., Mapping], schema: str) -> DataFrame:
         """Like ``to_frame``, but ``columns`` also gets a table that holds the ``weight`` of each ``token`` it needs.
@@ -124,22 +137,29 @@ class BagBlocks:
             small = lookup.table.toArrow().combine_chunks()
             return self.to_frame(lambda *block: columns(*block, small), schema)
 
-        def uses(block, bags, _):
-            return {"block": np.full(len(bags.tokens) + 1, block), "token": np.append(bags.tokens, INTERCEPT)}
-
         def meet(stored: pa.Table, own: pa.Table) -> pa.Table:
-            return pa.table(columns(*next(_opened(stored)), own))
+            return pa.table(columns(*_opened(stored), own))
 
         # A token is asked for once per block, so a common one makes no large key.
-        asked = self.to_frame(uses, "block bigint, token bigint").join(lookup.table.hint("merge"), "token")
-        sides = (side.toDF(*side.columns) for side in (self.blocks, asked))
-        left, right = (side.repartition(self.n_tasks, "block").groupBy("block") for side in sides)
+        asked = (self.uses or self._uses()).join(lookup.table.hint("merge"), "token").repartition(self.n_tasks, "block")
+        left, right = (side.toDF(*side.columns).groupBy("block") for side in (self._current(), asked))
         return left.cogroup(right).applyInArrow(meet, schema)
 
     def updated(self, weights: DataFrame, update: Callable[[Bags, pa.Table, pa.Table], pa.Table]) -> "BagBlocks":
-        """Store the blocks with the columns that ``update`` makes of their bags, columns and weights."""
+        """Store the columns that ``update`` makes of the blocks' bags, columns and weights."""
 
         def repack(block, bags, rows, own):
-            return _closed(block, bags, update(bags, rows, own))
+            return {"block": [block], "rows": [pickle.dumps(update(bags, rows, own))]}
+
+        return replace(self, changed=materialize(self.weighed(weights, repack, "block bigint, rows binary")))
+
+    def _current(self) -> DataFrame:
+        if self.changed is None:
+            return self.blocks
+        return self.blocks.drop("rows").join(self.changed.repartition(self.n_tasks, "block").hint("merge"), "block")
+
+    def _uses(self) -> DataFrame:
+        def uses(block, bags, _):
+            return {"block": np.full(len(bags.tokens) + 1, block), "token": np.append(bags.tokens, INTERCEPT)}
 
-        return BagBlocks(materialize(self.weighed(weights, repack, _BLOCK_SCHEMA)), self.n_tasks)
+        return self.to_frame(uses, "block bigint, token bigint")

@@ -135,10 +135,16 @@ def fit_token_classifier(
     ``save`` gets every model that is the best so far. Each epoch's weights are written to a table in the run's folder,
     and the run records that table's name.
     """
-    spark = df.sparkSession
     known = [column(key).alias("_key"), column(label).cast("double").alias("_label"), (~validating).alias("_fitting")]
     start = {"_counted": F.lit(True)} | dict.fromkeys(["_log_odds", "_last", "_new"], F.lit(0.0))
-    bags = _Examples(BagBlocks.of(materialize(df.select(*known, TOKEN_IDS)).withColumns(start), "_key"))
+    with BagBlocks.of(materialize(df.select(*known, TOKEN_IDS)).withColumns(start), "_key").kept() as blocks:
+        return _train(_Examples(blocks), key, run, schedule, save)
+
+
+def _train(
+    bags: _Examples, key: str, run: TrainingRun, schedule: Schedule, save: Callable[[TokenWeights], None]
+) -> TokenWeights:
+    spark = run.spark
     no_weights = local_frame(spark, [], _WEIGHT_SCHEMA)
     current, examples, step = None, bags, no_weights
 
