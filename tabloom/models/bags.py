@@ -9,6 +9,7 @@ import pickle
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import ceil
 from typing import NamedTuple
 
@@ -26,12 +27,26 @@ TOKEN_IDS = "token_ids"
 # Every bag holds this token once; its weight is the intercept.
 INTERCEPT = -1
 TOKENS_PER_BLOCK = 1_000_000
+# Arithmetic on entries takes many times their stored size, so a task works on only this many at once.
+ENTRIES_AT_ONCE = 1 << 15
 
 # Products are summed as integers of this unit, so equal bags get equal sums in whatever order their tokens arrive.
 _UNITS = 2**40
 _BLOCK_SCHEMA = "block bigint, matrix binary, rows binary"
 
 
+def _runs(sizes: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+    """The entries of rows with these sizes, in runs of whole rows: each entry's row, and the run's place."""
+    starts = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    firsts = np.flatnonzero(np.diff(starts[:-1] // ENTRIES_AT_ONCE, prepend=-1))
+    for first, end in pairwise([*firsts, len(sizes)]):
+        yield np.repeat(np.arange(first, end), sizes[first:end]), slice(starts[first], starts[end])
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
+
+
 class Bags(NamedTuple):
     """The sorted ``tokens`` of a block, each row's number of entries, and each entry's token and count."""
 
@@ -45,23 +60,27 @@ class Bags(NamedTuple):
         """Count the tokens of each list."""
         encoded = lists.flatten().dictionary_encode()
         tokens, ranks = np.unique_inverse(encoded.dictionary.to_numpy().astype(np.int64))
-        cells = lists.value_parent_indices().to_numpy() * len(tokens) + ranks[encoded.indices.to_numpy()]
-        cells, counts = np.unique(cells, return_counts=True)
-        rows, places = np.divmod(cells, max(len(tokens), 1))
-        parts = np.bincount(rows, minlength=len(lists)), places, counts
-        return cls(tokens, *(part.astype(np.min_scalar_type(part.max(initial=0))) for part in parts))
-
-    def entries(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each entry's row and value: its log count, with the row scaled to unit length."""
-        rows, values = np.repeat(np.arange(len(self.sizes)), self.sizes), 1 + np.log(self.counts, dtype=float)
-        return rows, values / np.sqrt(np.bincount(rows, values**2))[rows]
+        codes, sizes, parts = encoded.indices.to_numpy(), np.zeros(len(lists), int), []
+        for rows, run in _runs(lists.value_lengths().fill_null(0).to_numpy()):
+            cells, counts = np.unique(rows * len(tokens) + ranks[codes[run]], return_counts=True)
+            rows, places = np.divmod(cells, max(len(tokens), 1))
+            np.add.at(sizes, rows, 1)
+            parts.append((_narrowed(places), _narrowed(counts)))
+        return cls(tokens, _narrowed(sizes), *map(np.concatenate, zip(*parts)))
+
+    def entries(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Run by run, each entry's row, token and value: its log count, with the row scaled to unit length."""
+        for rows, run in _runs(self.sizes):
+            values = 1 + np.log(self.counts[run], dtype=float)
+            yield rows, self.places[run], values / np.sqrt(np.bincount(rows, values**2)[rows])
 
     def times(self, weights: pa.Table, keys: pa.ChunkedArray) -> np.ndarray:
         """Per row, the sum under ``weights`` of the bags with its key. An unknown token weighs nothing."""
         known = pc.index_in(np.append(self.tokens, INTERCEPT), weights["token"].combine_chunks())
-        own, (rows, values) = weights["weight"].take(known).fill_null(0).to_numpy(), self.entries()
+        own = weights["weight"].take(known).fill_null(0).to_numpy()
         owners, sums = keys.combine_chunks().dictionary_encode("encode").indices.to_numpy(), np.zeros(len(keys), int)
-        np.add.at(sums, owners[rows], (values * own[self.places] * _UNITS).astype(np.int64))
+        for rows, places, values in self.entries():
+            np.add.at(sums, owners[rows], (values * own[places] * _UNITS).astype(np.int64))
         np.add.at(sums, owners, int(own[-1] * _UNITS))
         return sums[owners] / _UNITS
 

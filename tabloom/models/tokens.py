@@ -91,13 +91,12 @@ def _token_sums(bags: Bags, rows: pa.Table, new: float, last: float) -> dict[str
     fitting = rows["_fitting"].fill_null(False).to_numpy() & rows["_counted"].to_numpy()
     chance = np.exp(-np.logaddexp(0, -_stepped(rows, new, last)["_log_odds"]))
     slope, curvature = np.nan_to_num(chance - rows["_label"].to_numpy()) * fitting, chance * (1 - chance) * fitting
-    owners, values = bags.entries()
-
-    def by_token(per_row, factors):
-        return np.append(np.bincount(bags.places, factors * per_row[owners], len(bags.tokens)), per_row.sum())
-
-    sums = {"gradient": by_token(slope, values), "diagonal": by_token(curvature, values * values)}
-    sums = {"token": np.append(bags.tokens, INTERCEPT), **sums, "n": by_token(fitting, 1.0).astype(np.int64)}
+    per_row = {"gradient": slope, "diagonal": curvature, "n": fitting.astype(np.int64)}
+    sums = {name: np.append(np.zeros(len(bags.tokens), part.dtype), part.sum()) for name, part in per_row.items()}
+    for owners, places, values in bags.entries():
+        for name, factors in zip(per_row, (values, values * values, 1)):
+            np.add.at(sums[name], places, factors * per_row[name][owners])
+    sums = {"token": np.append(bags.tokens, INTERCEPT), **sums}
     return {name: part[sums["n"] > 0] for name, part in sums.items()}
 
 

@@ -78,6 +78,8 @@ def _piece_ids(batches: Iterable[pa.Array], vocabulary: Mapping[str, int], lengt
         known = pa.array(positions(distinct.dictionary), pa.list_(pa.int32()))
         kept = pc.list_slice(_lists_of(chunks, known.take(distinct.indices)), 0, length)
         yield pa.ListArray.from_arrays(kept.offsets, ids.take(kept.values))
+    # The worker is reused, and would carry Arrow's freed memory into its next tasks.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

@@ -1,11 +1,15 @@
 """What bags of tokens cost to store and to work on."""
 
+import tracemalloc
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tabloom.models.bags import Bags
 from tabloom.models.monitor import Schedule, TrainingRun
 from tabloom.models.tokens import fit_token_classifier
 
@@ -25,3 +29,14 @@ def test_an_epoch_neither_stores_nor_shuffles_the_bags_again(spark, tmp_path, re
     df = spark.range(0, 2_000, 1, 2).selectExpr("id", "id % 2 AS y", f"{tokens} AS token_ids")
     fit_token_classifier(df, "id", "y", F.expr("id < 200"), TrainingRun(spark, str(tmp_path)), Schedule(2), note_files)
     assert sum(file.stat().st_size for file in seen[1] - seen[0] if file.exists()) < 2_000 * 250
+
+
+def test_a_full_block_is_counted_and_weighed_in_less_memory_than_its_token_ids():
+    lists = pa.ListArray.from_arrays(np.arange(0, 1_000_001, 100), np.arange(1_000_000) % 5_000)
+    weights, keys = pa.table({"token": np.arange(5_000), "weight": np.ones(5_000)}), pa.chunked_array([range(10_000)])
+    tracemalloc.start()
+    try:
+        sums, peak = Bags.of(lists).times(weights, keys), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(sums, 10) and peak < lists.nbytes
