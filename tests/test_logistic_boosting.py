@@ -1,10 +1,14 @@
 """The boosted classifier, held against MLlib's."""
 
+import pickle
+
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from tabloom.models import histogram_trees
+from tabloom.models.logistic_boosting import LabelledRows
 from tabloom.models.mllib import MllibModel, labelled_vectors
 from tabloom.models.trees import BoostedClassifier
 from tests.helpers import assert_close, to_pandas
@@ -64,3 +68,10 @@ def test_a_deep_tree_does_not_send_a_histogram_for_every_node(spark, monkeypatch
 def test_labels_other_than_zero_and_one_are_refused(spark):
     with pytest.raises(ValueError, match="0 or 1"):
         BoostedClassifier("id", trees=1).fit(examples(spark, 5, 1))
+
+
+def test_the_passes_of_a_fit_read_about_one_byte_per_feature(spark):
+    rows = LabelledRows.of(examples(spark, 20_000, 2), "y")
+    blocks = rows.binned(rows.cuts(128, 4.0, seed=1), np.dtype("uint8"), 0.75, seeds=range(8)).collect()
+    assert sum(len(labels) for _, labels, *_ in blocks) == 20_000
+    assert len(pickle.dumps(blocks)) < 20_000 * (rows.width + 3)
