@@ -7,10 +7,11 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from tabloom.models import histogram_trees
+from tabloom.models import histogram_trees, logistic_boosting
 from tabloom.models.logistic_boosting import LabelledRows
 from tabloom.models.mllib import MllibModel, labelled_vectors
 from tabloom.models.trees import BoostedClassifier
+from tabloom.models.validation import cross_predict, fold_splits
 from tests.helpers import assert_close, to_pandas
 
 
@@ -75,3 +76,51 @@ def test_the_passes_of_a_fit_read_about_one_byte_per_feature(spark):
     blocks = rows.binned(rows.cuts(128, 4.0, seed=1), np.dtype("uint8"), 0.75, seeds=range(8)).collect()
     assert sum(len(labels) for _, labels, *_ in blocks) == 20_000
     assert len(pickle.dumps(blocks)) < 20_000 * (rows.width + 3)
+
+
+def recorded_passes(monkeypatch):
+    passes, merge = [], histogram_trees.RDD.reduce
+    monkeypatch.setattr(histogram_trees.RDD, "reduce", lambda *given: passes.append(result := merge(*given)) or result)
+    return passes
+
+
+def test_the_splits_of_a_validation_share_their_passes(spark, monkeypatch):
+    passes, booster = recorded_passes(monkeypatch), BoostedClassifier("y", trees=2, max_depth=3)
+    cross_predict({"boosted": booster}, examples(spark, 2_000, 2), "y", fold_splits(F.col("id") % 5, 5))
+    assert len(passes) == 2 * 3
+
+
+@pytest.mark.parametrize("n_rows, n_partitions", [(2_000, 1), (24_000, 2)])
+def test_fits_that_share_passes_give_the_models_of_their_own_rows(spark, monkeypatch, n_rows, n_partitions):
+    monkeypatch.setattr(histogram_trees, "MAX_TRAVELLING_BINS", 300)
+    df = examples(spark, n_rows, n_partitions)
+    booster = BoostedClassifier("y", trees=2, max_depth=6, row_share=0.7, column_share=0.8, positive_weight=4.0)
+    subsets = [F.expr("id % 5 > 0"), F.expr("nullif(id % 3, 0) = 1"), F.expr("id < 40")]
+    assert booster.fit_subsets(df, subsets) == [booster.fit(df.where(subset)) for subset in subsets]
+
+
+def test_a_fit_keeps_its_draws_across_blocks(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(logistic_boosting, "BLOCK_ROWS", 100)
+
+    def draws(*subsets):
+        rows = LabelledRows.of(examples(spark, 900, 2), "y", subsets)
+        blocks = rows.binned(rows.cuts(8, 1.0, seed=1), np.dtype("uint8"), 0.5, seeds=range(11)).collect()
+        return np.hstack([drawn for _, _, drawn, _, fit in blocks if fit == 0]).tolist()
+
+    assert draws(F.expr("id % 3 > 0"), F.lit(True)) == draws(F.expr("id % 3 > 0"))
+
+
+def test_a_subset_without_rows_is_refused(spark):
+    with pytest.raises(ValueError, match="no rows"):
+        BoostedClassifier("y", trees=1).fit_subsets(examples(spark, 5, 1), [F.expr("id > 1"), F.expr("id > 9")])
+
+
+@pytest.mark.parametrize("travelling_bins", [100, 1 << 15])
+def test_a_large_table_sums_only_the_smaller_sibling(spark, monkeypatch, travelling_bins):
+    monkeypatch.setattr(histogram_trees, "MAX_TRAVELLING_BINS", travelling_bins)
+    passes, df = recorded_passes(monkeypatch), examples(spark, 140_000, 2)
+    booster = BoostedClassifier("y", trees=2, max_depth=4, min_leaf_rows=5, positive_weight=4.0)
+    model = booster.fit(df)
+    at_root, *below = (sum(sums[3, 0] for sums in histograms.values()) for _, histograms in passes[:4])
+    assert at_root == 140_000 and max(below) <= 70_000
+    assert_close(scores(model, df), mllib_scores(booster, df))
